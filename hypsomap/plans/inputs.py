@@ -1,0 +1,29 @@
+"""The inputs that most jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hypsomap.operators.deliveries import Delivery, current_files, triage_files, triage_records, triage_sequence_files
+from hypsomap.operators.requests import distinct_requests
+from hypsomap.sources.sequence_files import read_splits
+from hypsomap.sources.tables import Source, is_parquet, read_table
+
+
+def terrain(spark: SparkSession, source: Source) -> DataFrame:
+    """The current height file of each cell."""
+    return current_files(read_table(spark, source, "raster_files"))
+
+
+def file_delivery(spark: SparkSession, source: Source) -> Delivery:
+    return triage_files(read_table(spark, source, "raster_files"))
+
+
+def packed_delivery(spark: SparkSession, source: Source) -> Delivery:
+    """``packed_rasters``, as a table of records or still as a folder of SequenceFiles."""
+    if is_parquet(source, "packed_rasters"):
+        return triage_records(read_table(spark, source, "packed_rasters"))
+    return triage_sequence_files(read_splits(spark, source, "packed_rasters"))
+
+
+def logged_requests(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    """Each request of the log once, with its key and ``columns``."""
+    return distinct_requests(read_table(spark, source, "tile_requests"), *columns)

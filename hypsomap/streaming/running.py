@@ -1,0 +1,42 @@
+"""Running a stream, and making each of its batches count exactly once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from hypsomap.sinks.table import Output, Table
+
+
+def run_stream(writer: DataStreamWriter, out: Output, follow_seconds: int | None) -> None:
+    """Run until the input is worked off, or for good. Progress is kept in ``checkpoint`` below the output."""
+    trigger = {"availableNow": True} if follow_seconds is None else {"processingTime": f"{follow_seconds} seconds"}
+    query = writer.option("checkpointLocation", out.folder("checkpoint")).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a batch has been committed. Spark repeats the last one if it stopped before noting it."""
+    return table.notes.get("batch", -1) >= batch_id
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    if not has_batch(table, batch_id):
+        table.append(rows, batch=batch_id)
+
+
+def upsert_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    if not has_batch(table, batch_id):
+        table.upsert(rows, batch=batch_id)
+
+
+def upserting(table: Table) -> Callable[[DataFrame, int], None]:
+    """A sink for the updates of a streaming aggregation, which can safely be applied twice."""
+
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        table.upsert(updates, batch=batch_id)
+
+    return apply
