@@ -74,6 +74,8 @@ def rebalance_rasters(rasters: DataFrame, partitions: int | None = None, by: str
 
 
 def _decoded(column: str, width: int, skip: int = 0) -> Column:
+    """Declared nondeterministic, or Spark would decode everything once more for a filter ahead of an explode."""
+
     @F.arrow_udf("array<int>")
     def decoded(blobs: pa.Array) -> pa.Array:
         bodies = (blob and memoryview(blob)[skip:] for blob in blobs.to_pylist())
@@ -83,4 +85,4 @@ def _decoded(column: str, width: int, skip: int = 0) -> Column:
         ]
         return pa.array(arrays, pa.list_(pa.int32()))
 
-    return decoded(column)
+    return decoded.asNondeterministic()(column)

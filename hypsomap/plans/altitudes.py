@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hypsomap.grid import Grid
 from hypsomap.operators import altitudes
 from hypsomap.operators.viewports import usable_views
-from hypsomap.plans.inputs import terrain
+from hypsomap.plans._inputs import terrain
 from hypsomap.sources.tables import Source, read_table
 from hypsomap.terrain.relief import summarise_slopes
 

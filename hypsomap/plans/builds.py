@@ -13,7 +13,7 @@ from hypsomap.grid import MERCATOR_LEVELS, TILE_KEY, Grid
 from hypsomap.operators.deliveries import Delivery, triage_sequence_files
 from hypsomap.operators.mercator import draw_mercator
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, with_row_key
-from hypsomap.plans.inputs import file_delivery, packed_delivery
+from hypsomap.plans._inputs import file_delivery, packed_delivery
 from hypsomap.sinks.table import Output
 from hypsomap.sources.sequence_files import read_splits
 from hypsomap.sources.tables import Source

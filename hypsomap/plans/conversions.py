@@ -10,7 +10,7 @@ from hypsomap.functions.colours import band_numbers
 from hypsomap.grid import VOID, Grid
 from hypsomap.operators.deliveries import check_records
 from hypsomap.operators.pixels import assign_tiles, classify_elevation, colorize, world_pixels
-from hypsomap.plans.inputs import packed_delivery, terrain
+from hypsomap.plans._inputs import packed_delivery, terrain
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.runtime.tasks import map_rows, schema_of

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsomap.grid import Grid
-from hypsomap.plans.inputs import terrain
+from hypsomap.plans._inputs import terrain
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source
 from hypsomap.terrain import flow, spill

@@ -7,7 +7,7 @@ from hypsomap.functions.clock import is_before
 from hypsomap.grid import MOSAIC_LEVELS, TILE_KEY, TILE_POSITION, Grid
 from hypsomap.operators.deliveries import current_files
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_mosaic, tiles_of_cells
-from hypsomap.plans.inputs import terrain
+from hypsomap.plans._inputs import terrain
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure
 from hypsomap.sinks.table import Output

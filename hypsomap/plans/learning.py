@@ -14,7 +14,7 @@ from hypsomap.learning.terrain_types import learn_types, measure_patches
 from hypsomap.learning.void_heights import learn_heights, surroundings
 from hypsomap.operators.altitudes import land_histogram
 from hypsomap.operators.requests import IS_KEYED
-from hypsomap.plans.inputs import logged_requests, terrain
+from hypsomap.plans._inputs import logged_requests, terrain
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source, read_table

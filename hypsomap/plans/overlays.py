@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hypsomap.grid import TILE_KEY, TILE_POSITION, Grid
 from hypsomap.operators import styles
 from hypsomap.operators.tiling import TILE_COLUMNS
-from hypsomap.plans.inputs import terrain
+from hypsomap.plans._inputs import terrain
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source, read_table
 from hypsomap.terrain.coastlines import coastline_points

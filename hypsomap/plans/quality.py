@@ -8,7 +8,7 @@ from hypsomap.grid import Grid
 from hypsomap.operators import comparisons
 from hypsomap.operators.deliveries import check_files, current_records, newest_per_cell
 from hypsomap.operators.tiling import describe_fragments
-from hypsomap.plans.inputs import file_delivery, terrain
+from hypsomap.plans._inputs import file_delivery, terrain
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source, read_table

@@ -12,7 +12,7 @@ from hypsomap.operators.store import accepted_writes, current_tiles
 from hypsomap.operators.tiling import with_row_key
 from hypsomap.operators.traffic import entries_as_of
 from hypsomap.plans.builds import build_cell_tiles
-from hypsomap.plans.inputs import logged_requests
+from hypsomap.plans._inputs import logged_requests
 from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source, read_table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hypsomap.grid import CELL_LEVEL, TILE_KEY, TILE_POSITION
 from hypsomap.operators import deliveries, images, pixels, rasters, requests, tiling
 from hypsomap.operators.store import current_tiles
-from hypsomap.plans.inputs import logged_requests, terrain
+from hypsomap.plans._inputs import logged_requests, terrain
 from hypsomap.sources.tables import Source, read_table
 
 

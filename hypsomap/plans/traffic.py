@@ -9,7 +9,7 @@ from hypsomap.grid import TILE_KEY, TILE_POSITION
 from hypsomap.operators.requests import IS_KEYED, status_sql, tile_sizes, viewer_requests
 from hypsomap.operators.skew import Lookup, with_running_totals
 from hypsomap.operators.store import accepted_writes
-from hypsomap.plans.inputs import logged_requests
+from hypsomap.plans._inputs import logged_requests
 from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source, read_table

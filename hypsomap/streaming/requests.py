@@ -13,7 +13,7 @@ from hypsomap.operators.skew import Lookup
 from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source, read_table
-from hypsomap.streaming.running import run_stream, upserting
+from hypsomap.streaming._running import run_stream, upserting
 
 
 def stream_serve_requests(

@@ -12,7 +12,7 @@ from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source, read_table
-from hypsomap.streaming.running import append_once, run_stream, upsert_once
+from hypsomap.streaming._running import append_once, run_stream, upsert_once
 
 
 def stream_cell_tiles(
@@ -43,7 +43,8 @@ def stream_pyramid_refresh(
     around a new one. It also notes the batch that brought each, so that a repeated batch knows its tiles.
     """
     out = Output(spark, output)
-    terrain, tiles, rejects = out.table("terrain", ["cell"]), out.table("tiles", TILE_KEY), out.table("rejects")
+    terrain, tiles = out.table("terrain", ["cell"]), out.table("tiles", TILE_KEY)
+    rejects = out.table("rejects", ["record_id"])
 
     def apply(records: DataFrame, batch_id: int) -> None:
         delivery = triage_records(records)
@@ -51,7 +52,7 @@ def stream_pyramid_refresh(
         run_together(
             spark,
             lambda: upsert_once(terrain, arrived, batch_id),
-            lambda: append_once(rejects, delivery.rejects, batch_id),
+            lambda: upsert_once(rejects, delivery.rejects, batch_id),
         )
         rasters = terrain.read()
         touched = checkpoint(tiles_of_cells(rasters.where(f"batch = {batch_id}")).select(*TILE_POSITION).distinct())

@@ -18,7 +18,7 @@ from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source
-from hypsomap.streaming.running import append_once, run_stream, upsert_once
+from hypsomap.streaming._running import append_once, run_stream, upsert_once
 
 
 def stream_map_sessions(

@@ -50,10 +50,15 @@ class _Ends:
         return take(self._followed(rows), on_rim(rows["pixel"], span))
 
     def solve(self, rows: Columns, given: Columns) -> Columns:
-        known, rows = find(rows["pixel"], given["pixel"]), {name: rows[name].copy() for name in self.summary}
-        for name in self.summary:
-            rows[name][known] = given[name]
-        return self._followed(rows)
+        """Rows that lead to the same place as a given one end where that does."""
+        ends = self._followed(rows)
+        known = take(ends, find(rows["pixel"], given["pixel"]))
+        like = find(known["target"], ends["target"])
+        leaves, like = like >= 0, like[like >= 0]
+        ends["steps"][leaves] += (given["steps"] - known["steps"])[like]
+        for name in ("target", "altitude"):
+            ends[name][leaves] = given[name][like]
+        return ends
 
     @staticmethod
     def _followed(rows: Columns) -> Columns:
