@@ -8,7 +8,6 @@ those that training has seldom seen.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypsomap.functions.clock import DAY, period_number
 from hypsomap.operators.skew import with_nearest_value
 
 N_GUESSES = 3
@@ -26,17 +25,16 @@ _CONTEXTS = ("concat(last_move, ' after ', move_before)", "last_move", "'any'")
 
 
 def visitor_steps(requests: DataFrame) -> DataFrame:
-    """Add to distinct keyed requests the visitor's last two moves on that day, and their ``next`` request."""
-    in_order = "OVER (PARTITION BY visitor_id, day ORDER BY requested_at, request_id)"
+    """Add to distinct keyed requests the visitor's last two moves in that hour, and their ``next`` request."""
+    in_order = "OVER (PARTITION BY visitor_id, slice ORDER BY requested_at, request_id)"
     request = "struct(layer, z, tile_y, tile_x, requested_at)"
     pace = f"if(unix_millis(requested_at) - unix_millis(last.requested_at) <= {_SAME_SCREEN_MS}, 'quick ', 'slow ')"
     move = f"if({_is_near('last')}, concat(tile_y - last.tile_y, ',', tile_x - last.tile_x), 'jump')"
     return (
         with_nearest_value(requests, "next", request, ["visitor_id"], ["requested_at", "request_id"], look_ahead=True)
-        .withColumn("day", period_number("requested_at", DAY))
         .selectExpr("*", f"lag({request}) {in_order} AS last")
         .selectExpr("*", f"concat({pace}, {move}) AS last_move")
-        .selectExpr("* EXCEPT (day, last)", f"lag(last_move, 1, 'nothing') {in_order} AS move_before")
+        .selectExpr("* EXCEPT (visitor_id, slice, last)", f"lag(last_move, 1, 'nothing') {in_order} AS move_before")
     )
 
 
@@ -60,17 +58,22 @@ def learn_moves(steps: DataFrame) -> DataFrame:
 
 def guess_next(steps: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``guesses``, all different. Near moves allow under 30,000 contexts, which bounds the broadcast."""
-    known = steps.selectExpr("*", "CAST(array() AS array<struct<tile: string, down: int, right: int>>) AS moves")
-    for context in _CONTEXTS:
-        known = (
-            known.selectExpr("*", f"{context} AS context")
-            .join(F.broadcast(model.withColumnRenamed("moves", "more")), "context", "left")
-            .selectExpr(*steps.columns, "concat(moves, coalesce(more, array())) AS moves")
-        )
-    plain = ", ".join(f"named_struct('tile', '', 'down', {down}, 'right', {right})" for down, right in _PLAIN_OFFSETS)
-    target = "if(m.tile != '', m.tile, concat_ws('/', layer, z, tile_y + m.down, tile_x + m.right))"
-    guesses = f"array_distinct(transform(concat(moves, array({plain})), m -> {target}))"
-    return known.selectExpr(*steps.columns, f"slice({guesses}, 1, {N_GUESSES}) AS guesses")
+    known = steps
+    for depth, context in enumerate(_CONTEXTS):
+        moves = F.broadcast(model.selectExpr("context", f"moves AS moves_{depth}"))
+        known = known.selectExpr("*", f"{context} AS context").join(moves, "context", "left").drop("context")
+    best_known = f"coalesce({', '.join(f'moves_{depth}' for depth in range(len(_CONTEXTS)))}) AS moves"
+
+    def shifted(down: object, right: object) -> str:
+        return f"concat(layer, '/', z, '/', tile_y + {down}, '/', tile_x + {right})"
+
+    plain = [shifted(*offset) for offset in _PLAIN_OFFSETS]
+    learned = [
+        f"coalesce(nullif({move}.tile, ''), {shifted(f'{move}.down', f'{move}.right')}, {plain[0]})"
+        for move in (f"get(moves, {place})" for place in range(N_GUESSES))
+    ]
+    guesses = f"slice(array_distinct(array({', '.join(learned + plain)})), 1, {N_GUESSES})"
+    return known.selectExpr("*", best_known).selectExpr(*steps.columns, f"stack(1, {guesses}) AS guesses")
 
 
 def tile_text(prefix: str = "") -> str:

@@ -20,6 +20,9 @@ EQUATOR_PIXEL_KM2 = 0.8586
 _PIXEL_SUMMARY = np.dtype([("n_known", "u1"), ("n_land", "u1"), ("total", "i4"), ("lowest", "i2"), ("highest", "i2")])
 _NOTHING_KNOWN = np.array((0, 0, 0, np.iinfo(np.int16).max, VOID), _PIXEL_SUMMARY)
 
+# NumPy copies plain bytes much faster than it copies records field by field.
+_AS_BYTES = np.dtype((np.void, _PIXEL_SUMMARY.itemsize))
+
 
 def profile_cells(rasters: DataFrame) -> DataFrame:
     """Samples per band, voids and statistics of the known altitudes, over each cell's full raster."""
@@ -130,8 +133,8 @@ def altitudes_on_screen(
             screens = columns_of(asked.select(SCREEN[1:]))
             top, left = screens["top"] - tile["tile_y"] * size, screens["left"] - tile["tile_x"] * size
             rectangles = np.clip([top, top + screens["height"], left, left + screens["width"]], 0, size)
-            summary = paste(pieces, np.full((size, size), _NOTHING_KNOWN), _PIXEL_SUMMARY)
-            yield {**screens, **_summarise_rectangles(summary, rectangles)}
+            summary = paste(pieces, np.full((size, size), _NOTHING_KNOWN.view(_AS_BYTES)), _AS_BYTES)
+            yield {**screens, **_summarise_rectangles(summary.view(_PIXEL_SUMMARY), rectangles)}
 
     parts = probe(
         screen_tiles(views, size),
@@ -182,7 +185,7 @@ def _summarise_pixels(values: np.ndarray, factor: int) -> np.ndarray:
     summary["total"] = coarsen(values.astype(np.int32) * known, factor, np.add)
     summary["lowest"] = coarsen(np.where(known, values, _NOTHING_KNOWN["lowest"]), factor, np.minimum)
     summary["highest"] = coarsen(values, factor, np.maximum)
-    return summary
+    return summary.view(_AS_BYTES)
 
 
 def _summarise_rectangles(summary: np.ndarray, rectangles: np.ndarray) -> dict:

@@ -36,11 +36,10 @@ def resolve_requests(
     """
     zoom = "int(z)" if pin_zoom is None else f"if({where}, {pin_zoom}, int(z))"
     row = "int(y)" if y_flip is None else f"if({where}, {y_flip} - int(y), int(y))"
+    parts = ", ".join(f"if(valid, {part}, NULL)" for part in (zoom, row, "int(x)"))
+    # No filter is pushed through a generator, so a URL is parsed once however many conditions follow.
     positions = requests.withColumn("valid", is_row_key("concat(z, '/', y, '/', x)")).selectExpr(
-        "* EXCEPT (z, y, x)",
-        f"if(valid, {zoom}, NULL) AS z",
-        f"if(valid, {row}, NULL) AS tile_y",
-        "if(valid, int(x), NULL) AS tile_x",
+        "* EXCEPT (z, y, x)", f"stack(1, {parts}) AS (z, tile_y, tile_x)"
     )
     return with_row_key(positions)
 

@@ -92,29 +92,31 @@ def with_nearest_value(
 ) -> DataFrame:
     """Add as ``name`` the nearest non-null ``value`` among the earlier (or later) rows of the same key.
 
-    ``order`` starts with a timestamp. No task sorts a whole key: rows are ordered within slices of time,
-    and what a slice inherits is worked out from one row per slice. Keys must not be null.
+    ``order`` starts with a timestamp. No task sorts a whole key: rows are ordered within a ``slice`` of time,
+    behind a stand-in row with the value that the slice inherits, which is worked out from one row per slice.
+    The result stays partitioned by ``keys`` and ``slice``.
     """
     direction, outermost = ("DESC", "min_by") if look_ahead else ("ASC", "max_by")
 
-    def nearest(column: str, partition: Sequence[str], ordering: Sequence[str]) -> str:
+    def nearest(partition: Sequence[str], ordering: Sequence[str]) -> str:
         return (
-            f"last({column}) IGNORE NULLS OVER (PARTITION BY {', '.join(partition)}"
-            f" ORDER BY {', '.join(f'{term} {direction}' for term in ordering)}"
+            f"last(_value) IGNORE NULLS OVER (PARTITION BY {', '.join(partition)}"
+            f" ORDER BY {', '.join(f'{term} {direction} NULLS FIRST' for term in ordering)}"
             " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
 
-    slice_key = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", period_number(order[0], slice_seconds))
-    inherited = (
+    slice_key = [*keys, "slice"]
+    sliced = rows.withColumns({"slice": period_number(order[0], slice_seconds), "_value": F.expr(value)})
+    stand_ins = (
         sliced.groupBy(slice_key)
-        .agg(F.expr(f"{outermost}({value}, if({value} IS NULL, NULL, struct({', '.join(order)}))) AS _handed_on"))
-        .selectExpr(*slice_key, f"{nearest('_handed_on', keys, ['_slice'])} AS _inherited")
+        .agg(F.expr(f"{outermost}(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value"))
+        .selectExpr(*slice_key, f"{nearest(keys, ['slice'])} AS _value")
+        .where("_value IS NOT NULL")
     )
     return (
-        sliced.selectExpr("*", f"{nearest(value, slice_key, order)} AS _own")
-        .join(inherited.hint("merge"), slice_key, "left")
-        .selectExpr(*rows.columns, f"coalesce(_own, _inherited) AS {name}")
+        sliced.unionByName(stand_ins, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (_value)", f"{nearest(slice_key, order)} AS {name}")
+        .where(f"{order[0]} IS NOT NULL")
     )
 
 

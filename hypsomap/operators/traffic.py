@@ -51,63 +51,41 @@ def invalidations(requests: DataFrame, accepted: DataFrame, horizon: int = DAY)
     )
 
 
-def summarise_slices(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Condense distinct requests to one row per visitor, ``slice`` of time and key.
+def find_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each visitor's runs of distinct requests without a pause of over ``gap`` seconds, with their figures.
 
-    A slice is as long as the gap that ends a session, so it lies within one session. Each row also tells
-    the view, that is layer and zoom, which the slice's first and last keyed requests have, if it is theirs.
+    A slice of time as long as the gap lies within one session. So only one row per slice is ordered per
+    visitor, 48 a day even for a proxy that never pauses, and requests are only ordered within their slice.
     """
-    in_slice = f"OVER (PARTITION BY visitor_id, slice, {IS_KEYED} ORDER BY requested_at, request_id)"
-    return (
-        requests.withColumn("slice", period_number("requested_at", gap))
-        .repartition("visitor_id", "slice")
-        .selectExpr("*", f"lag(struct(layer, z)) {in_slice} AS before", f"lead(true) {in_slice} IS NULL AS is_last")
-        .groupBy("visitor_id", "slice", *TILE_KEY)
-        .agg(
-            F.expr("min(requested_at) AS started_at"),
-            F.expr("max(requested_at) AS ended_at"),
-            F.expr("count(*) AS n_requests"),
-            F.expr("count_if(before.layer = layer AND before.z != z) AS n_zoom_changes"),
-            F.expr(f"bool_or({IS_KEYED} AND before IS NULL) AS is_first"),
-            F.expr(f"bool_or({IS_KEYED} AND is_last) AS is_last"),
-        )
-    )
-
-
-def sessions_of_slices(summaries: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Chain the rows of ``summarise_slices`` into sessions.
-
-    Only one row per slice is ordered per visitor, so even a proxy that never pauses takes 48 rows a day.
-    """
-    by_time = "PARTITION BY visitor_id ORDER BY slice"
+    slice_key, by_time = ["visitor_id", "slice"], "PARTITION BY visitor_id ORDER BY slice"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     pause = f"unix_micros(started_at) - lag(unix_micros(ended_at)) OVER ({by_time})"
-    earlier = f"OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    sliced = requests.withColumn("slice", period_number("requested_at", gap))
     slices = (
-        summaries.groupBy("visitor_id", "slice")
+        sliced.groupBy(slice_key)
         .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("max(if(is_last, struct(layer, z), NULL)) AS last_view"),
+            F.expr("min(requested_at) AS started_at"),
+            F.expr("max(requested_at) AS ended_at"),
+            F.expr(f"max(if({IS_KEYED}, struct(requested_at, request_id, layer, z), NULL)) AS last_keyed"),
         )
         .selectExpr("*", f"coalesce({pause} > {gap * 1_000_000}, true) AS is_start")
-        .selectExpr("*", f"max(if(is_start, slice, NULL)) OVER ({by_time}) AS session")
         .selectExpr(
-            "visitor_id",
-            "slice",
-            "session",
-            f"last(if(last_view IS NULL, NULL, struct(session, last_view.*))) IGNORE NULLS {earlier} AS before",
+            *slice_key,
+            f"max(if(is_start, started_at, NULL)) OVER ({by_time}) AS started_at",
+            f"last(last_keyed) IGNORE NULLS OVER ({by_time} {earlier}) AS inherited",
         )
     )
-    zoomed_between = "is_first AND before.session = session AND before.layer = layer AND before.z != z"
+    in_slice = f"OVER (PARTITION BY visitor_id, slice ORDER BY requested_at, request_id {earlier})"
+    view_before = f"""coalesce(last(if({IS_KEYED}, struct(layer, z), NULL)) IGNORE NULLS {in_slice},
+                               if(inherited.requested_at >= started_at, struct(inherited.layer, inherited.z), NULL))"""
     return (
-        summaries.join(slices, ["visitor_id", "slice"])
-        .groupBy("visitor_id", "session")
+        sliced.join(slices.hint("shuffle_hash"), slice_key)
+        .selectExpr("*", f"{view_before} AS before")
+        .groupBy("visitor_id", "started_at")
         .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(n_requests) AS n_requests"),
+            F.expr("max(requested_at) AS ended_at"),
+            F.expr("count(*) AS n_requests"),
             F.expr(f"count(DISTINCT {', '.join(TILE_KEY)}) AS n_tiles"),
-            F.expr(f"sum(n_zoom_changes) + count_if({zoomed_between}) AS n_zoom_changes"),
+            F.expr("count_if(before.layer = layer AND before.z != z) AS n_zoom_changes"),
         )
-        .drop("session")
     )

@@ -14,7 +14,7 @@ from hypsomap.operators.traffic import entries_as_of
 from hypsomap.plans.builds import build_cell_tiles
 from hypsomap.plans._inputs import logged_requests
 from hypsomap.runtime.storage import checkpoint_and_measure
-from hypsomap.sinks.table import Output
+from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.tables import Source, read_table
 
 
@@ -26,7 +26,7 @@ def serve_tile_requests(
     responses = with_row_key(lookup_tiles(logged_requests(spark, source), tiles, fallback)).selectExpr(
         "request_id", "row_key", "status", "content_type", "version_id", "n_bytes", "sha256", "body"
     )
-    return Output(spark, output).publish("responses", responses).drop("body")
+    return _publish_responses(Output(spark, output), responses).drop("body")
 
 
 def publish_and_serve_cells(
@@ -39,7 +39,7 @@ def publish_and_serve_cells(
     responses = with_row_key(lookup_tiles(requests, tiles, fallback)).selectExpr(
         "request_id", "row_key", "status", "side", "checksum", "content_type", "body"
     )
-    return out.publish("responses", responses).drop("content_type", "body")
+    return _publish_responses(out, responses).drop("content_type", "body")
 
 
 def viewport_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,8 +55,7 @@ def serve_viewports(
     tiles = current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LEVEL), "png")
     responses = lookup_tiles(viewports.viewport_requests(views), tiles, fallback, "viewport_id")
     return (
-        Output(spark, output)
-        .publish("responses", responses.selectExpr("viewport_id", *TILE_KEY, "status", "content_type", "n_bytes", "body"))
+        _publish_responses(Output(spark, output), responses.drop("url", "sha256"))
         .selectExpr("viewport_id", "status", "n_bytes")
         .unionByName(views.selectExpr("viewport_id", f"{viewports.IS_USABLE} AS usable"), allowMissingColumns=True)
         .groupBy("viewport_id")
@@ -133,3 +132,9 @@ def tile_presence_filter(spark: SparkSession, source: Source, output: str | None
     asked = logged_requests(spark, source).where(IS_KEYED).groupBy(*TILE_KEY).agg(F.expr("count(*) AS n_requests"))
     answers = presence.ask_filter(asked, summary.read(), summary.notes["n_blocks"])
     return answers.selectExpr("*", f"{n_blocks * presence.BLOCK_BYTES}L AS summary_bytes")
+
+
+def _publish_responses(out: Output, responses: DataFrame) -> DataFrame:
+    """With a large dictionary, Parquet stores an image that answers many requests once per row group."""
+    options = {"parquet.dictionary.page.size": 32 << 20, "parquet.enable.dictionary#request_id": False}
+    return Table(out.spark, out.folder("responses"), options=options).replace(responses).read()

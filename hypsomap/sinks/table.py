@@ -8,7 +8,7 @@ it was, and nothing that a reader may be using is overwritten or removed.
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,6 @@ from hypsomap.runtime.storage import Folder, scratch_folder
 MAX_PATCHES = 16
 
 _WRITE_OPTIONS = {
-    # An image that answers many requests is stored once per row group.
-    "parquet.dictionary.page.size": str(32 << 20),
     # Rows can be megabytes wide, so the writer must not wait for a hundred before it checks its buffers.
     "parquet.page.size.row.check.min": "4",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -44,14 +42,15 @@ class Commit:
 
 
 class Table:
-    """A table at ``path`` with one writer at a time.
+    """A table at ``path`` with one writer at a time, which passes ``options`` on to Parquet.
 
     Each change takes keyword ``notes`` that are committed with it, so that a restarted job can tell from
     ``notes`` how far it had come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), options: Mapping | None = None):
         self.spark, self.path = spark, str(path).rstrip("/")
+        self._options = {**_WRITE_OPTIONS, **(options or {})}
         self._commits = Folder(spark, f"{self.path}/commits")
         latest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
         self.commit = Commit(**json.loads(self._commits.read(latest))) if latest else Commit()
@@ -80,6 +79,10 @@ class Table:
             patches = patches.join(newest, [*self.key, "_commit"], "left_semi")
         return untouched.unionByName(patches.drop("_commit")).selectExpr(*schema.names)
 
+    def last_appended(self) -> DataFrame:
+        """The rows that the latest ``append`` added."""
+        return self._scan(self.commit.folders[-1:], StructType.fromJson(self.commit.schema))
+
     def replace(self, rows: DataFrame, **notes) -> "Table":
         """Make ``rows`` the whole table, creating it if need be."""
         return self._commit(schema=rows.schema.jsonValue(), folders=[self._write(rows)], patches=[], notes=notes)
@@ -128,7 +131,7 @@ class Table:
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         ordered = rows.sortWithinPartitions(self.key) if self.key else rows
-        ordered.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/data/{name}")
+        ordered.write.options(**self._options).parquet(f"{self.path}/data/{name}")
         return name
 
     def _commit(self, **changes) -> "Table":

@@ -1,14 +1,19 @@
 """The input tables as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import Folder
-from hypsomap.sinks.table import Output
+from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.folders import NO_FILE_TOO_OLD, stream_files
 from hypsomap.sources.tables import SCHEMAS, Source, is_parquet, table_path, with_true_length
 
 MAX_FILES_PER_BATCH = 1000
 
+_SMALLEST_FILE_BYTES = 256 << 10
+
 
 def stream_table(spark: SparkSession, source: Source, name: str, out: Output, batches: int) -> DataFrame:
     """Read an input with its declared schema: first what it holds, in about ``batches``, then what arrives.
@@ -22,10 +27,16 @@ def stream_table(spark: SparkSession, source: Source, name: str, out: Output, ba
     if not Folder(spark, path).is_folder():
         arrivals = out.table(f"arrivals/{name}")
         if not arrivals.exists:
-            rows = spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr("*", "_metadata.row_index AS _position")
-            arrivals.replace(rows.repartitionByRange(batches, "_position").drop("_position"))
+            arrivals = _split(spark.read.schema(SCHEMAS[name]).parquet(path), arrivals.path, batches)
         (path,) = arrivals.folders()
     waiting = sum(not file.startswith((".", "_")) for file in Folder(spark, path).names())
-    files_per_batch = min(max(1, waiting // batches), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return with_true_length(reader.option("maxFileAge", NO_FILE_TOO_OLD).parquet(path))
+    files_per_batch = min(max(1, math.ceil(waiting / batches)), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD)
+    return with_true_length(reader.schema(SCHEMAS[name]).parquet(path))
+
+
+def _split(rows: DataFrame, path: str, batches: int) -> Table:
+    """Write one file per batch, or one per batch and core if the rows are enough to keep those busy."""
+    n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(max(_metadata.file_size), 1)").first()
+    n_files = batches * min(math.ceil(n_bytes / batches / _SMALLEST_FILE_BYTES), task_slots(rows))
+    return Table(rows.sparkSession, path, options={"maxRecordsPerFile": math.ceil(n_rows / n_files)}).replace(rows)

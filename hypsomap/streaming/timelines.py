@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from hypsomap.functions.clock import HOUR, period_number
 from hypsomap.grid import TILE_KEY
 from hypsomap.operators.requests import IS_KEYED, viewer_requests
+from hypsomap.operators.skew import Lookup
 from hypsomap.operators.store import accepted_writes
 from hypsomap.operators.tiling import with_row_key
-from hypsomap.operators.traffic import SESSION_GAP, invalidations, sessions_of_slices, summarise_slices
+from hypsomap.operators.traffic import SESSION_GAP, find_sessions, invalidations
 from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source
-from hypsomap.streaming._running import append_once, run_stream, upsert_once
+from hypsomap.streaming._running import append_once, has_batch, run_stream, upsert_once
 
 
 def stream_map_sessions(
@@ -26,26 +27,26 @@ def stream_map_sessions(
 ) -> DataFrame:
     """Keep ``sessions``: each visitor's runs of requests without a pause of over 30 minutes.
 
-    A batch renews the half-hour ``slices`` that it adds to. The sessions of its visitors are then chained
-    again from their slices and replace the old ones, since a late row can join two of them.
+    A batch reopens the sessions of its visitors from the first that it can reach. They are worked out again
+    and replace the old ones as a whole, since a late row can join two of them.
     """
-    out, slice_key = Output(spark, output), ["slice", "visitor_id"]
-    events, slices = out.table("events", slice_key), out.table("slices", slice_key)
-    sessions = out.table("sessions", ["visitor_id"])
+    out = Output(spark, output)
+    events, sessions = out.table("events", ["period"]), out.table("sessions", ["visitor_id"])
 
     def apply(requests: DataFrame, batch_id: int) -> None:
-        touched, in_time = _touched(requests.select(slice_key), "slice")
         append_once(events, requests, batch_id)
-        affected = events.read().where(in_time).join(touched, slice_key, "left_semi").distinct()
-        upsert_once(slices, summarise_slices(affected), batch_id)
-        of_visitors = slices.read().join(touched.select("visitor_id").distinct(), "visitor_id", "left_semi")
-        upsert_once(sessions, sessions_of_slices(of_visitors), batch_id)
+        if not has_batch(sessions, batch_id):
+            if sessions.exists:
+                renewed = _renew_sessions(sessions.read(), events.read(), events.last_appended())
+            else:
+                renewed = find_sessions(events.read().distinct())
+            sessions.upsert(renewed, batch=batch_id)
 
     requests = (
         viewer_requests(stream_table(spark, source, "tile_requests", out, batches))
         .where("visitor_id IS NOT NULL")
         .selectExpr("visitor_id", "request_id", "requested_at", *TILE_KEY)
-        .withColumn("slice", period_number("requested_at", SESSION_GAP))
+        .withColumn("period", period_number("requested_at", SESSION_GAP))
     )
     run_stream(requests.writeStream.foreachBatch(apply), out, follow_seconds)
     return sessions.read()
@@ -65,22 +66,12 @@ def stream_cache_invalidations(
     Time is cut into periods as long as the cache keeps an answer. A request can then only be outdated by a
     write of its own period or the next, and a notice can only move to an earlier write, never go away.
     """
-    out, horizon, period_key = Output(spark, output), cache_hours * HOUR, ["period", *TILE_KEY]
-    events, notices = out.table("events", ["period"]), out.table("notices", ["request_id"])
-    reach = "explode(sequence(period - int(is_write), period)) AS period"
+    out, horizon = Output(spark, output), cache_hours * HOUR
+    events, notices = out.table("events", ["is_write", "period"]), out.table("notices", ["request_id"])
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        touched, in_time = _touched(arrived.selectExpr(*TILE_KEY, reach), "period", overhang=1)
         append_once(events, arrived, batch_id)
-        recent = events.read().where(in_time)
-        requests = recent.where("NOT is_write").join(touched, period_key, "left_semi")
-        outdated = invalidations(
-            requests.selectExpr(*TILE_KEY, "id AS request_id", "at AS requested_at", "visitor_id"),
-            recent.where("is_write").selectExpr(*TILE_KEY, "id AS write_id", "at AS written_at"),
-            horizon,
-        )
-        columns = ("request_id", "visitor_id", "layer", "row_key", "write_id", "written_at")
-        upsert_once(notices, with_row_key(outdated).selectExpr(*columns), batch_id)
+        upsert_once(notices, _renew_notices(events.read(), events.last_appended(), horizon), batch_id)
 
     requests = viewer_requests(stream_table(spark, source, "tile_requests", out, batches)).where(IS_KEYED)
     writes = accepted_writes(stream_table(spark, source, "tile_writes", out, batches))
@@ -93,9 +84,40 @@ def stream_cache_invalidations(
     return notices.read()
 
 
-def _touched(keys: DataFrame, period: str, overhang: int = 0) -> tuple[DataFrame, str]:
-    """The distinct keys of a batch, and a filter on their range of periods that lets a scan skip the rest."""
-    touched, span = checkpoint_and_measure(
-        keys.distinct(), first=F.expr(f"coalesce(min({period}), 0)"), last=F.expr(f"coalesce(max({period}), 0)")
+def _renew_sessions(sessions: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All sessions of the visitors among the events that have just ``arrived``.
+
+    A session is out of their reach if a whole period lies between its end and the earliest of them.
+    """
+    earliest = arrived.groupBy("visitor_id").agg(F.expr("min(period) AS earliest"))
+    periods = {f"{end}_period": period_number(f"{end}ed_at", SESSION_GAP) for end in ("start", "end")}
+    known, measured = checkpoint_and_measure(
+        earliest.join(sessions, "visitor_id", "left")
+        .withColumns(periods)
+        .selectExpr("*", "if(end_period < earliest - 1, earliest, least(start_period, earliest)) AS reopened"),
+        reopened=F.expr("coalesce(min(reopened), 0)"),
+    )
+    reopened = Lookup.of(known.groupBy("visitor_id").agg(F.expr("min(reopened) AS reopened")), ["visitor_id"])
+    recent = events.where(f"period >= {measured['reopened']}")
+    affected = reopened.join(recent, "request_id", "inner").where("period >= reopened").drop("reopened", "period")
+    return find_sessions(affected.distinct()).union(known.where("end_period < earliest - 1").select(sessions.columns))
+
+
+def _renew_notices(events: DataFrame, arrived: DataFrame, horizon: int) -> DataFrame:
+    """The notices of the keys and periods that the events which have just ``arrived`` can change."""
+    place = ["period", *TILE_KEY]
+
+    def reach(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("explode(sequence(period - int(is_write), period)) AS period", *TILE_KEY).distinct()
+
+    first, last = arrived.selectExpr("coalesce(min(period), 0) - 1", "coalesce(max(period), 0) + 1").first()
+    recent = events.where(f"period BETWEEN {first} AND {last}")
+    writes = recent.where("is_write")
+    at_stake = Lookup.of(reach(writes).join(reach(arrived), place), place)
+    requests = at_stake.join(recent.where("NOT is_write"), "id", "left_semi")
+    notices = invalidations(
+        requests.selectExpr(*TILE_KEY, "id AS request_id", "at AS requested_at", "visitor_id"),
+        writes.selectExpr(*TILE_KEY, "id AS write_id", "at AS written_at"),
+        horizon,
     )
-    return touched, f"{period} BETWEEN {span['first']} AND {span['last'] + overhang}"
+    return with_row_key(notices).selectExpr("request_id", "visitor_id", "layer", "row_key", "write_id", "written_at")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypsomap.grid import VOID
-from hypsomap.operators.windows import BLOCK, BLOCK_FIELDS, Window, in_blocks, named_by_cell
+from hypsomap.operators.windows import BLOCK, BLOCK_FIELDS, SIDES, Window, in_blocks, named_by_cell
 from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.runtime.tasks import Columns, Record
 from hypsomap.terrain.seams import Blocks, outline
@@ -88,23 +88,28 @@ def _report(window: Window, seams: Columns) -> Iterator[Record]:
 
 
 def _starting_distances(window: Window, seams: Columns | None) -> np.ndarray:
-    distance = np.where((window.closed > VOID) & (window.closed <= 0), 0, _FAR).astype(np.int64)
+    distance = np.where((window.closed > VOID) & (window.closed <= 0), 0, _FAR).astype(np.int32)
     if seams is not None:
         distance[seams["gy"] - window.top, seams["gx"] - window.left] = seams["steps"]
     return distance
 
 
-def _relaxed(distance: np.ndarray, passable: np.ndarray) -> np.ndarray:
-    """Spread distances along rows and columns in turn, revisiting only the lines that have changed."""
-    distance = distance.copy()
-    lines, pending = (distance < _FAR).any(axis=1), (distance < _FAR).any(axis=0)
-    view, open_view = distance, passable
-    while lines.any() or pending.any():
-        old, is_open = view[lines], open_view[lines]
-        walked = np.where(is_open, 1, 2 * _FAR).cumsum(axis=1)
-        forwards = np.minimum.accumulate(old - walked, axis=1) + walked
-        backwards = np.minimum.accumulate((old + walked)[:, ::-1], axis=1)[:, ::-1] - walked
-        view[lines] = new = np.where(is_open, np.minimum(forwards, backwards), _FAR)
-        lines, pending = pending | (new < old).any(axis=0), np.zeros_like(lines)
-        view, open_view = view.T, open_view.T
-    return distance
+def _relaxed(start: np.ndarray, passable: np.ndarray) -> np.ndarray:
+    """A breadth-first search that takes up each pixel with a starting distance when its turn comes."""
+    distance = np.pad(np.where(passable, start, -1), 1, constant_values=-1)
+    flat = distance.ravel()
+    sides = [down * len(distance) + right for down, right in SIDES]
+    sources = np.flatnonzero((flat >= 0) & (flat < _FAR))
+    sources = sources[np.argsort(flat[sources], kind="stable")]
+    turns, firsts = np.unique(flat[sources], return_index=True)
+    waiting = dict(zip(turns.tolist(), np.split(sources, firsts[1:])))
+    front = nothing = sources[:0]
+    while len(front) or waiting:
+        steps = int(flat[front[0]]) if len(front) else min(waiting)
+        front, reached = np.concatenate([front, waiting.pop(steps, nothing)]), []
+        for offset in sides:
+            beside = front + offset
+            reached.append(beside[flat[beside] > steps + 1])
+            flat[reached[-1]] = steps + 1
+        front = np.concatenate(reached)
+    return np.where(passable, distance[1:-1, 1:-1], _FAR)

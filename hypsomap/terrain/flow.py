@@ -4,6 +4,8 @@ Every land pixel drains to at most one lower neighbour, so the flow is a forest.
 above it, is condensed to a smaller forest on the pixels of its rim that behaves the same from outside.
 """
 
+import functools
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -14,6 +16,8 @@ from hypsomap.runtime.tasks import Columns, Lists, columns_of, map_cogroups, map
 from hypsomap.terrain.graphs import find, pixel_id, pixel_position, roots, roots_and_distances, subtree_sums
 from hypsomap.terrain.seams import Blocks, addressed, on_rim, take
 
+_ID_STEPS = pixel_id(*np.array(AROUND).T)
+
 
 class _Forest:
     """Rows in which each ``pixel`` drains to its ``target``: another row, a pixel outside, or itself."""
@@ -175,23 +179,24 @@ def find_rivers(rasters: DataFrame, min_upstream: int = 30, blocks: Blocks = Blo
 def _descents(window: Window) -> Columns:
     """Each own land pixel with the neighbour of steepest descent, the first in reading order of equals.
 
-    Squared drops, doubled for side neighbours, order like drops per distance and stay exact.
+    The lowest side neighbour and the lowest corner neighbour are found with their turn in the last three
+    bits. Squared drops, doubled for the side, then order like drops per distance and stay exact.
     """
-    known = np.where(window.altitude > VOID, window.altitude, np.iinfo(np.int16).max).ravel()
-    land, width = window.own > 0, len(window.altitude)
-    here = np.flatnonzero(np.pad(land, window.halo))
-    own, steepest = known[here].astype(np.int64), np.zeros(len(here), np.int64)
-    for turn, (down, right) in enumerate(AROUND):
-        drop = np.maximum(own - known[here + (down * width + right)], 0)
-        np.maximum(steepest, (drop * drop << (3 if down and right else 4)) + (7 - turn), out=steepest)
-    moves = steepest > 7
-    down, right = np.array(AROUND).T[:, 7 - (steepest & 7)] * moves
-    at = window.positions(land)
+    land, own = window.own > 0, window.own[window.own > 0].astype(np.int64)
+    eightfold = np.where(window.altitude > VOID, window.altitude, np.iinfo(np.int16).max) << 3
+
+    def lowest(turns: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        best = functools.reduce(np.minimum, (window.shifted(*AROUND[turn], eightfold) + turn for turn in turns))[land]
+        return best, np.maximum(own - (best >> 3), 0) ** 2
+
+    (side, side_drop), (corner, corner_drop) = lowest([1, 3, 4, 6]), lowest([0, 2, 5, 7])
+    chosen = np.where(2 * side_drop > corner_drop, side, corner)
+    moves, pixel = (side_drop | corner_drop) > 0, pixel_id(**window.positions(land))
     return {
-        "pixel": pixel_id(**at),
-        "target": pixel_id(at["gy"] + down, at["gx"] + right),
+        "pixel": pixel,
+        "target": pixel + _ID_STEPS.take(chosen & 7) * moves,
         "steps": moves.astype(np.int64),
-        "altitude": known[here + down * width + right],
+        "altitude": np.minimum(chosen >> 3, own),
     }
 
 

@@ -1,6 +1,7 @@
 """The few graph routines that tasks need, on nodes numbered from 0 and in logarithmically many steps."""
 
-from collections.abc import Iterator, Sequence
+import functools
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -12,7 +13,7 @@ PIXEL_ID_BITS = 2 * _COLUMN_BITS
 
 def pixel_id(gy: np.ndarray, gx: np.ndarray) -> np.ndarray:
     """One number per world pixel that rises in reading order."""
-    return gy.astype(np.int64) << _COLUMN_BITS | gx
+    return (gy.astype(np.int64) << _COLUMN_BITS) + gx
 
 
 def pixel_position(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,36 +82,34 @@ def components(count: int, u: np.ndarray, v: np.ndarray) -> np.ndarray:
 
 
 def lightest_edges(u: np.ndarray, v: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lightest edge between each two different nodes, by rising weight."""
-    order = np.flatnonzero(u != v)
-    order = order[np.argsort(weight[order], kind="stable")]
-    low, high = np.minimum(u, v)[order].astype(np.int64), np.maximum(u, v)[order].astype(np.int64)
-    first = np.sort(np.unique(low << 32 | high, return_index=True)[1])
-    return low[first], high[first], weight[order[first]]
+    """The lightest edge between each two different nodes, by rising weight. Weights have 15 bits.
 
+    Whole edges are packed into one integer each, since NumPy sorts those much faster than it sorts rows.
+    """
+    u, v, weight = (column[u != v].astype(np.int64) for column in (u, v, weight))
+    if max(u.max(initial=0), v.max(initial=0)) >> 24:
+        raise OverflowError("too many nodes in one task; use smaller blocks or regions")
+    by_pair = np.sort(np.minimum(u, v) << 39 | np.maximum(u, v) << 15 | weight)
+    lightest = by_pair[np.diff(by_pair >> 15, prepend=-1) > 0]
+    by_weight = np.sort((lightest & 0x7FFF) << 48 | lightest >> 15)
+    return by_weight >> 24 & 0xFFFFFF, by_weight & 0xFFFFFF, by_weight >> 48
 
-def least_nearby(values: np.ndarray, steps: Steps) -> np.ndarray:
-    """The least of each pixel's own value and those of its neighbours."""
-    least = values.copy()
-    for here, there in adjacent_parts(values.shape, steps):
-        np.minimum(least[here], values[there], out=least[here])
-        np.minimum(least[there], values[here], out=least[there])
-    return least
+
+def lowest_nearby(height: np.ndarray, steps: Steps) -> np.ndarray:
+    """The flat index of the lowest among each pixel and its neighbours, the first in reading order of equals."""
+    steps, (rows, columns) = sorted([*steps, (0, 0)]), height.shape
+    ranked = np.pad(height.astype(np.int32), 1, constant_values=1 << 24) << 4
+    candidates = (ranked[1 + y :, 1 + x :][:rows, :columns] + turn for turn, (y, x) in enumerate(steps))
+    offsets = np.array([y * columns + x for y, x in steps])
+    return offsets.take(functools.reduce(np.minimum, candidates) & 15) + np.arange(height.size).reshape(height.shape)
 
 
 def border_edges(label: np.ndarray, height: np.ndarray, steps: Steps) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labels of adjacent pixels where they differ, and the greater height. Negative labels are walls."""
-    edges = []
-    for here, there in adjacent_parts(label.shape, steps):
-        at = (label[here] != label[there]) & (np.minimum(label[here], label[there]) >= 0)
-        edges.append((label[here][at], label[there][at], np.maximum(height[here], height[there])[at]))
+    offsets = [y * (label.shape[1] + 1) + x for y, x in steps if (y, x) > (0, 0)]
+    label, height = (np.pad(image, ((0, 0), (0, 1)), constant_values=-1).ravel() for image in (label, height))
+    is_open, edges = label >= 0, []
+    for offset in offsets:
+        here = np.flatnonzero((label[:-offset] != label[offset:]) & is_open[:-offset] & is_open[offset:])
+        edges.append((label[here], label[here + offset], np.maximum(height[here], height[here + offset])))
     return tuple(np.concatenate(column) for column in zip(*edges))
-
-
-def adjacent_parts(shape: tuple[int, int], steps: Steps) -> Iterator[tuple[tuple, tuple]]:
-    """Pairs of equally large parts of an image that bring each two neighbouring pixels together once."""
-    height, width = shape
-    for down, right in steps:
-        if (down, right) > (0, 0):
-            west, east = max(-right, 0), max(right, 0)
-            yield np.s_[: height - down, west : width - east], np.s_[down:, east : width - west]

@@ -71,8 +71,7 @@ def _hills(window: Window) -> tuple[np.ndarray, ...]:
     passable = (window.closed > 0) & (window.closed <= MAX_ALTITUDE)
     depth = np.where(passable, MAX_ALTITUDE - window.closed, MAX_ALTITUDE).astype(np.int16)
     index = np.arange(depth.size).reshape(depth.shape)
-    uphill = graphs.least_nearby(depth.astype(np.int64) << 32 | index, AROUND) & 0xFFFFFFFF
-    uphill = np.where(outline(passable) | ~passable, index, uphill)
+    uphill = np.where(outline(passable) | ~passable, index, graphs.lowest_nearby(depth, AROUND))
     is_top = passable & (uphill == index)
     tops = depth[is_top].astype(np.int64) << PIXEL_ID_BITS | graphs.pixel_id(**window.positions(is_top))
     number = np.full(depth.shape, -1, np.int32)
@@ -88,7 +87,7 @@ def _merge_hills(
     """For each summit: the one it merges into and at what altitude, and whether its hill reached a seam."""
     leader, merged_into = list(range(len(summits))), np.arange(len(summits))
     merged_at, is_open = np.zeros(len(summits), np.int64), at_seam.tolist()
-    for a, b, depth in zip(*(column.tolist() for column in graphs.lightest_edges(u, v, -saddles))):
+    for a, b, depth in zip(*(column.tolist() for column in graphs.lightest_edges(u, v, MAX_ALTITUDE - saddles))):
         while leader[a] != a:
             leader[a] = a = leader[leader[a]]
         while leader[b] != b:
@@ -96,6 +95,6 @@ def _merge_hills(
         if a != b:
             higher, lower = (a, b) if a < b else (b, a)
             leader[lower] = merged_into[lower] = higher
-            merged_at[lower] = -depth
+            merged_at[lower] = MAX_ALTITUDE - depth
             is_open[higher] |= is_open[lower]
     return {"summit": summits, "other": summits[merged_into], "saddle": merged_at}, np.array(is_open, bool)

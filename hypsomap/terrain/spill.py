@@ -154,7 +154,7 @@ def _hollows(window: Window, rules: Rules, steps: graphs.Steps) -> tuple[np.ndar
     height = np.maximum(window.closed, 0).astype(np.int16)
     shared = outline(passable & (height > 0))
     index = np.arange(height.size).reshape(height.shape)
-    downhill = graphs.least_nearby(np.where(passable, height, np.int64(_UNREACHED)) << 32 | index, steps) & 0xFFFFFFFF
+    downhill = graphs.lowest_nearby(np.where(passable, height, np.int32(_UNREACHED)), steps)
     stays = shared | is_outlet | ~passable
     is_bottom = shared | (~stays & (downhill == index))
     number = np.where(is_bottom, is_bottom.cumsum(dtype=np.int32).reshape(height.shape), is_outlet.astype(np.int32) - 1)

@@ -56,9 +56,8 @@ def test_the_questions_of_a_hot_key_come_in_bounded_groups(spark, skewed):
 def test_values_carry_over_slices_as_in_one_long_window(skewed, look_ahead):
     value, direction = "if(id % 997 < 3, id, NULL)", "DESC" if look_ahead else "ASC"
     window = f"PARTITION BY key ORDER BY at {direction}, id {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    rows = skewed.where("key IS NOT NULL")
-    sliced = with_nearest_value(rows, "nearest", value, ["key"], ["at", "id"], look_ahead, slice_seconds=600)
-    assert sorted(sliced.collect()) == sorted(rows.selectExpr("*", f"last({value}) IGNORE NULLS OVER ({window})").collect())
+    sliced = with_nearest_value(skewed, "nearest", value, ["key"], ["at", "id"], look_ahead, slice_seconds=600).drop("slice")
+    assert sorted(sliced.collect()) == sorted(skewed.selectExpr("*", f"last({value}) IGNORE NULLS OVER ({window})").collect())
 
 
 def test_running_totals_continue_across_ranges(skewed, as_if_large):
