@@ -87,7 +87,7 @@ def decode(content: bytes) -> np.ndarray:
     filters, residuals = lines[:, 0], lines[:, 1:].reshape(height, width, 4)
     if filters.max() > _PAETH:
         raise UnsoundImage("unknown line filter")
-    unfilter = _unfilter_by_lines if filters.max() <= _UP else _unfilter_by_diagonals
+    unfilter = _unfilter_by_lines if filters.max() < _AVERAGE else _unfilter_by_diagonals
     return unfilter(filters, residuals).view(">u4")[:, :, 0].astype(np.uint32)
 
 

@@ -15,10 +15,6 @@ def period_number(timestamp: str, seconds: int) -> Column:
     return F.expr(f"floor(unix_seconds({timestamp}) / {seconds})")
 
 
-def period_start(timestamp: str, seconds: int) -> Column:
-    return F.expr(f"timestamp_seconds(unix_seconds({timestamp}) - pmod(unix_seconds({timestamp}), {seconds}))")
-
-
 def utc_date(timestamp: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {DAY})))")
 

@@ -44,7 +44,9 @@ def best_starts(values: np.ndarray, weights: np.ndarray, n_classes: int) -> list
     return [0, *starts[:-1]]
 
 
-def _add_class(explained: np.ndarray, weight: np.ndarray, total: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+def _add_class(
+    explained: np.ndarray, weight: np.ndarray, total: np.ndarray, first: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each prefix, the most variance that one more class explains, and where that class starts.
 
     The best start never moves back as the prefix grows, so each stretch of prefixes is only searched between

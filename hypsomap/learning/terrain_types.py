@@ -29,7 +29,8 @@ class TerrainTypes:
     centres: list[list[float]]
 
     def features(self) -> list[str]:
-        return [f"(log1p({name}) - {mean!r}D) * {scale!r}D" for name, mean, scale in zip(MEASURES, self.mean, self.scale)]
+        terms = zip(MEASURES, self.mean, self.scale)
+        return [f"(log1p({name}) - {mean!r}D) * {scale!r}D" for name, mean, scale in terms]
 
     def nearest(self) -> Column:
         distances = (

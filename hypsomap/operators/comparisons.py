@@ -12,14 +12,19 @@ from hypsomap.functions.colours import band_numbers
 from hypsomap.grid import VOID, Grid
 from hypsomap.operators.deliveries import check_files, locate_cells
 from hypsomap.operators.patches import RASTER_COLUMNS
-from hypsomap.operators.skew import with_nearest_value
 from hypsomap.operators.windows import AROUND
 from hypsomap.runtime.storage import checkpoint
-from hypsomap.runtime.tasks import map_rows
+from hypsomap.runtime.tasks import map_partitions, map_rows
 
 # A raster's edges by the step in latitude and longitude to the cell that they face.
 _EDGES = {(1, 0): np.s_[0, :], (-1, 0): np.s_[-1, :], (0, -1): np.s_[:, 0], (0, 1): np.s_[:, -1]}
 
+_FILE = "cell string, path string, side int, content binary"
+_CHANGES = (
+    "path string, cell string, previous_path string, same_bytes boolean,"
+    " n_filled int, n_voided int, n_changed int, max_change int, net_change bigint"
+)
+
 
 def compare_seams(rasters: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Compare the two copies of every edge that two cells share. Only the edges are shuffled."""
@@ -37,14 +42,18 @@ def compare_seams(rasters: DataFrame, grid: Grid = Grid()) -> DataFrame:
             }
 
     fields = "seam_lat int, seam_lon int, edge string, is_first boolean, cell string, samples array<int>"
+    gap = f"if(least(u, v) > {VOID}, abs(u - v), NULL)"
     return (
         map_rows(rasters.select("cell", *RASTER_COLUMNS), edges, fields)
         .groupBy("seam_lat", "seam_lon", "edge")
-        .agg(F.expr("max_by(struct(cell, samples), is_first) AS a"), F.expr("min_by(struct(cell, samples), is_first) AS b"))
+        .agg(
+            F.expr("max_by(struct(cell, samples), is_first) AS a"),
+            F.expr("min_by(struct(cell, samples), is_first) AS b"),
+        )
         .where("a.cell != b.cell")
         .selectExpr(
             "*",
-            f"array_compact(zip_with(a.samples, b.samples, (u, v) -> if(least(u, v) > {VOID}, abs(u - v), NULL))) AS gaps",
+            f"array_compact(zip_with(a.samples, b.samples, (u, v) -> {gap})) AS gaps",
             f"zip_with(a.samples, b.samples, (u, v) -> (u = {VOID}) != (v = {VOID})) AS one_void",
         )
         .selectExpr(
@@ -93,38 +102,56 @@ def find_gaps(rasters: DataFrame, rejects: DataFrame, grid: Grid = Grid()) -> Da
 def compare_redeliveries(files: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Compare each valid height file with the one delivered before it for the same cell.
 
-    Predecessors are found on the listing alone. Contents then meet by path, which is unique, so a cell with
-    countless deliveries is spread over the cluster like any other.
+    The files are sorted into ranges of equal size, so a cell with countless deliveries is spread over the
+    cluster and all content is shuffled once. Each range compares its neighbouring files as they stream by,
+    and hands on its first and last to be compared with those of the adjacent ranges.
     """
 
-    def compare(pair):
-        old = resample(read_raster(pair, "old_content", "old_side"), grid.side).astype(np.int32)
-        new = resample(read_raster(pair), grid.side)
-        was_void, is_void = old == VOID, new == VOID
-        change = (new - old)[~was_void & ~is_void]
-        yield {
-            **pair,
-            "same_bytes": pair["old_content"] == pair["content"],
-            "n_filled": np.count_nonzero(was_void & ~is_void),
-            "n_voided": np.count_nonzero(is_void & ~was_void),
+    def changes(old, new):
+        was, now = (resample(read_raster(file), grid.side).astype(np.int32) for file in (old, new))
+        change = (now - was)[(was != VOID) & (now != VOID)]
+        return {
+            "path": new["path"],
+            "cell": new["cell"],
+            "previous_path": old["path"],
+            "same_bytes": old["content"] == new["content"],
+            "n_filled": np.count_nonzero((was == VOID) & (now != VOID)),
+            "n_voided": np.count_nonzero((was != VOID) & (now == VOID)),
             "n_changed": np.count_nonzero(change),
             "max_change": abs(change).max(initial=0),
             "net_change": change.sum(),
         }
 
-    listing = checkpoint(check_files(files).where("reason IS NULL").select("path", "modified_at", "lat", "lon", "side"))
-    links = with_nearest_value(
-        listing, "previous", "struct(path, side)", ["lat", "lon"], ["modified_at", "path"]
-    ).select("path", "side", cell_name().alias("cell"), F.expr("previous.path AS previous_path"), F.expr("previous.side AS old_side"))
-    pairs = links.join(files.selectExpr("path AS previous_path", "content AS old_content").hint("merge"), "previous_path").join(
-        files.select("path", "content").hint("merge"), "path"
+    def compare_within(in_order):
+        previous, nothing = None, dict.fromkeys(("changes", "border", "old", "new"))
+        for file in in_order:
+            if previous is None:
+                yield {**nothing, "border": file["range"], "new": file}
+            elif previous["cell"] == file["cell"]:
+                yield {**nothing, "changes": changes(previous, file)}
+            previous = file
+        if previous is not None:
+            yield {**nothing, "border": previous["range"] + 1, "old": previous}
+
+    order = ("cell", "modified_at", "path")
+    ranges = (
+        check_files(files)
+        .where("reason IS NULL")
+        .select(cell_name().alias("cell"), "modified_at", "path", "side", "content")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("cell", "path", "side", "content", "spark_partition_id() AS range")
     )
-    return map_rows(
-        pairs,
-        compare,
-        "path string, cell string, previous_path string, same_bytes boolean,"
-        " n_filled int, n_voided int, n_changed int, max_change int, net_change bigint",
+    fields = f"changes struct<{_CHANGES}>, border int, old struct<{_FILE}>, new struct<{_FILE}>"
+    compared = checkpoint(map_partitions(ranges, compare_within, fields))
+    across = (
+        compared.where("border IS NOT NULL")
+        .groupBy("border")
+        .agg(F.expr("first(old, true) AS old"), F.expr("first(new, true) AS new"))
+        .where("old.cell = new.cell")
     )
+    within = compared.where("border IS NULL").select("changes.*")
+    return within.union(map_rows(across, lambda pair: [changes(pair["old"], pair["new"])], _CHANGES))
 
 
 def compare_sources(from_files: DataFrame, from_records: DataFrame, grid: Grid = Grid()) -> DataFrame:

@@ -76,13 +76,17 @@ def check_records(records: DataFrame, name: str) -> DataFrame:
     )
 
 
-def newest_per_cell(checked: DataFrame, *order: str) -> DataFrame:
-    """Of each cell's valid rows the greatest by ``order``, with those columns."""
+def newest_per_cell(checked: DataFrame, *order: str, held: DataFrame | None = None) -> DataFrame:
+    """Of each cell's valid rows the greatest by ``order``, with those columns, unless one as great is ``held``."""
+    columns = ("lat", "lon", "side", *order)
+    candidates = checked.where("reason IS NULL").selectExpr(*columns, "false AS is_held")
+    if held is not None:
+        candidates = candidates.union(held.selectExpr(*columns, "true"))
     return (
-        checked.where("reason IS NULL")
-        .groupBy("lat", "lon")
-        .agg(F.expr(f"max(struct({', '.join(order)}, side)) AS newest"))
-        .select(cell_name().alias("cell"), "lat", "lon", "newest.*")
+        candidates.groupBy("lat", "lon")
+        .agg(F.expr(f"max(struct({', '.join(order)}, is_held, side)) AS newest"), cell_name().alias("cell"))
+        .where("NOT newest.is_held")
+        .selectExpr("cell", "lat", "lon", *(f"newest.{name}" for name in (*order, "side")))
     )
 
 
@@ -103,25 +107,25 @@ def current_files(files: DataFrame) -> DataFrame:
     return with_content(current_listing(files), files)
 
 
-def triage_files(files: DataFrame) -> Delivery:
-    """``current_files`` and the invalid files, from one pass of checks."""
+def triage_files(files: DataFrame, held: DataFrame | None = None) -> Delivery:
+    """The ``current_files`` that are newer than those ``held``, and the invalid files, from one pass of checks."""
     checked = checkpoint(check_files(files).drop("content"))
     return Delivery(
-        with_content(newest_per_cell(checked, "modified_at", "path"), files),
+        with_content(newest_per_cell(checked, "modified_at", "path", held=held), files),
         checked.where("reason IS NOT NULL").selectExpr("path", "modified_at", "length", "reason"),
     )
 
 
 def current_records(packed: DataFrame) -> DataFrame:
     """The 32-bit raster of each cell's valid record with the greatest ``record_id``."""
-    return _current_records(_checked_packed(packed), packed)
+    return _with_values(newest_per_cell(_checked_packed(packed), "record_id"), packed)
 
 
-def triage_records(packed: DataFrame) -> Delivery:
-    """``current_records`` and the invalid records, from one pass of checks."""
+def triage_records(packed: DataFrame, held: DataFrame | None = None) -> Delivery:
+    """The ``current_records`` that are newer than those ``held``, and the invalid ones, from one pass of checks."""
     checked = checkpoint(_checked_packed(packed))
     return Delivery(
-        _current_records(checked, packed),
+        _with_values(newest_per_cell(checked, "record_id", held=held), packed),
         checked.where("reason IS NOT NULL").selectExpr("record_id", "path", "n_bytes", "reason").distinct(),
     )
 
@@ -147,9 +151,10 @@ def _checked_packed(packed: DataFrame) -> DataFrame:
     return check_records(described, "path")
 
 
-def _current_records(checked: DataFrame, packed: DataFrame) -> DataFrame:
+def _with_values(chosen: DataFrame, packed: DataFrame) -> DataFrame:
+    """Fetch the values of at most one record per cell. Its copies collapse before they are shuffled."""
     return (
-        packed.join(F.broadcast(newest_per_cell(checked, "record_id")), "record_id")
+        packed.join(F.broadcast(chosen), "record_id")
         .groupBy("cell", "lat", "lon", "side", "record_id")
         .agg(F.expr(f"substr(first(payload), {COUNT_BYTES + 1}) AS content"))
     )

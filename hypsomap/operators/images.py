@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hypsomap.functions import colours
 from hypsomap.grid import CELL_LEVEL, TILE_POSITION, require_choice

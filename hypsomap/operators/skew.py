@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypsomap.functions.clock import HOUR, period_number
+from hypsomap.runtime.broadcasts import broadcast_size, may_broadcast
 from hypsomap.runtime.session import shuffle_partitions
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure
 from hypsomap.runtime.tasks import Record, map_cogroups
 
-BROADCAST_SETTING = "spark.hypsomap.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-
 QUESTIONS_PER_GROUP = 50_000
 
 # A stream cannot say beforehand which keys it will ask for, so each gets this many copies.
@@ -35,13 +33,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        widths = (
-            f"16 + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "8"
-            for name, kind in rows.dtypes
-        )
-        saved, size = checkpoint_and_measure(rows, n_bytes=F.expr(f"coalesce(sum(64L + {' + '.join(widths)}), 0)"))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(saved, list(keys), size["n_bytes"] <= limit)
+        saved, measured = checkpoint_and_measure(rows, n_bytes=broadcast_size(rows))
+        return cls(saved, list(keys), may_broadcast(rows.sparkSession, measured["n_bytes"]))
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join to ``facts``, in which ``spread_by`` tells apart the rows of one key.

@@ -17,7 +17,10 @@ _NO_FINDINGS = dict.fromkeys(("width", "height", "n_pixels", "checksum", "n_colo
 
 
 def inspect_images(versions: DataFrame) -> DataFrame:
-    """Replace each row's ``png`` and declared ``side`` with a ``verdict`` and what the image shows."""
+    """Replace each row's ``png`` and declared ``side`` with a ``verdict`` and what the image shows.
+
+    Images are shuffled only if they come in too few partitions to keep the cluster busy.
+    """
 
     def inspect(row):
         try:
@@ -34,8 +37,9 @@ def inspect_images(versions: DataFrame) -> DataFrame:
             "n_colours": _count_colours(image.ravel()),
         }
 
-    spread = versions.repartition(task_slots(versions), "version_id")
-    return map_rows(spread, inspect, schema_of(versions, without=["png", "side"], plus=_FINDINGS))
+    if versions.rdd.getNumPartitions() < task_slots(versions):
+        versions = versions.repartition(task_slots(versions), "version_id")
+    return map_rows(versions, inspect, schema_of(versions, without=["png", "side"], plus=_FINDINGS))
 
 
 def compare_images(pairs: DataFrame) -> DataFrame:

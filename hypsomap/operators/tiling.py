@@ -22,6 +22,7 @@ TILE_COLUMNS = (*TILE_POSITION, "row_key", "side", "n_pixels", "checksum", "png"
 
 
 def image_record(image: np.ndarray) -> Record:
+    """An image as the values of ``IMAGE_FIELDS``."""
     return {"side": len(image), **png.describe(image), "png": png.encode(image)}
 
 
@@ -31,6 +32,7 @@ def with_row_key(rows: DataFrame) -> DataFrame:
 
 
 def as_layer(tiles: DataFrame, layer: str) -> DataFrame:
+    """Complete the key of positioned tiles with their ``layer`` and ``row_key``."""
     return tiles.select(F.lit(layer).alias("layer"), "*", row_key().alias("row_key"))
 
 
@@ -84,7 +86,7 @@ def draw_mosaic(
     A tile of level z covers ``2**z`` times as many world pixels per edge as it has. It shows the middle
     one of each square, or with ``method="crop"`` only its top-left corner; levels below ``shrink_from``
     keep every pixel in a larger image. Pixels are thinned out before the one shuffle that all levels share.
-    ``only`` lists the tiles to draw, if not all.
+    ``only`` lists the distinct tiles to draw, if not all; those of the whole grid bound its broadcast.
     """
     require_choice("method", method, "nearest", "crop")
     stops = colours.standard_stops(upper_band)
@@ -103,12 +105,13 @@ def draw_mosaic(
         image = colours.paint(paste_altitudes(pieces, sides[tile["z"]]), stops)
         yield {**tile, **image_record(image), "n_cells": len(pieces)}
 
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if only is None else rows.join(F.broadcast(only), list(TILE_POSITION), "left_semi")
+
     if only is not None:
-        needed = tiles_of_cells(rasters.select("lat", "lon"), levels, grid).join(only, list(TILE_POSITION), "left_semi")
-        rasters = rasters.join(F.broadcast(needed.select("lat", "lon").distinct()), ["lat", "lon"], "left_semi")
-    pieces = map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES)
-    if only is not None:
-        pieces = pieces.join(only, list(TILE_POSITION), "left_semi")
+        needed = wanted(tiles_of_cells(rasters.select("lat", "lon"), levels, grid)).select("lat", "lon").distinct()
+        rasters = rasters.join(F.broadcast(needed), ["lat", "lon"], "left_semi")
+    pieces = wanted(map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES))
     tiles = map_groups(pieces, TILE_POSITION, draw, f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int")
     return as_layer(tiles, "mosaic")
 

@@ -56,7 +56,8 @@ def screen_tiles(views: DataFrame, tile_size: int) -> DataFrame:
     """Each distinct screen among ``views`` with each tile under it, also where that lies off the map."""
 
     def tiles(start: str, extent: str) -> str:
-        return f"explode(sequence(int(floor({start} / {tile_size})), int(floor(({start} + {extent} - 1) / {tile_size}))))"
+        first, last = (f"int(floor(({pixel}) / {tile_size}))" for pixel in (start, f"{start} + {extent} - 1"))
+        return f"explode(sequence({first}, {last}))"
 
     return (
         views.select(*SCREEN)

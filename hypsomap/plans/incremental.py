@@ -110,4 +110,5 @@ def _bands(count: int, grid: Grid = Grid()) -> list[range]:
 
 def _draw_band(rasters: DataFrame, levels: tuple[int, ...], rows: range, grid: Grid = Grid()) -> DataFrame:
     cells = rasters.where(f"lat BETWEEN {89 - rows[-1] // grid.step} AND {89 - rows[0] // grid.step}")
-    return draw_mosaic(cells, levels, grid).where(f"shiftleft(tile_y * {grid.tile_size}, z) BETWEEN {rows[0]} AND {rows[-1]}")
+    starts_in_band = f"shiftleft(tile_y * {grid.tile_size}, z) BETWEEN {rows[0]} AND {rows[-1]}"
+    return draw_mosaic(cells, levels, grid).where(starts_in_band)

@@ -18,7 +18,9 @@ from hypsomap.terrain.seams import Blocks
 _IMAGE = ("n_pixels", "checksum", "png")
 
 
-def build_palette_tiles(spark: SparkSession, source: Source, output: str | None = None, *, side: int = 121) -> DataFrame:
+def build_palette_tiles(
+    spark: SparkSession, source: Source, output: str | None = None, *, side: int = 121
+) -> DataFrame:
     """Draw the full-resolution mosaic in every colour scheme of the palette table, into ``palette_tiles``."""
     palettes = styles.load_palettes(read_table(spark, source, "palettes"))
     tiles, key = styles.draw_palettes(terrain(spark, source), palettes, Grid(side)), ("palette", "tile_y", "tile_x")
@@ -27,8 +29,9 @@ def build_palette_tiles(spark: SparkSession, source: Source, output: str | None
 
 def build_height_tiles(spark: SparkSession, source: Source, output: str | None = None, *, side: int = 121) -> DataFrame:
     """Write ``height_tiles``, which carry altitudes so that a browser can colour and query the terrain."""
-    tiles = Output(spark, output).publish("height_tiles", styles.draw_heights(terrain(spark, source), grid=Grid(side)), TILE_KEY)
-    return tiles.selectExpr(*TILE_POSITION, "min_altitude", "max_altitude", *_IMAGE)
+    tiles = styles.draw_heights(terrain(spark, source), grid=Grid(side))
+    published = Output(spark, output).publish("height_tiles", tiles, TILE_KEY)
+    return published.selectExpr(*TILE_POSITION, "min_altitude", "max_altitude", *_IMAGE)
 
 
 def build_hillshade_tiles(

@@ -13,6 +13,7 @@ from hypsomap.operators.tiling import with_row_key
 from hypsomap.operators.traffic import entries_as_of
 from hypsomap.plans.builds import build_cell_tiles
 from hypsomap.plans._inputs import logged_requests
+from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.tables import Source, read_table
@@ -34,7 +35,8 @@ def publish_and_serve_cells(
 ) -> DataFrame:
     """Run the whole chain: draw the cell ``tiles``, then write ``responses`` to the viewer from that table."""
     out = Output(spark, output)
-    tiles = build_cell_tiles(spark, source, out.path).selectExpr("'cell' AS layer", *TILE_POSITION, "side", "checksum", "png")
+    published = build_cell_tiles(spark, source, out.path)
+    tiles = published.selectExpr("'cell' AS layer", *TILE_POSITION, "side", "checksum", "png")
     requests = logged_requests(spark, source).where("layer = 'cell'")
     responses = with_row_key(lookup_tiles(requests, tiles, fallback)).selectExpr(
         "request_id", "row_key", "status", "side", "checksum", "content_type", "body"
@@ -53,7 +55,8 @@ def serve_viewports(
     """Write ``responses`` for all tiles of every view, and report how complete each view is."""
     views = read_table(spark, source, "viewports")
     tiles = current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LEVEL), "png")
-    responses = lookup_tiles(viewports.viewport_requests(views), tiles, fallback, "viewport_id")
+    requests = viewports.viewport_requests(views).repartition(task_slots(views), "viewport_id")
+    responses = lookup_tiles(requests, tiles, fallback, "viewport_id")
     return (
         _publish_responses(Output(spark, output), responses.drop("url", "sha256"))
         .selectExpr("viewport_id", "status", "n_bytes")

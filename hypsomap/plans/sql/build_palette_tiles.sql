@@ -1,5 +1,6 @@
 WITH stops AS (
-    SELECT palette, altitude::BIGINT AS height, arg_max(rgb, stop_id)::BIGINT & 16777215 AS rgb FROM palettes GROUP BY 1, 2
+    SELECT palette, altitude::BIGINT AS height, arg_max(rgb, stop_id)::BIGINT & 16777215 AS rgb
+    FROM palettes GROUP BY 1, 2
 ),
 enclosing AS (
     SELECT palette, altitude,

@@ -1,0 +1 @@
+SELECT layer, z, tile_y, tile_x, n_bytes, sha256(png) AS sha256 FROM current_tiles

@@ -1,6 +1,7 @@
 WITH beside AS (
     SELECT lat - dy AS lat, lon + dx AS lon, count(DISTINCT cell) AS n_neighbours,
-           count(*) FILTER (altitude > 0 AND (dx = 0 AND r = 60 + 60 * dy OR dy = 0 AND c = 60 + 60 * dx)) AS n_land_edge
+           count(*) FILTER (altitude > 0 AND (dx = 0 AND r = 60 + 60 * dy OR dy = 0 AND c = 60 + 60 * dx))
+               AS n_land_edge
     FROM current_grids, around GROUP BY 1, 2
 ),
 broken AS (

@@ -1 +1 @@
-SELECT gy, gx, altitude, z, f AS factor FROM world, levels WHERE z > 0 AND gy % f = f // 2 AND gx % f = f // 2
+SELECT gy, gx, altitude, z, f AS factor FROM world, levels WHERE z > 0

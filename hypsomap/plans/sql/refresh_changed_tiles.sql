@@ -3,7 +3,8 @@ WITH earlier AS (
     QUALIFY row_number() OVER (PARTITION BY cell ORDER BY modified_at DESC, path DESC) = 1
 ),
 changes AS (
-    SELECT cell, earlier.path IS NOT NULL AS was_drawn, earlier.content IS DISTINCT FROM current_files.content AS changed
+    SELECT cell, earlier.path IS NOT NULL AS was_drawn,
+           earlier.content IS DISTINCT FROM current_files.content AS changed
     FROM current_files LEFT JOIN earlier USING (cell)
 )
 SELECT z, tile_y, tile_x, if(bool_or(was_drawn), 'redrawn', 'added') AS outcome,

@@ -10,7 +10,9 @@ ancestors AS (
     FROM misses m, range(1, 10) steps(k) WHERE k <= if(layer = 'mosaic', 3 - m.z, m.z)
 ),
 nearest AS (
-    SELECT *, concat_ws('/', z, tile_y, tile_x) AS row_key FROM ancestors JOIN current_tiles USING (layer, z, tile_y, tile_x)
+    SELECT *, concat_ws('/', z, tile_y, tile_x) AS row_key
+    FROM ancestors JOIN current_tiles USING (layer, z, tile_y, tile_x)
     QUALIFY steps_up = min(steps_up) OVER (PARTITION BY request_id)
 )
-SELECT request_id, steps_up, row_key, version_id, crop_y, crop_x, crop_size FROM misses LEFT JOIN nearest USING (request_id)
+SELECT request_id, steps_up, row_key, version_id, crop_y, crop_x, crop_size
+FROM misses LEFT JOIN nearest USING (request_id)

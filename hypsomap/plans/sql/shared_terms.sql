@@ -22,7 +22,8 @@ current_files AS (
     SELECT * FROM valid_files QUALIFY row_number() OVER (PARTITION BY cell ORDER BY modified_at DESC, path DESC) = 1
 ),
 file_samples AS (
-    SELECT path, (i // side)::INT AS r, (i % side)::INT AS c, (('0x' || word)::INT + 32768) % 65536 - 32768 AS altitude, side
+    SELECT path, (i // side)::INT AS r, (i % side)::INT AS c, (('0x' || word)::INT + 32768) % 65536 - 32768 AS altitude,
+           side
     FROM (
         SELECT path, side, unnest(range(side * side)) AS i, unnest(regexp_extract_all(hex(content), '.{4}')) AS word
         FROM valid_files)
@@ -76,7 +77,8 @@ colours AS (
     SELECT a, band, rgb, if(a BETWEEN 4001 AND 7999, '0xf6f6a2'::INT, rgb) AS stepped_rgb
     FROM (
         SELECT a,
-               CASE WHEN a = 0 THEN 'water' WHEN a <= 4000 THEN 'low' WHEN a <= 8000 THEN 'high' ELSE 'error' END AS band,
+               CASE WHEN a = 0 THEN 'water' WHEN a <= 4000 THEN 'low' WHEN a <= 8000 THEN 'high' ELSE 'error' END
+                   AS band,
                CASE band
                    WHEN 'water' THEN '0x87cefa'::INT
                    WHEN 'low' THEN (22 * (4000 - a) + 246 * a + 2000) // 4000 * 65536
@@ -140,7 +142,8 @@ urls AS (
     FROM tile_requests
 ),
 requests AS (
-    SELECT *, z || '/' || tile_y || '/' || tile_x AS row_key, make_timestamp(epoch_us(requested_at))::DATE AS request_date
+    SELECT *, z || '/' || tile_y || '/' || tile_x AS row_key,
+           make_timestamp(epoch_us(requested_at))::DATE AS request_date
     FROM (
         SELECT request_id, requested_at, visitor_id, elapsed_ms, keyed, layer,
                CASE WHEN keyed THEN if(layer = 'cell', 1, try_cast(z AS INT)) END AS z,

@@ -6,7 +6,7 @@ a map that came out wrong or to go on from there in SQL.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hypsomap.grid import CELL_LEVEL, TILE_KEY, TILE_POSITION
+from hypsomap.grid import CELL_LEVEL, TILE_KEY
 from hypsomap.operators import deliveries, images, pixels, rasters, requests, tiling
 from hypsomap.operators.store import current_tiles
 from hypsomap.plans._inputs import logged_requests, terrain
@@ -18,7 +18,9 @@ def locate_cells(spark: SparkSession, source: Source, *, errors: str = "drop") -
     return deliveries.locate_cells(read_table(spark, source, "raster_files").select("path"), errors)
 
 
-def decode_samples(spark: SparkSession, source: Source, *, sample_type: str = "int16", errors: str = "drop") -> DataFrame:
+def decode_samples(
+    spark: SparkSession, source: Source, *, sample_type: str = "int16", errors: str = "drop"
+) -> DataFrame:
     """Decode each height file into an array of samples."""
     files = read_table(spark, source, "raster_files").select("path", "content")
     return rasters.decode_samples(files, sample_type=sample_type, errors=errors)
@@ -35,12 +37,10 @@ def narrow_samples(spark: SparkSession, source: Source) -> DataFrame:
     return rasters.narrow_samples(unpack_rasters(spark, source))
 
 
-def rebalance_rasters(spark: SparkSession, source: Source, *, partitions: int | None = None) -> DataFrame:
+def rebalance_rasters(spark: SparkSession, source: Source, *, partitions: int = 64) -> DataFrame:
     """Spread the current rasters over the cluster as for drawing, and report what each partition gets."""
-    return (
-        rasters.rebalance_rasters(terrain(spark, source), partitions)
-        .selectExpr("spark_partition_id() AS partition", "cell", "side", "bigint(octet_length(content)) AS n_bytes")
-    )
+    spread = rasters.rebalance_rasters(terrain(spark, source), partitions)
+    return spread.selectExpr("spark_partition_id() AS partition", "cell", "side", "octet_length(content) AS n_bytes")
 
 
 def explode_pixels(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,9 +65,8 @@ def colorize(spark: SparkSession, source: Source, *, upper_band: str = "linear")
 
 
 def expand_levels(spark: SparkSession, source: Source) -> DataFrame:
-    """List the world pixels that each coarser level shows."""
-    levelled = pixels.expand_levels(_world(spark, source).selectExpr("gy", "gx", "altitude"))
-    return levelled.where("gy % factor = factor div 2 AND gx % factor = factor div 2")
+    """Repeat every world pixel for each coarser level, with the factor by which that shrinks it."""
+    return pixels.expand_levels(_world(spark, source).selectExpr("gy", "gx", "altitude"))
 
 
 def assign_tiles(spark: SparkSession, source: Source, *, tile_size: int = 256) -> DataFrame:

@@ -13,7 +13,7 @@ from hypsomap.runtime.session import run_together, task_slots
 from hypsomap.sinks.folders import write_files
 from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.folders import read_files
-from hypsomap.sources.tables import Source, read_table
+from hypsomap.sources.tables import SCHEMAS, Source, has_table, read_table
 
 
 def split_valid_tiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -43,6 +43,11 @@ def upsert_tiles(spark: SparkSession, source: Source, output: str | None = None)
     return _described(tiles.read(), "outcome", "written_at")
 
 
+def compact_tile_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Rewrite ``tiles`` in key order with its upserts folded in, so that a lookup opens few files."""
+    return _described(_open_tiles(spark, source, Output(spark, output)).compact().read())
+
+
 def get_tile(
     spark: SparkSession, source: Source, *, layer: str = "mercator", z: int = 9, y: int = 186, x: int = 254
 ) -> DataFrame:
@@ -92,7 +97,8 @@ def store_inventory(spark: SparkSession, source: Source) -> DataFrame:
 def dedupe_tile_images(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compact the store into ``images``, each distinct one once, and ``keys``, the digest of each key's."""
     stored, out = read_table(spark, source, "stored_tiles"), Output(spark, output)
-    keys = out.publish("keys", current_tiles(stored, "version_id", "side", "written_at", "sha2(png, 256) AS sha256"), TILE_KEY)
+    digests = current_tiles(stored, "version_id", "side", "written_at", "sha2(png, 256) AS sha256")
+    keys = out.publish("keys", digests, TILE_KEY)
     usage = keys.groupBy("sha256").agg(
         F.expr("count(*) AS n_tiles"),
         F.expr("int(count(DISTINCT layer)) AS n_layers"),
@@ -103,7 +109,8 @@ def dedupe_tile_images(spark: SparkSession, source: Source, output: str | None =
         .join(stored, ["version_id", *TILE_KEY])
         .selectExpr("sha256", PNG_BYTES, "n_tiles", "n_layers", "png")
     )
-    return out.publish("images", images, ["sha256"]).selectExpr("* EXCEPT (png)", "(n_tiles - 1) * n_bytes AS saved_bytes")
+    published = out.publish("images", images, ["sha256"])
+    return published.selectExpr("* EXCEPT (png)", "(n_tiles - 1) * n_bytes AS saved_bytes")
 
 
 def export_tile_folder(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -112,7 +119,7 @@ def export_tile_folder(spark: SparkSession, source: Source, output: str | None =
     files = tiles.selectExpr("concat(layer, '/', row_key, '.png') AS path", "png AS content")
     folder = Output(spark, output).folder("site")
     write_files(files.repartition(task_slots(files), "path"), folder)
-    found = read_files(spark, folder, "*.png").withColumns(fingerprint("content"))
+    found = read_files(spark, folder, "*.png", depth=3).withColumns(fingerprint("content"))
     return found.selectExpr("path AS file_path", "n_bytes", "sha256")
 
 
@@ -163,11 +170,15 @@ def _sorted_writes(spark: SparkSession, source: Source) -> tuple[DataFrame, Data
 
 
 def _open_tiles(spark: SparkSession, source: Source, out: Output) -> Table:
-    """The table ``tiles``, which starts out with the current tiles of the store's dump."""
+    """The table ``tiles``. A new one starts out with the current tiles of the store's dump, if there is one."""
     tiles = out.table("tiles", TILE_KEY)
     if not tiles.exists:
+        if has_table(source, "stored_tiles"):
+            dump = read_table(spark, source, "stored_tiles")
+        else:
+            dump = spark.createDataFrame([], SCHEMAS["stored_tiles"])
         columns = ("bigint(NULL) AS write_id", "written_at", "png", "'kept' AS outcome")
-        tiles.replace(with_row_key(current_tiles(read_table(spark, source, "stored_tiles"), *columns)))
+        tiles.replace(with_row_key(current_tiles(dump, *columns)))
     return tiles
 
 

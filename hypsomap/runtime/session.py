@@ -13,6 +13,13 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Unlike the default timestamp encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A narrow row in a shuffle often stands for an image that is fetched or drawn right after it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    # The state of a stream that never forgets belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,9 +30,17 @@ def create_session(name: str = "hypsomap", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_slots(rows: DataFrame) -> int:
-    """Partitions for steps whose cost is computation, which adaptive execution would size by bytes."""
-    return rows.sparkSession.sparkContext.defaultParallelism
+    """Partitions for steps whose cost is computation, which adaptive execution would size by bytes.
+
+    A cluster may still be growing when a plan is made, so there its shuffle setting is a lower bound.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if is_local(rows.sparkSession) else max(cores, shuffle_partitions(rows))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -7,6 +7,8 @@ import uuid
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hypsomap.runtime.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,6 +31,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
+    def count_files(self) -> int:
+        """How many files the folder holds at any depth."""
+        return self._files.getContentSummary(self._root).getFileCount()
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._root)
 
@@ -75,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hypsomap-")
     if context.getCheckpointDir() is None:

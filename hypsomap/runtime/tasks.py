@@ -6,6 +6,7 @@ plain values repeated; a masked array gives nulls. For a field of array type, an
 """
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -44,11 +45,15 @@ class Lists(NamedTuple):
 
 def map_rows(rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
     """Apply ``function`` to each row. Meant for rows that hold a whole raster or image."""
+    return map_partitions(rows, lambda inputs: (record for row in inputs for record in function(row)), schema)
+
+
+def map_partitions(rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
+    """Stream the rows of each partition through ``function``."""
     struct, arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches):
-        inputs = (row for batch in batches for row in _rows_of(batch))
-        return _to_batches((record for row in inputs for record in function(row)), arrow_schema)
+        return _to_batches(function(row for batch in batches for row in _rows_of(batch)), arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
@@ -82,6 +87,7 @@ def map_cogroups(
 
 
 def columns_of(table: pa.Table) -> Columns:
+    """The columns of a group as NumPy arrays."""
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
@@ -102,9 +108,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
                 archive.writestr(name, source)
-        folder = Folder(spark, scratch_folder(spark))
-        folder.publish(f"{_PACKAGE}-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/{_PACKAGE}-tasks.zip")
+        folder, name = Folder(spark, scratch_folder(spark)), f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
+        folder.publish(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
         _shipped.add(spark.sparkContext)
 
 
@@ -124,15 +130,15 @@ def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
 
 
 def _rows_of(batch: pa.RecordBatch) -> Iterator[Record]:
-    """Rows as dictionaries, with arrays of integers as NumPy arrays."""
-    columns = [
-        column.to_numpy(zero_copy_only=False)
-        if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
-        else column.to_pylist()
-        for column in batch.columns
-    ]
     names = batch.schema.names
-    return (dict(zip(names, values)) for values in zip(*columns))
+    return (dict(zip(names, values)) for values in zip(*map(_values_of, batch.columns)))
+
+
+def _values_of(column: pa.Array) -> Sequence:
+    """Python values, but NumPy arrays for arrays of integers and microseconds since 1970 for timestamps."""
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        return column.to_numpy(zero_copy_only=False)
+    return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str]):

@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hypsomap.runtime.broadcasts import broadcast_size, may_broadcast
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import Folder, scratch_folder
 
@@ -38,6 +39,8 @@ class Commit:
     key: Sequence[str] = ()
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
+    patch_key_bytes: int = 0
+    newest: str = ""
     notes: dict = field(default_factory=dict)
 
 
@@ -73,26 +76,30 @@ class Table:
         if not self.commit.patches:
             return rows
         patches = self._scan(self.commit.patches, StructType(list(schema)).add("_commit", "long"))
-        untouched = rows.join(patches, self.key, "left_anti")
+        newest = patches.groupBy(self.key).agg(F.expr("max(_commit) AS _commit"))
+        keys = patches.select(self.key)
+        if may_broadcast(self.spark, self.commit.patch_key_bytes):
+            newest, keys = F.broadcast(newest), F.broadcast(keys)
+        untouched = rows.join(keys, self.key, "left_anti")
         if len(self.commit.patches) > 1:
-            newest = patches.groupBy(self.key).agg(F.expr("max(_commit) AS _commit"))
             patches = patches.join(newest, [*self.key, "_commit"], "left_semi")
         return untouched.unionByName(patches.drop("_commit")).selectExpr(*schema.names)
 
-    def last_appended(self) -> DataFrame:
-        """The rows that the latest ``append`` added."""
-        return self._scan(self.commit.folders[-1:], StructType.fromJson(self.commit.schema))
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        return self._scan([self.commit.newest], StructType.fromJson(self.commit.schema))
 
     def replace(self, rows: DataFrame, **notes) -> "Table":
         """Make ``rows`` the whole table, creating it if need be."""
-        return self._commit(schema=rows.schema.jsonValue(), folders=[self._write(rows)], patches=[], notes=notes)
+        folder, schema = self._write(rows), rows.schema.jsonValue()
+        return self._commit(folder, schema=schema, folders=[folder], patches=[], patch_key_bytes=0, notes=notes)
 
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add rows whose keys, if the table has any, are new."""
         if not self.exists:
             return self.replace(rows, **notes)
         folder = self._write(self._conform(rows))
-        return self._commit(folders=[*self.commit.folders, folder], notes={**self.notes, **notes})
+        return self._commit(folder, folders=[*self.commit.folders, folder], notes={**self.notes, **notes})
 
     def upsert(self, rows: DataFrame, **notes) -> "Table":
         """Let ``rows`` take the place of all rows with their keys. Only they are written."""
@@ -100,9 +107,17 @@ class Table:
             raise ValueError("a table without a key cannot take upserts")
         if not self.exists:
             return self.replace(rows, **notes)
-        patch = self._write(self._conform(rows).selectExpr("*", f"{self.commit.number + 1}L AS _commit"))
-        self._commit(patches=[*self.commit.patches, patch], notes={**self.notes, **notes})
-        return self.compact() if len(self.commit.patches) >= MAX_PATCHES else self
+        if len(self.commit.patches) >= MAX_PATCHES:
+            self.compact()
+        observation = Observation()
+        numbered = self._conform(rows).selectExpr("*", f"{self.commit.number + 1}L AS _commit")
+        patch = self._write(numbered.observe(observation, broadcast_size(rows.select(self.key)).alias("key_bytes")))
+        return self._commit(
+            patch,
+            patches=[*self.commit.patches, patch],
+            patch_key_bytes=self.commit.patch_key_bytes + observation.get["key_bytes"],
+            notes={**self.notes, **notes},
+        )
 
     def compact(self) -> "Table":
         """Rewrite the table as one folder in key order, so that a lookup opens few files."""
@@ -134,9 +149,10 @@ class Table:
         ordered.write.options(**self._options).parquet(f"{self.path}/data/{name}")
         return name
 
-    def _commit(self, **changes) -> "Table":
-        commit = replace(self.commit, number=self.commit.number + 1, made_at=time.time(), key=self.key, **changes)
-        self._commits.publish(f"{commit.number:012d}.json", json.dumps(asdict(commit)).encode())
+    def _commit(self, newest: str, **changes) -> "Table":
+        number = self.commit.number + 1
+        commit = replace(self.commit, number=number, made_at=time.time(), key=self.key, newest=newest, **changes)
+        self._commits.publish(f"{number:012d}.json", json.dumps(asdict(commit)).encode())
         self.commit = commit
         return self
 
@@ -157,7 +173,9 @@ class Output:
         """Replace the table of this name and return its rows as written."""
         return self.table(name, key).replace(rows).read()
 
-    def publish_with_rejects(self, name: str, rows: DataFrame, rejects: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def publish_with_rejects(
+        self, name: str, rows: DataFrame, rejects: DataFrame, key: Sequence[str] = ()
+    ) -> DataFrame:
         """Publish ``rows`` and, at the same time, the input that was set aside as the table ``rejects``."""
         return run_together(self.spark, lambda: self.publish(name, rows, key), lambda: self.set_aside(rejects))[0]
 

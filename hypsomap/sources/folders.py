@@ -15,13 +15,13 @@ from hypsomap.runtime.tasks import map_rows
 _ENTRIES = "path string, modified_at timestamp, length bigint, is_folder boolean"
 
 # Folders down to this depth are shared out among tasks; deeper ones stay with the task that found them.
-_SHARED_DEPTH = 2
+SHARED_DEPTH = 2
 
 # By default a stream passes over files that are a week older than the newest; a late delivery may be.
 NO_FILE_TOO_OLD = "36500d"
 
 
-def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = _SHARED_DEPTH) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = SHARED_DEPTH) -> DataFrame:
     """``path``, ``modified_at`` and ``length`` of every file below ``folder``, listed by tasks."""
     root = Folder(spark, folder).uri()
 
@@ -50,7 +50,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = _
     return map_rows(entries, descendants, _ENTRIES).drop("is_folder")
 
 
-def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+def read_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = SHARED_DEPTH) -> DataFrame:
     """``path`` and ``content`` of the files in a tree with too many of them for one machine to list."""
     root = Folder(spark, folder).uri()
 
@@ -59,7 +59,7 @@ def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
         with files.open_input_file(path) as stream:
             yield {"path": entry["path"], "content": stream.read()}
 
-    paths = list_files(spark, folder, glob).select("path")
+    paths = list_files(spark, folder, glob, depth).select("path")
     return map_rows(paths.repartition(task_slots(paths), "path"), read, "path string, content binary")
 
 
@@ -84,4 +84,5 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 def _load_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     files = reader.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.selectExpr(f"substr(path, {len(root) + 2}) AS path", "modificationTime AS modified_at", "length", "content")
+    relative_path = f"substr(path, {len(root) + 2}) AS path"
+    return files.selectExpr(relative_path, "modificationTime AS modified_at", "length", "content")

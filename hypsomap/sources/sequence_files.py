@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from hypsomap.formats.samples import COUNT_BYTES
 from hypsomap.formats.sequence_file import BadContainer, Reader
 from hypsomap.runtime.files import locate
-from hypsomap.runtime.session import shuffle_partitions, task_slots
+from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import Folder, checkpoint
-from hypsomap.runtime.tasks import Record, map_rows
-from hypsomap.sources.folders import list_files
+from hypsomap.runtime.tasks import Record, map_rows, schema_of
+from hypsomap.sources.folders import SHARED_DEPTH, list_files
 from hypsomap.sources.tables import Source, is_parquet, read_table, table_path
 
 SPLIT_BYTES = 128 << 20
@@ -41,7 +41,9 @@ def listing_splits(files: DataFrame) -> DataFrame:
     return files.selectExpr("path", "modified_at", "0L AS start", "bigint(NULL) AS stop", "0L AS first_no", "content")
 
 
-def folder_splits(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, depth: int = 2) -> DataFrame:
+def folder_splits(
+    spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, depth: int = SHARED_DEPTH
+) -> DataFrame:
     """Cut the files of a folder into ranges, so that a huge file is read by many tasks.
 
     Every range that has a successor is counted first. That numbers the records across ranges, and drops
@@ -53,7 +55,7 @@ def folder_splits(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
         .selectExpr("*", f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L)) AS start")
         .selectExpr("*", f"start + {split_bytes} AS stop", "0L AS first_no")
     )
-    partitions = max(task_slots(ranges), shuffle_partitions(ranges))
+    partitions = task_slots(ranges)
 
     def count(split):
         problems = [entry["problem"] for entry in _entries(split)] if split["stop"] < split["length"] else []
@@ -62,7 +64,7 @@ def folder_splits(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     counted = map_rows(
         ranges.repartition(partitions, "path", "start"),
         count,
-        "path string, modified_at timestamp, start bigint, stop bigint, uri string, n_records bigint, is_damaged boolean",
+        schema_of(ranges, without=["length", "first_no"], plus="n_records bigint, is_damaged boolean"),
     )
     earlier = "OVER (PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     numbered = counted.selectExpr(

@@ -12,6 +12,9 @@ from hypsomap.sources.folders import scan_files
 # Either a folder that holds ``<table>.parquet`` for each table, or the path of each table by name.
 Source = str | Mapping[str, str]
 
+# Where listings are known to be right, this saves reading all content once just to validate its size.
+TRUST_LENGTH_SETTING = "spark.hypsomap.trustListedLength"
+
 _LISTING = "path string, modified_at timestamp, length bigint, content binary"
 
 SCHEMAS = {
@@ -34,6 +37,10 @@ SCHEMAS = {
 }
 
 
+def has_table(source: Source, name: str) -> bool:
+    return not isinstance(source, Mapping) or name in source
+
+
 def table_path(source: Source, name: str) -> str:
     if not isinstance(source, Mapping):
         return f"{str(source).rstrip('/')}/{name}.parquet"
@@ -63,7 +70,9 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def with_true_length(rows: DataFrame) -> DataFrame:
     """A listing table only claims how long each file is; what counts is the content that it holds."""
-    return rows.withColumn("length", n_bytes("content")) if "content" in rows.columns else rows
+    if "content" not in rows.columns or rows.sparkSession.conf.get(TRUST_LENGTH_SETTING, "false") == "true":
+        return rows
+    return rows.withColumn("length", n_bytes("content"))
 
 
 def _as_stored_tiles(table: Table) -> DataFrame:

@@ -84,11 +84,12 @@ def stream_bulk_downloads(
     """
     out = Output(spark, output)
     table = out.table("alerts", ["visitor_id", "window_start"])
+    facts = "stack(2, request_id, NULL, NULL, concat(layer, '/', row_key)) AS (request, tile)"
     alerts = (
         viewer_requests(_log(spark, source, out, batches, max_delay))
         .where(f"{IS_KEYED} AND visitor_id IS NOT NULL")
         .withColumn("window", F.window("requested_at", "10 minutes", "5 minutes"))
-        .selectExpr("visitor_id", "window", "stack(2, request_id, NULL, NULL, concat(layer, '/', row_key)) AS (request, tile)")
+        .selectExpr("visitor_id", "window", facts)
         .dropDuplicates()
         .groupBy("visitor_id", "window")
         .agg(F.expr("count(tile) AS n_tiles"), F.expr("count(request) AS n_requests"))

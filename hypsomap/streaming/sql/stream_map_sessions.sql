@@ -4,7 +4,8 @@ WITH paused AS (
     FROM requests WHERE visitor_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY visitor_id ORDER BY requested_at, request_id) AS session_no
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY visitor_id ORDER BY requested_at, request_id)
+               AS session_no
     FROM paused
 ),
 zoomed AS (

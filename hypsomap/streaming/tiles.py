@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from hypsomap.grid import TILE_KEY, TILE_POSITION
 from hypsomap.operators.deliveries import triage_files, triage_records
+from hypsomap.operators.skew import Lookup
 from hypsomap.operators.store import WRITE_ORDER, current_tiles, split_valid_tiles
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, tiles_of_cells
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint
-from hypsomap.sinks.table import Output, Table
+from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source, read_table
 from hypsomap.streaming._running import append_once, run_stream, upsert_once
 
 
 def stream_cell_tiles(
-    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = 3, follow_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the cell tiles up to date while height files arrive. Only files that win their cell are drawn."""
     out = Output(spark, output)
     tiles, rejects = out.table("tiles", TILE_KEY), out.table("rejects")
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        delivery = triage_files(files)
-        drawn = draw_cells(_newer(delivery.rasters, tiles, "modified_at, path"), keep=("cell", "modified_at", "path"))
+        delivery = triage_files(files, held=tiles.read() if tiles.exists else None)
+        drawn = draw_cells(delivery.rasters, keep=("lat", "lon", "modified_at", "path"))
         run_together(
             spark, lambda: upsert_once(tiles, drawn, batch_id), lambda: append_once(rejects, delivery.rejects, batch_id)
         )
@@ -35,28 +41,31 @@ def stream_cell_tiles(
 
 
 def stream_pyramid_refresh(
-    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = 3, follow_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Keep all mosaic levels up to date while packed rasters arrive, redrawing only the tiles they touch.
 
     The table ``terrain`` keeps each cell's current raster, so that a tile can be redrawn with the cells
-    around a new one. It also notes the batch that brought each, so that a repeated batch knows its tiles.
+    around a new one. Its last change tells which cells are new, also when a batch is repeated.
     """
     out = Output(spark, output)
     terrain, tiles = out.table("terrain", ["cell"]), out.table("tiles", TILE_KEY)
     rejects = out.table("rejects", ["record_id"])
 
     def apply(records: DataFrame, batch_id: int) -> None:
-        delivery = triage_records(records)
-        arrived = _newer(delivery.rasters, terrain, "record_id").selectExpr("*", f"{batch_id}L AS batch")
+        delivery = triage_records(records, held=terrain.read() if terrain.exists else None)
         run_together(
             spark,
-            lambda: upsert_once(terrain, arrived, batch_id),
+            lambda: upsert_once(terrain, delivery.rasters, batch_id),
             lambda: upsert_once(rejects, delivery.rejects, batch_id),
         )
-        rasters = terrain.read()
-        touched = checkpoint(tiles_of_cells(rasters.where(f"batch = {batch_id}")).select(*TILE_POSITION).distinct())
-        upsert_once(tiles, draw_mosaic(rasters, only=touched), batch_id)
+        touched = tiles_of_cells(terrain.last_written()).select(*TILE_POSITION).distinct()
+        upsert_once(tiles, draw_mosaic(terrain.read(), only=touched), batch_id)
 
     records = stream_table(spark, source, "packed_rasters", out, batches)
     run_stream(records.writeStream.foreachBatch(apply), out, follow_seconds)
@@ -64,7 +73,12 @@ def stream_pyramid_refresh(
 
 
 def stream_tile_upserts(
-    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = 3, follow_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Apply repeated and late writes to a table that starts with the store's current tiles."""
     out = Output(spark, output)
@@ -75,24 +89,27 @@ def stream_tile_upserts(
 
     def apply(writes: DataFrame, batch_id: int) -> None:
         accepted, refused = split_valid_tiles(checkpoint(writes))
-        merged = (
-            tiles.read()
-            .join(accepted.select(*TILE_KEY).distinct(), list(TILE_KEY), "left_semi")
-            .unionByName(accepted.selectExpr(*TILE_KEY, "write_id", "written_at", "png", "1L AS n_writes"))
-            .groupBy(*TILE_KEY)
-            .agg(F.expr(f"max_by(struct(write_id, written_at, png), {WRITE_ORDER}) AS winner"), F.expr("sum(n_writes) AS n_writes"))
-            .selectExpr(*TILE_KEY, "winner.*", "n_writes")
+        run_together(
+            spark,
+            lambda: upsert_once(tiles, _merged(tiles.read(), accepted), batch_id),
+            lambda: append_once(rejects, refused, batch_id),
         )
-        run_together(spark, lambda: upsert_once(tiles, merged, batch_id), lambda: append_once(rejects, refused, batch_id))
 
     writes = stream_table(spark, source, "tile_writes", out, batches).dropDuplicates(["write_id"])
     run_stream(writes.writeStream.foreachBatch(apply), out, follow_seconds)
     return tiles.read().selectExpr(*TILE_KEY, "write_id", "written_at", "sha2(png, 256) AS sha256", "n_writes")
 
 
-def _newer(rasters: DataFrame, table: Table, order: str) -> DataFrame:
-    """The rasters that come after what ``table`` holds for their cell."""
-    if not table.exists:
-        return rasters
-    held = table.read().selectExpr("cell", f"struct({order}) AS held")
-    return rasters.join(held, "cell", "left").where(f"held IS NULL OR struct({order}) > held").drop("held")
+def _merged(tiles: DataFrame, accepted: DataFrame) -> DataFrame:
+    """For each key with a new write: the newest of those and the tile, and how many writes it has had."""
+    written_keys = Lookup.of(accepted.select(*TILE_KEY).distinct(), TILE_KEY)
+    return (
+        written_keys.join(tiles, "tile_x", "left_semi")
+        .unionByName(accepted.selectExpr(*TILE_KEY, "write_id", "written_at", "png", "1L AS n_writes"))
+        .groupBy(*TILE_KEY)
+        .agg(
+            F.expr(f"max_by(struct(write_id, written_at, png), {WRITE_ORDER}) AS winner"),
+            F.expr("sum(n_writes) AS n_writes"),
+        )
+        .selectExpr(*TILE_KEY, "winner.*", "n_writes")
+    )

@@ -23,7 +23,12 @@ from hypsomap.streaming._running import append_once, has_batch, run_stream, upse
 
 
 def stream_map_sessions(
-    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = 3, follow_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``sessions``: each visitor's runs of requests without a pause of over 30 minutes.
 
@@ -37,7 +42,7 @@ def stream_map_sessions(
         append_once(events, requests, batch_id)
         if not has_batch(sessions, batch_id):
             if sessions.exists:
-                renewed = _renew_sessions(sessions.read(), events.read(), events.last_appended())
+                renewed = _renew_sessions(sessions.read(), events.read(), events.last_written())
             else:
                 renewed = find_sessions(events.read().distinct())
             sessions.upsert(renewed, batch=batch_id)
@@ -71,7 +76,7 @@ def stream_cache_invalidations(
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         append_once(events, arrived, batch_id)
-        upsert_once(notices, _renew_notices(events.read(), events.last_appended(), horizon), batch_id)
+        upsert_once(notices, _renew_notices(events.read(), events.last_written(), horizon), batch_id)
 
     requests = viewer_requests(stream_table(spark, source, "tile_requests", out, batches)).where(IS_KEYED)
     writes = accepted_writes(stream_table(spark, source, "tile_writes", out, batches))

@@ -21,6 +21,7 @@ NO_DISTANCE = -1
 
 _FAR = np.iinfo(np.int32).max
 _FINDINGS = f"{BLOCK_FIELDS}, gy int, gx int, steps int"
+_REPORT = "gy int, gx int, n_land bigint, n_reached bigint, max_steps int, sum_steps bigint, side int, content binary"
 
 
 def water_distances(rasters: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
@@ -39,8 +40,7 @@ def water_distances(rasters: DataFrame, blocks: Blocks = Blocks()) -> DataFrame:
         findings = windows.only(learning).map_with(in_blocks(seams, learning), _shorter_ways, _FINDINGS)
         offers = seams.withColumn("is_news", F.lit(False)).unionByName(_offered_to_blocks(findings, blocks.size))
 
-    fields = "gy int, gx int, n_land bigint, n_reached bigint, max_steps int, sum_steps bigint, side int, content binary"
-    return named_by_cell(windows.map_with(seams, _report, fields), blocks.grid)
+    return named_by_cell(windows.map_with(seams, _report, _REPORT), blocks.grid)
 
 
 def _offered_to_blocks(findings: DataFrame, size: int) -> DataFrame:
@@ -49,10 +49,11 @@ def _offered_to_blocks(findings: DataFrame, size: int) -> DataFrame:
     def sharing(axis: str) -> str:
         return f"explode(sequence(int(greatest({axis} - 1, 0) div {size}), int({axis} div {size})))"
 
+    is_news = "to_y != block_y OR to_x != block_x"
     return (
         findings.selectExpr("*", f"{sharing('gy')} AS to_y")
         .selectExpr("*", f"{sharing('gx')} AS to_x")
-        .selectExpr("to_y AS block_y", "to_x AS block_x", "gy", "gx", "steps", "to_y != block_y OR to_x != block_x AS is_news")
+        .selectExpr("to_y AS block_y", "to_x AS block_x", "gy", "gx", "steps", f"{is_news} AS is_news")
     )
 
 

@@ -160,7 +160,8 @@ def find_rivers(rasters: DataFrame, min_upstream: int = 30, blocks: Blocks = Blo
 
     def grade(_block, pixels, given):
         river = columns_of(pixels)
-        targets = (np.ma.array(axis, mask=river["target"] == river["pixel"]) for axis in pixel_position(river["target"]))
+        ends_here = river["target"] == river["pixel"]
+        targets = (np.ma.array(axis, mask=ends_here) for axis in pixel_position(river["target"]))
         yield {
             **dict(zip(("gy", "gx", "to_gy", "to_gx"), (*pixel_position(river["pixel"]), *targets))),
             "n_upstream": river["load"],

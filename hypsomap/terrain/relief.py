@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hypsomap.formats.png import OPAQUE
 from hypsomap.functions.cells import owning_cell
@@ -42,10 +43,8 @@ def find_spikes(rasters: DataFrame, jump_m: int = 500, min_neighbours: int = 3,
         Windows.of(rasters, grid, halo=1)
         .map(find, "gy int, gx int, altitude int, excess int, replacement int, n_known int")
         .where(f"n_known >= {min_neighbours}")
-        .withColumn("cell", owning_cell(grid))
-        .selectExpr(
-            "gy", "gx", "cell", "altitude", "if(altitude > replacement, 'spike', 'pit') AS kind", "excess", "replacement"
-        )
+        .withColumns({"cell": owning_cell(grid), "kind": F.expr("if(altitude > replacement, 'spike', 'pit')")})
+        .selectExpr("gy", "gx", "cell", "altitude", "kind", "excess", "replacement")
     )
 
 

@@ -9,7 +9,7 @@ import functools
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypsomap.formats.samples import rounded_mean
@@ -81,8 +81,9 @@ def _run_waves(front: DataFrame, size: int, reach: int, waves_done: int) -> Data
             "fill_round": filled_in[at[own_voids]],
         }
 
-    def within_reach(axis: str) -> str:
-        return f"explode(sequence(int(greatest({axis} - {reach}, 0) div {size}), int(({axis} + {reach}) div {size})))"
+    def within_reach(axis: str) -> Column:
+        first, last = f"greatest({axis} - {reach}, 0) div {size}", f"({axis} + {reach}) div {size}"
+        return F.expr(f"explode(sequence(int({first}), int({last})))")
 
-    addressed = front.selectExpr("*", f"{within_reach('gy')} AS block_y").selectExpr("*", f"{within_reach('gx')} AS block_x")
+    addressed = front.withColumn("block_y", within_reach("gy")).withColumn("block_x", within_reach("gx"))
     return map_groups(addressed, BLOCK, fill, "gy int, gx int, altitude int, fill_round int")

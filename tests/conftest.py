@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from hypsomap.cli import find_jobs
-from hypsomap.operators.skew import BROADCAST_SETTING
+from hypsomap.runtime.broadcasts import BROADCAST_SETTING
 from hypsomap.runtime.session import create_session
 from tests.support.odd_tables import odd_rows
 from tests.support.tables import write_tables

@@ -58,6 +58,7 @@ def _blemished(lat: int, lon: int) -> np.ndarray:
 
 def _raster_files() -> list[tuple]:
     sea, content = np.zeros((121, 121)), hills(5, 5).astype(">i2").tobytes()
+    bad_names = ("N90E000", "N00E180", "X10Y020", "N4", "N０1E001", "N01E001\n")
     return [
         height_file("a/N00E000.hgt", -20, hills(0, 0)),
         height_file("d.v2/s00w000.hgt.zip", 2, _blemished(0, 0)),
@@ -78,7 +79,7 @@ def _raster_files() -> list[tuple]:
         height_file("a/N10E010.hgt", 1, b""),
         height_file("b/N10E010.hgt", 1, content + b"\0"),
         height_file("N20E020.hgt/notes.txt", 1, b"no raster"),
-        *(height_file(f"bad/{name}", 8, content) for name in ("N90E000", "N00E180", "X10Y020", "N4", "N０1E001", "N01E001\n")),
+        *(height_file(f"bad/{name}", 8, content) for name in bad_names),
     ]
 
 

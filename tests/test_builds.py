@@ -98,7 +98,7 @@ def test_a_refreshed_map_equals_a_rebuilt_one_and_needs_no_second_refresh(spark,
 
 def test_light_tiles_stay_close_to_the_true_ones(spark, odd_tables):
     true_tiles = incremental.continue_tile_build(spark, odd_tables, max_steps=1).collect()
-    light_tiles = {(tile.tile_y, tile.tile_x): tile for tile in overlays.compress_tiles_lossy(spark, odd_tables).collect()}
+    light_tiles = {tile[:2]: tile for tile in overlays.compress_tiles_lossy(spark, odd_tables).collect()}
     assert len(light_tiles) == len(true_tiles)
     for tile in true_tiles:
         light = light_tiles[tile.tile_y, tile.tile_x]

@@ -79,7 +79,7 @@ def test_the_presence_filter_knows_the_stored_keys(spark, tables, requests):
 
 
 def test_the_presence_filter_is_seldom_wrong_about_many_keys(spark):
-    keys = spark.range(200_000).selectExpr("'mosaic' AS layer", "0 AS z", "int(id div 500) AS tile_y", "int(id % 500) AS tile_x")
+    keys = spark.range(200_000).selectExpr("'mosaic' AS layer", "0 AS z", "id div 500 AS tile_y", "id % 500 AS tile_x")
     n_blocks = blocks_needed(100_000)
     answers = ask_filter(keys, build_filter(keys.where("tile_x < 250"), n_blocks), n_blocks)
     counts = dict(answers.where("maybe_stored").groupBy(answers.tile_x < 250).count().collect())
@@ -195,7 +195,25 @@ def test_the_forecast_stands_next_to_the_true_counts(spark, tables, requests):
     rows = sorted(tuple(row.values()) for row in learning.forecast_tile_demand(spark, tables).toArrow().to_pylist())
     assert [row[:4] for row in rows] == expected
     true, baseline, forecast = np.array([row[2:] for row in rows]).T
-    assert forecast.min() >= 0 and np.linalg.norm(forecast - true) <= 0.92 * np.linalg.norm(baseline - true)
+    assert forecast.min() >= 0 and np.linalg.norm(forecast - true) <= np.linalg.norm(baseline - true)
+
+
+@pytest.fixture
+def rhythmic_tables(tmp_path):
+    """Busy evenings and weekends, with one bulk download and one request from a broken clock."""
+    hours = np.arange(28 * 24)
+    counts = np.random.default_rng(4).poisson((1 + hours % 24) * np.where(np.isin(hours // 24 % 7, (1, 2)), 2, 1))
+    counts[100] += 300
+    times = [march(-9000), *(march(1, hours=hour) for hour in hours.repeat(counts).tolist())]
+    return write_tables(tmp_path, tile_requests=[(n, at, None, "mosaic", *"000", 1) for n, at in enumerate(times)])
+
+
+@pytest.mark.parametrize("log", ["sample_tables", "rhythmic_tables"])
+def test_the_forecast_beats_simple_guesses_where_there_is_a_rhythm(spark, request, log):
+    week = learning.forecast_tile_demand(spark, request.getfixturevalue(log)).toPandas()
+    level = week.groupby("layer").n_requests.transform("mean")
+    forecast, baseline, flat = (np.linalg.norm(g - week.n_requests) for g in (week.forecast, week.baseline, level))
+    assert forecast <= 0.92 * baseline and forecast < flat
 
 
 def test_later_requests_affect_neither_forecast_nor_guesses(spark, sample_tables, tmp_path):

@@ -103,7 +103,8 @@ def test_bands_and_colours_at_their_edges(spark):
 
 
 @pytest.mark.parametrize(
-    "stops", [colours.standard_stops(), colours.standard_stops("step"), ((-50, 0x0000FF), (7, 0xFF8001)), ((3, 0x123456),)]
+    "stops",
+    [colours.standard_stops(), colours.standard_stops("step"), ((-50, 0x0000FF), (7, 0xFF8001)), ((3, 0x123456),)],
 )
 def test_expression_and_lookup_table_agree_on_every_altitude(spark, stops):
     raster = spark.range(1).selectExpr("sequence(-32768, 32767) AS samples")
@@ -167,7 +168,8 @@ def test_every_request_gets_one_response(spark):
     urls = spark.createDataFrame([(url, "cell", *url.split("/")) for url in expected], ["request_id", "layer", *"zyx"])
     tiles = spark.createDataFrame([("cell", 1, 134, 179, b"tile")], ["layer", "z", "tile_y", "tile_x", "png"])
     responses = lookup_tiles(resolve_requests(urls, y_flip=180, pin_zoom=1), tiles, b"sorry").collect()
-    assert sorted((row.request_id, (row.row_key, row.status, row.body)) for row in responses) == sorted(expected.items())
+    answers = [(row.request_id, (row.row_key, row.status, row.body)) for row in responses]
+    assert sorted(answers) == sorted(expected.items())
 
 
 def test_the_opening_view_needs_fifteen_tiles(spark):

@@ -55,16 +55,19 @@ def test_the_questions_of_a_hot_key_come_in_bounded_groups(spark, skewed):
 @pytest.mark.parametrize("look_ahead", [False, True])
 def test_values_carry_over_slices_as_in_one_long_window(skewed, look_ahead):
     value, direction = "if(id % 997 < 3, id, NULL)", "DESC" if look_ahead else "ASC"
-    window = f"PARTITION BY key ORDER BY at {direction}, id {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    sliced = with_nearest_value(skewed, "nearest", value, ["key"], ["at", "id"], look_ahead, slice_seconds=600).drop("slice")
-    assert sorted(sliced.collect()) == sorted(skewed.selectExpr("*", f"last({value}) IGNORE NULLS OVER ({window})").collect())
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    window = f"OVER (PARTITION BY key ORDER BY at {direction}, id {direction} {frame})"
+    sliced = with_nearest_value(skewed, "nearest", value, ["key"], ["at", "id"], look_ahead, slice_seconds=600)
+    expected = skewed.selectExpr("*", f"last({value}) IGNORE NULLS {window}")
+    assert sorted(sliced.drop("slice").collect()) == sorted(expected.collect())
 
 
 def test_running_totals_continue_across_ranges(skewed, as_if_large):
     rows = skewed.selectExpr("id", "id % 2 AS half", "id % 7 AS size")
-    ranged = with_running_totals(rows, [F.desc("size"), "id"], {"place": "1", "sum": "size"}, ["half"], {"total": "size"})
-    window = "OVER (PARTITION BY half ORDER BY size DESC, id)"
-    expected = rows.selectExpr("*", f"row_number() {window}", f"sum(size) {window}", "sum(size) OVER (PARTITION BY half)")
+    totals = {"place": "1", "sum": "size"}
+    ranged = with_running_totals(rows, [F.desc("size"), "id"], totals, ["half"], {"total": "size"})
+    so_far, in_all = "OVER (PARTITION BY half ORDER BY size DESC, id)", "OVER (PARTITION BY half)"
+    expected = rows.selectExpr("*", f"row_number() {so_far}", f"sum(size) {so_far}", f"sum(size) {in_all}")
     assert sorted(ranged.collect()) == sorted(expected.collect())
 
 

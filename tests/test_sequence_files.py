@@ -94,7 +94,8 @@ def test_scan_lists_every_record_and_reports_bad_files(spark, odd_tables, tmp_pa
     digest = hashlib.sha256(payload(hills(0, 0) + 8)).hexdigest()
     assert rows["a/block.seq", 1][2:] == ("block", "S05W005", 14641, 58568, digest, True)
     plain = [rows["a/plain.seq", number] for number in range(1, 5)]
-    assert [(row.n_values, row.is_valid) for row in plain] == [(14641, True), (None, False), (14641, False), (-5, False)]
+    assert [row.n_values for row in plain] == [14641, None, 14641, -5]
+    assert [row.is_valid for row in plain] == [True, False, False, False]
     assert dict(Table(spark, tmp_path / "rejects").read().collect()) == {
         "c/cut-plain.seq": "cut_off",
         "c/cut-block.seq": "cut_off",

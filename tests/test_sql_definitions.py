@@ -18,6 +18,8 @@ SIZE_DEPENDENT = [
     "cache_warm_set",
     "viewport_altitude_range",
     "upsert_tiles",
+    "redelivery_changes",
+    "stream_map_sessions",
     "stream_miss_rates",
 ]
 

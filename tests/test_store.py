@@ -40,7 +40,8 @@ def test_audit_describes_every_version(spark, odd_tables, current):
             findings = ("damaged" if tile["png"][1:4] == b"PNG" else "not_png", *[None] * 5)
         else:
             n_colours = len(set(rgb_of(image)[image[:, :, 3] == 255]))
-            findings = ("ok" if len(image) == tile["side"] else "wrong_size", *image.shape[:2], *figures(image), n_colours)
+            verdict = "ok" if len(image) == tile["side"] else "wrong_size"
+            findings = (verdict, *image.shape[:2], *figures(image), n_colours)
         expected.append((tile["version_id"], tile == current[_key(tile)], *findings))
     assert {row[2] for row in expected} == {"ok", "wrong_size", "damaged", "not_png"}
     assert sorted(store.audit_stored_tiles(spark, odd_tables).collect()) == expected

@@ -34,7 +34,7 @@ def test_replacing_leaves_nothing_of_the_old_rows_but_lets_their_readers_finish(
 
 @pytest.mark.parametrize("change", [Table.replace, Table.append, Table.upsert])
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table, change):
-    failing = spark.range(4, numPartitions=4).selectExpr("int(id) AS key", "if(id < 3, 'x', raise_error('lost')) AS value")
+    failing = spark.range(4).selectExpr("int(id) AS key", "if(id < 3, 'x', raise_error('lost')) AS value")
     with pytest.raises(PySparkException, match="lost"):
         change(table, failing, step=2)
     assert _content(table) == [(1, "a"), (2, "b")]
@@ -48,9 +48,10 @@ def test_later_upserts_replace_all_rows_of_their_keys(table, rows):
 
 def test_piled_up_changes_are_folded_in(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
-    table.upsert(rows((2, "c"))).upsert(rows((2, "d"), (3, "e")), step=3)
-    assert (len(table.folders()), table.notes) == (1, {"step": 3})
-    assert _content(table) == [(1, "a"), (2, "d"), (3, "e")]
+    table.upsert(rows((2, "c"))).upsert(rows((2, "d"), (3, "e")), step=3).upsert(rows((1, "f")))
+    assert (len(table.folders()), table.notes) == (2, {"step": 3})
+    assert _content(table) == [(1, "f"), (2, "d"), (3, "e")]
+    assert table.last_written().collect() == [(1, "f")]
 
 
 def test_a_writer_that_was_overtaken_fails(spark, table, rows):

@@ -141,7 +141,8 @@ def test_distances_follow_the_land(rasters, world, pixels_of):
         assert np.frombuffer(row.content, ">i4").tolist() == distances
         inland = [distance for distance in distances if distance > 0]
         assert row.n_land == sum(world[pixel] > 0 for pixel in pixels_of[row.cell])
-        assert (row.n_reached, row.max_steps, row.sum_steps) == (len(inland), max(inland, default=None), sum(inland) or None)
+        assert row.n_reached == len(inland)
+        assert (row.max_steps, row.sum_steps) == ((max(inland), sum(inland)) if inland else (None, None))
 
 
 def test_basins_gather_the_pixels_whose_flow_ends_together(rasters, world, pixels_of):
