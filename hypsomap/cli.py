@@ -35,6 +35,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and write or show what it returns."""
     options = vars(_parser().parse_args(arguments))
     job, data, result_path = options.pop("job"), options.pop("data"), options.pop("result")
     paths = {name: options.pop(name) or (data and table_path(data, name)) for name in SCHEMAS}

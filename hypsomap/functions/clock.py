@@ -25,4 +25,5 @@ def midnight_seconds(day: str) -> int:
 
 
 def is_before(timestamp: str, day: str) -> Column:
+    """Whether a timestamp lies before the start of a day given as ``YYYY-MM-DD``."""
     return F.expr(f"{timestamp} < timestamp_seconds({midnight_seconds(day)})")

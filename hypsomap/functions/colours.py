@@ -71,6 +71,7 @@ def argb_sql(altitude: str, stops: Stops) -> str:
 
 
 def argb(altitude: str = "altitude", stops: Stops = standard_stops()) -> Column:
+    """The colour of an altitude, as defined by ``argb_sql``."""
     return F.expr(argb_sql(altitude, stops))
 
 

@@ -12,6 +12,7 @@ Model = TypeVar("Model")
 
 
 def save_model(spark: SparkSession, path: str, model: object) -> None:
+    """Save a dataclass as the next version in a folder."""
     folder = Folder(spark, path)
     number = int(max(_versions(folder), default="0.json").removesuffix(".json")) + 1
     folder.publish(f"{number:06d}.json", json.dumps(asdict(model), indent=2).encode())

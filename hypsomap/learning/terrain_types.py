@@ -29,10 +29,12 @@ class TerrainTypes:
     centres: list[list[float]]
 
     def features(self) -> list[str]:
+        """SQL for the standardised features of a patch."""
         terms = zip(MEASURES, self.mean, self.scale)
         return [f"(log1p({name}) - {mean!r}D) * {scale!r}D" for name, mean, scale in terms]
 
     def nearest(self) -> Column:
+        """The number of the centre nearest to a patch, the first of equals."""
         distances = (
             " + ".join(f"pow({feature} - {value!r}D, 2)" for feature, value in zip(self.features(), centre))
             for centre in self.centres
@@ -41,6 +43,7 @@ class TerrainTypes:
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def label(self, patches: DataFrame) -> DataFrame:
+        """Add the ``terrain_type`` to rows of ``measure_patches``, also of cells that training never saw."""
         return patches.withColumn("terrain_type", self.nearest())
 
 

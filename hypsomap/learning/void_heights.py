@@ -46,6 +46,7 @@ class HeightModel:
 
 
 def surroundings(rasters: DataFrame, grid: Grid = Grid()) -> Windows:
+    """The terrain with the margin that learning and predicting need."""
     return Windows.of(rasters, grid, halo=_REACH)
 
 

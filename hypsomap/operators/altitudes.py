@@ -116,8 +116,8 @@ def altitudes_on_screen(
 ) -> DataFrame:
     """Add to usable mosaic views the counts, extremes and mean of the known world pixels on their screens.
 
-    Each level is summarised per map pixel, so a view costs as much as the tiles under its screen, however
-    much terrain they cover. Equal screens are worked out once.
+    Coarse levels are summarised per map pixel before the shuffle, so a view costs as much as the tiles under
+    its screen, however much terrain they cover. Equal screens are worked out once.
     """
     size = grid.tile_size
     if grid.step % (1 << MOSAIC_LEVELS[-1]):
@@ -126,15 +126,20 @@ def altitudes_on_screen(
     def summarise(raster):
         top, left, values = world_patch(raster, grid)
         for z in MOSAIC_LEVELS:
-            yield from Patch(top >> z, left >> z, _summarise_pixels(values, 1 << z)).tile_pieces(z, size)
+            shipped = _summarise_pixels(values, 1 << z).view(_AS_BYTES) if z else values
+            yield from Patch(top >> z, left >> z, shipped).tile_pieces(z, size)
+
+    def assemble(z, pieces):
+        if z == 0:
+            return _summarise_pixels(paste(pieces, np.full((size, size), VOID, np.int16), np.int16), 1)
+        return paste(pieces, np.full((size, size), _NOTHING_KNOWN.view(_AS_BYTES)), _AS_BYTES).view(_PIXEL_SUMMARY)
 
     def answer(tile, asked, pieces):
         if len(asked) and len(pieces):
             screens = columns_of(asked.select(SCREEN[1:]))
             top, left = screens["top"] - tile["tile_y"] * size, screens["left"] - tile["tile_x"] * size
             rectangles = np.clip([top, top + screens["height"], left, left + screens["width"]], 0, size)
-            summary = paste(pieces, np.full((size, size), _NOTHING_KNOWN.view(_AS_BYTES)), _AS_BYTES)
-            yield {**screens, **_summarise_rectangles(summary.view(_PIXEL_SUMMARY), rectangles)}
+            yield {**screens, **_summarise_rectangles(assemble(tile["z"], pieces), rectangles)}
 
     parts = probe(
         screen_tiles(views, size),
@@ -185,18 +190,31 @@ def _summarise_pixels(values: np.ndarray, factor: int) -> np.ndarray:
     summary["total"] = coarsen(values.astype(np.int32) * known, factor, np.add)
     summary["lowest"] = coarsen(np.where(known, values, _NOTHING_KNOWN["lowest"]), factor, np.minimum)
     summary["highest"] = coarsen(values, factor, np.maximum)
-    return summary.view(_AS_BYTES)
+    return summary
 
 
 def _summarise_rectangles(summary: np.ndarray, rectangles: np.ndarray) -> dict:
-    """Sums come from summed-area tables; extremes from one scan of each distinct rectangle."""
+    """Sums come from summed-area tables, so no rectangle costs more than its width."""
     top, bottom, left, right = rectangles
-    result = {}
+    result = {
+        "lowest": _extremes(summary["lowest"], rectangles, np.minimum),
+        "highest": _extremes(summary["highest"], rectangles, np.maximum),
+    }
     for name in ("n_known", "n_land", "total"):
-        area = np.pad(summary[name].cumsum(axis=1, dtype=np.int64).cumsum(axis=0), (1, 0))
+        area = np.zeros(np.add(summary.shape, 1), np.int64)
+        area[1:, 1:] = summary[name]
+        area.cumsum(axis=1, out=area).cumsum(axis=0, out=area)
         result[name] = area[bottom, right] - area[top, right] - area[bottom, left] + area[top, left]
-    distinct, which = np.unique(rectangles.T, axis=0, return_inverse=True)
-    for name, extreme in (("lowest", np.ndarray.min), ("highest", np.ndarray.max)):
-        values = np.ascontiguousarray(summary[name])
-        result[name] = np.array([extreme(values[y0:y1, x0:x1]) for y0, y1, x0, x1 in distinct.tolist()])[which]
     return result
+
+
+def _extremes(values: np.ndarray, rectangles: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """Any range of rows is covered by two whose height is a power of two, and those are worked out first."""
+    top, bottom, left, right = rectangles
+    bands = np.tile(np.pad(values, ((0, 0), (0, 1))), (len(values).bit_length(), 1, 1))
+    for power in range(len(bands) - 1):
+        pick(bands[power, : -(1 << power)], bands[power, 1 << power :], out=bands[power + 1, : -(1 << power)])
+    powers = np.log2(bottom - top).astype(np.intp)
+    by_column = pick(bands[powers, top], bands[powers, bottom - (1 << powers)])
+    bounds = np.column_stack([left, right]) + by_column.shape[1] * np.arange(len(top))[:, None]
+    return pick.reduceat(by_column.ravel(), bounds.ravel())[::2]

@@ -55,6 +55,7 @@ class Patch(NamedTuple):
         return {**address, "top": self.top, "left": self.left, "width": width, "data": self.values.tobytes()}
 
     def tile_pieces(self, z: int, tile_size: int) -> Iterator[Record]:
+        """The rows that carry the patch to the tiles of level ``z`` that it touches."""
         return (piece.record(z=z, tile_y=y, tile_x=x) for y, x, piece in self.cut(tile_size))
 
 

@@ -19,8 +19,8 @@ from hypsomap.runtime.tasks import Record, map_cogroups
 
 QUESTIONS_PER_GROUP = 50_000
 
-# A stream cannot say beforehand which keys it will ask for, so each gets this many copies.
-_STREAM_SALTS = 32
+# A stream cannot say beforehand which keys will be hot, so each is given this many shares.
+_STREAM_SHARES = 32
 
 
 @dataclass(frozen=True)
@@ -33,24 +33,28 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute ``rows`` now, and find out whether they may be broadcast."""
         saved, measured = checkpoint_and_measure(rows, n_bytes=broadcast_size(rows))
         return cls(saved, list(keys), may_broadcast(rows.sparkSession, measured["n_bytes"]))
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join to ``facts``, in which ``spread_by`` tells apart the rows of one key.
 
-        A small table is broadcast. Otherwise the facts are salted, and a row of the table is copied only
-        to the salts that ask for it: a hot key reaches every task, while a rare one still moves once.
+        A small table is broadcast. Otherwise the facts of each busy key are dealt out into shares, in
+        proportion to their number, and its row is copied to each share. All other rows move once.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        salts = _STREAM_SALTS if facts.isStreaming else 4 * shuffle_partitions(facts)
-        salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
         if facts.isStreaming:
-            copies = self.rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+            sides = (side.withColumn("_shares", F.lit(_STREAM_SHARES)) for side in (facts, self.rows))
         else:
-            copies = salted.select(*self.keys, "_salt").distinct().join(self.rows, self.keys)
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+            most = 4 * shuffle_partitions(facts)
+            busiest = F.broadcast(_busiest_keys(facts, self.keys, most))
+            has_no_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
+            shares = F.expr(f"coalesce(_shares, if({has_no_key}, {most}, 1))")
+            sides = (side.join(busiest, self.keys, "left").withColumn("_shares", shares) for side in (facts, self.rows))
+        dealt, copies = _share_out(*sides, spread_by)
+        return dealt.join(copies.hint("merge"), [*self.keys, "_share"], how).drop("_share")
 
 
 def probe(
@@ -69,9 +73,8 @@ def probe(
     """
     keys = list(keys)
     shares = F.broadcast(questions.groupBy(keys).agg(F.expr(f"int(ceil(count(*) / {group_size})) AS _shares")))
-    asked = questions.join(shares, keys).selectExpr("*", f"int(pmod(xxhash64({spread_by}), _shares)) AS _share")
-    copies = subjects.join(shares, keys).selectExpr("*", "explode(sequence(0, _shares - 1)) AS _share")
-    return map_cogroups(asked.drop("_shares"), copies.drop("_shares"), [*keys, "_share"], answer, schema)
+    dealt, copies = _share_out(questions.join(shares, keys), subjects.join(shares, keys), spread_by)
+    return map_cogroups(dealt, copies, [*keys, "_share"], answer, schema)
 
 
 def with_nearest_value(
@@ -141,3 +144,23 @@ def with_running_totals(
         .join(F.broadcast(offsets), [*within, "_range"])
         .selectExpr(*rows.columns, *(f"{name} + _{name} AS {name}" for name in totals), *grand_totals)
     )
+
+
+def _busiest_keys(facts: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The ``count`` keys with the most rows, with about as many ``_shares`` among them.
+
+    No other key can have more than one part in ``count`` of the rows, so none needs to be split.
+    """
+    busiest, measured = checkpoint_and_measure(
+        facts.groupBy(keys).agg(F.expr("count(*) AS n_rows")).orderBy(F.desc("n_rows")).limit(count),
+        n_rows=F.expr("coalesce(sum(n_rows), 1)"),
+    )
+    return busiest.selectExpr(*keys, f"int(ceil(n_rows / {measured['n_rows']} * {count})) AS _shares")
+
+
+def _share_out(facts: DataFrame, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one ``_share`` of its ``_shares``, and each of the other rows all of them."""
+    return (
+        facts.selectExpr("* EXCEPT (_shares)", f"int(pmod(xxhash64({spread_by}), _shares)) AS _share"),
+        rows.selectExpr("* EXCEPT (_shares)", "explode(sequence(0, _shares - 1)) AS _share"),
+    )

@@ -7,9 +7,12 @@ popular tile collapse in the tasks that read them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hypsomap.functions.columns import with_defaults
 from hypsomap.functions.keys import KNOWN_LAYER, KNOWN_LEVEL, ancestors, is_row_key
 from hypsomap.grid import TILE_KEY, TILE_POSITION
+from hypsomap.operators.skew import Lookup
 from hypsomap.operators.tiling import with_row_key
+from hypsomap.runtime.session import task_slots
 
 PNG_BYTES = "bigint(octet_length(png)) AS n_bytes"
 VERSION_ORDER = "struct(written_at, version_id)"
@@ -20,18 +23,18 @@ WRITE_ORDER = "struct(written_at, write_id)"
 
 def current_tiles(stored: DataFrame, *columns: str) -> DataFrame:
     """Each key with these columns or SQL expressions of its latest version."""
-    return _latest(stored, VERSION_ORDER, columns)
+    return _latest(stored, "version_id", columns)
 
 
 def last_writes(accepted: DataFrame, *columns: str) -> DataFrame:
     """Each key with these columns or SQL expressions of its latest write."""
-    return _latest(accepted, WRITE_ORDER, columns)
+    return _latest(accepted, "write_id", columns)
 
 
 def get_tile(stored: DataFrame, layer: str, z: int, y: int, x: int) -> DataFrame:
-    """The current tile of one key, or no row. The key is pushed down to the scan."""
+    """The current tile of one key, or no row. The key is pushed down to the scan; each task hands on its newest."""
     versions = stored.where(F.col("layer") == layer).where(f"z = {z:d} AND tile_y = {y:d} AND tile_x = {x:d}")
-    return with_row_key(current_tiles(versions, "version_id", "side", "written_at", "png"))
+    return with_row_key(versions).orderBy(F.desc("written_at"), F.desc("version_id")).limit(1)
 
 
 def check_writes(writes: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def accepted_writes(writes: DataFrame) -> DataFrame:
 
 def winning_writes(accepted: DataFrame, tiles: DataFrame) -> DataFrame:
     """The last write of each key, unless ``tiles`` holds something as new; ``outcome`` tells its effect."""
-    held = tiles.selectExpr(*TILE_KEY, f"{WRITE_ORDER} AS held")
+    dated = with_defaults(tiles, written_at="timestamp_seconds(NULL)", write_id="bigint(NULL)")
+    held = dated.selectExpr(*TILE_KEY, f"{WRITE_ORDER} AS held")
     return (
         last_writes(accepted, "write_id", "written_at", "png")
         .join(held, list(TILE_KEY), "left")
@@ -85,9 +89,20 @@ def missing_ancestors(stored: DataFrame) -> DataFrame:
     )
 
 
-def _latest(rows: DataFrame, order: str, columns: tuple[str, ...]) -> DataFrame:
+def _latest(rows: DataFrame, row_id: str, columns: tuple[str, ...]) -> DataFrame:
+    """Of each key's rows the latest, and of those the one with the greatest ``row_id``.
+
+    Every task would shuffle one image per key. Where there are many tasks, the winners are therefore found
+    without the images first, and if their ids can be broadcast, no other image leaves the scan.
+    """
+    age = f"struct(written_at, {row_id})"
+    has_images = "binary" in dict(rows.selectExpr(*columns).dtypes).values()
+    if has_images and rows.rdd.getNumPartitions() > task_slots(rows):
+        ids = rows.groupBy(*TILE_KEY).agg(F.expr(f"max_by({row_id}, {age}) AS {row_id}")).select(row_id)
+        if (winners := Lookup.of(ids, [row_id])).is_small:
+            rows = winners.join(rows, row_id, "left_semi")
     return (
-        rows.selectExpr(*TILE_KEY, f"struct({', '.join(columns)}) AS tile", f"{order} AS age")
+        rows.selectExpr(*TILE_KEY, f"struct({', '.join(columns)}) AS tile", f"{age} AS age")
         .groupBy(*TILE_KEY)
         .agg(F.expr("max_by(tile, age) AS tile"))
         .selectExpr(*TILE_KEY, "tile.*")

@@ -100,6 +100,7 @@ class Windows:
 
     @classmethod
     def of(cls, rasters: DataFrame, grid: Grid = Grid(), size: int | None = None, halo: int = 0) -> "Windows":
+        """Cut one raster per cell into windows of ``size`` world pixels; nothing wraps around the globe."""
         size = size or block_size(grid)
 
         def cut(raster):
@@ -126,9 +127,11 @@ class Windows:
         return map_cogroups(self.pieces, rows, BLOCK, run, schema)
 
     def only(self, blocks: DataFrame) -> "Windows":
+        """The windows of the blocks that occur in ``blocks``."""
         return replace(self, pieces=in_blocks(self.pieces, blocks))
 
     def checkpoint(self) -> "Windows":
+        """The same windows, cut once for jobs that go over them several times."""
         return replace(self, pieces=checkpoint(self.pieces))
 
     def _assembler(self) -> Callable[[Record, pa.Table], Window]:

@@ -14,6 +14,7 @@ def terrain(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def file_delivery(spark: SparkSession, source: Source) -> Delivery:
+    """The current height files together with those that were set aside."""
     return triage_files(read_table(spark, source, "raster_files"))
 
 

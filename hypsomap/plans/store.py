@@ -30,17 +30,20 @@ def replace_tile_table(spark: SparkSession, source: Source, output: str | None =
     out = Output(spark, output)
     accepted, rejects = _sorted_writes(spark, source)
     tiles, _ = run_together(spark, lambda: _open_tiles(spark, source, out), lambda: out.set_aside(rejects))
-    tiles.replace(with_row_key(last_writes(accepted, "write_id", "written_at", "png", "'inserted' AS outcome")))
+    tiles.replace(with_row_key(last_writes(accepted, "write_id", "written_at", "png")))
     return _described(tiles.read(), "row_key", "write_id", "written_at")
 
 
 def upsert_tiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge a batch of writes into ``tiles``, the later write winning. Merging it again changes nothing."""
+    """Merge a batch of writes into ``tiles``, the later write winning. Merging it again changes nothing.
+
+    A tile's ``outcome`` tells how the last write that won affected it, or that it was ``kept`` throughout.
+    """
     out = Output(spark, output)
     accepted, rejects = _sorted_writes(spark, source)
     tiles, _ = run_together(spark, lambda: _open_tiles(spark, source, out), lambda: out.set_aside(rejects))
     tiles.upsert(with_row_key(store.winning_writes(accepted, tiles.read())))
-    return _described(tiles.read(), "outcome", "written_at")
+    return _described(tiles.read(), "coalesce(outcome, 'kept') AS outcome", "written_at")
 
 
 def compact_tile_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -129,9 +132,8 @@ def shrink_stored_tiles(spark: SparkSession, source: Source, output: str | None
     They are upserted into ``shrunk_tiles``, a copy of the store's current tiles.
     """
     stored = read_table(spark, source, "stored_tiles")
-    unknown = ("bigint(NULL) AS n_pixels", "bigint(NULL) AS checksum", "int(NULL) AS n_sources")
     copy = Output(spark, output).table("shrunk_tiles", TILE_KEY)
-    copy.replace(with_row_key(current_tiles(stored, "side", "png", "written_at", *unknown)))
+    copy.replace(with_row_key(current_tiles(stored, "side", "png", "written_at")))
     shrunk = stored_images.shrink_images(copy.read().where("layer = 'mosaic' AND z = 0"))
     copy.upsert(shrunk.withColumn("written_at", F.current_timestamp()))
     return copy.read().where("n_sources IS NOT NULL").selectExpr(*TILE_COLUMNS, "n_sources")
@@ -177,8 +179,7 @@ def _open_tiles(spark: SparkSession, source: Source, out: Output) -> Table:
             dump = read_table(spark, source, "stored_tiles")
         else:
             dump = spark.createDataFrame([], SCHEMAS["stored_tiles"])
-        columns = ("bigint(NULL) AS write_id", "written_at", "png", "'kept' AS outcome")
-        tiles.replace(with_row_key(current_tiles(dump, *columns)))
+        tiles.replace(with_row_key(current_tiles(dump, "written_at", "png")))
     return tiles
 
 

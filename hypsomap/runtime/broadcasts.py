@@ -18,4 +18,5 @@ def broadcast_size(rows: DataFrame) -> Column:
 
 
 def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a size from ``broadcast_size`` is within the session's limit."""
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

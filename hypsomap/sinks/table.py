@@ -98,8 +98,8 @@ class Table:
         """Add rows whose keys, if the table has any, are new."""
         if not self.exists:
             return self.replace(rows, **notes)
-        folder = self._write(self._conform(rows))
-        return self._commit(folder, folders=[*self.commit.folders, folder], notes={**self.notes, **notes})
+        schema, folder = self._schema_with(rows), self._write(rows)
+        return self._commit(folder, schema=schema, folders=[*self.commit.folders, folder], notes=self.notes | notes)
 
     def upsert(self, rows: DataFrame, **notes) -> "Table":
         """Let ``rows`` take the place of all rows with their keys. Only they are written."""
@@ -109,14 +109,15 @@ class Table:
             return self.replace(rows, **notes)
         if len(self.commit.patches) >= MAX_PATCHES:
             self.compact()
-        observation = Observation()
-        numbered = self._conform(rows).selectExpr("*", f"{self.commit.number + 1}L AS _commit")
+        schema, observation = self._schema_with(rows), Observation()
+        numbered = rows.selectExpr("*", f"{self.commit.number + 1}L AS _commit")
         patch = self._write(numbered.observe(observation, broadcast_size(rows.select(self.key)).alias("key_bytes")))
         return self._commit(
             patch,
+            schema=schema,
             patches=[*self.commit.patches, patch],
             patch_key_bytes=self.commit.patch_key_bytes + observation.get["key_bytes"],
-            notes={**self.notes, **notes},
+            notes=self.notes | notes,
         )
 
     def compact(self) -> "Table":
@@ -136,12 +137,15 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Columns that the rows lack read back as nulls; those that the table lacks are an error."""
-        held = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(self.commit.schema)}
-        if unknown := set(rows.dtypes) - held:
-            raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
-        return rows
+    def _schema_with(self, rows: DataFrame) -> dict:
+        """The schema with any new columns of ``rows``. What a row was written without reads back as null."""
+        schema = StructType.fromJson(self.commit.schema)
+        for column in rows.schema:
+            if column.name not in schema.names:
+                schema.add(column)
+            elif (held := schema[column.name].simpleString()) != column.simpleString():
+                raise ValueError(f"{self.path} has {held}, not {column.simpleString()}")
+        return schema.jsonValue()
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
@@ -180,4 +184,5 @@ class Output:
         return run_together(self.spark, lambda: self.publish(name, rows, key), lambda: self.set_aside(rejects))[0]
 
     def set_aside(self, rejects: DataFrame) -> None:
+        """Replace the table ``rejects``."""
         self.table("rejects").replace(rejects)

@@ -29,7 +29,8 @@ def stream_table(spark: SparkSession, source: Source, name: str, out: Output, ba
         if not arrivals.exists:
             arrivals = _split(spark.read.schema(SCHEMAS[name]).parquet(path), arrivals.path, batches)
         (path,) = arrivals.folders()
-    files_per_batch = min(math.ceil(Folder(spark, path).count_files() / batches) or math.inf, MAX_FILES_PER_BATCH)
+    waiting = Folder(spark, path).count_files()
+    files_per_batch = min(math.ceil(waiting / batches), MAX_FILES_PER_BATCH) if waiting else MAX_FILES_PER_BATCH
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD)
     return with_true_length(reader.schema(SCHEMAS[name]).parquet(path))
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hypsomap.functions.columns import with_defaults
 from hypsomap.functions.keys import n_bytes
 from hypsomap.sinks.table import Table
 from hypsomap.sources.folders import scan_files
@@ -42,6 +43,7 @@ def has_table(source: Source, name: str) -> bool:
 
 
 def table_path(source: Source, name: str) -> str:
+    """Where a source has the table of this name."""
     if not isinstance(source, Mapping):
         return f"{str(source).rstrip('/')}/{name}.parquet"
     if name not in source:
@@ -76,11 +78,8 @@ def with_true_length(rows: DataFrame) -> DataFrame:
 
 
 def _as_stored_tiles(table: Table) -> DataFrame:
-    """Tiles without a version or time of their own take those of the table's last commit."""
-    tiles = table.read()
-    defaults = {
-        "version_id": f"{table.commit.number}L",
-        "written_at": f"timestamp_millis({round(table.commit.made_at * 1000)})",
-        "side": "int(NULL)",
-    }
-    return tiles.withColumns({name: F.expr(value) for name, value in defaults.items() if name not in tiles.columns})
+    """Tiles take their version, and their time if they have none, from the table's last commit."""
+    committed_at = f"timestamp_millis({round(table.commit.made_at * 1000)})"
+    return with_defaults(table.read(), written_at="NULL", side="int(NULL)").withColumns(
+        {"version_id": F.expr(f"{table.commit.number}L"), "written_at": F.expr(f"coalesce(written_at, {committed_at})")}
+    )

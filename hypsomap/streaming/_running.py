@@ -24,11 +24,13 @@ def has_batch(table: Table, batch_id: int) -> bool:
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append rows and note their batch in one commit, unless that has happened before."""
     if not has_batch(table, batch_id):
         table.append(rows, batch=batch_id)
 
 
 def upsert_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Upsert rows and note their batch in one commit, unless that has happened before."""
     if not has_batch(table, batch_id):
         table.upsert(rows, batch=batch_id)
 

@@ -95,10 +95,10 @@ def _renew_sessions(sessions: DataFrame, events: DataFrame, arrived: DataFrame)
     A session is out of their reach if a whole period lies between its end and the earliest of them.
     """
     earliest = arrived.groupBy("visitor_id").agg(F.expr("min(period) AS earliest"))
-    periods = {f"{end}_period": period_number(f"{end}ed_at", SESSION_GAP) for end in ("start", "end")}
     known, measured = checkpoint_and_measure(
         earliest.join(sessions, "visitor_id", "left")
-        .withColumns(periods)
+        .withColumn("start_period", period_number("started_at", SESSION_GAP))
+        .withColumn("end_period", period_number("ended_at", SESSION_GAP))
         .selectExpr("*", "if(end_period < earliest - 1, earliest, least(start_period, earliest)) AS reopened"),
         reopened=F.expr("coalesce(min(reopened), 0)"),
     )

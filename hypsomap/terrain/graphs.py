@@ -17,6 +17,7 @@ def pixel_id(gy: np.ndarray, gx: np.ndarray) -> np.ndarray:
 
 
 def pixel_position(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``gy`` and ``gx`` in pixel ids. Any higher bits are ignored."""
     mask = (1 << _COLUMN_BITS) - 1
     return ids >> _COLUMN_BITS & mask, ids & mask
 

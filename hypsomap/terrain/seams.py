@@ -114,4 +114,5 @@ def outline(mask: np.ndarray) -> np.ndarray:
 
 
 def take(columns: Columns, rows: np.ndarray) -> Columns:
+    """Some rows of all columns, chosen by a mask or by their positions."""
     return {name: values[rows] for name, values in columns.items()}

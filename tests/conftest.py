@@ -87,11 +87,12 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for tables that can neither be broadcast nor be gathered in one partition."""
+    """Plan as for tables that take many tasks to read and can neither be broadcast nor fit one partition."""
     configure(
         {
             BROADCAST_SETTING: "-1",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxPartitionBytes": "10KB",
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hypsomap.operators.deliveries import current_files
 from hypsomap.operators.skew import Lookup, probe, with_nearest_value, with_running_totals
+from hypsomap.operators.store import current_tiles
 from hypsomap.operators.tiling import draw_mosaic
 from hypsomap.plans import hydrology, store
 from hypsomap.runtime.storage import shared_folder
@@ -77,6 +78,16 @@ def test_a_tile_is_fetched_with_its_key_pushed_to_the_scan(spark, odd_tables, fi
     assert all(f"EqualTo({term})" in plan for term in ("layer,mercator", "z,9", "tile_y,186", "tile_x,254"))
 
 
+def test_old_images_stay_in_the_scan_of_a_large_store(spark, odd_tables, final_plan, configure):
+    def current():
+        return current_tiles(read_table(spark, odd_tables, "stored_tiles"), "png")
+
+    expected = sorted(current().collect())
+    configure({"spark.sql.files.maxPartitionBytes": "10KB"})
+    assert sorted(current().collect()) == expected
+    assert re.search(r"BroadcastHashJoin \[version_id.*LeftSemi", final_plan(current()))
+
+
 def test_finding_holes_reads_no_image(spark, odd_tables, final_plan):
     assert "png" not in final_plan(store.pyramid_holes(spark, odd_tables))
 

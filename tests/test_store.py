@@ -6,10 +6,16 @@ import numpy as np
 import pytest
 
 from hypsomap.grid import TILE_KEY
-from hypsomap.plans import serving, store, traffic
+from hypsomap.plans import builds, serving, store, traffic
 from hypsomap.sinks.table import Table
 from tests.support.images import figures, read_png, rgb_of, sound_image
-from tests.support.tables import assert_images_are_as_described, read_rows
+from tests.support.tables import (
+    assert_images_are_as_described,
+    assert_matches_definition,
+    march,
+    read_rows,
+    write_tables,
+)
 
 
 def _key(tile):
@@ -109,6 +115,24 @@ def test_merging_a_batch_again_changes_no_tile(spark, odd_tables, tmp_path):
     assert dict(verdicts.collect()) == {"no_key": 2, "bad_key": 6, "bad_layer": 1, "no_image": 2}
 
 
+def test_writes_can_be_merged_into_a_built_map_and_fetched_from_it(spark, odd_tables, tmp_path):
+    built = {tile.row_key: tile.png for tile in builds.build_cell_tiles(spark, odd_tables, str(tmp_path)).collect()}
+    writes = [(1, "cell", "1/134/179", b"redrawn", march(1)), (2, "cell", "1/2/3", b"new", march(1))]
+    source = {"tile_writes": f"{write_tables(tmp_path / 'in', tile_writes=writes)}/tile_writes.parquet"}
+    outcomes = store.upsert_tiles(spark, source, str(tmp_path)).groupBy("outcome").count()
+    assert dict(outcomes.collect()) == {"kept": len(built) - 1, "updated": 1, "inserted": 1}
+
+    store.compact_tile_table(spark, {}, str(tmp_path))
+    for y, x, png in ((134, 179, b"redrawn"), (90, 180, built["1/90/180"])):
+        (tile,) = store.get_tile(spark, {"stored_tiles": f"{tmp_path}/tiles"}, layer="cell", z=1, y=y, x=x).collect()
+        assert tile.png == png
+
+
+def test_a_missing_table_is_created_from_the_writes_alone(spark, odd_tables):
+    replaced = store.replace_tile_table(spark, {"tile_writes": f"{odd_tables}/tile_writes.parquet"})
+    assert_matches_definition(replaced.toArrow(), "replace_tile_table", odd_tables)
+
+
 def test_keys_and_distinct_images_give_back_every_current_tile(spark, odd_tables, current, tmp_path):
     store.dedupe_tile_images(spark, odd_tables, str(tmp_path))
     rejoined = Table(spark, tmp_path / "keys").read().join(Table(spark, tmp_path / "images").read(), "sha256")

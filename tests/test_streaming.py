@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hypsomap.cli import find_jobs
 from hypsomap.sinks.table import Table
@@ -43,6 +44,28 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_tables, tmp_path, job):
         assert Table(spark, tmp_path / "out/rejects").read().count() == N_REJECTS[job]
 
 
+@pytest.mark.parametrize(
+    ("job", "last_table"),
+    [
+        ("stream_pyramid_refresh", "tiles"),
+        ("stream_map_sessions", "sessions"),
+        ("stream_cache_invalidations", "notices"),
+    ],
+)
+def test_a_batch_that_failed_between_two_tables_is_finished(spark, odd_tables, tmp_path, monkeypatch, job, last_table):
+    upsert = Table.upsert
+
+    def failing(table, rows, batch):
+        if batch == 1 and table.path.endswith(last_table):
+            raise OSError("storage is away")
+        return upsert(table, rows, batch=batch)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+        patch.setattr(Table, "upsert", failing)
+        find_jobs()[job](spark, odd_tables, str(tmp_path), batches=2)
+    assert_matches_definition(find_jobs()[job](spark, odd_tables, str(tmp_path)).toArrow(), job, odd_tables)
+
+
 def test_height_files_stream_from_their_folder_however_old_they_are(spark, odd_tables, tmp_path):
     newest_first = sorted(odd_rows()["raster_files"], key=lambda file: file[1], reverse=True)
     for arrivals in (newest_first[:14], newest_first[14:]):

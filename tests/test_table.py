@@ -61,6 +61,8 @@ def test_a_writer_that_was_overtaken_fails(spark, table, rows):
     assert _content(table)[-1] == (3, "first")
 
 
-def test_unknown_columns_are_refused(table, rows):
-    with pytest.raises(ValueError, match="has no columns"):
-        table.upsert(rows((1, "a")).selectExpr("*", "1 AS extra"))
+def test_columns_may_be_added_but_keep_their_type(table, rows):
+    table.upsert(rows((1, "c")).selectExpr("key", "7 AS extra"))
+    assert _content(table) == [(1, None, 7), (2, "b", None)]
+    with pytest.raises(ValueError, match="has value:string, not value:int"):
+        table.append(rows((3, "c")).selectExpr("key", "7 AS value"))
