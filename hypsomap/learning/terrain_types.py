@@ -1,6 +1,7 @@
 """Terrain types: k-means over the height, relief and roughness of small patches of land."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,18 +34,17 @@ class TerrainTypes:
         terms = zip(MEASURES, self.mean, self.scale)
         return [f"(log1p({name}) - {mean!r}D) * {scale!r}D" for name, mean, scale in terms]
 
-    def nearest(self) -> Column:
-        """The number of the centre nearest to a patch, the first of equals."""
+    def label(self, patches: DataFrame, name: str = "terrain_type") -> DataFrame:
+        """Add their type to rows of ``measure_patches``, also to those of cells that training never saw."""
         distances = (
-            " + ".join(f"pow({feature} - {value!r}D, 2)" for feature, value in zip(self.features(), centre))
+            " + ".join(f"pow(_features[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
             for centre in self.centres
         )
-        distances = F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-    def label(self, patches: DataFrame) -> DataFrame:
-        """Add the ``terrain_type`` to rows of ``measure_patches``, also of cells that training never saw."""
-        return patches.withColumn("terrain_type", self.nearest())
+        return (
+            patches.selectExpr("*", f"array({', '.join(self.features())}) AS _features")
+            .selectExpr("* EXCEPT (_features)", f"CAST(array({', '.join(distances)}) AS array<double>) AS _far")
+            .selectExpr("* EXCEPT (_far)", f"int(array_position(_far, array_min(_far)) - 1) AS {name}")
+        )
 
 
 def measure_patches(rasters: DataFrame, size: int = 12, grid: Grid = Grid()) -> DataFrame:
@@ -75,27 +75,56 @@ def learn_types(patches: DataFrame, n_types: int = 6, seed: int = 0) -> TerrainT
     Restarts and most steps run on a histogram, so that the steps over all patches, which are one Spark
     aggregation each, only have to confirm the result.
     """
-    model = _standardised(patches)
-    means = [F.expr(f"avg({feature})") for feature in model.features()]
+    model = _fitted_to_histogram(patches, _standardised(patches), n_types, seed)
+    if not model.centres:
+        return model
+    step = _lloyd_step(patches, model, model)
+    while (check := _lloyd_step(patches, step.recentred, model)).moved_share > _SETTLED_SHARE:
+        model, step = step.recentred, check
+    return replace(model, centres=[model.centres[number] for number in step.types_by_altitude])
+
+
+class _Step(NamedTuple):
+    recentred: TerrainTypes
+    types_by_altitude: list[int]
+    moved_share: float
+
+
+def _lloyd_step(patches: DataFrame, model: TerrainTypes, earlier: TerrainTypes) -> _Step:
+    """Move each centre to the mean of its patches, and see how many an ``earlier`` model typed otherwise."""
+    types = (
+        earlier.label(model.label(patches), "earlier_type")
+        .groupBy("terrain_type")
+        .agg(
+            _mean_features(model),
+            F.expr("avg(mean_altitude) AS altitude"),
+            F.expr("count(*) AS n_patches"),
+            F.expr("count_if(terrain_type != earlier_type) AS n_moved"),
+        )
+        .collect()
+    )
+    means = {row.terrain_type: row.features for row in types}
+    return _Step(
+        replace(model, centres=[means.get(number, centre) for number, centre in enumerate(model.centres)]),
+        [row.terrain_type for row in sorted(types, key=lambda row: row.altitude)],
+        sum(row.n_moved for row in types) / sum(row.n_patches for row in types),
+    )
+
+
+def _fitted_to_histogram(patches: DataFrame, model: TerrainTypes, n_types: int, seed: int) -> TerrainTypes:
     bins = [
         F.expr(f"greatest(-{_OUTERMOST_BIN}, least({_OUTERMOST_BIN}, floor({feature} * {_BINS_PER_DEVIATION})))")
         for feature in model.features()
     ]
-    histogram = np.array(sorted(patches.groupBy(*bins).agg(F.count("*"), *means).collect()))
-    if not len(histogram):
+    histogram = sorted(patches.groupBy(*bins).agg(_mean_features(model), F.expr("count(*) AS n_patches")).collect())
+    if not histogram:
         return model
-    model = replace(model, centres=_weighted_kmeans(histogram[:, -3:], histogram[:, -4], n_types, seed).tolist())
+    points, weights = np.array([row.features for row in histogram]), np.array([row.n_patches for row in histogram])
+    return replace(model, centres=_weighted_kmeans(points, weights, n_types, seed).tolist())
+
 
-    previous = None
-    while True:
-        moved = F.count_if(model.nearest() != previous.nearest()) if previous else F.count("*")
-        types = patches.groupBy(model.nearest()).agg(F.avg("mean_altitude"), moved, *means).collect()
-        if previous and sum(row[2] for row in types) <= _SETTLED_SHARE * histogram[:, -4].sum():
-            return replace(previous, centres=[previous.centres[number] for number in by_altitude])
-        by_altitude = [row[0] for row in sorted(types, key=lambda row: row[1])]
-        updated = {row[0]: list(row[3:]) for row in types}
-        centres = [updated.get(number, centre) for number, centre in enumerate(model.centres)]
-        previous, model = model, replace(model, centres=centres)
+def _mean_features(model: TerrainTypes) -> Column:
+    return F.expr(f"array({', '.join(f'avg({feature})' for feature in model.features())}) AS features")
 
 
 def _standardised(patches: DataFrame) -> TerrainTypes:
@@ -106,6 +135,7 @@ def _standardised(patches: DataFrame) -> TerrainTypes:
 
 
 def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best centres of several runs from spread-out random starts; fewer than ``k`` if the points are."""
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -70,7 +70,7 @@ def rebalance_rasters(rasters: DataFrame, partitions: int | None = None, by: str
     Hashing a unique column sends a retried task's rows to the same places without sorting their content,
     which a plain ``repartition`` would have to do.
     """
-    return rasters.repartition(partitions or task_slots(rasters), by)
+    return rasters.repartition(partitions or task_slots(rasters.sparkSession), by)
 
 
 def _decoded(column: str, width: int, skip: int = 0) -> Column:

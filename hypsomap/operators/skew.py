@@ -48,7 +48,7 @@ class Lookup:
         if facts.isStreaming:
             sides = (side.withColumn("_shares", F.lit(_STREAM_SHARES)) for side in (facts, self.rows))
         else:
-            most = 4 * shuffle_partitions(facts)
+            most = 4 * shuffle_partitions(facts.sparkSession)
             busiest = F.broadcast(_busiest_keys(facts, self.keys, most))
             has_no_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
             shares = F.expr(f"coalesce(_shares, if({has_no_key}, {most}, 1))")

@@ -97,7 +97,7 @@ def _latest(rows: DataFrame, row_id: str, columns: tuple[str, ...]) -> DataFrame
     """
     age = f"struct(written_at, {row_id})"
     has_images = "binary" in dict(rows.selectExpr(*columns).dtypes).values()
-    if has_images and rows.rdd.getNumPartitions() > task_slots(rows):
+    if has_images and rows.rdd.getNumPartitions() > task_slots(rows.sparkSession):
         ids = rows.groupBy(*TILE_KEY).agg(F.expr(f"max_by({row_id}, {age}) AS {row_id}")).select(row_id)
         if (winners := Lookup.of(ids, [row_id])).is_small:
             rows = winners.join(rows, row_id, "left_semi")

@@ -6,11 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hypsomap.formats import png
-from hypsomap.grid import TILE_KEY, TILE_POSITION
+from hypsomap.grid import TILE_POSITION
 from hypsomap.operators.patches import Patch, paste
 from hypsomap.operators.tiling import IMAGE_FIELDS, POSITION_FIELDS, TILE_PIECES, as_layer, image_record
 from hypsomap.runtime.session import task_slots
-from hypsomap.runtime.tasks import map_groups, map_rows, schema_of
+from hypsomap.runtime.tasks import map_groups, map_rows, schema_of, spread
 
 _FINDINGS = "verdict string, width int, height int, n_pixels bigint, checksum bigint, n_colours int"
 _NO_FINDINGS = dict.fromkeys(("width", "height", "n_pixels", "checksum", "n_colours"))
@@ -37,8 +37,8 @@ def inspect_images(versions: DataFrame) -> DataFrame:
             "n_colours": _count_colours(image.ravel()),
         }
 
-    if versions.rdd.getNumPartitions() < task_slots(versions):
-        versions = versions.repartition(task_slots(versions), "version_id")
+    if versions.rdd.getNumPartitions() < task_slots(versions.sparkSession):
+        versions = spread(versions, "version_id")
     return map_rows(versions, inspect, schema_of(versions, without=["png", "side"], plus=_FINDINGS))
 
 
@@ -50,7 +50,7 @@ def compare_images(pairs: DataFrame) -> DataFrame:
         yield {**pair, "verdict": verdict, "n_changed": n_changed}
 
     schema = schema_of(pairs, without=["old_png", "new_png"], plus="verdict string, n_changed bigint")
-    return map_rows(pairs.repartition(task_slots(pairs), *reversed(TILE_KEY)), compare, schema)
+    return map_rows(spread(pairs, *TILE_POSITION), compare, schema)
 
 
 def shrink_images(tiles: DataFrame, levels: Sequence[int] = (1, 2, 3), tile_size: int = 256) -> DataFrame:
@@ -67,7 +67,7 @@ def shrink_images(tiles: DataFrame, levels: Sequence[int] = (1, 2, 3), tile_size
         image = paste(pieces, np.zeros((tile_size, tile_size), np.uint32), np.uint32)
         yield {**tile, **image_record(image), "n_sources": len(pieces)}
 
-    sources = tiles.select("tile_y", "tile_x", "png").repartition(task_slots(tiles), "tile_y", "tile_x")
+    sources = spread(tiles.select("tile_y", "tile_x", "png"), "tile_y", "tile_x")
     fields = f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_sources int"
     return as_layer(map_groups(map_rows(sources, cut, TILE_PIECES), TILE_POSITION, draw, fields), "mosaic")
 

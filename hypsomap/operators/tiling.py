@@ -13,7 +13,7 @@ from hypsomap.functions.keys import row_key
 from hypsomap.grid import CELL_LEVEL, MOSAIC_LEVELS, TILE_POSITION, Grid, require_choice
 from hypsomap.operators.patches import PIECE_FIELDS, RASTER_COLUMNS, paste_altitudes, world_patch
 from hypsomap.operators.rasters import SAMPLE_BYTES, rebalance_rasters
-from hypsomap.runtime.tasks import Record, map_groups, map_rows, schema_of
+from hypsomap.runtime.tasks import Record, map_cogroups, map_groups, map_rows, schema_of
 
 POSITION_FIELDS = "z int, tile_y int, tile_x int"
 IMAGE_FIELDS = "side int, n_pixels bigint, checksum bigint, png binary"
@@ -79,14 +79,12 @@ def draw_mosaic(
     upper_band: str = "linear",
     method: str = "nearest",
     shrink_from: int = 0,
-    only: DataFrame | None = None,
 ) -> DataFrame:
     """The tiles of layer ``mosaic`` at all ``levels``, each with the ``n_cells`` that it covers.
 
     A tile of level z covers ``2**z`` times as many world pixels per edge as it has. It shows the middle
     one of each square, or with ``method="crop"`` only its top-left corner; levels below ``shrink_from``
     keep every pixel in a larger image. Pixels are thinned out before the one shuffle that all levels share.
-    ``only`` lists the distinct tiles to draw, if not all; those of the whole grid bound its broadcast.
     """
     require_choice("method", method, "nearest", "crop")
     stops = colours.standard_stops(upper_band)
@@ -105,17 +103,50 @@ def draw_mosaic(
         image = colours.paint(paste_altitudes(pieces, sides[tile["z"]]), stops)
         yield {**tile, **image_record(image), "n_cells": len(pieces)}
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else rows.join(F.broadcast(only), list(TILE_POSITION), "left_semi")
-
-    if only is not None:
-        needed = wanted(tiles_of_cells(rasters.select("lat", "lon"), levels, grid)).select("lat", "lon").distinct()
-        rasters = rasters.join(F.broadcast(needed), ["lat", "lon"], "left_semi")
-    pieces = wanted(map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES))
+    pieces = map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES)
     tiles = map_groups(pieces, TILE_POSITION, draw, f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int")
     return as_layer(tiles, "mosaic")
 
 
+def patch_mosaic(
+    tiles: DataFrame, rasters: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()
+) -> DataFrame:
+    """Paint new or changed cells over the mosaic ``tiles`` that they touch, and return just those tiles.
+
+    The rest of a tile comes from its own image, so the work depends on the change and not on the map.
+    ``outcome`` tells whether a tile was ``redrawn`` or ``added``, and ``n_changed_cells`` for how many cells.
+    ``rasters`` is read twice. The tiles of the whole grid bound the broadcast.
+    """
+
+    def cut(raster):
+        patch = world_patch(raster, grid)
+        return (piece for z in levels for piece in patch.thin(1 << z).tile_pieces(z, grid.tile_size))
+
+    def paint_over(tile, pieces, held):
+        old = held.to_pylist()[0] if len(held) else None
+        new = colours.paint(paste_altitudes(pieces, grid.tile_size))
+        under = png.decode(old["png"]) if old else np.zeros_like(new)
+        n_first_seen = np.count_nonzero(under[pieces["top"].to_numpy(), pieces["left"].to_numpy()] == 0)
+        yield {
+            **tile,
+            **image_record(np.where(new, new, under)),
+            "n_cells": n_first_seen + (old["n_cells"] if old else 0),
+            "outcome": "redrawn" if old else "added",
+            "n_changed_cells": len(pieces),
+        }
+
+    position = list(TILE_POSITION)
+    touched = tiles_of_cells(rasters.select("lat", "lon"), levels, grid).select(position).distinct()
+    patched = map_cogroups(
+        map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES),
+        tiles.select(*position, "n_cells", "png").join(F.broadcast(touched), position, "left_semi"),
+        position,
+        paint_over,
+        f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int, outcome string, n_changed_cells int",
+    )
+    return as_layer(patched, "mosaic")
+
+
 def tiles_of_cells(cells: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()) -> DataFrame:
     """Repeat each cell's row for every mosaic tile that shows one of its pixels. No content is read."""
     band = "89 - lat" if grid.layout == "north_up" else "lat + 90"

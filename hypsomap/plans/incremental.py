@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypsomap.functions.clock import is_before
 from hypsomap.grid import MOSAIC_LEVELS, TILE_KEY, TILE_POSITION, Grid
 from hypsomap.operators.deliveries import current_files
-from hypsomap.operators.tiling import TILE_COLUMNS, draw_mosaic, tiles_of_cells
+from hypsomap.operators.tiling import TILE_COLUMNS, draw_mosaic, patch_mosaic
 from hypsomap.plans._inputs import terrain
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure
@@ -62,43 +62,34 @@ def refresh_changed_tiles(
 
 def draw_map(rasters: DataFrame, out: Output) -> None:
     """Write all mosaic levels as ``tiles``, and which file each cell was drawn from as ``files_used``."""
-    rasters = checkpoint(rasters)
-    tiles = draw_mosaic(rasters).withColumn("edition", F.lit(0))
+    rasters = checkpoint(_with_digest(rasters))
     run_together(
         out.spark,
-        lambda: out.table("tiles", TILE_KEY).replace(tiles),
-        lambda: out.table("files_used").replace(_files_used(rasters)),
+        lambda: out.table("tiles", TILE_KEY).replace(draw_mosaic(rasters)),
+        lambda: out.table("files_used", ["cell"]).replace(rasters.drop("content")),
     )
 
 
 def refresh_map(rasters: DataFrame, out: Output) -> DataFrame:
-    """Bring a map from ``draw_map`` up to date.
+    """Bring a map from ``draw_map`` up to date, and return the tiles that this changed.
 
-    The record of files is committed after the tiles, so a run that stops in between is simply redone.
+    The record of files, one per cell, is committed after the tiles, so a run that stops between the two is
+    simply redone.
     """
-    tiles, files_used, rasters = out.table("tiles"), out.table("files_used"), checkpoint(rasters)
-    cells = _files_used(rasters).join(files_used.read().selectExpr("cell", "sha256 AS drawn_from"), "cell", "left")
-    outdated, measured = checkpoint_and_measure(
-        tiles_of_cells(cells)
-        .groupBy(*TILE_POSITION)
-        .agg(
-            F.expr("if(count(drawn_from) > 0, 'redrawn', 'added') AS outcome"),
-            F.expr("int(count_if(sha256 IS DISTINCT FROM drawn_from)) AS n_changed_cells"),
-        )
-        .where("n_changed_cells > 0"),
-        n_tiles=F.count("*"),
-    )
-    edition = tiles.commit.number
-    if measured["n_tiles"]:
-        tiles.upsert(draw_mosaic(rasters, only=outdated).withColumn("edition", F.lit(edition)))
-        files_used.replace(_files_used(rasters))
-    return outdated.join(tiles.read().where(f"edition = {edition}"), list(TILE_POSITION)).selectExpr(
-        *outdated.columns, "n_pixels", "checksum", "png"
+    tiles, files_used = out.table("tiles"), out.table("files_used")
+    drawn = F.broadcast(files_used.read().select("cell", "sha256"))
+    changed, measured = checkpoint_and_measure(
+        _with_digest(rasters).join(drawn, ["cell", "sha256"], "left_anti"), n_cells=F.count("*")
     )
+    patched = patch_mosaic(tiles.read(), changed)
+    if measured["n_cells"]:
+        patched = tiles.upsert(patched).last_written()
+        files_used.upsert(changed.drop("content"))
+    return patched.selectExpr(*TILE_POSITION, "outcome", "n_changed_cells", "n_pixels", "checksum", "png")
 
 
-def _files_used(rasters: DataFrame) -> DataFrame:
-    return rasters.selectExpr("cell", "lat", "lon", "path", "modified_at", "sha2(content, 256) AS sha256")
+def _with_digest(rasters: DataFrame) -> DataFrame:
+    return rasters.selectExpr("*", "sha2(content, 256) AS sha256")
 
 
 def _bands(count: int, grid: Grid = Grid()) -> list[range]:

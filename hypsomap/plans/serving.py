@@ -13,8 +13,8 @@ from hypsomap.operators.tiling import with_row_key
 from hypsomap.operators.traffic import entries_as_of
 from hypsomap.plans.builds import build_cell_tiles
 from hypsomap.plans._inputs import logged_requests
-from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import checkpoint_and_measure
+from hypsomap.runtime.tasks import spread
 from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.tables import Source, read_table
 
@@ -55,7 +55,7 @@ def serve_viewports(
     """Write ``responses`` for all tiles of every view, and report how complete each view is."""
     views = read_table(spark, source, "viewports")
     tiles = current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LEVEL), "png")
-    requests = viewports.viewport_requests(views).repartition(task_slots(views), "viewport_id")
+    requests = spread(viewports.viewport_requests(views), "viewport_id")
     responses = lookup_tiles(requests, tiles, fallback, "viewport_id")
     return (
         _publish_responses(Output(spark, output), responses.drop("url", "sha256"))

@@ -9,7 +9,8 @@ from hypsomap.operators import store, stored_images
 from hypsomap.operators.deliveries import current_listing
 from hypsomap.operators.store import PNG_BYTES, current_tiles, last_writes
 from hypsomap.operators.tiling import TILE_COLUMNS, tiles_of_cells, with_row_key
-from hypsomap.runtime.session import run_together, task_slots
+from hypsomap.runtime.session import run_together
+from hypsomap.runtime.tasks import spread
 from hypsomap.sinks.folders import write_files
 from hypsomap.sinks.table import Output, Table
 from hypsomap.sources.folders import read_files
@@ -121,7 +122,7 @@ def export_tile_folder(spark: SparkSession, source: Source, output: str | None =
     tiles = with_row_key(current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LAYER), "png"))
     files = tiles.selectExpr("concat(layer, '/', row_key, '.png') AS path", "png AS content")
     folder = Output(spark, output).folder("site")
-    write_files(files.repartition(task_slots(files), "path"), folder)
+    write_files(spread(files, "path"), folder)
     found = read_files(spark, folder, "*.png", depth=3).withColumns(fingerprint("content"))
     return found.selectExpr("path AS file_path", "n_bytes", "sha256")
 

@@ -4,7 +4,9 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,17 +36,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def task_slots(rows: DataFrame) -> int:
+def task_slots(spark: SparkSession) -> int:
     """Partitions for steps whose cost is computation, which adaptive execution would size by bytes.
 
     A cluster may still be growing when a plan is made, so there its shuffle setting is a lower bound.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if is_local(rows.sparkSession) else max(cores, shuffle_partitions(rows))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

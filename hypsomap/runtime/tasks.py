@@ -86,6 +86,11 @@ def map_cogroups(
     return _grouped(left, keys).cogroup(_grouped(right, keys)).applyInArrow(run, struct)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all task slots, ahead of work that costs far more than their size suggests."""
+    return rows.repartition(task_slots(rows.sparkSession), *keys)
+
+
 def columns_of(table: pa.Table) -> Columns:
     """The columns of a group as NumPy arrays."""
     return {name: table[name].to_numpy() for name in table.column_names}
@@ -142,7 +147,7 @@ def _values_of(column: pa.Array) -> Sequence:
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str]):
-    return rows.repartition(task_slots(rows), *keys).groupBy(*keys)
+    return spread(rows, *keys).groupBy(*keys)
 
 
 def _named(keys: Sequence[str], values: Sequence[pa.Scalar]) -> Record:

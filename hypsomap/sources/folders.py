@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hypsomap.runtime.files import locate
-from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import Folder
-from hypsomap.runtime.tasks import map_rows
+from hypsomap.runtime.tasks import map_rows, spread
 
 _ENTRIES = "path string, modified_at timestamp, length bigint, is_folder boolean"
 
@@ -46,7 +45,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = S
 
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     for _ in range(depth):
-        entries = map_rows(entries, children, _ENTRIES).repartition(task_slots(entries), "path")
+        entries = spread(map_rows(entries, children, _ENTRIES), "path")
     return map_rows(entries, descendants, _ENTRIES).drop("is_folder")
 
 
@@ -60,7 +59,7 @@ def read_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = S
             yield {"path": entry["path"], "content": stream.read()}
 
     paths = list_files(spark, folder, glob, depth).select("path")
-    return map_rows(paths.repartition(task_slots(paths), "path"), read, "path string, content binary")
+    return map_rows(spread(paths, "path"), read, "path string, content binary")
 
 
 def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from hypsomap.formats.samples import COUNT_BYTES
 from hypsomap.formats.sequence_file import BadContainer, Reader
 from hypsomap.runtime.files import locate
-from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import Folder, checkpoint
-from hypsomap.runtime.tasks import Record, map_rows, schema_of
+from hypsomap.runtime.tasks import Record, map_rows, schema_of, spread
 from hypsomap.sources.folders import SHARED_DEPTH, list_files
 from hypsomap.sources.tables import Source, is_parquet, read_table, table_path
 
@@ -55,14 +54,13 @@ def folder_splits(
         .selectExpr("*", f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L)) AS start")
         .selectExpr("*", f"start + {split_bytes} AS stop", "0L AS first_no")
     )
-    partitions = task_slots(ranges)
 
     def count(split):
         problems = [entry["problem"] for entry in _entries(split)] if split["stop"] < split["length"] else []
         yield {**split, "n_records": problems.count(None), "is_damaged": any(problems)}
 
     counted = map_rows(
-        ranges.repartition(partitions, "path", "start"),
+        spread(ranges, "path", "start"),
         count,
         schema_of(ranges, without=["length", "first_no"], plus="n_records bigint, is_damaged boolean"),
     )
@@ -72,7 +70,7 @@ def folder_splits(
         f"coalesce(sum(n_records) {earlier}, 0) AS first_no",
         f"coalesce(max(is_damaged) {earlier}, false) AS is_lost",
     )
-    return checkpoint(numbered.where("NOT is_lost").drop("is_lost").repartition(partitions, "path", "start"))
+    return checkpoint(spread(numbered.where("NOT is_lost").drop("is_lost"), "path", "start"))
 
 
 def index_records(splits: DataFrame) -> DataFrame:

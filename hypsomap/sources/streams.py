@@ -38,5 +38,5 @@ def stream_table(spark: SparkSession, source: Source, name: str, out: Output, ba
 def _split(rows: DataFrame, path: str, batches: int) -> Table:
     """Write one file per batch, or one per batch and core if the rows are enough to keep those busy."""
     n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(max(_metadata.file_size), 1)").first()
-    n_files = batches * min(math.ceil(n_bytes / batches / _SMALLEST_FILE_BYTES), task_slots(rows))
+    n_files = batches * min(math.ceil(n_bytes / batches / _SMALLEST_FILE_BYTES), task_slots(rows.sparkSession))
     return Table(rows.sparkSession, path, options={"maxRecordsPerFile": math.ceil(n_rows / n_files)}).replace(rows)

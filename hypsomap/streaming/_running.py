@@ -1,17 +1,23 @@
 """Running a stream, and making each of its batches count exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hypsomap.runtime.session import SHUFFLE_SETTING, task_slots
 from hypsomap.sinks.table import Output, Table
 
+_starting = Lock()
+
 
 def run_stream(writer: DataStreamWriter, out: Output, follow_seconds: int | None) -> None:
     """Run until the input is worked off, or for good. Progress is kept in ``checkpoint`` below the output."""
     trigger = {"availableNow": True} if follow_seconds is None else {"processingTime": f"{follow_seconds} seconds"}
-    query = writer.option("checkpointLocation", out.folder("checkpoint")).trigger(**trigger).start()
+    with _state_partitioned_by_cores(out.spark):
+        query = writer.option("checkpointLocation", out.folder("checkpoint")).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -42,3 +48,15 @@ def upserting(table: Table) -> Callable[[DataFrame, int], None]:
         table.upsert(updates, batch=batch_id)
 
     return apply
+
+
+@contextmanager
+def _state_partitioned_by_cores(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the shuffle partitions that it starts with, and each commits its state in every batch."""
+    with _starting:
+        before = spark.conf.get(SHUFFLE_SETTING)
+        spark.conf.set(SHUFFLE_SETTING, task_slots(spark))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_SETTING, before)

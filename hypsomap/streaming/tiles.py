@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypsomap.grid import TILE_KEY, TILE_POSITION
+from hypsomap.grid import TILE_KEY
 from hypsomap.operators.deliveries import triage_files, triage_records
 from hypsomap.operators.skew import Lookup
 from hypsomap.operators.store import WRITE_ORDER, current_tiles, split_valid_tiles
-from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, tiles_of_cells
+from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, patch_mosaic
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
@@ -48,24 +48,26 @@ def stream_pyramid_refresh(
     batches: int = 3,
     follow_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep all mosaic levels up to date while packed rasters arrive, redrawing only the tiles they touch.
+    """Keep all mosaic levels up to date while packed rasters arrive, patching only the tiles they touch.
 
-    The table ``terrain`` keeps each cell's current raster, so that a tile can be redrawn with the cells
-    around a new one. Its last change tells which cells are new, also when a batch is repeated.
+    The table ``records_used`` tells which record each cell shows. It is committed after the tiles, so a batch
+    that stops between the two finds the same cells to be new when it is repeated.
     """
     out = Output(spark, output)
-    terrain, tiles = out.table("terrain", ["cell"]), out.table("tiles", TILE_KEY)
+    tiles, used = out.table("tiles", TILE_KEY), out.table("records_used", ["cell"])
     rejects = out.table("rejects", ["record_id"])
 
+    def draw(rasters: DataFrame, batch_id: int) -> None:
+        upsert_once(tiles, patch_mosaic(tiles.read(), rasters) if tiles.exists else draw_mosaic(rasters), batch_id)
+        upsert_once(used, rasters.drop("content"), batch_id)
+
     def apply(records: DataFrame, batch_id: int) -> None:
-        delivery = triage_records(records, held=terrain.read() if terrain.exists else None)
+        delivery = triage_records(records, held=used.read() if used.exists else None)
         run_together(
             spark,
-            lambda: upsert_once(terrain, delivery.rasters, batch_id),
+            lambda: draw(checkpoint(delivery.rasters), batch_id),
             lambda: upsert_once(rejects, delivery.rejects, batch_id),
         )
-        touched = tiles_of_cells(terrain.last_written()).select(*TILE_POSITION).distinct()
-        upsert_once(tiles, draw_mosaic(terrain.read(), only=touched), batch_id)
 
     records = stream_table(spark, source, "packed_rasters", out, batches)
     run_stream(records.writeStream.foreachBatch(apply), out, follow_seconds)

@@ -65,6 +65,7 @@ def _best(offers: DataFrame) -> DataFrame:
 
 
 def _shorter_ways(window: Window, seams: Columns | None = None) -> Iterator[Record]:
+    """The seam pixels to which the block knows a shorter way than has been found so far."""
     before = _starting_distances(window, seams)
     after = _relaxed(before, window.closed > VOID)
     improved = outline(after < before)

@@ -75,7 +75,10 @@ def _packed(triples: np.ndarray) -> bytes:
 
 
 def _fan_errors(altitude: np.ndarray) -> dict[int, np.ndarray]:
-    """For each size of square, how far any pixel is from its four triangles; NaN if one is not known."""
+    """For each size of square, how far any pixel is from its four triangles; NaN if one is not known.
+
+    The triangles' height at a pixel is a weighted sum of the heights at the four corners and the centre.
+    """
     height = np.where(altitude > VOID, altitude, np.nan).astype(np.float32)
     errors = {1: 0 * (height[:-1, :-1] + height[:-1, 1:] + height[1:, :-1] + height[1:, 1:])}
     for size in (1 << power for power in range(1, (len(height) - 1).bit_length())):
@@ -125,7 +128,11 @@ def _border_parts(points: np.ndarray, window: Window, levels: Sequence[int]) ->
 
 
 def _fans(squares: np.ndarray, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Clockwise triangles from the centre of each square to the consecutive points on its outline."""
+    """Clockwise triangles from the centre of each square to the consecutive points on its outline.
+
+    With the points sorted by rows, and again by columns, those on a side of a square form one range. Squares
+    of size 1 have no centre and are cut in two.
+    """
     by_rows, first = np.unique(points[:, 0] * width + points[:, 1], return_index=True)
     points = points[first]
     column_order = np.argsort(points[:, 1], kind="stable")

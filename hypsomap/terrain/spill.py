@@ -31,29 +31,34 @@ class _Passes:
     """
 
     def __init__(self, ids: np.ndarray, kept: np.ndarray, u: np.ndarray, v: np.ndarray, height: np.ndarray):
-        nodes = np.arange(len(ids))
-        self.ids, self.kept, self.anchor, self.floor = ids, kept, nodes, np.zeros(len(ids), np.int64)
-        while True:
-            u, v, height = graphs.lightest_edges(u, v, height)
-            lowest = np.full(len(ids), len(height))
-            for ends in (u, v):
-                np.minimum.at(lowest, ends, np.arange(len(height)))
-            movers = np.flatnonzero((lowest < len(height)) & ~kept)
-            if not len(movers):
-                break
-            parent, toll = nodes.copy(), np.zeros(len(ids), np.int64)
-            parent[movers], toll[movers] = (u + v)[lowest[movers]] - movers, height[lowest[movers]]
-            parent = graphs.roots(np.where(parent[parent] == nodes, np.minimum(parent, nodes), parent))
-            self.floor = np.maximum(self.floor, toll[self.anchor])
-            self.anchor, u, v = parent[self.anchor], parent[u], parent[v]
+        self.ids, self.kept = ids, kept
+        self.anchor, self.floor = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        u, v, height = graphs.lightest_edges(u, v, height)
+        while not (kept[u] & kept[v]).all():
+            merged_into = self._merge_along_lowest(u, v, height)
+            u, v, height = graphs.lightest_edges(merged_into[u], merged_into[v], height)
         self.edges = ids[u], ids[v], height
 
+    def _merge_along_lowest(self, u: np.ndarray, v: np.ndarray, height: np.ndarray) -> np.ndarray:
+        """Merge each node that is not kept along the first of its edges. Of two that choose each other, one stays."""
+        nodes, no_edge = np.arange(len(self.ids)), len(height)
+        lowest = np.full(len(nodes), no_edge)
+        for ends in (u, v):
+            np.minimum.at(lowest, ends, np.arange(no_edge))
+        movers = np.flatnonzero((lowest < no_edge) & ~self.kept)
+        parent, toll = nodes.copy(), np.zeros(len(nodes), np.int64)
+        parent[movers], toll[movers] = (u + v)[lowest[movers]] - movers, height[lowest[movers]]
+        parent = graphs.roots(np.where(parent[parent] == nodes, np.minimum(parent, nodes), parent))
+        self.anchor, self.floor = parent[self.anchor], np.maximum(self.floor, toll[self.anchor])
+        return parent
+
     def summary(self) -> Columns:
         """The remaining edges, and a loop at each kept node so that it is answered."""
         loops = self.ids[self.kept], self.ids[self.kept], np.zeros(np.count_nonzero(self.kept), np.int64)
         return {name: np.concatenate(parts) for name, *parts in zip(_Spills.summary, self.edges, loops)}
 
     def levels(self, given: Columns) -> np.ndarray:
+        """The level of every node, ``given`` those of the kept ones."""
         known = np.append(given["level"], _UNREACHED)[graphs.find(given["pixel"], self.ids)]
         return np.maximum(self.floor, np.where(self.ids == _OUTLET, 0, known)[self.anchor])
 
@@ -149,19 +154,24 @@ def _report_levels(
 
 
 def _hollows(window: Window, rules: Rules, steps: graphs.Steps) -> tuple[np.ndarray, _Passes]:
-    """Let pixels run downhill into hollows, seam pixels or the outlet, and find the passes between those."""
+    """Let pixels run downhill into hollows, seam pixels or the outlet, and find the passes between those.
+
+    Returns the node that each pixel runs into: 0 is the outlet, and -1 marks what cannot be entered.
+    """
     passable, is_outlet = rules(window)
-    height = np.maximum(window.closed, 0).astype(np.int16)
-    shared = outline(passable & (height > 0))
+    height = np.maximum(window.closed, 0)
+    on_the_seam = outline(passable & (height > 0))
     index = np.arange(height.size).reshape(height.shape)
-    downhill = graphs.lowest_nearby(np.where(passable, height, np.int32(_UNREACHED)), steps)
-    stays = shared | is_outlet | ~passable
-    is_bottom = shared | (~stays & (downhill == index))
-    number = np.where(is_bottom, is_bottom.cumsum(dtype=np.int32).reshape(height.shape), is_outlet.astype(np.int32) - 1)
-    hollow = number.ravel()[graphs.roots(np.where(stays, index, downhill).ravel())].reshape(height.shape)
-
-    draining = shared & is_outlet
-    drains = hollow[draining], np.zeros_like(hollow[draining]), height[draining]
-    edges = map(np.concatenate, zip(graphs.border_edges(hollow, height, steps), drains))
-    ids = np.append(_OUTLET, graphs.pixel_id(**window.positions(is_bottom)))
-    return hollow, _Passes(ids, np.append(True, shared[is_bottom]), *edges)
+    downhill = graphs.lowest_nearby(np.where(passable, height, _UNREACHED), steps)
+    downhill = np.where(on_the_seam | is_outlet | ~passable, index, downhill)
+
+    is_node = on_the_seam | ((downhill == index) & passable & ~is_outlet)
+    ids = np.append(_OUTLET, graphs.pixel_id(**window.positions(is_node)))
+    number = np.where(is_outlet, 0, -1).astype(np.int32)
+    number[is_node] = np.arange(1, len(ids))
+    hollow = number.ravel()[graphs.roots(downhill.ravel())].reshape(height.shape)
+
+    draining = on_the_seam & is_outlet
+    to_outlet = hollow[draining], np.zeros_like(hollow[draining]), height[draining]
+    edges = map(np.concatenate, zip(graphs.border_edges(hollow, height, steps), to_outlet))
+    return hollow, _Passes(ids, np.append(True, on_the_seam[is_node]), *edges)

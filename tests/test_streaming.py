@@ -47,7 +47,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_tables, tmp_path, job):
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [
-        ("stream_pyramid_refresh", "tiles"),
+        ("stream_pyramid_refresh", "records_used"),
         ("stream_map_sessions", "sessions"),
         ("stream_cache_invalidations", "notices"),
     ],
