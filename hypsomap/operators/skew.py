@@ -7,6 +7,7 @@ all such keys.
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ def probe(
     return map_cogroups(dealt, copies, [*keys, "_share"], answer, schema)
 
 
+def without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Keep one row per id among those that are read together.
+
+    A stream's ``dropDuplicates`` has no such partial step, so a flood of copies would all go to one task.
+    """
+
+    def thin_out(batches):
+        return (batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1]) for batch in batches)
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def with_nearest_value(
     rows: DataFrame,
     name: str,

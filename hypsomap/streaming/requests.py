@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hypsomap.grid import TILE_KEY
 from hypsomap.operators.requests import IS_KEYED, status_sql, tile_sizes, viewer_requests
-from hypsomap.operators.skew import Lookup
+from hypsomap.operators.skew import Lookup, without_nearby_copies
 from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source, read_table
@@ -101,7 +101,7 @@ def stream_bulk_downloads(
 
 
 def _log(spark: SparkSession, source: Source, out: Output, batches: int, max_delay: str | None) -> DataFrame:
-    log = stream_table(spark, source, "tile_requests", out, batches)
+    log = without_nearby_copies(stream_table(spark, source, "tile_requests", out, batches), "request_id")
     return log.withWatermark("requested_at", max_delay) if max_delay else log
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hypsomap.grid import TILE_KEY
 from hypsomap.operators.deliveries import triage_files, triage_records
-from hypsomap.operators.skew import Lookup
+from hypsomap.operators.skew import Lookup, without_nearby_copies
 from hypsomap.operators.store import WRITE_ORDER, current_tiles, split_valid_tiles
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, patch_mosaic
 from hypsomap.runtime.session import run_together
@@ -97,8 +97,8 @@ def stream_tile_upserts(
             lambda: append_once(rejects, refused, batch_id),
         )
 
-    writes = stream_table(spark, source, "tile_writes", out, batches).dropDuplicates(["write_id"])
-    run_stream(writes.writeStream.foreachBatch(apply), out, follow_seconds)
+    writes = without_nearby_copies(stream_table(spark, source, "tile_writes", out, batches), "write_id")
+    run_stream(writes.dropDuplicates(["write_id"]).writeStream.foreachBatch(apply), out, follow_seconds)
     return tiles.read().selectExpr(*TILE_KEY, "write_id", "written_at", "sha2(png, 256) AS sha256", "n_writes")
 
 

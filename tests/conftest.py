@@ -10,6 +10,14 @@ from hypsomap.runtime.session import create_session
 from tests.support.odd_tables import odd_rows
 from tests.support.tables import write_tables
 
+# Plans as for tables that take many tasks to read and can neither be broadcast nor fit one partition.
+LARGE_TABLE_SETTINGS = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "10KB",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,21 +63,26 @@ def _started_jobs():
 
 
 @pytest.fixture
-def result_of(spark, request, _started_jobs):
-    """Run a job for a test with a ``job`` parameter. Its other selected cases are started alongside."""
+def alongside(request, _started_jobs):
+    """Get ``work(job)`` for a test with a ``job`` parameter, and start it for the test's other cases too."""
     pool, started = _started_jobs
     cases = [item.callspec.params["job"] for item in request.session.items if item.function is request.function]
 
-    def result(job: str, tables: str):
-        for case in cases:
-            if (request.function, case) not in started:
-                run = pool.submit(lambda name: find_jobs()[name](spark, tables).toArrow(), case)
-                started[request.function, case] = run
-        return started[request.function, job].result()
+    def result(work):
+        for job in cases:
+            if (request.function, job) not in started:
+                started[request.function, job] = pool.submit(work, job)
+        return started[request.function, request.node.callspec.params["job"]].result()
 
     return result
 
 
+@pytest.fixture
+def result_of(alongside):
+    """The rows that the test's ``job`` returns on a session and tables."""
+    return lambda session, tables: alongside(lambda job: find_jobs()[job](session, tables).toArrow())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -87,12 +100,12 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for tables that take many tasks to read and can neither be broadcast nor fit one partition."""
-    configure(
-        {
-            BROADCAST_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.files.maxPartitionBytes": "10KB",
-        }
-    )
+    configure(LARGE_TABLE_SETTINGS)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark):
+    session = spark.newSession()
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        session.conf.set(name, value)
+    return session

@@ -9,5 +9,5 @@ ROWS_WITHOUT_INPUT = {"store_inventory": 1, "forecast_tile_demand": 3 * 168}
 
 
 @pytest.mark.parametrize("job", find_jobs())
-def test_job_runs_on_empty_tables(result_of, empty_tables, job):
-    assert len(result_of(job, empty_tables)) == ROWS_WITHOUT_INPUT.get(job, 0)
+def test_job_runs_on_empty_tables(spark, result_of, empty_tables, job):
+    assert len(result_of(spark, empty_tables)) == ROWS_WITHOUT_INPUT.get(job, 0)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hypsomap.operators.deliveries import current_files
-from hypsomap.operators.skew import Lookup, probe, with_nearest_value, with_running_totals
+from hypsomap.operators.skew import Lookup, probe, with_nearest_value, with_running_totals, without_nearby_copies
 from hypsomap.operators.store import current_tiles
 from hypsomap.operators.tiling import draw_mosaic
 from hypsomap.plans import hydrology, store
@@ -53,6 +53,11 @@ def test_the_questions_of_a_hot_key_come_in_bounded_groups(spark, skewed):
     assert all(group.n_asked < 300 and group.n_subjects == (group.key < 50) for group in groups)
 
 
+def test_a_flood_of_copies_shrinks_to_one_row_per_task(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("if(id % 2 = 0, -1, id) AS id")
+    assert sorted(row.id for row in without_nearby_copies(rows, "id").collect()) == [-1, -1, *range(1, 6000, 2)]
+
+
 @pytest.mark.parametrize("look_ahead", [False, True])
 def test_values_carry_over_slices_as_in_one_long_window(skewed, look_ahead):
     value, direction = "if(id % 997 < 3, id, NULL)", "DESC" if look_ahead else "ASC"

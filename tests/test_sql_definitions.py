@@ -2,12 +2,9 @@
 
 import pytest
 
-from hypsomap.cli import find_jobs
 from hypsomap.definitions import sql_definitions
 from tests.support.tables import assert_matches_definition
 
-JOBS = find_jobs()
-
 # These choose their plan by the size of a table, or order rows across partitions.
 SIZE_DEPENDENT = [
     "serve_tile_requests",
@@ -25,18 +22,17 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("job", sql_definitions())
-def test_on_odd_rows(result_of, odd_tables, job):
-    result = result_of(job, odd_tables)
+def test_on_odd_rows(spark, result_of, odd_tables, job):
+    result = result_of(spark, odd_tables)
     assert len(result)
     assert_matches_definition(result, job, odd_tables)
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
-@pytest.mark.usefixtures("as_if_large")
-def test_with_the_plans_for_large_tables(spark, sample_tables, job):
-    assert_matches_definition(JOBS[job](spark, sample_tables).toArrow(), job, sample_tables)
+def test_with_the_plans_for_large_tables(spark_as_if_large, result_of, sample_tables, job):
+    assert_matches_definition(result_of(spark_as_if_large, sample_tables), job, sample_tables)
 
 
 @pytest.mark.parametrize("job", ["build_cell_tiles", "build_pyramid", "point_altitudes", "reconcile_sources"])
-def test_on_rasters_of_both_sides(result_of, sample_tables, job):
-    assert_matches_definition(result_of(job, sample_tables), job, sample_tables)
+def test_on_rasters_of_both_sides(spark, result_of, sample_tables, job):
+    assert_matches_definition(result_of(spark, sample_tables), job, sample_tables)

@@ -26,22 +26,24 @@ N_REJECTS = {"stream_cell_tiles": 10, "stream_pyramid_refresh": 6, "stream_tile_
 
 
 @pytest.mark.parametrize("job", STREAMED)
-def test_a_restart_loses_and_doubles_nothing(spark, odd_tables, tmp_path, job):
-    source = {"stored_tiles": f"{odd_tables}/stored_tiles.parquet"}
-    source.update({table: f"{tmp_path}/{table}.parquet" for table in STREAMED[job]})
-
-    def deliver_and_run(half):
-        for table in STREAMED[job]:
-            rows = random.Random(3).sample(odd_rows()[table], len(odd_rows()[table]))
-            write_rows(tmp_path / f"{table}.parquet" / f"part-{half}.parquet", table, rows[half::2])
-        return find_jobs()[job](spark, source, str(tmp_path / "out"))
-
-    deliver_and_run(0)
-    for note in (tmp_path / "out/checkpoint/commits").iterdir():
-        note.unlink()
-    assert_matches_definition(deliver_and_run(1).toArrow(), job, odd_tables)
+def test_a_restart_loses_and_doubles_nothing(spark, alongside, odd_tables, tmp_path, job):
+    def run_twice(name):
+        folder = tmp_path / name
+        source = {table: f"{folder}/{table}.parquet" for table in STREAMED[name]}
+        source["stored_tiles"] = f"{odd_tables}/stored_tiles.parquet"
+        for half in (0, 1):
+            for table in STREAMED[name]:
+                rows = random.Random(3).sample(odd_rows()[table], len(odd_rows()[table]))
+                write_rows(folder / f"{table}.parquet" / f"part-{half}.parquet", table, rows[half::2])
+            for note in folder.glob("out/checkpoint/commits/*"):
+                note.unlink()
+            result = find_jobs()[name](spark, source, str(folder / "out"))
+        return result.toArrow(), Table(spark, folder / "out/rejects")
+
+    final, rejects = alongside(run_twice)
+    assert_matches_definition(final, job, odd_tables)
     if job in N_REJECTS:
-        assert Table(spark, tmp_path / "out/rejects").read().count() == N_REJECTS[job]
+        assert rejects.read().count() == N_REJECTS[job]
 
 
 @pytest.mark.parametrize(
