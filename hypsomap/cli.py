@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hypsomap import plans, streaming
 from hypsomap.runtime.session import create_session
-from hypsomap.sources.tables import SCHEMAS, table_path
+from hypsomap.sources.tables import SCHEMAS, MissingInput, table_path
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,10 +36,14 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show what it returns."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job, data, result_path = options.pop("job"), options.pop("data"), options.pop("result")
     paths = {name: options.pop(name) or (data and table_path(data, name)) for name in SCHEMAS}
-    result = job(create_session(job.__name__), {name: path for name, path in paths.items() if path}, **options)
+    try:
+        result = job(create_session(job.__name__), {name: path for name, path in paths.items() if path}, **options)
+    except MissingInput as missing:
+        parser.error(str(missing))
     if result_path:
         result.write.parquet(result_path)
     else:

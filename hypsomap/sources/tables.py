@@ -38,6 +38,10 @@ SCHEMAS = {
 }
 
 
+class MissingInput(ValueError):
+    """A source names no path for a table that a job reads."""
+
+
 def has_table(source: Source, name: str) -> bool:
     return not isinstance(source, Mapping) or name in source
 
@@ -47,7 +51,7 @@ def table_path(source: Source, name: str) -> str:
     if not isinstance(source, Mapping):
         return f"{str(source).rstrip('/')}/{name}.parquet"
     if name not in source:
-        raise ValueError(f"this job reads {name}, but no path was given for it")
+        raise MissingInput(f"this job reads {name}, but no path was given for it")
     return str(source[name]).rstrip("/")
 
 
