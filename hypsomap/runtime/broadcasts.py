@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from hypsomap.runtime.storage import checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.hypsomap.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -10,13 +13,27 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def broadcast_size(rows: DataFrame) -> Column:
-    """An aggregate for the bytes that rows without nested columns would take as a hash table."""
-    widths = (
-        f"16 + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "8" for name, kind in rows.dtypes
-    )
+    """An aggregate for the bytes that rows without maps would take as a hash table."""
+    widths = (_width(f"`{field.name}`", field.dataType) for field in rows.schema)
     return F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}), 0)")
 
 
 def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether a size from ``broadcast_size`` is within the session's limit."""
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute rows now, and mark them for broadcasting only if they turn out to be within the limit."""
+    saved, measured = checkpoint_and_measure(rows, n_bytes=broadcast_size(rows))
+    return F.broadcast(saved) if may_broadcast(rows.sparkSession, measured["n_bytes"]) else saved.hint("merge")
+
+
+def _width(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_width('item', kind.elementType)}), 8)"
+    return "8"

@@ -58,6 +58,18 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[Record]], Itera
     return rows.mapInArrow(run, struct)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Stream each partition's Arrow batches through ``function``, which yields the columns of its own batches."""
+    struct, arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def run(batches):
+        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in function(batches))
+
+    return rows.mapInArrow(run, struct)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[Record, pa.Table], Iterable[Record]], schema: str
 ) -> DataFrame:
