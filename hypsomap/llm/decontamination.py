@@ -18,7 +18,7 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 MIN_PLAIN_WORDS = 3
 
 # A word, a figure, a unit sign, or one character of a script that is written without spaces.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}぀-鿿]"
+_TOKEN = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}\x{3040}-\x{9FFF}]"
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -172,10 +172,11 @@ def _windows(templates: DataFrame, width: Column) -> DataFrame:
     """A row for each window, with its ``position``, its part of ``words`` and ``template``, and its ``hash``."""
     last = F.size("template") - F.col("width")
     return (
-        templates.withColumn("width", width)
+        templates.withColumn("hash", F.transform("template", lambda token: F.xxhash64(token)))
+        .withColumn("width", width)
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumns({name: F.slice(name, F.col("position") + 1, F.col("width")) for name in ("words", "template")})
-        .withColumn("hash", F.xxhash64("template"))
+        .withColumns({name: F.slice(name, F.col("position") + 1, "width") for name in ("words", "template", "hash")})
+        .withColumn("hash", F.xxhash64("hash"))
     )
 
 

@@ -49,7 +49,7 @@ class LanguageModel:
 
 def learn_languages(
     examples: DataFrame,
-    dimensions: int = 2048,
+    dimensions: int = 1024,
     examples_per_language: int = 5000,
     text_column: str = "text",
     language_column: str = "lang",
@@ -119,8 +119,8 @@ def keep_known_languages(
 def profile(text: str | None, dimensions: int) -> tuple[np.ndarray, int]:
     """The bundle of a text's trigram vectors, and the number of distinct trigrams.
 
-    Whatever lies between letters reads as one space. A trigram is added once more each time its count doubles,
-    so that a repeated word does not drown the rest.
+    Whatever lies between letters reads as one space. A trigram is added once more each time its count
+    quadruples, so that a repeated word does not drown the rest.
     """
     if not text or not any(map(str.isalpha, text)):
         return np.zeros(dimensions), 0
@@ -131,7 +131,7 @@ def profile(text: str | None, dimensions: int) -> tuple[np.ndarray, int]:
 
     first, second, third = _rotated_letter_vectors(dimensions)
     bound = first[trigrams >> 32] ^ second[trigrams >> 16 & 0xFFFF] ^ third[trigrams & 0xFFFF]
-    bound = np.repeat(bound, np.frexp(counts)[1], axis=0).view(np.uint8)
+    bound = np.repeat(bound, (np.frexp(counts)[1] + 1) // 2, axis=0).view(np.uint8)
     n_negative = np.zeros(dimensions, np.int64)
     for start in range(0, len(bound), 255):
         n_negative += np.unpackbits(bound[start : start + 255]).reshape(-1, dimensions).sum(axis=0, dtype=np.uint8)

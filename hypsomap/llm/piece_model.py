@@ -50,7 +50,8 @@ class PieceModel:
         normal = {text: number for number, text in enumerate(texts) if self._kinds[number] == _NORMAL}
         self._characters = {ord(text): number for text, number in normal.items() if len(text) == 1}
         self._byte_ids = np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        self._ranks = np.unique([-piece.get(_SCORE, 0.0) for piece in pieces], return_inverse=True)[1]
+        _, ranks = np.unique([-piece.get(_SCORE, 0.0) for piece in pieces], return_inverse=True)
+        self._ranks = np.append(ranks, _NO_RANK)
         self._pairs, self._merged = self._merge_table(normal)
 
         surfaces = [text.encode() if kind == _NORMAL else b"" for text, kind in zip(texts, self._kinds)]
@@ -121,22 +122,28 @@ class PieceModel:
 
     def _merge_in_rounds(self, symbols: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge the leftmost best pair of every word at once, and hand over the words that have no pair left."""
+        merged = self._pieces_of(symbols, owners, np.arange(len(symbols)))
         while len(symbols):
-            pairs = symbols << 32 | np.roll(symbols, -1)
-            place = np.searchsorted(self._pairs, pairs)
-            merged = self._merged[place]
-            can_merge = (self._pairs[place] == pairs) & (np.diff(owners, append=-1) == 0)
-            ranks = np.where(can_merge, self._ranks[merged], _NO_RANK)
-
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(symbols)), starts)
+            best = np.minimum.reduceat(self._ranks[merged] << 32 | np.arange(len(symbols)), starts)
             has_pair = best >> 32 != _NO_RANK
             stays = np.repeat(has_pair, np.diff(starts, append=len(symbols)))
             yield symbols[~stays], owners[~stays]
 
             left = best[has_pair] & 0xFFFFFFFF
             symbols[left], stays[left + 1] = merged[left], False
-            symbols, owners = symbols[stays], owners[stays]
+            kept = np.flatnonzero(stays)
+            symbols, owners, merged, left = symbols[kept], owners[kept], merged[kept], np.searchsorted(kept, left)
+            beside = np.concatenate([left[left > 0] - 1, left])
+            merged[beside] = self._pieces_of(symbols, owners, beside)
+
+    def _pieces_of(self, symbols: np.ndarray, owners: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The piece that each symbol at ``left`` spells with the next one of its word, or -1."""
+        right = np.minimum(left + 1, len(symbols) - 1)
+        pairs = symbols[left] << 32 | symbols[right]
+        place = np.searchsorted(self._pairs, pairs)
+        is_pair = (self._pairs[place] == pairs) & (owners[left] == owners[right]) & (left < right)
+        return np.where(is_pair, self._merged[place], -1)
 
     @functools.cached_property
     def _merges(self) -> dict[int, tuple[int, int]]:

@@ -26,7 +26,7 @@ _MIN_LIFT = 8
 _MIN_G_STATISTIC = 15
 
 _SKETCH_SIZE = 4
-_N_FEATURES = 1 << 17
+_N_FEATURES = 1 << 15
 
 # Besides its words, the classifier sees which of these marks a text's hits reach, each counting as many words.
 _HIT_COUNT_MARKS = (1, 2, 3, 5)
@@ -173,7 +173,7 @@ def _train(examples: DataFrame, learned_terms: Sequence[str]) -> LogisticRegress
     weighted = _with_features(distinct, learned_terms).selectExpr(
         "features", "stack(2, 1D, posterior + 1e-6, 0D, 1 - posterior + 1e-6) AS (label, weight)"
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.01, standardization=False, maxIter=40)
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, standardization=False, maxIter=25, tol=1e-4)
     # A fresh model's training summary holds the session, which cannot be sent to tasks; a saved model has none.
     regression.fit(weighted).save(path := scratch_folder(examples.sparkSession))
     return LogisticRegressionModel.load(path)
