@@ -43,7 +43,8 @@ class LanguageModel:
         vector, n_trigrams = profile(text, self.prototypes.shape[1])
         if not self.languages or not vector.any():
             return UNDETERMINED, 0.0, n_trigrams
-        cosines = self.prototypes @ vector / np.linalg.norm(vector)
+        # A matrix product rounds rows differently, which would break ties by chance.
+        cosines = (self.prototypes * vector).sum(axis=1) / np.linalg.norm(vector)
         return self.languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0), n_trigrams
 
 

@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypsomap.llm.label_model import LabelModel, fit_label_model
-from hypsomap.llm.toxicity_voters import STEM_LETTERS, hit_density, voters, with_evidence, words_of
+from hypsomap.llm.toxicity_voters import ABUSIVE_WORDS, STEM_LETTERS, hit_density, voters, with_evidence, words_of
 from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure, scratch_folder
 
-# A learned term must be this much likelier in toxic texts, and pass a likelihood-ratio test at about p = 0.0001.
-_MIN_LIFT = 8
+# A learned term must be in this many toxic texts for each clean one, or more if most texts are toxic, and pass a
+# likelihood-ratio test at about p = 0.0001.
+_MIN_ODDS = 2
 _MIN_G_STATISTIC = 15
 
 _SKETCH_SIZE = 4
 _N_FEATURES = 1 << 15
 
 # Besides its words, the classifier sees which of these marks a text's hits reach, each counting as many words.
-_HIT_COUNT_MARKS = (1, 2, 3, 5)
-_HIT_DENSITY_MARKS = (0.002, 0.005, 0.01, 0.02)
+# A mark is a number of hits and their share of the words. A lone hit may be a harmless word of another language.
+_MARKS = ((1, 0.05), (2, 0.002), (2, 0.005), (2, 0.01), (3, 0.002), (3, 0.005), (5, 0.005), (10, 0))
 _MARK_WEIGHT = 10
 
 
@@ -135,7 +136,8 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 
 def _learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that mark toxic examples most clearly, the clearest first."""
+    """The words and stems that most clearly mark the toxic ones of the examples that no lexicon explains yet."""
+    examples = examples.where(~F.arrays_overlap("words", F.lit(ABUSIVE_WORDS)))
     long_words = f"filter(words, word -> length(word) >= {STEM_LETTERS})"
     stems = f"transform({long_words}, word -> left(word, {STEM_LETTERS}) || '*')"
     # Every example also gets the empty term, whose counts are thus those of the classes.
@@ -150,18 +152,17 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
     if not totals["toxic"] or not totals["clean"]:
         return []
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
-    toxic, clean = F.col("n_toxic"), F.col("n_clean")
+    toxic, clean, min_odds = F.col("n_toxic"), F.col("n_clean"), _MIN_ODDS * max(1, share / (1 - share))
     evidence = 2 * (
         toxic * F.log(toxic / (toxic + clean) / share)
         + F.coalesce(clean * F.log(clean / (toxic + clean) / (1 - share)), F.lit(0.0))
     )
-    telling = counts.where((toxic / share >= _MIN_LIFT * clean / (1 - share)) & (evidence >= _MIN_G_STATISTIC))
+    telling = counts.where((toxic >= min_odds * clean) & (evidence >= _MIN_G_STATISTIC))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 
 def _with_features(texts: DataFrame, learned_terms: Sequence[str]) -> DataFrame:
-    reached = {f"{mark} hits": F.size("hits") >= mark for mark in _HIT_COUNT_MARKS}
-    reached |= {f"density {mark}": hit_density() >= mark for mark in _HIT_DENSITY_MARKS}
+    reached = {f"{n} hits at {share}": (F.size("hits") >= n) & (hit_density() >= share) for n, share in _MARKS}
     marks = (F.array_repeat(F.lit(name), holds.cast("int") * _MARK_WEIGHT) for name, holds in reached.items())
     terms = with_evidence(texts, learned_terms).withColumn("terms", F.concat(F.array_distinct("words"), *marks))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES).transform(terms)

@@ -28,6 +28,7 @@ _LEXICONS = {
     "french_abuse": "connard connasse abruti crétin imbécile ordure salaud minable débile pourriture",
     "spanish_abuse": "idiota imbécil estúpido estúpida gilipollas pendejo escoria cabrón asqueroso patético",
 }
+ABUSIVE_WORDS = " ".join(_LEXICONS.values()).split()
 _COURTESIES = "please thanks thank grateful appreciate kindly bitte danke merci gracias"
 
 # The words without which a pattern cannot match, and the pattern, over a text's words joined by spaces.
@@ -58,7 +59,7 @@ def words_of(text: Column) -> Column:
 
 def with_evidence(texts: DataFrame, learned_terms: Sequence[str]) -> DataFrame:
     """Add the ``words`` of ``text``, and those of them that any abusive lexicon has, as ``hits``."""
-    terms = [*" ".join(_LEXICONS.values()).split(), *learned_terms]
+    terms = [*ABUSIVE_WORDS, *learned_terms]
     return texts.withColumn("words", words_of(F.col("text"))).withColumn(
         "hits", F.filter("words", lambda word: _is_among(word, terms))
     )
