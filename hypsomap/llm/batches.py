@@ -1,5 +1,6 @@
 """Texts and token ids inside tasks: flat NumPy views of Arrow columns, in slices of bounded size."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -9,7 +10,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 24 << 20
+# A memo keeps this many words at most, none longer than this, which comes to about 150 MB.
+_REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 40
 
 
 class Ragged(NamedTuple):
@@ -53,7 +56,7 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.
 
 
 class WordMemo:
-    """Encodes texts word by word, and each distinct word only once. It starts afresh when it is full.
+    """Encodes texts word by word, and each distinct word only once. When full, it forgets the later half.
 
     ``find_cuts`` marks the bytes before which a text may be cut without changing its ids, and
     ``encode_words`` gives the int32 ids of each of an array of words.
@@ -61,25 +64,32 @@ class WordMemo:
 
     def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], Ragged]):
         self._find_cuts, self._encode_words = find_cuts, encode_words
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text of an array without nulls."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words = self._ids = pa.array([], pa.large_binary())
         data, text_bounds = Ragged.of_bytes(texts)
         is_cut = np.append(self._find_cuts(data), True)
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
-
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(data, word_bounds).to_bytes()]).dictionary_encode()
-        if len(coded.dictionary) > n_known:
-            new_ids = self._encode_words(coded.dictionary[n_known:].cast(pa.large_string()))
-            self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids.to_bytes()])
-        ids, id_bounds = Ragged.of_bytes(self._ids.take(coded.indices[n_known:]), np.int32)
+        words = Ragged(data, word_bounds).to_bytes().dictionary_encode()
+        ids, id_bounds = Ragged.of_bytes(self._ids_of(words.dictionary).take(words.indices), np.int32)
         return Ragged(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        if not ids.null_count:
+            return ids
+        new = np.flatnonzero(ids.is_null())
+        new_words = distinct.take(new)
+        new_ids = self._encode_words(new_words.cast(pa.large_string())).to_bytes()
+        if len(self._known) + len(new) > _REMEMBERED_WORDS:
+            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        is_short = pc.binary_length(new_words).to_numpy() <= _LONGEST_REMEMBERED
+        self._known.update(zip(words[new[is_short]], new_ids.to_numpy(zero_copy_only=False)[is_short]))
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
 
 def cuts_between(data: np.ndarray, separable: np.ndarray) -> np.ndarray:
     """For each byte, the entry of the 256 × 256 table ``separable`` for the byte before it and itself."""

@@ -1,7 +1,6 @@
 """Encoding texts with the ``tokenizers`` library, each distinct word only once where that gives the same ids."""
 
 import functools
-import itertools
 import json
 import string
 
@@ -11,7 +10,7 @@ from tokenizers import Tokenizer
 
 from hypsomap.llm.batches import Ragged, WordMemo, cuts_between
 
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 512
 
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -33,7 +32,7 @@ class TextEncoder:
 
     @functools.cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(_word_ends, self._encode_each)
+        return WordMemo(_word_ends, self._encode_words)
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -42,14 +41,30 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @functools.cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level token is spelt with one character per byte."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [np.empty(0, np.int32)], []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = texts[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in some]
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.int32))
-            lengths.extend(map(len, encoded))
-        return Ragged.of_lengths(np.concatenate(ids), lengths)
+        encoded = [self._ids(text.as_py()) for text in texts]
+        return Ragged.of_lengths(np.concatenate(encoded), list(map(len, encoded)))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Many words go through the library in one call; the bytes of their tokens tell where each one ends."""
+        texts, starts = words.to_numpy(zero_copy_only=False).tolist(), range(0, len(words), _WORDS_AT_ONCE)
+        ids = np.concatenate([self._ids(texts[start : start + _WORDS_AT_ONCE]) for start in starts])
+        token_bounds, word_bounds = Ragged.of_lengths(ids, self._token_bytes[ids]).bounds, Ragged.of_bytes(words).bounds
+        if token_bounds[-1] != word_bounds[-1]:
+            return self._encode_each(words)
+        return Ragged(ids, np.searchsorted(token_bounds, word_bounds))
+
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)
+        return np.array(encoded.ids, np.int32)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -1,12 +1,16 @@
 """A wavelet matrix: a sequence of integers as bit planes with rank and select (Claude and Navarro, 2012)."""
 
 import functools
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
 
 _WORDS_PER_BLOCK = 1024
 
+# Whole sequences are sorted in stretches whose indexes stay in a processor's cache.
+_STRETCH = 1 << 16
+
 
 class BitPlane:
     """Packed bits, lowest first, and a directory of running counts that is a quarter of their size."""
@@ -66,17 +70,20 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = values & (1 << shift) != 0
             planes.append(np.packbits(bits, bitorder="little"))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            stretches = _stretches(len(values))
+            values = np.concatenate([values[part].compress(side[part]) for side in (~bits, bits) for part in stretches])
         return cls(planes, len(values))
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane to the first."""
         values = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, unsorted = plane.bits(), np.empty_like(values)
-            n_zeros = self.length - np.count_nonzero(bits)
-            unsorted[np.flatnonzero(~bits)] = values[:n_zeros]
-            unsorted[np.flatnonzero(bits)] = values[n_zeros:] | (1 << shift)
+            bits, unsorted, n_placed = plane.bits(), np.empty_like(values), 0
+            values[self.length - np.count_nonzero(bits) :] |= 1 << shift
+            for side, part in itertools.product((~bits, bits), _stretches(self.length)):
+                places = np.flatnonzero(side[part])
+                unsorted[part][places] = values[n_placed : n_placed + len(places)]
+                n_placed += len(places)
             values = unsorted
         return values
 
@@ -107,3 +114,7 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
             bounds = plane.descend(value >> shift & 1, bounds)
         return bounds
+
+
+def _stretches(length: int) -> list[slice]:
+    return [slice(start, start + _STRETCH) for start in range(0, length + 1, _STRETCH)]
