@@ -6,7 +6,7 @@ An image is a two-dimensional ``uint32`` array whose values are ``rgb * 256 + al
 import struct
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -18,6 +18,7 @@ _HEADER = struct.Struct(">IIBBBBB")
 _INDEXED, _RGBA = 3, 6
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 _BAND_PIXELS = 1 << 16
+_DECODED_BAND_PIXELS = 1 << 21
 
 
 class UnsoundImage(ValueError):
@@ -74,30 +75,44 @@ def encode_indexed(indices: np.ndarray, palette: np.ndarray) -> bytes:
     )
 
 
-def decode(content: bytes) -> np.ndarray:
-    """Decode an 8-bit RGBA image, or raise ``UnsoundImage``."""
-    (kind, header), *chunks = _chunks(content)
+def shape_of(content: bytes) -> tuple[int, int]:
+    """The height and width that the header of an 8-bit RGBA image claims, or raise ``UnsoundImage``."""
+    kind, header = next(_chunks(content))
     if kind != b"IHDR" or len(header) != _HEADER.size:
         raise UnsoundImage("no header")
     width, height, *pixel_format = _HEADER.unpack(header)
     if not width or not height or pixel_format != [8, _RGBA, 0, 0, 0]:
         raise UnsoundImage("unsupported pixel format")
-    data = _inflate(b"".join(body for kind, body in chunks if kind == b"IDAT"), height * (4 * width + 1))
-    lines = np.frombuffer(data, np.uint8).reshape(height, -1)
-    filters, residuals = lines[:, 0], lines[:, 1:].reshape(height, width, 4)
-    if filters.max() > _PAETH:
-        raise UnsoundImage("unknown line filter")
-    unfilter = _unfilter_by_lines if filters.max() < _AVERAGE else _unfilter_by_diagonals
-    return unfilter(filters, residuals).view(">u4")[:, :, 0].astype(np.uint32)
+    return height, width
+
+
+def decode_bands(content: bytes) -> Iterator[np.ndarray]:
+    """Decode an image some rows at a time, since a small file can hold a huge one. It is sound if none raises."""
+    height, width = shape_of(content)
+    n_lines, line_bytes = max(1, _DECODED_BAND_PIXELS // width), 4 * width + 1
+    sizes = (min(n_lines, height - top) * line_bytes for top in range(0, height, n_lines))
+    above = None
+    for data in _inflate(b"".join(body for kind, body in _chunks(content) if kind == b"IDAT"), sizes):
+        lines = np.frombuffer((above or bytes(line_bytes)) + data, np.uint8).reshape(-1, line_bytes)
+        filters, residuals = lines[:, 0], lines[:, 1:].reshape(-1, width, 4)
+        if filters.max() > _PAETH:
+            raise UnsoundImage("unknown line filter")
+        channels = (_unfilter_by_lines if filters.max() < _AVERAGE else _unfilter_by_diagonals)(filters, residuals)
+        above = bytes([_NONE]) + channels[-1].tobytes()
+        yield channels[1:].view(">u4")[:, :, 0].astype(np.uint32)
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Decode a whole 8-bit RGBA image whose size is known to be reasonable, or raise ``UnsoundImage``."""
+    return np.concatenate(list(decode_bands(content)))
 
 
 def decode_square(content: bytes, side: int) -> np.ndarray | None:
-    """The image if it is sound and ``side`` pixels square."""
+    """The image if it is sound and ``side`` pixels square. No other is decoded."""
     try:
-        image = decode(content)
+        return decode(content) if shape_of(content) == (side, side) else None
     except UnsoundImage:
         return None
-    return image if image.shape == (side, side) else None
 
 
 def _bands(image: np.ndarray) -> Iterator[np.ndarray]:
@@ -126,15 +141,19 @@ def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
         start = end + 4
 
 
-def _inflate(data: bytes, size: int) -> bytes:
+def _inflate(data: bytes, sizes: Iterable[int]) -> Iterator[bytes]:
+    """Pieces of these sizes, which together must be all that ``data`` holds."""
     inflater = zlib.decompressobj()
     try:
-        inflated = inflater.decompress(data, min(size + 1, sys.maxsize))
+        for size in sizes:
+            piece, data = inflater.decompress(data, min(size, sys.maxsize)), inflater.unconsumed_tail
+            if len(piece) < size:
+                raise UnsoundImage("too little pixel data")
+            yield piece
+        if inflater.decompress(data, 1) or not inflater.eof:
+            raise UnsoundImage("pixel data does not end with the image")
     except zlib.error as error:
         raise UnsoundImage("pixel data does not decompress") from error
-    if len(inflated) != size or not inflater.eof:
-        raise UnsoundImage("pixel data has the wrong length")
-    return inflated
 
 
 def _unfilter_by_lines(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:

@@ -64,7 +64,7 @@ class Reader:
         self._cursor = cursor = _Cursor(stream, size, "cut_off")
         if stream.read(len(MAGIC)) != MAGIC:
             raise BadContainer("not_a_sequence_file")
-        key_class, _value_class = cursor.text(), cursor.text()
+        key_class, self.value_class = cursor.text(), cursor.text()
         if key_class != TEXT_CLASS:
             raise BadContainer("unknown_key_class")
         compressed, in_blocks = cursor.take(2)

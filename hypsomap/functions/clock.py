@@ -24,6 +24,12 @@ def midnight_seconds(day: str) -> int:
     return int(datetime.combine(date.fromisoformat(day), time(), UTC).timestamp())
 
 
+def moment(text: str) -> Column:
+    """A time given in ISO format, which is in UTC unless it names its offset."""
+    parsed = datetime.fromisoformat(text)
+    return F.lit(parsed.replace(tzinfo=parsed.tzinfo or UTC))
+
+
 def is_before(timestamp: str, day: str) -> Column:
     """Whether a timestamp lies before the start of a day given as ``YYYY-MM-DD``."""
     return F.expr(f"{timestamp} < timestamp_seconds({midnight_seconds(day)})")

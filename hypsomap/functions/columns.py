@@ -1,9 +1,13 @@
-"""Columns that only some tables have."""
+"""Bringing together tables that have different columns."""
+
+import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:
-    """Add each of these columns that ``rows`` lacks, with its value given in SQL."""
-    present = rows.columns
-    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in present))
+def by_source(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named tables, each with that name as its ``source`` and null in the columns of the others."""
+    named = (rows.select(F.lit(name).alias("source"), "*") for name, rows in tables.items())
+    return functools.reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), named)

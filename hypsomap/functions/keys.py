@@ -12,11 +12,26 @@ KNOWN_LEVEL = (
     f"(layer = 'mosaic' AND z BETWEEN 0 AND {MOSAIC_LEVELS[-1]}"
     f" OR layer = 'mercator' AND z BETWEEN 0 AND {MERCATOR_LEVELS[-1]})"
 )
+ROW_KEY = "concat(z, '/', tile_y, '/', tile_x)"
+
+_BAND_ROWS = 32
+_LAST_BAND = 63
 
 
 def row_key() -> Column:
     """``z/tile_y/tile_x`` in unpadded decimals; null if any part is."""
-    return F.expr("concat(z, '/', tile_y, '/', tile_x)")
+    return F.expr(ROW_KEY)
+
+
+def band_sql() -> str:
+    """SQL for the partition of a tile table that holds a key. Stray layers and rows share a few, whatever they are."""
+    number = f"least(greatest(tile_y, 0) div {_BAND_ROWS}, {_LAST_BAND})"
+    return f"concat(if({KNOWN_LAYER}, layer, 'other'), '-', {number})"
+
+
+def band_of(layer: str, tile_y: int) -> str:
+    """The value of ``band_sql`` for one key."""
+    return f"{layer if layer in LAYERS else 'other'}-{min(max(tile_y, 0) // _BAND_ROWS, _LAST_BAND)}"
 
 
 def is_row_key(text: str) -> Column:

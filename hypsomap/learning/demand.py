@@ -7,29 +7,21 @@ from hypsomap.grid import LAYERS
 
 WEEK_HOURS = 7 * 24
 
-# Days without requests count as 0 once the log has begun. The earliest requests may be strays with a wrong
-# clock, so it begins on the day by which this share of them has come.
-_STRAY_SHARE = 0.01
-
 
 def forecast_week(hourly: DataFrame, first_hour: int) -> DataFrame:
     """A ``forecast`` for each layer and ``hour`` of the week from ``first_hour``, from earlier hours only.
 
     ``hourly`` has ``n_requests`` per ``layer`` and ``hour``, counted from 1970. The forecast is the typical
-    volume of the weekday, times the layer's share, times the share of that time of day. The volume is a
-    median, and the daily curve is smoothed and shared by all layers, so a bulk download hardly moves either.
+    volume of the weekday, times the layer's share, times the share of that time of day. The volume is the
+    median of all days that have requests, and the daily curve is smoothed and shared by all layers, so a bulk
+    download hardly moves either.
     """
     past = hourly.where(f"hour < {first_hour}")
     volumes = (
         past.groupBy(F.expr("floor(hour / 24) AS day"))
         .agg(F.expr("sum(n_requests) AS n_requests"))
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(day, n_requests))) AS by_day"),
-            F.expr(f"floor(percentile(day, {_STRAY_SHARE}, n_requests)) AS first_day"),
-        )
-        .selectExpr("by_day", f"explode(sequence(first_day, {(first_hour - 1) // 24})) AS day")
         .groupBy(F.expr("pmod(day, 7) AS weekday"))
-        .agg(F.expr("median(coalesce(by_day[day], 0)) AS volume"))
+        .agg(F.expr("median(n_requests) AS volume"))
     )
     smoothed = (
         past.selectExpr("*", "explode(array(-1, 0, 0, 1)) AS shift")

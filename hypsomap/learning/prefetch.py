@@ -8,13 +8,14 @@ those that training has seldom seen.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypsomap.operators.skew import with_nearest_value
+from hypsomap.operators.skew import with_adjacent_values
 
 N_GUESSES = 3
 
 # Moves of up to so many tiles are learned as offsets; all others as jumps to one particular tile.
 _NEAR = 4
 _SAME_SCREEN_MS = 1000
+_SAME_VISIT_MS = 3_600_000
 _MIN_OCCURRENCES = 3
 
 # What is left to guess when the model knows too little: east, south and west.
@@ -25,16 +26,20 @@ _CONTEXTS = ("concat(last_move, ' after ', move_before)", "last_move", "'any'")
 
 
 def visitor_steps(requests: DataFrame) -> DataFrame:
-    """Add to distinct keyed requests the visitor's last two moves in that hour, and their ``next`` request."""
-    in_order = "OVER (PARTITION BY visitor_id, slice ORDER BY requested_at, request_id)"
-    request = "struct(layer, z, tile_y, tile_x, requested_at)"
-    pace = f"if(unix_millis(requested_at) - unix_millis(last.requested_at) <= {_SAME_SCREEN_MS}, 'quick ', 'slow ')"
-    move = f"if({_is_near('last')}, concat(tile_y - last.tile_y, ',', tile_x - last.tile_x), 'jump')"
-    return (
-        with_nearest_value(requests, "next", request, ["visitor_id"], ["requested_at", "request_id"], look_ahead=True)
-        .selectExpr("*", f"lag({request}) {in_order} AS last")
-        .selectExpr("*", f"concat({pace}, {move}) AS last_move")
-        .selectExpr("* EXCEPT (visitor_id, slice, last)", f"lag(last_move, 1, 'nothing') {in_order} AS move_before")
+    """Add to distinct keyed requests the visitor's last two moves within an hour, and their ``next`` request."""
+
+    def move(origin: str, target: str) -> str:
+        pause = f"unix_millis({target}.requested_at) - unix_millis({origin}.requested_at)"
+        offset = f"concat({target}.tile_y - {origin}.tile_y, ',', {target}.tile_x - {origin}.tile_x)"
+        where_to = f"if({_is_near(origin, f'{target}.')}, {offset}, 'jump')"
+        return f"""CASE WHEN {pause} <= {_SAME_SCREEN_MS} THEN concat('quick ', {where_to})
+                        WHEN {pause} <= {_SAME_VISIT_MS} THEN concat('slow ', {where_to}) ELSE 'nothing' END"""
+
+    request, in_order = "struct(layer, z, tile_y, tile_x, requested_at)", ["requested_at", "request_id"]
+    return with_adjacent_values(requests, request, ["visitor_id"], in_order, next=1, last=-1, earlier=-2).selectExpr(
+        "* EXCEPT (visitor_id, last, earlier)",
+        f"{move('last', request)} AS last_move",
+        f"{move('earlier', 'last')} AS move_before",
     )
 
 
@@ -81,6 +86,6 @@ def tile_text(prefix: str = "") -> str:
     return f"concat({prefix}layer, '/', {prefix}z, '/', {prefix}tile_y, '/', {prefix}tile_x)"
 
 
-def _is_near(other: str) -> str:
-    distance = f"greatest(abs({other}.tile_y - bigint(tile_y)), abs({other}.tile_x - bigint(tile_x)))"
-    return f"({other}.layer = layer AND {other}.z = z AND {distance} <= {_NEAR})"
+def _is_near(other: str, prefix: str = "") -> str:
+    down, right = (f"abs({other}.{axis} - bigint({prefix}{axis}))" for axis in ("tile_y", "tile_x"))
+    return f"({other}.layer = {prefix}layer AND {other}.z = {prefix}z AND greatest({down}, {right}) <= {_NEAR})"

@@ -1,6 +1,7 @@
 """Comparing rasters with their neighbours, their earlier deliveries and other sources."""
 
 import hashlib
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from hypsomap.formats.samples import read_raster, resample
 from hypsomap.functions.cells import ON_THE_GLOBE, cell_name
 from hypsomap.functions.colours import band_numbers
+from hypsomap.functions.columns import by_source
 from hypsomap.grid import VOID, Grid
 from hypsomap.operators.deliveries import check_files, locate_cells
 from hypsomap.operators.patches import RASTER_COLUMNS
 from hypsomap.operators.windows import AROUND
 from hypsomap.runtime.storage import checkpoint
-from hypsomap.runtime.tasks import map_partitions, map_rows
+from hypsomap.runtime.tasks import map_groups, map_partitions, map_rows, schema_of
+from hypsomap.sources.folders import load_files
 
 # A raster's edges by the step in latitude and longitude to the cell that they face.
 _EDGES = {(1, 0): np.s_[0, :], (-1, 0): np.s_[-1, :], (0, -1): np.s_[:, 0], (0, 1): np.s_[:, -1]}
@@ -135,8 +138,7 @@ def compare_redeliveries(files: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
     order = ("cell", "modified_at", "path")
     ranges = (
-        check_files(files)
-        .where("reason IS NULL")
+        load_files(check_files(files).where("reason IS NULL"))
         .select(cell_name().alias("cell"), "modified_at", "path", "side", "content")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -154,6 +156,29 @@ def compare_redeliveries(files: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return within.union(map_rows(across, lambda pair: [changes(pair["old"], pair["new"])], _CHANGES))
 
 
+def merge_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One 16-bit raster per cell from the current rasters of several named sources.
+
+    The base is the one with the greatest side, then the one named first. Each of its voids takes the value of the
+    next source in that order that knows one.
+    """
+    names = list(sources)
+
+    def merge(cell, offered):
+        base, *others = sorted(offered.to_pylist(), key=lambda raster: (-raster["side"], names.index(raster["source"])))
+        samples = read_raster(base).astype(">i2")
+        n_voids = np.count_nonzero(samples == VOID)
+        for other in others:
+            np.copyto(samples, resample(read_raster(other), base["side"]).astype(np.int16), where=samples == VOID)
+        n_left = np.count_nonzero(samples == VOID)
+        counts = {"n_sources": len(offered), "n_patched": n_voids - n_left, "n_void": n_left}
+        yield {**base, **counts, "content": samples.tobytes()}
+
+    rasters = by_source({name: rows.select("cell", *RASTER_COLUMNS) for name, rows in sources.items()})
+    fields = schema_of(rasters, plus="n_sources int, n_patched bigint, n_void bigint")
+    return map_groups(rasters, ["cell"], merge, fields)
+
+
 def compare_sources(from_files: DataFrame, from_records: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Compare each cell's current height file with its current packed record, which is not narrowed."""
 

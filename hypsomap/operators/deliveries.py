@@ -15,7 +15,9 @@ from hypsomap.formats.samples import COUNT_BYTES
 from hypsomap.functions.cells import ON_THE_GLOBE, cell_corner, cell_name
 from hypsomap.grid import RASTER_SIDES, require_choice
 from hypsomap.runtime.storage import checkpoint
+from hypsomap.sources.folders import load_files
 from hypsomap.sources.sequence_files import fetch_rasters, index_records
+from hypsomap.sources.tables import TRUST_LENGTH_SETTING
 
 _NAME_FAULTS = f"WHEN lat IS NULL THEN 'bad_name' WHEN NOT ({ON_THE_GLOBE}) THEN 'out_of_range'"
 
@@ -96,10 +98,15 @@ def current_listing(files: DataFrame) -> DataFrame:
 
 
 def with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
-    """Fetch the content of at most one file per cell. Paths travel as digests, whose size is fixed."""
+    """Fetch the content of at most one file per cell. Paths travel as digests, whose size is fixed.
+
+    The files were chosen by their listed lengths, so it is an error if one has another.
+    """
     chosen = listing.selectExpr("* EXCEPT (path)", "sha2(path, 256) AS file_id")
-    contents = files.selectExpr("path", "content", "sha2(path, 256) AS file_id")
-    return contents.join(F.broadcast(chosen), "file_id").drop("file_id")
+    offered = files.selectExpr("path", "uri" if "uri" in files.columns else "content", "sha2(path, 256) AS file_id")
+    fetched = load_files(offered.join(F.broadcast(chosen), "file_id").drop("file_id"))
+    complaint = f"not as long as listed (see {TRUST_LENGTH_SETTING})"
+    return enforce(fetched, "octet_length(content) = 2 * side * side", "raise", complaint, "content")
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -116,13 +123,8 @@ def triage_files(files: DataFrame, held: DataFrame | None = None) -> Delivery:
     )
 
 
-def current_records(packed: DataFrame) -> DataFrame:
-    """The 32-bit raster of each cell's valid record with the greatest ``record_id``."""
-    return _with_values(newest_per_cell(_checked_packed(packed), "record_id"), packed)
-
-
 def triage_records(packed: DataFrame, held: DataFrame | None = None) -> Delivery:
-    """The ``current_records`` that are newer than those ``held``, and the invalid ones, from one pass of checks."""
+    """Each cell's valid record with the greatest ``record_id`` if newer than that ``held``, and the invalid ones."""
     checked = checkpoint(_checked_packed(packed))
     return Delivery(
         _with_values(newest_per_cell(checked, "record_id", held=held), packed),

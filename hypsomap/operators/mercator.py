@@ -6,6 +6,7 @@ each only once: where the map magnifies the terrain, pixels are repeated in the
 """
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,8 +17,8 @@ from hypsomap.functions import colours
 from hypsomap.grid import MERCATOR_LEVELS, TILE_POSITION, Grid
 from hypsomap.operators.patches import RASTER_COLUMNS, Patch, paste_altitudes, world_patch
 from hypsomap.operators.rasters import rebalance_rasters
-from hypsomap.operators.tiling import IMAGE_FIELDS, POSITION_FIELDS, TILE_PIECES, as_layer, image_record
-from hypsomap.runtime.tasks import map_groups, map_rows
+from hypsomap.operators.tiling import IMAGE_FIELDS, POSITION_FIELDS, TILE_PIECES, as_layer, at_positions, image_record
+from hypsomap.runtime.tasks import map_groups, map_rows, schema_of
 
 
 class _Axis(NamedTuple):
@@ -52,8 +53,27 @@ def _axes(z: int, grid: Grid) -> tuple[_Axis, _Axis]:
     return axis(90 - latitude), axis(fraction * 360)
 
 
-def draw_mercator(rasters: DataFrame, levels: Sequence[int] = MERCATOR_LEVELS, grid: Grid = Grid()) -> DataFrame:
-    """The tiles of layer ``mercator`` that show any terrain, for all ``levels`` in one shuffle."""
+def mercator_tiles_of_cells(
+    cells: DataFrame, levels: Sequence[int] = MERCATOR_LEVELS, grid: Grid = Grid()
+) -> DataFrame:
+    """Repeat each cell's row for every Mercator tile that shows one of its pixels. No content is needed."""
+
+    def tiles_along(axis: _Axis, start: int) -> list[int]:
+        first, lines = axis.select(start, grid.step)
+        return [tile for tile, _, _ in axis.tiles(first, len(lines))] if len(lines) else []
+
+    def expand(cell):
+        for z in levels:
+            for y, x in itertools.product(*map(tiles_along, _axes(z, grid), grid.origin(cell["lat"], cell["lon"]))):
+                yield {**cell, "z": z, "tile_y": y, "tile_x": x}
+
+    return map_rows(cells, expand, schema_of(cells, plus=POSITION_FIELDS))
+
+
+def draw_mercator(
+    rasters: DataFrame, levels: Sequence[int] = MERCATOR_LEVELS, grid: Grid = Grid(), only: DataFrame | None = None
+) -> DataFrame:
+    """The tiles of layer ``mercator`` that show any terrain, or ``only`` some, for all ``levels`` in one shuffle."""
 
     def cut(raster):
         top, left, values = world_patch(raster, grid)
@@ -73,5 +93,5 @@ def draw_mercator(rasters: DataFrame, levels: Sequence[int] = MERCATOR_LEVELS, g
         shown = colours.paint(paste_altitudes(pieces, max(rows[-1], columns[-1]) + 1))
         yield {**tile, **image_record(shown.take(columns, axis=1).take(rows, axis=0))}
 
-    pieces = map_rows(rebalance_rasters(rasters).select(*RASTER_COLUMNS), cut, TILE_PIECES)
+    pieces = at_positions(map_rows(rebalance_rasters(rasters).select(*RASTER_COLUMNS), cut, TILE_PIECES), only)
     return as_layer(map_groups(pieces, TILE_POSITION, draw, f"{POSITION_FIELDS}, {IMAGE_FIELDS}"), "mercator")

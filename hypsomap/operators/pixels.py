@@ -6,12 +6,15 @@ while moving rectangles of pixels instead of single ones.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypsomap.functions import colours
 from hypsomap.grid import TILE_POSITION, Grid
+from hypsomap.operators.patches import RASTER_COLUMNS, world_patch
 from hypsomap.operators.rasters import grid_samples, rebalance_rasters
+from hypsomap.runtime.tasks import map_rows, spread
 
 
 def explode_pixels(rasters: DataFrame) -> DataFrame:
@@ -72,8 +75,24 @@ def tile_fragments(pixels: DataFrame) -> DataFrame:
     return pixels.groupBy(*TILE_POSITION, "cell").agg(F.expr("collect_list(struct(py, px, altitude)) AS points"))
 
 
+def raster_fragments(rasters: DataFrame, z: int = 0, grid: Grid = Grid()) -> DataFrame:
+    """The ``tile_fragments`` of the current rasters at one level, cut in the task that holds each raster."""
+
+    def cut(raster):
+        for y, x, (top, left, values) in world_patch(raster, grid).cut(grid.tile_size << z):
+            rows, columns = np.indices(values.shape, np.int32).reshape(2, -1)
+            points = {"py": rows + top, "px": columns + left, "altitude": values.astype(np.int32).ravel()}
+            yield {"z": z, "tile_y": y, "tile_x": x, "cell": raster["cell"], **points}
+
+    fields = "z int, tile_y int, tile_x int, cell string, py array<int>, px array<int>, altitude array<int>"
+    pieces = map_rows(rasters.select("cell", *RASTER_COLUMNS), cut, fields)
+    return pieces.selectExpr(*TILE_POSITION, "cell", "arrays_zip(py, px, altitude) AS points")
+
+
 def merge_fragments(fragments: DataFrame) -> DataFrame:
     """Join the fragments of each tile into one list of ``points`` in reading order."""
-    return fragments.groupBy(*TILE_POSITION).agg(
-        F.expr("int(count(*)) AS n_cells"), F.expr("sort_array(flatten(collect_list(points))) AS points")
+    return (
+        spread(fragments, *TILE_POSITION)
+        .groupBy(*TILE_POSITION)
+        .agg(F.expr("int(count(*)) AS n_cells"), F.expr("sort_array(flatten(collect_list(points))) AS points"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hypsomap.functions.keys import fingerprint, is_row_key
 from hypsomap.grid import CELL_LEVEL, TILE_KEY
-from hypsomap.operators.skew import Lookup
+from hypsomap.operators.skew import Demand, Lookup
 from hypsomap.operators.store import PNG_BYTES, current_tiles
 from hypsomap.operators.tiling import with_row_key
 
@@ -63,15 +63,21 @@ def tile_sizes(stored: DataFrame) -> DataFrame:
 
 
 def lookup_tiles(
-    requests: DataFrame, tiles: DataFrame, fallback: bytes = FALLBACK, spread_by: str = "request_id"
+    requests: DataFrame,
+    tiles: DataFrame,
+    fallback: bytes = FALLBACK,
+    spread_by: str = "request_id",
+    demand: Demand | None = None,
 ) -> DataFrame:
     """Answer every resolved request from ``tiles``, which has one row per key.
 
     Adds ``status``, ``content_type``, the ``body`` with its ``n_bytes`` and ``sha256``, and the tile's columns
-    other than ``png``. Each image is measured once, not once per request.
+    other than ``png``. Only the images that are asked for are measured and kept, each once. Where the
+    requests' ``demand`` can be counted more cheaply than from them, the caller may pass it.
     """
-    found = Lookup.of(tiles.withColumns(fingerprint("png")), TILE_KEY).join(requests, spread_by)
-    return found.selectExpr(
+    demand = demand or Demand.of(requests, TILE_KEY)
+    wanted = Lookup.of(demand.only(tiles).withColumns(fingerprint("png")), TILE_KEY)
+    return wanted.join(requests, spread_by, demand=demand).selectExpr(
         "* EXCEPT (png, n_bytes, sha256)",
         status_sql("n_bytes"),
         f"if(n_bytes IS NULL, '{MISS_TYPE}', '{HIT_TYPE}') AS content_type",

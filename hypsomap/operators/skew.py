@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypsomap.functions.clock import HOUR, period_number
 from hypsomap.runtime.broadcasts import broadcast_size, may_broadcast
 from hypsomap.runtime.session import shuffle_partitions
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure
@@ -20,9 +19,6 @@ from hypsomap.runtime.tasks import Record, map_cogroups
 
 QUESTIONS_PER_GROUP = 50_000
 
-# A stream cannot say beforehand which keys will be hot, so each is given this many shares.
-_STREAM_SHARES = 32
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -38,26 +34,50 @@ class Lookup:
         saved, measured = checkpoint_and_measure(rows, n_bytes=broadcast_size(rows))
         return cls(saved, list(keys), may_broadcast(rows.sparkSession, measured["n_bytes"]))
 
-    def join(self, facts: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
+    def join(self, facts: DataFrame, spread_by: str, how: str = "left", demand: "Demand | None" = None) -> DataFrame:
         """Join to ``facts``, in which ``spread_by`` tells apart the rows of one key.
 
         A small table is broadcast. Otherwise the facts of each busy key are dealt out into shares, in
-        proportion to their number, and its row is copied to each share. All other rows move once.
+        proportion to their number, and its row is copied to each share. All other rows move once. Finding the
+        busy keys takes a pass over ``facts`` unless their ``demand`` is known.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        if facts.isStreaming:
-            sides = (side.withColumn("_shares", F.lit(_STREAM_SHARES)) for side in (facts, self.rows))
-        else:
-            most = 4 * shuffle_partitions(facts.sparkSession)
-            busiest = F.broadcast(_busiest_keys(facts, self.keys, most))
-            has_no_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
-            shares = F.expr(f"coalesce(_shares, if({has_no_key}, {most}, 1))")
-            sides = (side.join(busiest, self.keys, "left").withColumn("_shares", shares) for side in (facts, self.rows))
-        dealt, copies = _share_out(*sides, spread_by)
+        demand = demand or Demand.of(facts, self.keys)
+        dealt, copies = _share_out(demand.with_shares(facts), demand.with_shares(self.rows), spread_by)
         return dealt.join(copies.hint("merge"), [*self.keys, "_share"], how).drop("_share")
 
 
+@dataclass(frozen=True)
+class Demand:
+    """How many rows each key has, counted once: which keys are asked for at all, and which of them are hot."""
+
+    counts: DataFrame
+    keys: list[str]
+    n_rows: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Demand":
+        counts = facts.groupBy(*keys).agg(F.expr("count(*) AS _n_rows"))
+        saved, measured = checkpoint_and_measure(counts, n_rows=F.sum("_n_rows"), n_bytes=broadcast_size(counts))
+        return cls(saved, list(keys), measured["n_rows"] or 0, may_broadcast(facts.sparkSession, measured["n_bytes"]))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Of ``rows``, which have one row per key, those that are asked for."""
+        asked = self.counts.select(self.keys)
+        return rows.join(F.broadcast(asked) if self.is_small else asked, self.keys, "left_semi")
+
+    def with_shares(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_shares`` that each key is split into. Fewer keys than all shares can be due more than one."""
+        most = 4 * shuffle_partitions(rows.sparkSession)
+        due = self.counts.selectExpr(*self.keys, f"int(ceil(_n_rows / {max(self.n_rows, 1)} * {most})) AS _shares")
+        has_no_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        return rows.join(F.broadcast(due.where("_shares > 1")), self.keys, "left").withColumn(
+            "_shares", F.expr(f"coalesce(_shares, if({has_no_key}, {most}, 1))")
+        )
+
+
 def probe(
     questions: DataFrame,
     subjects: DataFrame,
@@ -91,41 +111,52 @@ def without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def with_nearest_value(
-    rows: DataFrame,
-    name: str,
-    value: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    look_ahead: bool = False,
-    slice_seconds: int = HOUR,
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[str], look_ahead: bool = False
 ) -> DataFrame:
     """Add as ``name`` the nearest non-null ``value`` among the earlier (or later) rows of the same key.
 
-    ``order`` starts with a timestamp. No task sorts a whole key: rows are ordered within a ``slice`` of time,
-    behind a stand-in row with the value that the slice inherits, which is worked out from one row per slice.
-    The result stays partitioned by ``keys`` and ``slice``.
+    No task sorts a whole key: the rows are cut into ranges of equal size along ``keys`` and ``order``, and what
+    a range inherits from those before it is worked out from one row per range. ``rows`` are computed once.
     """
     direction, outermost = ("DESC", "min_by") if look_ahead else ("ASC", "max_by")
+    key, before = f"struct({', '.join(keys)})", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ranges = _in_ranges(checkpoint(rows), [*keys, *order]).selectExpr("*", f"{value} AS _value")
+    handed_on = f"{outermost}(struct({key} AS key, _value), if(_value IS NULL, NULL, ({key}, {', '.join(order)})))"
+    inherited = ranges.groupBy("_range").agg(
+        F.expr(f"last({handed_on}) IGNORE NULLS OVER (ORDER BY _range {direction} {before}) AS _inherited")
+    )
+    in_range = f"PARTITION BY _range, {', '.join(keys)} ORDER BY {', '.join(f'{term} {direction}' for term in order)}"
+    return (
+        ranges.selectExpr("*", f"last(_value) IGNORE NULLS OVER ({in_range} {before}) AS _nearest")
+        .join(F.broadcast(inherited), "_range")
+        .selectExpr(*rows.columns, f"nvl(_nearest, if(_inherited.key = {key}, _inherited._value, NULL)) AS {name}")
+    )
 
-    def nearest(partition: Sequence[str], ordering: Sequence[str]) -> str:
-        return (
-            f"last(_value) IGNORE NULLS OVER (PARTITION BY {', '.join(partition)}"
-            f" ORDER BY {', '.join(f'{term} {direction} NULLS FIRST' for term in ordering)}"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
 
-    slice_key = [*keys, "slice"]
-    sliced = rows.withColumns({"slice": period_number(order[0], slice_seconds), "_value": F.expr(value)})
-    stand_ins = (
-        sliced.groupBy(slice_key)
-        .agg(F.expr(f"{outermost}(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value"))
-        .selectExpr(*slice_key, f"{nearest(keys, ['slice'])} AS _value")
-        .where("_value IS NOT NULL")
-    )
+def with_adjacent_values(
+    rows: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], **offsets: int
+) -> DataFrame:
+    """Add under each name the ``value``, never null, of the row so many later (or earlier) with the same key.
+
+    This is ``lead`` and ``lag`` within ranges of equal size. The few rows at the ends of each range are also
+    put in line with those of the other ranges, and broadcast. ``rows`` are computed once.
+    """
+    reach, place = max(map(abs, offsets.values())), ", ".join([*keys, *order])
+    ranges = _in_ranges(checkpoint(rows), [*keys, *order])
+
+    def adjacent(partition: Sequence[str], prefix: str) -> list[str]:
+        window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
+        return [f"lead({value}, {offset}) {window} AS {prefix}{name}" for name, offset in offsets.items()]
+
+    def outermost(direction: str) -> DataFrame:
+        in_range = f"PARTITION BY _range ORDER BY {', '.join(f'{term} {direction}' for term in (*keys, *order))}"
+        return ranges.selectExpr("*", f"row_number() OVER ({in_range}) AS _n").where(f"_n <= {reach}").drop("_n")
+
+    ends = outermost("ASC").union(outermost("DESC")).distinct()
     return (
-        sliced.unionByName(stand_ins, allowMissingColumns=True)
-        .selectExpr("* EXCEPT (_value)", f"{nearest(slice_key, order)} AS {name}")
-        .where(f"{order[0]} IS NOT NULL")
+        ranges.selectExpr("*", f"struct({place}) AS _place", *adjacent(["_range", *keys], "_near_"))
+        .join(F.broadcast(ends.selectExpr(f"struct({place}) AS _place", *adjacent(keys, "_far_"))), "_place", "left")
+        .selectExpr(*rows.columns, *(f"coalesce(_near_{name}, _far_{name}) AS {name}" for name in offsets))
     )
 
 
@@ -140,11 +171,10 @@ def with_running_totals(
 
     ``totals`` maps each new column to what it sums; summing ``1`` numbers the rows. ``grand_totals`` are
     sums over all rows. The rows are cut into sorted ranges, and only one row of sums per range is brought
-    together and broadcast, so ``within`` must have few values. The ranges depend on chance and are therefore
-    checkpointed before they are used twice.
+    together and broadcast, so ``within`` must have few values.
     """
     grand_totals = grand_totals or {}
-    ranges = checkpoint(rows.repartitionByRange(*within, *order).selectExpr("*", "spark_partition_id() AS _range"))
+    ranges = _in_ranges(rows, [*within, *order])
     alike = f"PARTITION BY {', '.join(within)}" if within else ""
     before = f"{alike} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = ranges.groupBy(*within, "_range").agg(
@@ -159,16 +189,9 @@ def with_running_totals(
     )
 
 
-def _busiest_keys(facts: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """The ``count`` keys with the most rows, with about as many ``_shares`` among them.
-
-    No other key can have more than one part in ``count`` of the rows, so none needs to be split.
-    """
-    busiest, measured = checkpoint_and_measure(
-        facts.groupBy(keys).agg(F.expr("count(*) AS n_rows")).orderBy(F.desc("n_rows")).limit(count),
-        n_rows=F.expr("coalesce(sum(n_rows), 1)"),
-    )
-    return busiest.selectExpr(*keys, f"int(ceil(n_rows / {measured['n_rows']} * {count})) AS _shares")
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the number of each row's ``_range``. The ranges depend on chance, so they are fixed by a checkpoint."""
+    return checkpoint(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range"))
 
 
 def _share_out(facts: DataFrame, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:

@@ -7,8 +7,7 @@ popular tile collapse in the tasks that read them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypsomap.functions.columns import with_defaults
-from hypsomap.functions.keys import KNOWN_LAYER, KNOWN_LEVEL, ancestors, is_row_key
+from hypsomap.functions.keys import KNOWN_LAYER, KNOWN_LEVEL, ancestors, band_of, is_row_key
 from hypsomap.grid import TILE_KEY, TILE_POSITION
 from hypsomap.operators.skew import Lookup
 from hypsomap.operators.tiling import with_row_key
@@ -34,6 +33,8 @@ def last_writes(accepted: DataFrame, *columns: str) -> DataFrame:
 def get_tile(stored: DataFrame, layer: str, z: int, y: int, x: int) -> DataFrame:
     """The current tile of one key, or no row. The key is pushed down to the scan; each task hands on its newest."""
     versions = stored.where(F.col("layer") == layer).where(f"z = {z:d} AND tile_y = {y:d} AND tile_x = {x:d}")
+    if "band" in stored.columns:
+        versions = versions.where(F.col("band") == band_of(layer, y))
     return with_row_key(versions).orderBy(F.desc("written_at"), F.desc("version_id")).limit(1)
 
 
@@ -63,8 +64,7 @@ def accepted_writes(writes: DataFrame) -> DataFrame:
 
 def winning_writes(accepted: DataFrame, tiles: DataFrame) -> DataFrame:
     """The last write of each key, unless ``tiles`` holds something as new; ``outcome`` tells its effect."""
-    dated = with_defaults(tiles, written_at="timestamp_seconds(NULL)", write_id="bigint(NULL)")
-    held = dated.selectExpr(*TILE_KEY, f"{WRITE_ORDER} AS held")
+    held = tiles.selectExpr(*TILE_KEY, f"{WRITE_ORDER} AS held")
     return (
         last_writes(accepted, "write_id", "written_at", "png")
         .join(held, list(TILE_KEY), "left")

@@ -1,5 +1,6 @@
 """Work on the pixels of stored tiles. A bad image is reported or left out and never stops a job."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,18 +25,12 @@ def inspect_images(versions: DataFrame) -> DataFrame:
 
     def inspect(row):
         try:
-            image = png.decode(row["png"])
+            found = _findings(row["png"])
         except png.UnsoundImage:
             yield {**row, **_NO_FINDINGS, "verdict": "damaged" if row["png"].startswith(png.SIGNATURE) else "not_png"}
-            return
-        yield {
-            **row,
-            **png.describe(image),
-            "verdict": "ok" if image.shape == (row["side"], row["side"]) else "wrong_size",
-            "height": image.shape[0],
-            "width": image.shape[1],
-            "n_colours": _count_colours(image.ravel()),
-        }
+        else:
+            fits = found["height"] == found["width"] == row["side"]
+            yield {**row, **found, "verdict": "ok" if fits else "wrong_size"}
 
     if versions.rdd.getNumPartitions() < task_slots(versions.sparkSession):
         versions = spread(versions, "version_id")
@@ -72,20 +67,25 @@ def shrink_images(tiles: DataFrame, levels: Sequence[int] = (1, 2, 3), tile_size
     return as_layer(map_groups(map_rows(sources, cut, TILE_PIECES), TILE_POSITION, draw, fields), "mosaic")
 
 
-def _count_colours(pixels: np.ndarray) -> int:
-    run_starts = np.append(pixels[1:][pixels[1:] != pixels[:-1]], pixels[0])
-    return np.count_nonzero(png.opaque_mask(np.unique(run_starts)))
+def _findings(content: bytes) -> dict:
+    height, width = png.shape_of(content)
+    totals, seen, top = Counter(), np.empty(0, np.uint32), 0
+    for band in png.decode_bands(content):
+        totals.update(png.describe(band, top))
+        pixels, top = band.ravel(), top + len(band)
+        run_starts = np.append(pixels[1:][pixels[1:] != pixels[:-1]], pixels[0])
+        seen = np.union1d(seen, run_starts[png.opaque_mask(run_starts)])
+    return {"height": height, "width": width, **totals, "n_colours": len(seen)}
 
 
 def _difference(old_png: bytes, new_png: bytes) -> tuple[str, int | None]:
     if old_png == new_png:
         return "same_bytes", 0
     try:
-        old, new = png.decode(old_png), png.decode(new_png)
+        if png.shape_of(old_png) != png.shape_of(new_png):
+            return "incomparable", None
+        bands = zip(png.decode_bands(old_png), png.decode_bands(new_png), strict=True)
+        n_changed = sum(np.count_nonzero(((old | new).astype(np.uint8) > 0) & (old != new)) for old, new in bands)
     except png.UnsoundImage:
         return "incomparable", None
-    if old.shape != new.shape:
-        return "incomparable", None
-    visible = (old | new).astype(np.uint8) > 0
-    n_changed = np.count_nonzero(visible & (old != new))
     return "changed" if n_changed else "same_pixels", n_changed

@@ -1,6 +1,7 @@
 """Other renderings of the mosaic: custom palettes, encoded heights, smooth overviews and few colours."""
 
 import functools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,34 +13,45 @@ from hypsomap.formats.samples import rounded_mean
 from hypsomap.functions import colours
 from hypsomap.grid import ABSENT, MAX_ALTITUDE, MOSAIC_LEVELS, TILE_POSITION, VOID, Grid
 from hypsomap.operators.patches import RASTER_COLUMNS, Patch, coarsen, paste_altitudes, world_patch
+from hypsomap.operators.skew import Lookup
 from hypsomap.operators.tiling import IMAGE_FIELDS, POSITION_FIELDS, TILE_PIECES, as_layer, image_record
 from hypsomap.operators.windows import Windows
-from hypsomap.runtime.tasks import map_groups, map_rows
+from hypsomap.runtime.storage import checkpoint_and_measure
+from hypsomap.runtime.tasks import map_groups, map_rows, spread
 
-# Palettes are settings that every task needs; a table with more stops than this is not.
-MAX_PALETTE_STOPS = 100_000
+# A task gets a tile's altitudes once for about so many palettes.
+_PALETTES_PER_SHARE = 16
 
 
-def load_palettes(stops: DataFrame) -> dict[str, colours.Stops]:
-    """The stops of each palette by rising altitude. Of several at one altitude the last entered counts."""
+def load_palettes(stops: DataFrame) -> DataFrame:
+    """Each ``palette`` with its ``stops`` by rising altitude. Of several at one altitude the last entered counts."""
     corrected = stops.groupBy("palette", "altitude").agg(F.expr(f"max_by(rgb, stop_id) & {0xFFFFFF} AS rgb"))
-    rows = corrected.orderBy("palette", "altitude").take(MAX_PALETTE_STOPS + 1)
-    if len(rows) > MAX_PALETTE_STOPS:
-        raise ValueError(f"more than {MAX_PALETTE_STOPS} colour stops; draw the palettes in several runs")
-    palettes = {}
-    for name, altitude, rgb in rows:
-        palettes.setdefault(name, []).append((altitude, rgb))
-    return {name: tuple(stops) for name, stops in palettes.items()}
-
-
-def draw_palettes(rasters: DataFrame, palettes: dict[str, colours.Stops], grid: Grid = Grid()) -> DataFrame:
-    """The full-resolution mosaic in each palette. The terrain is shuffled once for all of them."""
-
-    def draw(window):
-        for name, stops in palettes.items():
-            yield {"palette": name, **window.tile, **image_record(colours.paint(window.own, stops))}
-
-    return Windows.of(rasters, grid, grid.tile_size).map(draw, f"palette string, {POSITION_FIELDS}, {IMAGE_FIELDS}")
+    return corrected.groupBy("palette").agg(F.expr("sort_array(collect_list(struct(altitude, rgb))) AS stops"))
+
+
+def draw_palettes(rasters: DataFrame, palettes: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """The full-resolution mosaic in each of any number of palettes. The work is shared out by tile and palettes."""
+
+    def assemble(window):
+        yield {**window.tile, "altitudes": window.own.tobytes()}
+
+    def draw(tile):
+        altitudes = np.frombuffer(tile["altitudes"], np.int32).reshape(grid.tile_size, -1)
+        for palette in tile["palettes"]:
+            stops = tuple((stop["altitude"], stop["rgb"]) for stop in palette["stops"])
+            yield {**tile, **palette, **image_record(colours.paint(altitudes, stops))}
+
+    palettes, measured = checkpoint_and_measure(palettes, n_palettes=F.count("*"))
+    n_shares = max(1, math.ceil(measured["n_palettes"] / _PALETTES_PER_SHARE))
+    shares = palettes.groupBy(F.expr(f"int(pmod(xxhash64(palette), {n_shares})) AS share")).agg(
+        F.expr("collect_list(struct(palette, stops)) AS palettes")
+    )
+    tiles = Windows.of(rasters, grid, grid.tile_size).map(assemble, f"{POSITION_FIELDS}, altitudes binary")
+    work = tiles.selectExpr("*", f"explode(sequence(0, {n_shares - 1})) AS share")
+    if n_shares > 1:
+        work = spread(work, "tile_y", "tile_x", "share")
+    work = Lookup.of(shares, ["share"]).join(work, "tile_y, tile_x", "inner")
+    return map_rows(work, draw, f"palette string, {POSITION_FIELDS}, {IMAGE_FIELDS}")
 
 
 def draw_heights(rasters: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()) -> DataFrame:

@@ -13,6 +13,7 @@ from hypsomap.functions.keys import row_key
 from hypsomap.grid import CELL_LEVEL, MOSAIC_LEVELS, TILE_POSITION, Grid, require_choice
 from hypsomap.operators.patches import PIECE_FIELDS, RASTER_COLUMNS, paste_altitudes, world_patch
 from hypsomap.operators.rasters import SAMPLE_BYTES, rebalance_rasters
+from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.runtime.tasks import Record, map_cogroups, map_groups, map_rows, schema_of
 
 POSITION_FIELDS = "z int, tile_y int, tile_x int"
@@ -36,6 +37,11 @@ def as_layer(tiles: DataFrame, layer: str) -> DataFrame:
     return tiles.select(F.lit(layer).alias("layer"), "*", row_key().alias("row_key"))
 
 
+def at_positions(rows: DataFrame, positions: DataFrame | None) -> DataFrame:
+    """The rows at these tile positions, or all if none are given. The tiles of the world bound the broadcast."""
+    return rows if positions is None else rows.join(F.broadcast(positions), list(TILE_POSITION), "left_semi")
+
+
 def lay_out(pixels: np.ndarray, side: int, transpose: bool) -> np.ndarray:
     """Fill a square with pixels, by rows or by columns, and leave the rest of it transparent."""
     canvas = np.zeros(side * side, pixels.dtype)
@@ -79,8 +85,9 @@ def draw_mosaic(
     upper_band: str = "linear",
     method: str = "nearest",
     shrink_from: int = 0,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The tiles of layer ``mosaic`` at all ``levels``, each with the ``n_cells`` that it covers.
+    """The tiles of layer ``mosaic`` at all ``levels``, or ``only`` some, each with the ``n_cells`` that it covers.
 
     A tile of level z covers ``2**z`` times as many world pixels per edge as it has. It shows the middle
     one of each square, or with ``method="crop"`` only its top-left corner; levels below ``shrink_from``
@@ -103,48 +110,55 @@ def draw_mosaic(
         image = colours.paint(paste_altitudes(pieces, sides[tile["z"]]), stops)
         yield {**tile, **image_record(image), "n_cells": len(pieces)}
 
-    pieces = map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES)
+    pieces = at_positions(map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES), only)
     tiles = map_groups(pieces, TILE_POSITION, draw, f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int")
     return as_layer(tiles, "mosaic")
 
 
 def patch_mosaic(
-    tiles: DataFrame, rasters: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()
+    tiles: DataFrame, changed: DataFrame, known: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()
 ) -> DataFrame:
-    """Paint new or changed cells over the mosaic ``tiles`` that they touch, and return just those tiles.
+    """Paint the rasters of ``changed`` cells over the mosaic ``tiles`` that they touch, and return just those.
 
-    The rest of a tile comes from its own image, so the work depends on the change and not on the map.
-    ``outcome`` tells whether a tile was ``redrawn`` or ``added``, and ``n_changed_cells`` for how many cells.
-    ``rasters`` is read twice. The tiles of the whole grid bound the broadcast.
+    The rest of a tile comes from its own image, so the work depends on the change and not on the map. An image
+    that was written rather than drawn may show anything; such a tile is drawn anew, with its other cells taken
+    from the ``known`` rasters. ``outcome`` tells whether a tile was ``redrawn`` or ``added``, and
+    ``n_changed_cells`` for how many cells. ``changed`` is read several times. The world grid bounds all broadcasts.
     """
 
     def cut(raster):
         patch = world_patch(raster, grid)
         return (piece for z in levels for piece in patch.thin(1 << z).tile_pieces(z, grid.tile_size))
 
+    def pieces_of(rasters: DataFrame, is_changed: bool) -> DataFrame:
+        return map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES).withColumn("is_changed", F.lit(is_changed))
+
     def paint_over(tile, pieces, held):
-        old = held.to_pylist()[0] if len(held) else None
+        drawn = next((old for old in held.to_pylist() if old["n_cells"] is not None), None)
         new = colours.paint(paste_altitudes(pieces, grid.tile_size))
-        under = png.decode(old["png"]) if old else np.zeros_like(new)
+        under = png.decode(drawn["png"]) if drawn else np.zeros_like(new)
         n_first_seen = np.count_nonzero(under[pieces["top"].to_numpy(), pieces["left"].to_numpy()] == 0)
         yield {
             **tile,
             **image_record(np.where(new, new, under)),
-            "n_cells": n_first_seen + (old["n_cells"] if old else 0),
-            "outcome": "redrawn" if old else "added",
-            "n_changed_cells": len(pieces),
+            "n_cells": n_first_seen + (drawn["n_cells"] if drawn else 0),
+            "outcome": "redrawn" if len(held) else "added",
+            "n_changed_cells": sum(pieces["is_changed"].to_pylist()),
         }
 
-    position = list(TILE_POSITION)
-    touched = tiles_of_cells(rasters.select("lat", "lon"), levels, grid).select(position).distinct()
-    patched = map_cogroups(
-        map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES),
-        tiles.select(*position, "n_cells", "png").join(F.broadcast(touched), position, "left_semi"),
-        position,
-        paint_over,
-        f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int, outcome string, n_changed_cells int",
+    corner = ["lat", "lon"]
+    touched = tiles_of_cells(changed.select(corner), levels, grid).select(*TILE_POSITION).distinct()
+    held, measured = checkpoint_and_measure(
+        at_positions(tiles.select(*TILE_POSITION, "n_cells", "png"), touched), n_written=F.count_if(F.isnull("n_cells"))
     )
-    return as_layer(patched, "mosaic")
+    pieces = pieces_of(changed, True)
+    if measured["n_written"]:
+        written = held.where("n_cells IS NULL").select(*TILE_POSITION)
+        shown = at_positions(tiles_of_cells(known.select(corner), levels, grid), written).select(corner)
+        neighbours = known.join(F.broadcast(shown.subtract(changed.select(corner))), corner, "left_semi")
+        pieces = pieces.unionByName(at_positions(pieces_of(neighbours, False), written))
+    fields = f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int, outcome string, n_changed_cells int"
+    return as_layer(map_cogroups(pieces, held.toDF(*held.columns), TILE_POSITION, paint_over, fields), "mosaic")
 
 
 def tiles_of_cells(cells: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypsomap.functions.clock import DAY, MINUTE, period_number
 from hypsomap.grid import TILE_KEY
 from hypsomap.operators.requests import IS_KEYED
-from hypsomap.operators.skew import with_nearest_value
+from hypsomap.operators.skew import Lookup, with_nearest_value
 from hypsomap.operators.store import PNG_BYTES
 
 SESSION_GAP = 30 * MINUTE
@@ -23,7 +23,7 @@ def entries_as_of(requests: DataFrame, stored: DataFrame, accepted: DataFrame) -
         entry = f"struct('{origin}' AS origin, {entry_id} AS entry_id, written_at, {PNG_BYTES}) AS entry"
         return rows.selectExpr(*TILE_KEY, "written_at AS at", f"{turn} AS turn", f"{entry_id} AS id", entry)
 
-    asked = requests.where(IS_KEYED).selectExpr(*TILE_KEY, "requested_at AS at", "2 AS turn", "request_id AS id")
+    asked = requests.selectExpr(*TILE_KEY, "requested_at AS at", "2 AS turn", "request_id AS id")
     timeline = (
         history(stored, "store", 0, "version_id")
         .unionByName(history(accepted, "write", 1, "write_id").distinct())
@@ -33,7 +33,6 @@ def entries_as_of(requests: DataFrame, stored: DataFrame, accepted: DataFrame) -
         with_nearest_value(timeline, "seen", "entry", TILE_KEY, ["at", "turn", "id"])
         .where("turn = 2")
         .selectExpr("id AS request_id", "seen AS entry")
-        .unionByName(requests.where(f"NOT ({IS_KEYED})").select("request_id"), allowMissingColumns=True)
     )
 
 
@@ -55,37 +54,29 @@ def find_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each visitor's runs of distinct requests without a pause of over ``gap`` seconds, with their figures.
 
     A slice of time as long as the gap lies within one session. So only one row per slice is ordered per
-    visitor, 48 a day even for a proxy that never pauses, and requests are only ordered within their slice.
+    visitor, 48 a day even for a proxy that never pauses, and requests are ordered in ranges of equal size.
     """
     slice_key, by_time = ["visitor_id", "slice"], "PARTITION BY visitor_id ORDER BY slice"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     pause = f"unix_micros(started_at) - lag(unix_micros(ended_at)) OVER ({by_time})"
-    sliced = requests.withColumn("slice", period_number("requested_at", gap))
-    slices = (
+    view = f"if({IS_KEYED}, struct(requested_at, layer, z), NULL)"
+    sliced = with_nearest_value(requests, "before", view, ["visitor_id"], ["requested_at", "request_id"]).withColumn(
+        "slice", period_number("requested_at", gap)
+    )
+    starts = (
         sliced.groupBy(slice_key)
-        .agg(
-            F.expr("min(requested_at) AS started_at"),
-            F.expr("max(requested_at) AS ended_at"),
-            F.expr(f"max(if({IS_KEYED}, struct(requested_at, request_id, layer, z), NULL)) AS last_keyed"),
-        )
+        .agg(F.expr("min(requested_at) AS started_at"), F.expr("max(requested_at) AS ended_at"))
         .selectExpr("*", f"coalesce({pause} > {gap * 1_000_000}, true) AS is_start")
-        .selectExpr(
-            *slice_key,
-            f"max(if(is_start, started_at, NULL)) OVER ({by_time}) AS started_at",
-            f"last(last_keyed) IGNORE NULLS OVER ({by_time} {earlier}) AS inherited",
-        )
+        .selectExpr(*slice_key, f"max(if(is_start, started_at, NULL)) OVER ({by_time}) AS started_at")
     )
-    in_slice = f"OVER (PARTITION BY visitor_id, slice ORDER BY requested_at, request_id {earlier})"
-    view_before = f"""coalesce(last(if({IS_KEYED}, struct(layer, z), NULL)) IGNORE NULLS {in_slice},
-                               if(inherited.requested_at >= started_at, struct(inherited.layer, inherited.z), NULL))"""
+    has_zoomed = "before.requested_at >= started_at AND before.layer = layer AND before.z != z"
     return (
-        sliced.join(slices.hint("shuffle_hash"), slice_key)
-        .selectExpr("*", f"{view_before} AS before")
+        Lookup.of(starts, slice_key)
+        .join(sliced, "request_id", "inner")
         .groupBy("visitor_id", "started_at")
         .agg(
             F.expr("max(requested_at) AS ended_at"),
             F.expr("count(*) AS n_requests"),
             F.expr(f"count(DISTINCT {', '.join(TILE_KEY)}) AS n_tiles"),
-            F.expr("count_if(before.layer = layer AND before.z != z) AS n_zoom_changes"),
+            F.expr(f"count_if({has_zoomed}) AS n_zoom_changes"),
         )
     )

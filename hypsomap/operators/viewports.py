@@ -11,7 +11,7 @@ from hypsomap.functions.keys import KNOWN_LEVEL, row_key
 from hypsomap.functions.projection import MERCATOR_LATITUDE, map_position, world_tiles
 from hypsomap.grid import TILE_KEY, Grid
 from hypsomap.operators.patches import Patch
-from hypsomap.operators.skew import Lookup
+from hypsomap.operators.skew import Demand, Lookup
 from hypsomap.operators.tiling import image_record
 from hypsomap.runtime.tasks import map_groups
 
@@ -53,18 +53,19 @@ def viewport_requests(viewports: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 
 def screen_tiles(views: DataFrame, tile_size: int) -> DataFrame:
-    """Each distinct screen among ``views`` with each tile under it, also where that lies off the map."""
+    """Each distinct screen among ``views`` with each tile under it."""
+    return tiles_under(views.select(*SCREEN).distinct(), tile_size)
+
+
+def tiles_under(views: DataFrame, tile_size: int) -> DataFrame:
+    """Repeat each usable view for each tile under its screen, also where that lies off the map."""
 
     def tiles(start: str, extent: str) -> str:
         first, last = (f"int(floor(({pixel}) / {tile_size}))" for pixel in (start, f"{start} + {extent} - 1"))
         return f"explode(sequence({first}, {last}))"
 
-    return (
-        views.select(*SCREEN)
-        .distinct()
-        .selectExpr("*", f"{tiles('top', 'height')} AS tile_y")
-        .selectExpr("*", f"{tiles('left', 'width')} AS tile_x")
-    )
+    by_row = views.selectExpr("*", f"{tiles('top', 'height')} AS tile_y")
+    return by_row.selectExpr("*", f"{tiles('left', 'width')} AS tile_x")
 
 
 def render_views(views: DataFrame, tiles: DataFrame, tile_size: int = 256) -> DataFrame:
@@ -84,8 +85,10 @@ def render_views(views: DataFrame, tiles: DataFrame, tile_size: int = 256) -> Da
                 n_used += 1
         yield {**screen, **image_record(picture), "n_tiles_used": n_used}
 
+    needed = screen_tiles(views, tile_size)
+    demand = Demand.of(needed, TILE_KEY)
     pictures = map_groups(
-        Lookup.of(tiles, TILE_KEY).join(screen_tiles(views, tile_size), ", ".join(SCREEN)),
+        Lookup.of(demand.only(tiles), TILE_KEY).join(needed, ", ".join(SCREEN), demand=demand),
         SCREEN,
         render,
         "layer string, z int, top int, left int, height int, width int,"

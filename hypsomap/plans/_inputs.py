@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hypsomap.grid import TILE_KEY
 from hypsomap.operators.deliveries import Delivery, current_files, triage_files, triage_records, triage_sequence_files
-from hypsomap.operators.requests import distinct_requests
+from hypsomap.operators.requests import distinct_requests, viewer_requests
+from hypsomap.operators.skew import Demand
 from hypsomap.sources.sequence_files import read_splits
 from hypsomap.sources.tables import Source, is_parquet, read_table
 
@@ -19,12 +21,18 @@ def file_delivery(spark: SparkSession, source: Source) -> Delivery:
 
 
 def packed_delivery(spark: SparkSession, source: Source) -> Delivery:
-    """``packed_rasters``, as a table of records or still as a folder of SequenceFiles."""
+    """``packed_rasters``, as a table or still as SequenceFiles, where ``record_id`` counts within each file."""
     if is_parquet(source, "packed_rasters"):
         return triage_records(read_table(spark, source, "packed_rasters"))
-    return triage_sequence_files(read_splits(spark, source, "packed_rasters"))
+    rasters, rejects = triage_sequence_files(read_splits(spark, source, "packed_rasters"))
+    return Delivery(rasters.selectExpr("*", "bigint(record_no) AS record_id"), rejects)
 
 
 def logged_requests(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """Each request of the log once, with its key and ``columns``."""
     return distinct_requests(read_table(spark, source, "tile_requests"), *columns)
+
+
+def logged_demand(spark: SparkSession, source: Source) -> Demand:
+    """How often the log asks for each key. Repeated rows count too, which saves a shuffle and does no harm."""
+    return Demand.of(viewer_requests(read_table(spark, source, "tile_requests")), TILE_KEY)

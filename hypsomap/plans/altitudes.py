@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from hypsomap.grid import Grid
 from hypsomap.operators import altitudes
-from hypsomap.operators.viewports import usable_views
+from hypsomap.operators.skew import with_adjacent_values
+from hypsomap.operators.viewports import IS_USABLE, usable_views
 from hypsomap.plans._inputs import terrain
+from hypsomap.runtime.storage import checkpoint
 from hypsomap.sources.tables import Source, read_table
+from hypsomap.terrain.profiles import LEG, profile_legs
 from hypsomap.terrain.relief import summarise_slopes
 
 
@@ -65,9 +68,34 @@ def point_altitudes(spark: SparkSession, source: Source) -> DataFrame:
     return altitudes.altitudes_at(centres, terrain(spark, source)).withColumnRenamed("point_id", "viewport_id")
 
 
-def viewport_altitude_range(spark: SparkSession, source: Source) -> DataFrame:
+def viewport_altitude_range(spark: SparkSession, source: Source, *, side: int = 121) -> DataFrame:
     """Give each mosaic view the range and mean of the terrain on its screen, for a legend fitted to it."""
-    views = usable_views(read_table(spark, source, "viewports").where("layer = 'mosaic'"))
-    return altitudes.altitudes_on_screen(views, terrain(spark, source)).selectExpr(
+    views = usable_views(read_table(spark, source, "viewports").where("layer = 'mosaic'"), Grid(side))
+    return altitudes.altitudes_on_screen(views, terrain(spark, source), Grid(side)).selectExpr(
         "viewport_id", "n_known", "n_land", "min_altitude", "max_altitude", "mean_altitude"
     )
+
+
+def route_profiles(spark: SparkSession, source: Source, *, side: int = 121) -> DataFrame:
+    """Profile the ground along each leg of the routes that the centres of each visitor's views trace out."""
+    grid = Grid(side)
+    waypoints = (
+        read_table(spark, source, "viewports")
+        .where(f"visitor_id IS NOT NULL AND {IS_USABLE}")
+        .selectExpr(
+            *("visitor_id", "viewed_at", "viewport_id"),
+            f"int(floor((90 - lat) * {grid.step} + 0.5)) AS gy",
+            f"int(floor((lon + 180) * {grid.step} + 0.5)) AS gx",
+        )
+        .distinct()
+    )
+    in_order = ["viewed_at", "viewport_id"]
+    legs = checkpoint(
+        with_adjacent_values(waypoints, "struct(viewport_id, gy, gx)", ["visitor_id"], in_order, origin=-1)
+        .where("origin IS NOT NULL")
+        .selectExpr(
+            *("viewport_id", "origin.viewport_id AS from_viewport_id", "gy - origin.gy AS dy", "gx - origin.gx AS dx"),
+            *("origin.gy", "origin.gx"),
+        )
+    )
+    return profile_legs(legs, terrain(spark, source), "viewport_id", grid).drop(*LEG)

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypsomap.grid import MERCATOR_LEVELS, TILE_KEY, Grid
+from hypsomap.grid import MERCATOR_LEVELS, Grid
 from hypsomap.operators.deliveries import Delivery, triage_sequence_files
 from hypsomap.operators.mercator import draw_mercator
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, with_row_key
 from hypsomap.plans._inputs import file_delivery, packed_delivery
+from hypsomap.runtime.session import run_together
 from hypsomap.sinks.table import Output
+from hypsomap.sinks.tiles import TileTable, new_mosaic
 from hypsomap.sources.sequence_files import read_splits
 from hypsomap.sources.tables import Source
 
@@ -22,7 +24,7 @@ from hypsomap.sources.tables import Source
 def build_cell_tiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Draw one altitude-coloured PNG per one-degree cell from its current height file."""
     delivery = file_delivery(spark, source)
-    return _publish(spark, output, draw_cells(delivery.rasters), delivery)
+    return _publish(spark, output, draw_cells(delivery.rasters, keep=("path", "modified_at")), delivery)
 
 
 def build_cell_tiles_from_sequence(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -48,8 +50,9 @@ def build_pyramid(
     tile_size: int = 256,
 ) -> DataFrame:
     """Build zoom levels of the mosaic from packed rasters; each level has half the detail of the one before."""
-    delivery = packed_delivery(spark, source)
-    return _publish(spark, output, draw_mosaic(delivery.rasters, levels, Grid(side, tile_size)), delivery, "n_cells")
+    delivery, grid = packed_delivery(spark, source), Grid(side, tile_size)
+    tiles = draw_mosaic(delivery.rasters, levels, grid)
+    return _publish(spark, output, tiles, delivery, "n_cells", mosaic=new_mosaic(grid))
 
 
 def build_mercator_tiles(
@@ -62,11 +65,9 @@ def build_mercator_tiles(
 ) -> DataFrame:
     """Reproject the terrain into the Web Mercator tiles of web maps. Other layers in the table stay."""
     delivery, out = file_delivery(spark, source), Output(spark, output)
-    tiles = draw_mercator(delivery.rasters, levels, Grid(side))
-    if (previous := out.table("tiles")).exists:
-        tiles = previous.read().where("layer != 'mercator'").unionByName(tiles, allowMissingColumns=True)
-    published = out.publish_with_rejects("tiles", tiles, delivery.rejects, TILE_KEY)
-    return published.where("layer = 'mercator'").selectExpr(*TILE_COLUMNS)
+    tiles, drawn = TileTable.of(out), draw_mercator(delivery.rasters, levels, Grid(side))
+    run_together(spark, lambda: tiles.replace_layer("mercator", drawn), lambda: out.set_aside(delivery.rejects))
+    return tiles.layer("mercator").selectExpr(*TILE_COLUMNS)
 
 
 def build_cell_tiles_legacy(
@@ -122,7 +123,15 @@ def build_pyramid_legacy(
 
 
 def _publish(
-    spark: SparkSession, output: str | None, tiles: DataFrame, delivery: Delivery, *extra: str, table: str = "tiles"
+    spark: SparkSession,
+    output: str | None,
+    drawn: DataFrame,
+    delivery: Delivery,
+    *extra: str,
+    table: str = "tiles",
+    **notes,
 ) -> DataFrame:
-    published = Output(spark, output).publish_with_rejects(table, tiles, delivery.rejects, TILE_KEY)
-    return published.selectExpr(*TILE_COLUMNS, *extra)
+    out = Output(spark, output)
+    tiles = TileTable.of(out, table)
+    run_together(spark, lambda: tiles.replace(drawn, **notes), lambda: out.set_aside(delivery.rejects))
+    return tiles.read().selectExpr(*TILE_COLUMNS, *extra)

@@ -4,17 +4,20 @@ import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hypsomap.formats.samples import read_raster
 from hypsomap.functions.colours import band_numbers
+from hypsomap.functions.columns import by_source
 from hypsomap.grid import VOID, Grid
-from hypsomap.operators.deliveries import check_records
+from hypsomap.operators.comparisons import merge_sources
+from hypsomap.operators.deliveries import check_records, triage_sequence_files
 from hypsomap.operators.pixels import assign_tiles, classify_elevation, colorize, world_pixels
-from hypsomap.plans._inputs import packed_delivery, terrain
+from hypsomap.plans._inputs import file_delivery, packed_delivery, terrain
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.runtime.tasks import map_rows, schema_of
-from hypsomap.sinks.folders import write_files, write_sequence_files
+from hypsomap.sinks.folders import PACKED_VALUE_CLASS, write_files, write_sequence_files
 from hypsomap.sinks.table import Output
 from hypsomap.sources.sequence_files import folder_splits, read_splits, scan_records
 from hypsomap.sources.tables import Source
@@ -36,13 +39,56 @@ def scan_sequence_rasters(spark: SparkSession, source: Source, output: str | Non
 
 
 def pack_rasters(
-    spark: SparkSession, source: Source, output: str | None = None, *, degrees: int = 5, compress: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    degrees: int = 5,
+    compress: bool = False,
+    value_class: str = PACKED_VALUE_CLASS,
 ) -> DataFrame:
-    """Pack the current height files into a few SequenceFiles in ``packed``, and read their records back."""
-    folder = Output(spark, output).folder("packed")
-    write_sequence_files(terrain(spark, source), folder, degrees, compress)
-    records = scan_records(folder_splits(spark, folder, depth=0), with_payload=False)
-    return records.selectExpr("record_key AS cell", "n_values", "n_bytes", "sha256")
+    """Pack the current height files into a few SequenceFiles, the export ``packed``, and read their records back.
+
+    ``value_class`` is the class that a JVM job will be told to read the values with.
+    """
+    path = Output(spark, output).folder("packed")
+    folder = write_sequence_files(terrain(spark, source), path, degrees, compress, value_class)
+    return _exported(spark, folder).selectExpr("cell", "n_values", "n_bytes", "sha256")
+
+
+def merge_terrain_sources(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    degrees: int = 5,
+    compress: bool = False,
+    value_class: str = "heights.PackedGrid",
+) -> DataFrame:
+    """Merge height files, packed records and SequenceFiles into one terrain, and export it as ``merged``.
+
+    Each cell's finest source is its base, and the others fill its voids. Returns the records read back.
+    """
+    out = Output(spark, output)
+    deliveries = run_together(
+        spark,
+        lambda: file_delivery(spark, source),
+        lambda: packed_delivery(spark, source),
+        lambda: triage_sequence_files(read_splits(spark, source)),
+    )
+    named = dict(zip(("raster_files", "packed_rasters", "sequence_files"), deliveries))
+    merged = checkpoint(merge_sources({name: delivery.rasters for name, delivery in named.items()}))
+    folder, _ = run_together(
+        spark,
+        lambda: write_sequence_files(merged, out.folder("merged"), degrees, compress, value_class),
+        lambda: out.set_aside(by_source({name: delivery.rejects for name, delivery in named.items()})),
+    )
+    # There is one row per cell, so the globe bounds the broadcast.
+    return (
+        _exported(spark, folder)
+        .join(F.broadcast(merged.drop("content")), "cell")
+        .selectExpr("cell", "source", "side", "n_sources", "n_patched", "n_void", "value_class", "sha256")
+    )
 
 
 def narrow_packed_rasters(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -61,8 +107,7 @@ def narrow_packed_rasters(spark: SparkSession, source: Source, output: str | Non
         }
 
     delivery, out = packed_delivery(spark, source), Output(spark, output)
-    record_id = "record_id" if "record_id" in delivery.rasters.columns else "bigint(record_no) AS record_id"
-    records = delivery.rasters.selectExpr("cell", record_id, "concat(cell, '.hgt') AS file_name", "side", "content")
+    records = delivery.rasters.selectExpr("cell", "record_id", "concat(cell, '.hgt') AS file_name", "side", "content")
     files = checkpoint(
         map_rows(records, narrow, schema_of(records, plus="n_wrapped bigint, n_recoloured bigint, sha256 string"))
     )
@@ -81,3 +126,8 @@ def export_pixel_table(spark: SparkSession, source: Source, output: str | None =
         "gy", "gx", "cell", f"nullif(altitude, {VOID}) AS altitude", "band", "argb", "tile_y", "tile_x", "py", "px"
     )
     return Output(spark, output).publish("pixels", rows)
+
+
+def _exported(spark: SparkSession, folder: str) -> DataFrame:
+    records = scan_records(folder_splits(spark, folder, depth=0), with_payload=False)
+    return records.withColumnRenamed("record_key", "cell")

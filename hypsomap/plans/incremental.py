@@ -1,16 +1,24 @@
-"""Building the mosaic in steps, and redrawing only what new deliveries change."""
+"""Building the mosaic in steps, and redrawing only what new deliveries change.
+
+These jobs work on the layer ``mosaic`` of the table ``tiles`` and leave its other layers alone. ``side`` and
+``tile_size`` default to those of the mosaic that is there, and may not differ from them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsomap.functions.clock import is_before
 from hypsomap.grid import MOSAIC_LEVELS, TILE_KEY, TILE_POSITION, Grid
-from hypsomap.operators.deliveries import current_files
+from hypsomap.operators import viewports
+from hypsomap.operators.deliveries import current_files, triage_files
+from hypsomap.operators.requests import lookup_tiles
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_mosaic, patch_mosaic
 from hypsomap.plans._inputs import terrain
+from hypsomap.plans._outputs import publish_responses
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure
 from hypsomap.sinks.table import Output
+from hypsomap.sinks.tiles import TileTable, new_mosaic
 from hypsomap.sources.tables import Source, read_table
 
 # Full resolution is three quarters of all tiles, so it gets steps of its own.
@@ -18,73 +26,150 @@ _LEVEL_GROUPS = (MOSAIC_LEVELS[:1], MOSAIC_LEVELS[1:])
 
 
 def continue_tile_build(
-    spark: SparkSession, source: Source, output: str | None = None, *, bands: int = 1, max_steps: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    bands: int = 1,
+    max_steps: int | None = None,
+    side: int | None = None,
+    tile_size: int | None = None,
 ) -> DataFrame:
-    """Build all mosaic levels in steps, going on from wherever an earlier run on ``output`` stopped.
-
-    The first run copies the current rasters to ``terrain``, so that all runs draw the same map without
-    searching the delivery again. A step draws some levels in one of ``bands`` bands of latitude; its tiles
-    and the note that it is done are one commit. ``attempt`` numbers the runs that committed any.
-    """
+    """Build all mosaic levels in steps, going on from wherever an earlier run on ``output`` stopped."""
     out = Output(spark, output)
-    snapshot, tiles = out.table("terrain"), out.table("tiles", TILE_KEY)
-    if not snapshot.exists:
-        snapshot.replace(terrain(spark, source), bands=bands)
-    steps = [(levels, rows) for levels in _LEVEL_GROUPS for rows in _bands(snapshot.notes["bands"])]
-    attempt, done = tiles.notes.get("attempt", 0) + 1, tiles.notes.get("steps_done", 0)
-    for number, (levels, rows) in enumerate(steps[done:][:max_steps], done + 1):
-        drawn = _draw_band(snapshot.read(), levels, rows).withColumn("attempt", F.lit(attempt))
-        tiles.append(drawn, attempt=attempt, steps_done=number)
-    return tiles.read().selectExpr(*TILE_COLUMNS, "attempt")
+    tiles = build_in_steps(terrain(spark, source), out, TileTable.of(out).grid(side, tile_size), bands, max_steps)
+    return tiles.layer("mosaic").selectExpr(*TILE_COLUMNS, "attempt")
 
 
 def resume_tile_build(
-    spark: SparkSession, source: Source, output: str | None = None, *, stop_after: int = 1
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    stop_after: int = 1,
+    side: int | None = None,
+    tile_size: int | None = None,
 ) -> DataFrame:
     """Rehearse a recovery: stop a build after some steps, and finish it from what it has written alone."""
     output = Output(spark, output).path
-    continue_tile_build(spark, source, output, max_steps=stop_after)
+    continue_tile_build(spark, source, output, max_steps=stop_after, side=side, tile_size=tile_size)
     return continue_tile_build(spark, source, output)
 
 
 def refresh_changed_tiles(
-    spark: SparkSession, source: Source, output: str | None = None, *, first_drawn: str = "2024-03-01"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    first_drawn: str = "2024-03-01",
+    side: int | None = None,
+    tile_size: int | None = None,
 ) -> DataFrame:
     """Redraw and upsert the mosaic tiles that show a new or changed cell, and return just those.
 
-    Where ``output`` holds no map yet, one is first drawn as it stood when the day ``first_drawn`` began.
+    Where ``output`` holds no mosaic yet, one is first drawn as it stood when the day ``first_drawn`` began.
     """
     files, out = read_table(spark, source, "raster_files"), Output(spark, output)
-    if not (out.table("tiles").exists and out.table("files_used").exists):
-        draw_map(current_files(files.where(is_before("modified_at", first_drawn))), out)
-    return refresh_map(current_files(files), out)
+    tiles = TileTable.of(out)
+    grid = tiles.grid(side, tile_size)
+    if not tiles.mosaic and not tiles.has_layer("mosaic"):
+        draw_map(current_files(files.where(is_before("modified_at", first_drawn))), out, grid)
+    return refresh_map(current_files(files), out, grid)
+
+
+def maintain_full_resolution_map(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    first_drawn: str = "2024-03-01",
+    side: int = 1201,
+    tile_size: int = 256,
+) -> DataFrame:
+    """Take a mosaic through its life: a build that is stopped and finished, a refresh, and serving views.
+
+    The build uses the files from before the day ``first_drawn``. Each view gets one row in ``responses`` per tile
+    under its screen. Returns every tile with what the refresh did to it and the number of views that show it.
+    """
+    files, out, grid = read_table(spark, source, "raster_files"), Output(spark, output), Grid(side, tile_size)
+    delivery, early = triage_files(files), current_files(files.where(is_before("modified_at", first_drawn)))
+    run_together(spark, lambda: build_in_steps(early, out, grid, max_steps=1), lambda: out.set_aside(delivery.rejects))
+    build_in_steps(early, out, grid)
+    refresh_map(delivery.rasters, out, grid)
+
+    mosaic = TileTable.of(out).layer("mosaic")
+    views = viewports.usable_views(read_table(spark, source, "viewports").where("layer = 'mosaic'"), grid)
+    requests = viewports.tiles_under(views, tile_size).select("viewport_id", *TILE_KEY)
+    responses = publish_responses(out, lookup_tiles(requests, mosaic.select(*TILE_KEY, "png"), spread_by="viewport_id"))
+    # Screens reach only a few tiles beyond the world, whose tiles therefore bound the broadcast.
+    seen = F.broadcast(responses.groupBy(*TILE_POSITION).agg(F.expr("count(*) AS n_views")))
+    return mosaic.join(seen, list(TILE_POSITION), "left").selectExpr(
+        *TILE_POSITION,
+        "coalesce(outcome, 'kept') AS outcome",
+        "coalesce(n_views, 0) AS n_views",
+        *("n_pixels", "checksum", "png"),
+    )
+
 
+def build_in_steps(
+    rasters: DataFrame, out: Output, grid: Grid, bands: int = 1, max_steps: int | None = None
+) -> TileTable:
+    """Take up to ``max_steps`` more steps of the build in ``out``. Its first step replaces any other mosaic.
 
-def draw_map(rasters: DataFrame, out: Output) -> None:
-    """Write all mosaic levels as ``tiles``, and which file each cell was drawn from as ``files_used``."""
-    rasters = checkpoint(_with_digest(rasters))
+    The first run copies ``rasters`` to ``terrain``, so that all runs draw the same map without searching the
+    delivery again. A step draws some levels in one of ``bands`` bands of latitude; its tiles and the note that it
+    is done are one commit. ``attempt`` numbers the runs that committed any.
+    """
+    snapshot, tiles, files_used = out.table("terrain"), TileTable.of(out), out.table("files_used", ["cell"])
+    tiles.grid(grid.side, grid.tile_size)
+    progress = tiles.mosaic
+    if not snapshot.exists or progress.get("id") != snapshot.notes["mosaic_id"]:
+        progress = new_mosaic(grid, bands=bands, attempt=0, steps_done=0)
+        snapshot.replace(_with_digest(rasters), mosaic_id=progress["id"])
+        files_used.replace(snapshot.read().drop("content"), mosaic_id=progress["id"])
+
+    steps = [(levels, rows) for levels in _LEVEL_GROUPS for rows in _bands(progress["bands"], grid)]
+    attempt, done = progress["attempt"] + 1, progress["steps_done"]
+    for number, (levels, rows) in enumerate(steps[done:][:max_steps], done + 1):
+        drawn = _draw_band(snapshot.read(), levels, rows, grid).withColumn("attempt", F.lit(attempt))
+        progress = progress | {"attempt": attempt, "steps_done": number, "is_unfinished": number < len(steps)}
+        if number == 1:
+            tiles.replace_layer("mosaic", drawn, mosaic=progress)
+        elif tiles.commit.patches:
+            # Tiles that were written since the first step may have keys of this one.
+            tiles.upsert(drawn, mosaic=progress)
+        else:
+            tiles.append(drawn, mosaic=progress)
+    return tiles
+
+
+def draw_map(rasters: DataFrame, out: Output, grid: Grid = Grid()) -> None:
+    """Write all levels of the mosaic, and which file each cell was drawn from as ``files_used``."""
+    rasters, mosaic = checkpoint(_with_digest(rasters)), new_mosaic(grid)
     run_together(
         out.spark,
-        lambda: out.table("tiles", TILE_KEY).replace(draw_mosaic(rasters)),
-        lambda: out.table("files_used", ["cell"]).replace(rasters.drop("content")),
+        lambda: TileTable.of(out).replace_layer("mosaic", draw_mosaic(rasters, grid=grid), mosaic=mosaic),
+        lambda: out.table("files_used", ["cell"]).replace(rasters.drop("content"), mosaic_id=mosaic["id"]),
     )
 
 
-def refresh_map(rasters: DataFrame, out: Output) -> DataFrame:
-    """Bring a map from ``draw_map`` up to date, and return the tiles that this changed.
+def refresh_map(rasters: DataFrame, out: Output, grid: Grid = Grid()) -> DataFrame:
+    """Bring the mosaic up to date with the current ``rasters``, and return the tiles that this changed.
 
-    The record of files, one per cell, is committed after the tiles, so a run that stops between the two is
-    simply redone.
+    If ``files_used`` does not describe this mosaic, every cell counts as changed. That record is committed after
+    the tiles, so a run that stops between the two is simply redone.
     """
-    tiles, files_used = out.table("tiles"), out.table("files_used")
-    drawn = F.broadcast(files_used.read().select("cell", "sha256"))
-    changed, measured = checkpoint_and_measure(
-        _with_digest(rasters).join(drawn, ["cell", "sha256"], "left_anti"), n_cells=F.count("*")
-    )
-    patched = patch_mosaic(tiles.read(), changed)
+    tiles, files_used = TileTable.of(out), out.table("files_used", ["cell"])
+    mosaic = tiles.mosaic_to_patch(grid)
+    is_recorded = files_used.notes.get("mosaic_id") == mosaic["id"]
+    changed = _with_digest(rasters)
+    if is_recorded:
+        changed = changed.join(F.broadcast(files_used.read()), ["cell", "sha256"], "left_anti")
+    changed, measured = checkpoint_and_measure(changed, n_cells=F.count("*"))
+    patched = patch_mosaic(tiles.layer("mosaic"), changed, rasters, grid=grid)
     if measured["n_cells"]:
-        patched = tiles.upsert(patched).last_written()
-        files_used.upsert(changed.drop("content"))
+        patched = tiles.upsert(patched, mosaic=mosaic).last_written()
+        (files_used.upsert if is_recorded else files_used.replace)(changed.drop("content"), mosaic_id=mosaic["id"])
     return patched.selectExpr(*TILE_POSITION, "outcome", "n_changed_cells", "n_pixels", "checksum", "png")
 
 
@@ -92,14 +177,14 @@ def _with_digest(rasters: DataFrame) -> DataFrame:
     return rasters.selectExpr("*", "sha2(content, 256) AS sha256")
 
 
-def _bands(count: int, grid: Grid = Grid()) -> list[range]:
+def _bands(count: int, grid: Grid) -> list[range]:
     """Up to ``count`` ranges of world rows that no tile of any level straddles."""
     span = grid.tile_size << MOSAIC_LEVELS[-1]
     height = -(-grid.height // (span * count)) * span
     return [range(top, top + height) for top in range(0, grid.height, height)]
 
 
-def _draw_band(rasters: DataFrame, levels: tuple[int, ...], rows: range, grid: Grid = Grid()) -> DataFrame:
+def _draw_band(rasters: DataFrame, levels: tuple[int, ...], rows: range, grid: Grid) -> DataFrame:
     cells = rasters.where(f"lat BETWEEN {89 - rows[-1] // grid.step} AND {89 - rows[0] // grid.step}")
     starts_in_band = f"shiftleft(tile_y * {grid.tile_size}, z) BETWEEN {rows[0]} AND {rows[-1]}"
     return draw_mosaic(cells, levels, grid).where(starts_in_band)

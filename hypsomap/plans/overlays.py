@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hypsomap.grid import TILE_KEY, TILE_POSITION, Grid
+from hypsomap.functions.cells import owning_cell
+from hypsomap.grid import TILE_POSITION, Grid
 from hypsomap.operators import styles
 from hypsomap.operators.tiling import TILE_COLUMNS
 from hypsomap.plans._inputs import terrain
+from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
+from hypsomap.sinks.tiles import TileTable
 from hypsomap.sources.tables import Source, read_table
+from hypsomap.terrain import viewsheds
 from hypsomap.terrain.coastlines import coastline_points
 from hypsomap.terrain.contours import trace_contours
 from hypsomap.terrain.meshes import build_meshes
@@ -30,7 +34,7 @@ def build_palette_tiles(
 def build_height_tiles(spark: SparkSession, source: Source, output: str | None = None, *, side: int = 121) -> DataFrame:
     """Write ``height_tiles``, which carry altitudes so that a browser can colour and query the terrain."""
     tiles = styles.draw_heights(terrain(spark, source), grid=Grid(side))
-    published = Output(spark, output).publish("height_tiles", tiles, TILE_KEY)
+    published = _publish_tiles(spark, output, "height_tiles", tiles)
     return published.selectExpr(*TILE_POSITION, "min_altitude", "max_altitude", *_IMAGE)
 
 
@@ -39,7 +43,7 @@ def build_hillshade_tiles(
 ) -> DataFrame:
     """Write ``hillshade_tiles``, a shaded relief to lay over the mosaic, without seams at any border."""
     tiles = draw_hillshade(terrain(spark, source), Grid(side))
-    return Output(spark, output).publish("hillshade_tiles", tiles, TILE_KEY).selectExpr("tile_y", "tile_x", *_IMAGE)
+    return _publish_tiles(spark, output, "hillshade_tiles", tiles).selectExpr("tile_y", "tile_x", *_IMAGE)
 
 
 def build_overviews_to_root(
@@ -47,7 +51,7 @@ def build_overviews_to_root(
 ) -> DataFrame:
     """Write ``overview_tiles``: smooth levels, each averaged from the last, until the world fits one tile."""
     tiles = styles.draw_overviews(terrain(spark, source), Grid(side))
-    return Output(spark, output).publish("overview_tiles", tiles, TILE_KEY).selectExpr(*TILE_COLUMNS)
+    return _publish_tiles(spark, output, "overview_tiles", tiles).selectExpr(*TILE_COLUMNS)
 
 
 def compress_tiles_lossy(
@@ -55,7 +59,7 @@ def compress_tiles_lossy(
 ) -> DataFrame:
     """Write ``light_tiles``: the mosaic in a few dozen colours, each close to the true one."""
     tiles = styles.draw_indexed(terrain(spark, source), tolerance, Grid(side))
-    return Output(spark, output).publish("light_tiles", tiles, TILE_KEY).drop("layer", "z", "row_key")
+    return _publish_tiles(spark, output, "light_tiles", tiles).select(tiles.drop("layer", "z", "row_key").columns)
 
 
 def build_terrain_meshes(
@@ -91,3 +95,24 @@ def trace_coastlines(spark: SparkSession, source: Source, output: str | None = N
     points = coastline_points(terrain(spark, source), Blocks(Grid(side)))
     published = Output(spark, output).publish("coastlines", points, (*line, "point_no"))
     return published.where("point_no = 0").selectExpr(*line, "n_segments", "is_ring")
+
+
+def summit_viewsheds(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    mast_m: float = 30,
+    reach: int = 100,
+    side: int = 121,
+) -> DataFrame:
+    """Count the ground within ``reach`` pixels that a mast on each cell's summit sees; write ``visible_pixels``."""
+    masts = checkpoint(viewsheds.summit_viewsheds(terrain(spark, source), mast_m, reach, Grid(side)))
+    Output(spark, output).publish("visible_pixels", viewsheds.visible_pixels(masts, reach), ("gy", "gx"))
+    return masts.withColumn("cell", owning_cell(Grid(side))).selectExpr(
+        "cell", "gy", "gx", "altitude", "n_targets", "bigint(size(visible)) AS n_visible"
+    )
+
+
+def _publish_tiles(spark: SparkSession, output: str | None, name: str, tiles: DataFrame) -> DataFrame:
+    return TileTable.of(Output(spark, output), name).replace(tiles).read()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hypsomap.functions.cells import ON_THE_GLOBE, cell_name
 from hypsomap.grid import Grid
 from hypsomap.operators import comparisons
-from hypsomap.operators.deliveries import check_files, current_records, newest_per_cell
+from hypsomap.operators.deliveries import check_files, newest_per_cell
 from hypsomap.operators.tiling import describe_fragments
-from hypsomap.plans._inputs import file_delivery, terrain
+from hypsomap.plans._inputs import file_delivery, packed_delivery, terrain
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
 from hypsomap.sources.tables import Source, read_table
@@ -60,8 +60,7 @@ def redelivery_changes(spark: SparkSession, source: Source, *, side: int = 121)
 
 def reconcile_sources(spark: SparkSession, source: Source, *, side: int = 121) -> DataFrame:
     """Compare the height files with the packed export cell by cell, before the map switches between them."""
-    records = current_records(read_table(spark, source, "packed_rasters"))
-    return comparisons.compare_sources(terrain(spark, source), records, Grid(side))
+    return comparisons.compare_sources(terrain(spark, source), packed_delivery(spark, source).rasters, Grid(side))
 
 
 def misnamed_copies(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsomap.functions.keys import KNOWN_LEVEL, ancestors
-from hypsomap.grid import TILE_KEY, TILE_POSITION
+from hypsomap.grid import TILE_KEY, TILE_POSITION, Grid
 from hypsomap.operators import presence, viewports
 from hypsomap.operators.requests import FALLBACK, HIT, IS_KEYED, MISS, lookup_tiles, status_sql
 from hypsomap.operators.skew import Lookup
 from hypsomap.operators.store import accepted_writes, current_tiles
 from hypsomap.operators.tiling import with_row_key
 from hypsomap.operators.traffic import entries_as_of
+from hypsomap.plans._inputs import logged_demand, logged_requests
+from hypsomap.plans._outputs import publish_responses
 from hypsomap.plans.builds import build_cell_tiles
-from hypsomap.plans._inputs import logged_requests
+from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint_and_measure
 from hypsomap.runtime.tasks import spread
-from hypsomap.sinks.table import Output, Table
-from hypsomap.sources.tables import Source, read_table
+from hypsomap.sinks.table import Output
+from hypsomap.sources.tables import Source, read_table, store_grid
 
 
 def serve_tile_requests(
@@ -24,10 +26,11 @@ def serve_tile_requests(
 ) -> DataFrame:
     """Answer every logged request from the store and write ``responses``: the tile, or else the fallback."""
     tiles = current_tiles(read_table(spark, source, "stored_tiles"), "version_id", "png")
-    responses = with_row_key(lookup_tiles(logged_requests(spark, source), tiles, fallback)).selectExpr(
+    answered = lookup_tiles(logged_requests(spark, source), tiles, fallback, demand=logged_demand(spark, source))
+    responses = with_row_key(answered).selectExpr(
         "request_id", "row_key", "status", "content_type", "version_id", "n_bytes", "sha256", "body"
     )
-    return _publish_responses(Output(spark, output), responses).drop("body")
+    return publish_responses(Output(spark, output), responses).drop("body")
 
 
 def publish_and_serve_cells(
@@ -35,30 +38,38 @@ def publish_and_serve_cells(
 ) -> DataFrame:
     """Run the whole chain: draw the cell ``tiles``, then write ``responses`` to the viewer from that table."""
     out = Output(spark, output)
-    published = build_cell_tiles(spark, source, out.path)
+    published, demand = run_together(
+        spark, lambda: build_cell_tiles(spark, source, out.path), lambda: logged_demand(spark, source)
+    )
     tiles = published.selectExpr("'cell' AS layer", *TILE_POSITION, "side", "checksum", "png")
     requests = logged_requests(spark, source).where("layer = 'cell'")
-    responses = with_row_key(lookup_tiles(requests, tiles, fallback)).selectExpr(
+    responses = with_row_key(lookup_tiles(requests, tiles, fallback, demand=demand)).selectExpr(
         "request_id", "row_key", "status", "side", "checksum", "content_type", "body"
     )
-    return _publish_responses(out, responses).drop("content_type", "body")
+    return publish_responses(out, responses).drop("content_type", "body")
 
 
-def viewport_requests(spark: SparkSession, source: Source) -> DataFrame:
+def viewport_requests(spark: SparkSession, source: Source, *, side: int = 121, tile_size: int = 256) -> DataFrame:
     """Expand map views into the URLs of the tiles that each needs, on the mosaic or the Mercator grid."""
-    return viewports.viewport_requests(read_table(spark, source, "viewports"))
+    return viewports.viewport_requests(read_table(spark, source, "viewports"), Grid(side, tile_size))
 
 
 def serve_viewports(
-    spark: SparkSession, source: Source, output: str | None = None, *, fallback: bytes = FALLBACK
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    fallback: bytes = FALLBACK,
+    side: int | None = None,
+    tile_size: int | None = None,
 ) -> DataFrame:
     """Write ``responses`` for all tiles of every view, and report how complete each view is."""
     views = read_table(spark, source, "viewports")
     tiles = current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LEVEL), "png")
-    requests = spread(viewports.viewport_requests(views), "viewport_id")
+    requests = spread(viewports.viewport_requests(views, store_grid(spark, source, side, tile_size)), "viewport_id")
     responses = lookup_tiles(requests, tiles, fallback, "viewport_id")
     return (
-        _publish_responses(Output(spark, output), responses.drop("url", "sha256"))
+        publish_responses(Output(spark, output), responses.drop("url", "sha256"))
         .selectExpr("viewport_id", "status", "n_bytes")
         .unionByName(views.selectExpr("viewport_id", f"{viewports.IS_USABLE} AS usable"), allowMissingColumns=True)
         .groupBy("viewport_id")
@@ -72,11 +83,14 @@ def serve_viewports(
     )
 
 
-def render_snapshots(spark: SparkSession, source: Source) -> DataFrame:
+def render_snapshots(
+    spark: SparkSession, source: Source, *, side: int | None = None, tile_size: int | None = None
+) -> DataFrame:
     """Render each view of which a picture was ordered, by stitching and cropping stored tiles."""
-    views = viewports.usable_views(read_table(spark, source, "viewports").where("snapshot"))
+    grid = store_grid(spark, source, side, tile_size)
+    views = viewports.usable_views(read_table(spark, source, "viewports").where("snapshot"), grid)
     tiles = current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LEVEL), "png")
-    return viewports.render_views(views, tiles).selectExpr(
+    return viewports.render_views(views, tiles, grid.tile_size).selectExpr(
         "viewport_id", "width", "height", "n_tiles_used", "n_pixels", "checksum", "png"
     )
 
@@ -135,9 +149,3 @@ def tile_presence_filter(spark: SparkSession, source: Source, output: str | None
     asked = logged_requests(spark, source).where(IS_KEYED).groupBy(*TILE_KEY).agg(F.expr("count(*) AS n_requests"))
     answers = presence.ask_filter(asked, summary.read(), summary.notes["n_blocks"])
     return answers.selectExpr("*", f"{n_blocks * presence.BLOCK_BYTES}L AS summary_bytes")
-
-
-def _publish_responses(out: Output, responses: DataFrame) -> DataFrame:
-    """With a large dictionary, Parquet stores an image that answers many requests once per row group."""
-    options = {"parquet.dictionary.page.size": 32 << 20, "parquet.enable.dictionary#request_id": False}
-    return Table(out.spark, out.folder("responses"), options=options).replace(responses).read()

@@ -6,11 +6,13 @@ a map that came out wrong or to go on from there in SQL.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hypsomap.grid import CELL_LEVEL, TILE_KEY
+from hypsomap.grid import CELL_LEVEL, TILE_KEY, Grid
 from hypsomap.operators import deliveries, images, pixels, rasters, requests, tiling
 from hypsomap.operators.store import current_tiles
-from hypsomap.plans._inputs import logged_requests, terrain
-from hypsomap.sources.tables import Source, read_table
+from hypsomap.plans._inputs import logged_demand, logged_requests, terrain
+from hypsomap.sources.folders import load_files
+from hypsomap.sources.sequence_files import read_splits, scan_records
+from hypsomap.sources.tables import Source, is_parquet, read_table
 
 
 def locate_cells(spark: SparkSession, source: Source, *, errors: str = "drop") -> DataFrame:
@@ -22,13 +24,17 @@ def decode_samples(
     spark: SparkSession, source: Source, *, sample_type: str = "int16", errors: str = "drop"
 ) -> DataFrame:
     """Decode each height file into an array of samples."""
-    files = read_table(spark, source, "raster_files").select("path", "content")
+    files = load_files(read_table(spark, source, "raster_files")).select("path", "content")
     return rasters.decode_samples(files, sample_type=sample_type, errors=errors)
 
 
 def unpack_rasters(spark: SparkSession, source: Source, *, errors: str = "drop") -> DataFrame:
-    """Unpack each packed record into an array of 32-bit samples."""
-    records = read_table(spark, source, "packed_rasters").dropDuplicates(["record_id"])
+    """Unpack each packed record into an array of 32-bit samples. In SequenceFiles, each file numbers its own."""
+    if is_parquet(source, "packed_rasters"):
+        records = read_table(spark, source, "packed_rasters").dropDuplicates(["record_id"])
+    else:
+        entries = scan_records(read_splits(spark, source, "packed_rasters")).where("problem IS NULL")
+        records = entries.selectExpr("bigint(record_no) AS record_id", "record_key AS path", "payload")
     return rasters.unpack_rasters(records, errors=errors)
 
 
@@ -49,45 +55,50 @@ def explode_pixels(spark: SparkSession, source: Source) -> DataFrame:
     return pixels.explode_pixels(rasters.decode_samples(current)).selectExpr("cell", "row", "col", "altitude")
 
 
-def place_pixels(spark: SparkSession, source: Source) -> DataFrame:
+def place_pixels(spark: SparkSession, source: Source, *, side: int = 121) -> DataFrame:
     """Give every sample that the mosaic uses its position in the world."""
-    return _world(spark, source).selectExpr("cell", "row", "col", "gy", "gx", "altitude")
+    return _world(spark, source, side).selectExpr("cell", "row", "col", "gy", "gx", "altitude")
 
 
-def classify_elevation(spark: SparkSession, source: Source) -> DataFrame:
+def classify_elevation(spark: SparkSession, source: Source, *, side: int = 121) -> DataFrame:
     """Tell the altitude band of every world pixel."""
-    return pixels.classify_elevation(_world(spark, source)).selectExpr("gy", "gx", "altitude", "band")
+    return pixels.classify_elevation(_world(spark, source, side)).selectExpr("gy", "gx", "altitude", "band")
 
 
-def colorize(spark: SparkSession, source: Source, *, upper_band: str = "linear") -> DataFrame:
+def colorize(spark: SparkSession, source: Source, *, upper_band: str = "linear", side: int = 121) -> DataFrame:
     """Tell the colour of every world pixel."""
-    return pixels.colorize(_world(spark, source), upper_band=upper_band).selectExpr("gy", "gx", "altitude", "argb")
+    coloured = pixels.colorize(_world(spark, source, side), upper_band=upper_band)
+    return coloured.selectExpr("gy", "gx", "altitude", "argb")
 
 
-def expand_levels(spark: SparkSession, source: Source) -> DataFrame:
+def expand_levels(spark: SparkSession, source: Source, *, side: int = 121) -> DataFrame:
     """Repeat every world pixel for each coarser level, with the factor by which that shrinks it."""
-    return pixels.expand_levels(_world(spark, source).selectExpr("gy", "gx", "altitude"))
+    return pixels.expand_levels(_world(spark, source, side).selectExpr("gy", "gx", "altitude"))
 
 
-def assign_tiles(spark: SparkSession, source: Source, *, tile_size: int = 256) -> DataFrame:
+def assign_tiles(spark: SparkSession, source: Source, *, side: int = 121, tile_size: int = 256) -> DataFrame:
     """Tell the full-resolution tile of every world pixel and its place there."""
-    return pixels.assign_tiles(_world(spark, source).selectExpr("gy", "gx", "altitude"), tile_size)
+    return pixels.assign_tiles(_world(spark, source, side).selectExpr("gy", "gx", "altitude"), tile_size)
 
 
-def merge_fragments(spark: SparkSession, source: Source, *, z: int = 0) -> DataFrame:
+def merge_fragments(
+    spark: SparkSession, source: Source, *, z: int = 0, side: int = 121, tile_size: int = 256
+) -> DataFrame:
     """Gather the world pixels under each tile of a level from all cells that it covers."""
-    tiled = pixels.assign_tiles(pixels.expand_levels(_world(spark, source), [z]))
-    return pixels.merge_fragments(pixels.tile_fragments(tiled))
+    return pixels.merge_fragments(pixels.raster_fragments(terrain(spark, source), z, Grid(side, tile_size)))
 
 
-def rasterize_tiles(spark: SparkSession, source: Source) -> DataFrame:
+def rasterize_tiles(spark: SparkSession, source: Source, *, side: int = 121, tile_size: int = 256) -> DataFrame:
     """Paint the gathered pixels of each full-resolution tile on its canvas."""
-    return images.rasterize_tiles(merge_fragments(spark, source))
+    return images.rasterize_tiles(merge_fragments(spark, source, side=side, tile_size=tile_size), tile_size)
 
 
-def shrink_tiles(spark: SparkSession, source: Source, *, z: int = 1, method: str = "nearest") -> DataFrame:
+def shrink_tiles(
+    spark: SparkSession, source: Source, *, z: int = 1, method: str = "nearest", side: int = 121, tile_size: int = 256
+) -> DataFrame:
     """Paint the tiles of a coarser level with all their world pixels, and shrink them to the tile size."""
-    return images.shrink_tiles(images.rasterize_tiles(merge_fragments(spark, source, z=z)), method=method)
+    fragments = merge_fragments(spark, source, z=z, side=side, tile_size=tile_size)
+    return images.shrink_tiles(images.rasterize_tiles(fragments, tile_size), tile_size, method)
 
 
 def rasterize_cells(spark: SparkSession, source: Source, *, transpose: bool = False) -> DataFrame:
@@ -117,9 +128,10 @@ def resolve_requests(
 def lookup_tiles(spark: SparkSession, source: Source, *, fallback: bytes = requests.FALLBACK) -> DataFrame:
     """Give every logged request its response, body included, without writing anything."""
     tiles = current_tiles(read_table(spark, source, "stored_tiles"), "png")
-    responses = tiling.with_row_key(requests.lookup_tiles(logged_requests(spark, source), tiles, fallback))
+    log, demand = logged_requests(spark, source), logged_demand(spark, source)
+    responses = tiling.with_row_key(requests.lookup_tiles(log, tiles, fallback, demand=demand))
     return responses.selectExpr("request_id", "row_key", "status", "content_type", "body")
 
 
-def _world(spark: SparkSession, source: Source) -> DataFrame:
-    return pixels.world_pixels(terrain(spark, source))
+def _world(spark: SparkSession, source: Source, side: int) -> DataFrame:
+    return pixels.world_pixels(terrain(spark, source), Grid(side))

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hypsomap.functions.clock import moment
+from hypsomap.functions.columns import by_source
 from hypsomap.functions.keys import KNOWN_LAYER, fingerprint
-from hypsomap.grid import CELL_LEVEL, TILE_KEY, TILE_POSITION
-from hypsomap.operators import store, stored_images
-from hypsomap.operators.deliveries import current_listing
+from hypsomap.grid import TILE_KEY, TILE_POSITION
+from hypsomap.operators import repairs, store, stored_images
+from hypsomap.operators.deliveries import current_listing, triage_files, with_content
 from hypsomap.operators.store import PNG_BYTES, current_tiles, last_writes
-from hypsomap.operators.tiling import TILE_COLUMNS, tiles_of_cells, with_row_key
+from hypsomap.operators.tiling import TILE_COLUMNS, with_row_key
+from hypsomap.plans._outputs import open_tiles
 from hypsomap.runtime.session import run_together
+from hypsomap.runtime.storage import checkpoint
 from hypsomap.runtime.tasks import spread
+from hypsomap.sinks.archive import TileArchive
 from hypsomap.sinks.folders import write_files
-from hypsomap.sinks.table import Output, Table
-from hypsomap.sources.folders import read_files
-from hypsomap.sources.tables import SCHEMAS, Source, has_table, read_table
+from hypsomap.sinks.table import Output
+from hypsomap.sinks.tiles import TileTable
+from hypsomap.sources.folders import scan_files
+from hypsomap.sources.tables import Source, read_table, store_grid
 
 
 def split_valid_tiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -30,8 +36,8 @@ def replace_tile_table(spark: SparkSession, source: Source, output: str | None =
     """Replace all of ``tiles`` with the last accepted write of each key. A failed run changes nothing."""
     out = Output(spark, output)
     accepted, rejects = _sorted_writes(spark, source)
-    tiles, _ = run_together(spark, lambda: _open_tiles(spark, source, out), lambda: out.set_aside(rejects))
-    tiles.replace(with_row_key(last_writes(accepted, "write_id", "written_at", "png")))
+    tiles, _ = run_together(spark, lambda: open_tiles(source, out), lambda: out.set_aside(rejects))
+    tiles.replace(last_writes(accepted, "write_id", "written_at", "png"))
     return _described(tiles.read(), "row_key", "write_id", "written_at")
 
 
@@ -42,14 +48,54 @@ def upsert_tiles(spark: SparkSession, source: Source, output: str | None = None)
     """
     out = Output(spark, output)
     accepted, rejects = _sorted_writes(spark, source)
-    tiles, _ = run_together(spark, lambda: _open_tiles(spark, source, out), lambda: out.set_aside(rejects))
-    tiles.upsert(with_row_key(store.winning_writes(accepted, tiles.read())))
-    return _described(tiles.read(), "coalesce(outcome, 'kept') AS outcome", "written_at")
+    tiles, _ = run_together(spark, lambda: open_tiles(source, out), lambda: out.set_aside(rejects))
+    tiles.upsert(store.winning_writes(accepted, tiles.read()))
+    return _described(tiles.read(), "if(outcome IN ('inserted', 'updated'), outcome, 'kept') AS outcome", "written_at")
 
 
-def compact_tile_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Rewrite ``tiles`` in key order with its upserts folded in, so that a lookup opens few files."""
-    return _described(_open_tiles(spark, source, Output(spark, output)).compact().read())
+def repair_tile_store(
+    spark: SparkSession, source: Source, output: str | None = None, *, run_at: str = "2024-04-01 00:00"
+) -> DataFrame:
+    """Bring ``tiles`` up to date: merge the writes, then draw what is missing, damaged or stale in any layer.
+
+    Drawn tiles are dated ``run_at``, in UTC. The repaired table is then checked: ``audit`` describes each of its
+    images, and ``still_stale`` lists the tiles whose terrain is newer even than that.
+    """
+    out, files = Output(spark, output), read_table(spark, source, "raster_files")
+    accepted, refused = _sorted_writes(spark, source)
+    refused = refused.withColumnRenamed("verdict", "reason")
+    rejects = by_source({"tile_writes": refused, "raster_files": triage_files(files).rejects})
+    tiles, _ = run_together(spark, lambda: open_tiles(source, out), lambda: out.set_aside(rejects))
+    tiles.upsert(store.winning_writes(accepted, tiles.read()))
+
+    def inspected() -> DataFrame:
+        return stored_images.inspect_images(tiles.read().select(*TILE_KEY, "version_id", "written_at", "side", "png"))
+
+    grid, cells = tiles.grid(), checkpoint(current_listing(files))
+    called_for = checkpoint(repairs.tiles_called_for(cells, grid, with_mercator=True))
+    needed = checkpoint(repairs.needed_repairs(called_for, inspected()))
+    shown = cells.join(called_for.join(needed, list(TILE_KEY)), ["lat", "lon"], "left_semi")
+    drawn = repairs.draw_repairs(needed, checkpoint(with_content(shown, files)), grid)
+    tiles.upsert(drawn.withColumn("written_at", moment(run_at)))
+
+    audit, _ = run_together(
+        spark,
+        lambda: out.publish("audit", inspected(), TILE_KEY),
+        lambda: out.publish("still_stale", repairs.outdated_tiles(called_for, tiles.read()), TILE_KEY),
+    )
+    is_drawn = "outcome IN ('missing', 'damaged', 'stale')"
+    return (
+        tiles.read()
+        .select(*TILE_KEY, "outcome", "png")
+        .join(audit, list(TILE_KEY))
+        .selectExpr(
+            *TILE_KEY,
+            f"CASE WHEN {is_drawn} THEN outcome WHEN width IS NULL THEN 'unrepairable' ELSE 'kept' END AS outcome",
+            "written_at",
+            f"if({is_drawn}, NULL, sha2(png, 256)) AS kept_sha256",
+            *("n_pixels", "checksum", "png"),
+        )
+    )
 
 
 def get_tile(
@@ -123,20 +169,28 @@ def export_tile_folder(spark: SparkSession, source: Source, output: str | None =
     files = tiles.selectExpr("concat(layer, '/', row_key, '.png') AS path", "png AS content")
     folder = Output(spark, output).folder("site")
     write_files(spread(files, "path"), folder)
-    found = read_files(spark, folder, "*.png", depth=3).withColumns(fingerprint("content"))
+    found = scan_files(spark, folder, "*.png", depth=3).withColumns(fingerprint("content"))
     return found.selectExpr("path AS file_path", "n_bytes", "sha256")
 
 
+def build_tile_archive(
+    spark: SparkSession, source: Source, output: str | None = None, *, file_bytes: int = 65536
+) -> DataFrame:
+    """Pack the current tiles into the files of ``archive``, and fetch each again through its index."""
+    tiles = with_row_key(current_tiles(read_table(spark, source, "stored_tiles"), "png"))
+    archive = TileArchive(spark, Output(spark, output).folder("archive")).replace(tiles, file_bytes)
+    return _described(archive.read(archive.index()), "row_key", "file_no", "byte_offset")
+
+
 def shrink_stored_tiles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Derive the coarser mosaic levels from stored full-resolution images, when the rasters are gone.
 
     They are upserted into ``shrunk_tiles``, a copy of the store's current tiles.
     """
     stored = read_table(spark, source, "stored_tiles")
-    copy = Output(spark, output).table("shrunk_tiles", TILE_KEY)
-    copy.replace(with_row_key(current_tiles(stored, "side", "png", "written_at")))
-    shrunk = stored_images.shrink_images(copy.read().where("layer = 'mosaic' AND z = 0"))
-    copy.upsert(shrunk.withColumn("written_at", F.current_timestamp()))
+    copy = TileTable.of(Output(spark, output), "shrunk_tiles")
+    copy.replace(current_tiles(stored, "version_id", "side", "png", "written_at"))
+    copy.upsert(stored_images.shrink_images(copy.layer("mosaic").where("z = 0")))
     return copy.read().where("n_sources IS NOT NULL").selectExpr(*TILE_COLUMNS, "n_sources")
 
 
@@ -145,19 +199,13 @@ def pyramid_holes(spark: SparkSession, source: Source) -> DataFrame:
     return store.missing_ancestors(read_table(spark, source, "stored_tiles"))
 
 
-def stale_tiles(spark: SparkSession, source: Source) -> DataFrame:
+def stale_tiles(
+    spark: SparkSession, source: Source, *, side: int | None = None, tile_size: int | None = None
+) -> DataFrame:
     """List the cell and mosaic tiles that are missing, or older than the terrain that they show."""
     cells = current_listing(read_table(spark, source, "raster_files"))
-    called_for = tiles_of_cells(cells).selectExpr("'mosaic' AS layer", *TILE_POSITION, "modified_at").union(
-        cells.selectExpr("'cell'", str(CELL_LEVEL), "lat + 90", "lon + 180", "modified_at")
-    )
-    written = read_table(spark, source, "stored_tiles").groupBy(*TILE_KEY).agg(F.expr("max(written_at) AS written_at"))
-    return (
-        called_for.join(written, list(TILE_KEY), "left")
-        .where("written_at IS NULL OR written_at < modified_at")
-        .groupBy(*TILE_KEY, F.expr("if(written_at IS NULL, 'missing', 'stale') AS reason"), "written_at")
-        .agg(F.expr("max(modified_at) AS source_at"), F.expr("int(count(*)) AS n_newer_cells"))
-    )
+    called_for = repairs.tiles_called_for(cells, store_grid(spark, source, side, tile_size))
+    return repairs.outdated_tiles(called_for, read_table(spark, source, "stored_tiles"))
 
 
 def tile_write_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -172,17 +220,5 @@ def _sorted_writes(spark: SparkSession, source: Source) -> tuple[DataFrame, Data
     return accepted, rejects.dropDuplicates(["write_id"])
 
 
-def _open_tiles(spark: SparkSession, source: Source, out: Output) -> Table:
-    """The table ``tiles``. A new one starts out with the current tiles of the store's dump, if there is one."""
-    tiles = out.table("tiles", TILE_KEY)
-    if not tiles.exists:
-        if has_table(source, "stored_tiles"):
-            dump = read_table(spark, source, "stored_tiles")
-        else:
-            dump = spark.createDataFrame([], SCHEMAS["stored_tiles"])
-        tiles.replace(with_row_key(current_tiles(dump, "written_at", "png")))
-    return tiles
-
-
 def _described(tiles: DataFrame, *columns: str) -> DataFrame:
     return tiles.withColumns(fingerprint("png")).selectExpr(*TILE_KEY, *columns, "n_bytes", "sha256")

@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 
+DRAFT_PREFIX = ".draft-"
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -39,7 +41,7 @@ def create_whole(uri: str) -> Iterator[pa.NativeFile]:
     """
     files, path = locate(uri)
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
     files.create_dir(folder)
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream

@@ -1,6 +1,9 @@
 """Folders of ordinary files, written by the tasks that hold their content."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hypsomap.formats import sequence_file
 from hypsomap.formats.samples import pack, read_raster
@@ -8,10 +11,33 @@ from hypsomap.functions.cells import cell_name
 from hypsomap.runtime.files import create_whole
 from hypsomap.runtime.storage import Folder
 from hypsomap.runtime.tasks import map_groups, map_rows
+from hypsomap.sinks.table import Table
 
 PACKED_VALUE_CLASS = "hypsomap.PackedRaster"
 
 
+class Export:
+    """A set of files that is replaced whole: each goes to a new folder, and the commit of its index names that."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+        self._root = Folder(spark, path).uri()
+        self._index = Table(spark, f"{self._root}/index", key)
+
+    def folder(self) -> str:
+        """Where the files of the last complete export are. A path that holds no export stands for itself."""
+        return f"{self._root}/{self._index.notes['files']}" if self._index.exists else self._root
+
+    def index(self) -> DataFrame:
+        return self._index.read()
+
+    def new_folder(self) -> str:
+        return Folder(self._index.spark, f"{self._root}/files-{uuid.uuid4().hex}").create().uri()
+
+    def commit(self, folder: str, index: DataFrame) -> None:
+        """Compute ``index``, which may be what writes the files, and then make ``folder`` the current one."""
+        self._index.replace(index, files=folder.rpartition("/")[2])
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its relative ``path`` below ``folder``. Paths must be unique."""
     root = Folder(files.sparkSession, folder).create().uri()
@@ -23,25 +49,23 @@ def write_files(files: DataFrame, folder: str) -> None:
             stream.write(file["content"])
         return ()
 
-    _run(map_rows(files.select("path", "content"), write, "path string"))
+    map_rows(files.select("path", "content"), write, "path string").write.format("noop").mode("append").save()
 
 
 def write_sequence_files(
-    rasters: DataFrame, folder: str, degrees: int = 5, compress: bool = False, value_class: str = PACKED_VALUE_CLASS
-) -> None:
-    """Pack one raster per cell into one SequenceFile per square of ``degrees``, named after its corner."""
-    root = Folder(rasters.sparkSession, folder).create().uri()
+    rasters: DataFrame, path: str, degrees: int = 5, compress: bool = False, value_class: str = PACKED_VALUE_CLASS
+) -> str:
+    """Export one raster per cell as one SequenceFile per square of ``degrees``, and return their folder."""
+    export = Export(rasters.sparkSession, path)
+    root = export.new_folder()
 
     def write(key, cells):
         records = ((cell["cell"], pack(read_raster(cell))) for cell in cells.sort_by("cell").to_pylist())
         with create_whole(f"{root}/{key['square']}.seq") as stream:
             sequence_file.write(stream, records, value_class, compress)
-        return ()
+        yield {"path": f"{key['square']}.seq", "n_records": len(cells)}
 
     square = cell_name(f"(lat - pmod(lat, {degrees}))", f"(lon - pmod(lon, {degrees}))")
     squares = rasters.select("cell", "side", "content", square.alias("square"))
-    _run(map_groups(squares, ["square"], write, "square string"))
-
-
-def _run(writes: DataFrame) -> None:
-    writes.write.format("noop").mode("append").save()
+    export.commit(root, map_groups(squares, ["square"], write, "path string, n_records int"))
+    return root

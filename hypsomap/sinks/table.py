@@ -22,6 +22,9 @@ from hypsomap.runtime.storage import Folder, scratch_folder
 # Upserts are folded into the rest of the table once this many have piled up.
 MAX_PATCHES = 16
 
+# Spark finds partitions in several folders only if those are named like partitions themselves.
+_CHANGE = "change"
+
 _WRITE_OPTIONS = {
     # Rows can be megabytes wide, so the writer must not wait for a hundred before it checks its buffers.
     "parquet.page.size.row.check.min": "4",
@@ -37,6 +40,7 @@ class Commit:
     made_at: float = 0.0
     schema: dict | None = None
     key: Sequence[str] = ()
+    partition: str | None = None
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     patch_key_bytes: int = 0
@@ -48,16 +52,23 @@ class Table:
     """A table at ``path`` with one writer at a time, which passes ``options`` on to Parquet.
 
     Each change takes keyword ``notes`` that are committed with it, so that a restarted job can tell from
-    ``notes`` how far it had come.
+    ``notes`` how far it had come. With a ``partition`` column, each of its values gets a subfolder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), options: Mapping | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        options: Mapping | None = None,
+        partition: str | None = None,
+    ):
         self.spark, self.path = spark, str(path).rstrip("/")
         self._options = {**_WRITE_OPTIONS, **(options or {})}
         self._commits = Folder(spark, f"{self.path}/commits")
         latest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
         self.commit = Commit(**json.loads(self._commits.read(latest))) if latest else Commit()
-        self.key = list(key or self.commit.key)
+        self.key, self.partition = list(key or self.commit.key), partition or self.commit.partition
 
     @property
     def exists(self) -> bool:
@@ -81,7 +92,7 @@ class Table:
         if may_broadcast(self.spark, self.commit.patch_key_bytes):
             newest, keys = F.broadcast(newest), F.broadcast(keys)
         untouched = rows.join(keys, self.key, "left_anti")
-        if len(self.commit.patches) > 1:
+        if len({name.partition("/")[0] for name in self.commit.patches}) > 1:
             patches = patches.join(newest, [*self.key, "_commit"], "left_semi")
         return untouched.unionByName(patches.drop("_commit")).selectExpr(*schema.names)
 
@@ -91,13 +102,25 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> "Table":
         """Make ``rows`` the whole table, creating it if need be."""
+        rows = self.complete(rows)
         folder, schema = self._write(rows), rows.schema.jsonValue()
         return self._commit(folder, schema=schema, folders=[folder], patches=[], patch_key_bytes=0, notes=notes)
 
+    def replace_partitions(self, prefix: str, rows: DataFrame, **notes) -> "Table":
+        """Let ``rows`` take the place of the partitions whose values start with ``prefix``. Only they are written."""
+        if not self.exists:
+            return self.replace(rows, **notes)
+        rows = self.complete(rows)
+        schema, folder = self._schema_with(rows), self._write(rows)
+        folders, patches = (self._apart_from(prefix, names) for names in (self.commit.folders, self.commit.patches))
+        notes = self.notes | notes
+        return self._commit(folder, schema=schema, folders=[*folders, folder], patches=patches, notes=notes)
+
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add rows whose keys, if the table has any, are new."""
         if not self.exists:
             return self.replace(rows, **notes)
+        rows = self.complete(rows)
         schema, folder = self._schema_with(rows), self._write(rows)
         return self._commit(folder, schema=schema, folders=[*self.commit.folders, folder], notes=self.notes | notes)
 
@@ -108,10 +131,11 @@ class Table:
         if not self.exists:
             return self.replace(rows, **notes)
         if len(self.commit.patches) >= MAX_PATCHES:
-            self.compact()
+            self._fold_patches()
+        rows = self.complete(rows)
         schema, observation = self._schema_with(rows), Observation()
         numbered = rows.selectExpr("*", f"{self.commit.number + 1}L AS _commit")
-        patch = self._write(numbered.observe(observation, broadcast_size(rows.select(self.key)).alias("key_bytes")))
+        patch = self._write(numbered, observation)
         return self._commit(
             patch,
             schema=schema,
@@ -120,10 +144,15 @@ class Table:
             notes=self.notes | notes,
         )
 
-    def compact(self) -> "Table":
-        """Rewrite the table as one folder in key order, so that a lookup opens few files."""
-        rows = self.read()
-        return self.replace(rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance"), **self.notes)
+    def merge_appends(self, count: int) -> "Table":
+        """Rewrite the folders of the last ``count`` appends as one. ``last_written`` stays what it was."""
+        older, latest = self.commit.folders[:-count], self.commit.folders[-count:]
+        merged = self._write(self._in_key_order(self._scan(latest, StructType.fromJson(self.commit.schema))))
+        return self._commit(self.commit.newest, folders=[*older, merged])
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are stored. Tables with a schema of their own fill in what is missing."""
+        return rows
 
     def folders(self) -> list[str]:
         """The folders of Parquet files that make up the table."""
@@ -132,13 +161,33 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and failed runs, for a retention policy to clear."""
         present = {f"{self.path}/data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
-        return sorted(present.difference(self.folders()))
+        used = (*self.commit.folders, *self.commit.patches, self.commit.newest)
+        return sorted(present.difference(f"{self.path}/data/{name.partition('/')[0]}" for name in used))
+
+    def _fold_patches(self) -> None:
+        self.replace(self._in_key_order(self.read()), **self.notes)
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key) if self.key and not self.partition else rows.hint("rebalance")
+
+    def _apart_from(self, prefix: str, folders: Sequence[str]) -> list[str]:
+        """The subfolders of ``folders`` for all partitions but those whose values start with ``prefix``."""
+        subfolders = [name for name in folders if "/" in name]
+        for folder in (name for name in folders if "/" not in name):
+            subfolders += (f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/data/{folder}").names())
+        return [name for name in subfolders if f"/{self.partition}={prefix}" not in name]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
+        paths = [f"{self.path}/data/{name}" for name in folders]
+        if not self.commit.partition:
+            return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(StructType(list(schema)).add(_CHANGE, "string"))
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths).selectExpr(*schema.names)
 
     def _schema_with(self, rows: DataFrame) -> dict:
         """The schema with any new columns of ``rows``. What a row was written without reads back as null."""
+        if self.partition != self.commit.partition:
+            raise ValueError(f"{self.path} is not partitioned by {self.partition}; it has to be replaced whole")
         schema = StructType.fromJson(self.commit.schema)
         for column in rows.schema:
             if column.name not in schema.names:
@@ -147,15 +196,21 @@ class Table:
                 raise ValueError(f"{self.path} has {held}, not {column.simpleString()}")
         return schema.jsonValue()
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, of_keys: Observation | None = None) -> str:
+        """Keys are measured after the shuffle, since Spark forgets what it observed before an empty one."""
         name = uuid.uuid4().hex
+        if self.partition:
+            name, rows = f"{_CHANGE}={name}", rows.hint("rebalance", self.partition)
+        if of_keys:
+            rows = rows.observe(of_keys, broadcast_size(rows.select(self.key)).alias("key_bytes"))
         ordered = rows.sortWithinPartitions(self.key) if self.key else rows
-        ordered.write.options(**self._options).parquet(f"{self.path}/data/{name}")
+        ordered.write.options(**self._options).parquet(f"{self.path}/data/{name}", partitionBy=self.partition)
         return name
 
     def _commit(self, newest: str, **changes) -> "Table":
         number = self.commit.number + 1
-        commit = replace(self.commit, number=number, made_at=time.time(), key=self.key, newest=newest, **changes)
+        layout = {"key": self.key, "partition": self.partition}
+        commit = replace(self.commit, number=number, made_at=time.time(), newest=newest, **layout, **changes)
         self._commits.publish(f"{number:012d}.json", json.dumps(asdict(commit)).encode())
         self.commit = commit
         return self

@@ -1,28 +1,27 @@
-"""Folder trees as tables. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden."""
+"""Folder trees as tables, listed and read by tasks.
+
+Spark's own file source passes over empty files and names that start with ``.`` or ``_``. A delivery must be able
+to use or report those too, so only the drafts that this library's lost tasks leave behind are hidden here.
+"""
 
 import fnmatch
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
-from hypsomap.runtime.files import locate
+from hypsomap.runtime.files import DRAFT_PREFIX, locate
 from hypsomap.runtime.storage import Folder
-from hypsomap.runtime.tasks import map_rows, spread
+from hypsomap.runtime.tasks import map_rows, schema_of, spread
 
-_ENTRIES = "path string, modified_at timestamp, length bigint, is_folder boolean"
+LISTED_FILES = "path string, modified_at timestamp, length bigint, uri string"
 
 # Folders down to this depth are shared out among tasks; deeper ones stay with the task that found them.
 SHARED_DEPTH = 2
 
-# By default a stream passes over files that are a week older than the newest; a late delivery may be.
-NO_FILE_TOO_OLD = "36500d"
-
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = SHARED_DEPTH) -> DataFrame:
-    """``path``, ``modified_at`` and ``length`` of every file below ``folder``, listed by tasks."""
-    root = Folder(spark, folder).uri()
+    """The relative ``path``, ``modified_at``, ``length`` and ``uri`` of every file below ``folder``."""
+    root, schema = Folder(spark, folder).uri(), f"{LISTED_FILES}, is_folder boolean"
 
     def children(entry):
         if not entry["is_folder"]:
@@ -31,11 +30,13 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = S
         files, path = locate(f"{root}/{entry['path']}".rstrip("/"))
         for info in files.get_file_info(fs.FileSelector(path)):
             is_folder = info.type == fs.FileType.Directory
-            if not info.base_name.startswith((".", "_")) and (is_folder or fnmatch.fnmatchcase(info.base_name, glob)):
+            if is_folder or (fnmatch.fnmatchcase(info.base_name, glob) and not info.base_name.startswith(DRAFT_PREFIX)):
+                relative = f"{entry['path']}/{info.base_name}".lstrip("/")
                 yield {
-                    "path": f"{entry['path']}/{info.base_name}".lstrip("/"),
+                    "path": relative,
                     "modified_at": None if is_folder else info.mtime_ns // 1_000_000 * 1000,
                     "length": info.size,
+                    "uri": f"{root}/{relative}",
                     "is_folder": is_folder,
                 }
 
@@ -45,43 +46,23 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = S
 
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     for _ in range(depth):
-        entries = spread(map_rows(entries, children, _ENTRIES), "path")
-    return map_rows(entries, descendants, _ENTRIES).drop("is_folder")
-
-
-def read_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = SHARED_DEPTH) -> DataFrame:
-    """``path`` and ``content`` of the files in a tree with too many of them for one machine to list."""
-    root = Folder(spark, folder).uri()
-
-    def read(entry):
-        files, path = locate(f"{root}/{entry['path']}")
-        with files.open_input_file(path) as stream:
-            yield {"path": entry["path"], "content": stream.read()}
-
-    paths = list_files(spark, folder, glob, depth).select("path")
-    return map_rows(spread(paths, "path"), read, "path string, content binary")
-
+        entries = spread(map_rows(entries, children, schema), "path")
+    return map_rows(entries, descendants, schema).drop("is_folder")
 
-def scan_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """One row per file below ``folder``: its relative ``path``, ``modified_at``, ``length`` and ``content``.
 
-    Spark's file source passes over empty files. They are listed separately, since a delivery must be able
-    to report them.
-    """
-    root = Folder(spark, folder).uri()
-    files = _load_files(spark.read.option("pathGlobFilter", glob), root).where("length > 0")
-    empty = list_files(spark, folder, glob).where("length = 0")
-    return files.unionByName(empty.withColumns({"length": F.expr("0L"), "content": F.lit(b"")}))
+def load_files(files: DataFrame) -> DataFrame:
+    """Replace each listed file's ``uri`` with its ``content``. Rows that hold their content are left as they are."""
 
+    def load(file):
+        system, path = locate(file["uri"])
+        with system.open_input_file(path) as stream:
+            yield {**file, "content": stream.read()}
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``scan_files`` as the files arrive, except for empty files."""
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD)
-    return _load_files(reader, Folder(spark, folder).uri())
+    if "uri" not in files.columns:
+        return files
+    return map_rows(spread(files, "uri"), load, schema_of(files, without=["uri"], plus="content binary"))
 
 
-def _load_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative_path = f"substr(path, {len(root) + 2}) AS path"
-    return files.selectExpr(relative_path, "modificationTime AS modified_at", "length", "content")
+def scan_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = SHARED_DEPTH) -> DataFrame:
+    """One row per file below ``folder``: its relative ``path``, ``modified_at``, ``length`` and ``content``."""
+    return load_files(list_files(spark, folder, glob, depth))

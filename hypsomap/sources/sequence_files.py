@@ -16,6 +16,7 @@ from hypsomap.formats.sequence_file import BadContainer, Reader
 from hypsomap.runtime.files import locate
 from hypsomap.runtime.storage import Folder, checkpoint
 from hypsomap.runtime.tasks import Record, map_rows, schema_of, spread
+from hypsomap.sinks.folders import Export
 from hypsomap.sources.folders import SHARED_DEPTH, list_files
 from hypsomap.sources.tables import Source, is_parquet, read_table, table_path
 
@@ -23,16 +24,16 @@ SPLIT_BYTES = 128 << 20
 
 _ENTRIES = (
     "path string, modified_at timestamp, start bigint, record_no int, codec_mode string, record_key string,"
-    " n_values int, n_bytes bigint, problem string"
+    " value_class string, n_values int, n_bytes bigint, problem string"
 )
-_NO_RECORD = dict.fromkeys(("record_no", "codec_mode", "record_key", "n_values", "n_bytes", "payload"))
+_NO_RECORD = dict.fromkeys(("record_no", "codec_mode", "record_key", "value_class", "n_values", "n_bytes", "payload"))
 
 
 def read_splits(spark: SparkSession, source: Source, name: str = "sequence_files") -> DataFrame:
-    """The splits of an input that is either a listing table or a folder of SequenceFiles."""
+    """The splits of an input that is a listing table, a folder of SequenceFiles or an export of such."""
     if is_parquet(source, name):
         return listing_splits(read_table(spark, source, name))
-    return folder_splits(spark, table_path(source, name))
+    return folder_splits(spark, Export(spark, table_path(source, name)).folder())
 
 
 def listing_splits(files: DataFrame) -> DataFrame:
@@ -127,6 +128,7 @@ def _entries(split: Record) -> Iterator[Record]:
                     "record_no": number,
                     "codec_mode": reader.mode,
                     "record_key": key,
+                    "value_class": reader.value_class,
                     "n_values": int.from_bytes(count, "big", signed=True) if len(count) == COUNT_BYTES else None,
                     "n_bytes": len(payload),
                     "payload": payload,

@@ -3,27 +3,33 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hypsomap.runtime.session import task_slots
-from hypsomap.runtime.storage import Folder
+from hypsomap.runtime.storage import Folder, checkpoint_and_measure
 from hypsomap.sinks.table import Output, Table
-from hypsomap.sources.folders import NO_FILE_TOO_OLD, stream_files
-from hypsomap.sources.tables import SCHEMAS, Source, is_parquet, table_path, with_true_length
+from hypsomap.sources.folders import LISTED_FILES, list_files
+from hypsomap.sources.tables import SCHEMAS, Source, is_parquet, parquet_path, table_path, with_true_length
 
 MAX_FILES_PER_BATCH = 1000
 
 _SMALLEST_FILE_BYTES = 256 << 10
 
+# By default a stream passes over files that are a week older than the newest; a late delivery may be.
+_NO_FILE_TOO_OLD = "36500d"
+
 
 def stream_table(spark: SparkSession, source: Source, name: str, out: Output, batches: int) -> DataFrame:
     """Read an input with its declared schema: first what it holds, in about ``batches``, then what arrives.
 
     A batch is made of whole files. A table that is one single file is therefore split once, in its own
-    order, into ``arrivals`` below the job's output.
+    order, into ``arrivals`` below the job's output. A folder of height files is streamed as the notes that
+    ``note_arrivals`` leaves there.
     """
-    path = table_path(source, name)
+    path = parquet_path(source, name)
     if name == "raster_files" and not is_parquet(source, name):
-        return stream_files(spark, path, MAX_FILES_PER_BATCH)
+        note_arrivals(source, out)
+        return spark.readStream.schema(LISTED_FILES).parquet(out.folder("arrivals/files"))
     if not Folder(spark, path).is_folder():
         arrivals = out.table(f"arrivals/{name}")
         if not arrivals.exists:
@@ -31,10 +37,24 @@ def stream_table(spark: SparkSession, source: Source, name: str, out: Output, ba
         (path,) = arrivals.folders()
     waiting = Folder(spark, path).count_files()
     files_per_batch = min(math.ceil(waiting / batches), MAX_FILES_PER_BATCH) if waiting else MAX_FILES_PER_BATCH
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_TOO_OLD)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_FILE_TOO_OLD)
     return with_true_length(reader.schema(SCHEMAS[name]).parquet(path))
 
 
+def note_arrivals(source: Source, out: Output) -> None:
+    """If ``raster_files`` is a folder, note the files that are new in it or have changed, for its stream to read."""
+    if is_parquet(source, "raster_files"):
+        return
+    notes = Folder(out.spark, out.folder("arrivals/files")).create()
+    noted = out.spark.read.schema(LISTED_FILES).parquet(notes.path)
+    listed = list_files(out.spark, table_path(source, "raster_files"))
+    new, measured = checkpoint_and_measure(
+        listed.join(noted, ["path", "modified_at", "length"], "left_anti"), n_files=F.count("*")
+    )
+    if measured["n_files"] or not notes.names():
+        new.write.mode("append").parquet(notes.path)
+
+
 def _split(rows: DataFrame, path: str, batches: int) -> Table:
     """Write one file per batch, or one per batch and core if the rows are enough to keep those busy."""
     n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(max(_metadata.file_size), 1)").first()

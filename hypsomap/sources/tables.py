@@ -3,17 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hypsomap.functions.columns import with_defaults
 from hypsomap.functions.keys import n_bytes
-from hypsomap.sinks.table import Table
-from hypsomap.sources.folders import scan_files
+from hypsomap.grid import Grid
+from hypsomap.runtime.storage import checkpoint
+from hypsomap.sinks.tiles import TileTable
+from hypsomap.sources.folders import list_files
 
 # Either a folder that holds ``<table>.parquet`` for each table, or the path of each table by name.
 Source = str | Mapping[str, str]
 
-# Where listings are known to be right, this saves reading all content once just to validate its size.
+# Set to false for listings whose lengths may be wrong; all content is then read once more to measure it.
 TRUST_LENGTH_SETTING = "spark.hypsomap.trustListedLength"
 
 _LISTING = "path string, modified_at timestamp, length bigint, content binary"
@@ -39,7 +39,7 @@ SCHEMAS = {
 
 
 class MissingInput(ValueError):
-    """A source names no path for a table that a job reads."""
+    """A source names no path for a table that a job reads, or none in a form that the job can read."""
 
 
 def has_table(source: Source, name: str) -> bool:
@@ -59,31 +59,45 @@ def is_parquet(source: Source, name: str) -> bool:
     return table_path(source, name).endswith(".parquet")
 
 
+def parquet_path(source: Source, name: str) -> str:
+    """The path of a table that a job can read only as Parquet."""
+    if name == "packed_rasters" and not is_parquet(source, name):
+        raise MissingInput(f"this job reads {name} only as a table, whose path ends in .parquet")
+    return table_path(source, name)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an input with its declared schema.
 
-    Unless its path ends in ``.parquet``, a file listing is taken from the folder of the files themselves,
-    and ``stored_tiles`` from a tile table that one of the jobs has published.
+    Unless its path ends in ``.parquet``, ``stored_tiles`` may be a tile table that one of the jobs has published,
+    and a file listing is taken from the folder of the files themselves. It then has each file's ``uri`` in the
+    place of its content, so that only the files that turn out to be needed are opened.
     """
-    path = table_path(source, name)
-    if not is_parquet(source, name):
-        if SCHEMAS[name] == _LISTING:
-            return scan_files(spark, path)
-        if name == "stored_tiles" and (table := Table(spark, path)).exists:
-            return _as_stored_tiles(table)
-    return with_true_length(spark.read.schema(SCHEMAS[name]).parquet(path))
+    if SCHEMAS[name] == _LISTING and not is_parquet(source, name):
+        return checkpoint(list_files(spark, table_path(source, name)))
+    if name == "stored_tiles" and (table := published_tiles(spark, source)):
+        return table.read()
+    return with_true_length(spark.read.schema(SCHEMAS[name]).parquet(parquet_path(source, name)))
+
+
+def published_tiles(spark: SparkSession, source: Source) -> TileTable | None:
+    """The tile table that ``stored_tiles`` names, unless that is a dump."""
+    if is_parquet(source, "stored_tiles"):
+        return None
+    table = TileTable(spark, table_path(source, "stored_tiles"))
+    if table.exists and table.commit.partition != table.partition:
+        raise MissingInput(f"{table.path} is not a tile table")
+    return table if table.exists else None
+
+
+def store_grid(spark: SparkSession, source: Source, side: int | None, tile_size: int | None) -> Grid:
+    """The grid of the mosaic in ``stored_tiles``. A dump does not know its own, so there the caller's holds."""
+    table = published_tiles(spark, source)
+    return table.grid(side, tile_size) if table else Grid(side or Grid.side, tile_size or Grid.tile_size)
 
 
 def with_true_length(rows: DataFrame) -> DataFrame:
-    """A listing table only claims how long each file is; what counts is the content that it holds."""
-    if "content" not in rows.columns or rows.sparkSession.conf.get(TRUST_LENGTH_SETTING, "false") == "true":
+    """Where the session does not trust listings, replace the listed length with that of the content."""
+    if "content" not in rows.columns or rows.sparkSession.conf.get(TRUST_LENGTH_SETTING, "true") == "true":
         return rows
     return rows.withColumn("length", n_bytes("content"))
-
-
-def _as_stored_tiles(table: Table) -> DataFrame:
-    """Tiles take their version, and their time if they have none, from the table's last commit."""
-    committed_at = f"timestamp_millis({round(table.commit.made_at * 1000)})"
-    return with_defaults(table.read(), written_at="NULL", side="int(NULL)").withColumns(
-        {"version_id": F.expr(f"{table.commit.number}L"), "written_at": F.expr(f"coalesce(written_at, {committed_at})")}
-    )

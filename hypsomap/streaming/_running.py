@@ -10,35 +10,56 @@ from pyspark.sql.streaming import DataStreamWriter
 from hypsomap.runtime.session import SHUFFLE_SETTING, task_slots
 from hypsomap.sinks.table import Output, Table
 
+# Whenever a table has this many appends of the same generation, they become one of the next.
+_APPENDS_PER_MERGE = 8
+
 _starting = Lock()
 
 
-def run_stream(writer: DataStreamWriter, out: Output, follow_seconds: int | None) -> None:
-    """Run until the input is worked off, or for good. Progress is kept in ``checkpoint`` below the output."""
+def run_stream(
+    writer: DataStreamWriter, out: Output, name: str, follow_seconds: int | None, poll: Callable[[], None] | None = None
+) -> None:
+    """Run until the input is worked off, or for good while calling ``poll`` to look for more.
+
+    Progress is kept under the stream's ``name`` in ``checkpoints``, so several streams can take turns on one output.
+    """
     trigger = {"availableNow": True} if follow_seconds is None else {"processingTime": f"{follow_seconds} seconds"}
     with _state_partitioned_by_cores(out.spark):
-        query = writer.option("checkpointLocation", out.folder("checkpoint")).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", out.folder(f"checkpoints/{name}")).trigger(**trigger).start()
     try:
+        while follow_seconds and poll and not query.awaitTermination(follow_seconds):
+            poll()
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
+def has_batch(table: Table, batch_id: int, note: str = "batch") -> bool:
     """Whether a batch has been committed. Spark repeats the last one if it stopped before noting it."""
-    return table.notes.get("batch", -1) >= batch_id
+    return table.notes.get(note, -1) >= batch_id
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append rows and note their batch in one commit, unless that has happened before."""
-    if not has_batch(table, batch_id):
-        table.append(rows, batch=batch_id)
-
-
-def upsert_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Upsert rows and note their batch in one commit, unless that has happened before."""
-    if not has_batch(table, batch_id):
-        table.upsert(rows, batch=batch_id)
+    """Append rows and note their batch in one commit, unless that has happened before.
+
+    Both the table's folders and the times that a row is rewritten grow with the logarithm of the batches.
+    """
+    if has_batch(table, batch_id):
+        return
+    n_appends = table.notes.get("n_appends", 0) + 1
+    table.append(rows, batch=batch_id, n_appends=n_appends)
+    while n_appends % _APPENDS_PER_MERGE == 0:
+        table.merge_appends(_APPENDS_PER_MERGE)
+        n_appends //= _APPENDS_PER_MERGE
+
+
+def upsert_once(table: Table, rows: DataFrame, batch_id: int, note: str = "batch") -> None:
+    """Upsert rows and note their batch in one commit, unless that has happened before.
+
+    Streams that share a table each need a ``note`` of their own.
+    """
+    if not has_batch(table, batch_id, note):
+        table.upsert(rows, **{note: batch_id})
 
 
 def upserting(table: Table) -> Callable[[DataFrame, int], None]:

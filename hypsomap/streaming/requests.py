@@ -1,19 +1,23 @@
 """Answering and watching the stream of tile requests.
 
-Rows come days late and more than once, so by default the stream's state forgets nothing. Where a bound on
-lateness is known, ``max_delay``, such as ``"4 days"``, sets a watermark that lets older state go.
+Rows come days late and more than once. A watermark would drop some of them, so the state forgets nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from hypsomap.functions.clock import HOUR, period_number
 from hypsomap.grid import TILE_KEY
 from hypsomap.operators.requests import IS_KEYED, status_sql, tile_sizes, viewer_requests
-from hypsomap.operators.skew import Lookup, without_nearby_copies
+from hypsomap.operators.skew import Demand, Lookup, without_nearby_copies
+from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source, read_table
-from hypsomap.streaming._running import run_stream, upserting
+from hypsomap.streaming._running import append_once, run_stream, upsert_once, upserting
 
 
 def stream_serve_requests(
@@ -23,15 +27,17 @@ def stream_serve_requests(
     *,
     batches: int = 3,
     follow_seconds: int | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
-    """Answer each request exactly once, and append the answers to the Parquet folder ``responses``."""
+    """Answer each request exactly once, and append the answers to the table ``responses``."""
     out = Output(spark, output)
-    responses = _answered(spark, source, out, batches, max_delay).selectExpr(
-        "request_id", "requested_at", "layer", "row_key", status_sql("version_id"), "version_id", "n_bytes"
-    )
-    run_stream(responses.writeStream.format("parquet").option("path", out.folder("responses")), out, follow_seconds)
-    return spark.read.schema(responses.schema).parquet(out.folder("responses"))
+    table = out.table("responses")
+
+    def respond(answered: DataFrame, batch_id: int) -> None:
+        columns = ("request_id", "requested_at", "layer", "row_key", status_sql("version_id"), "version_id", "n_bytes")
+        append_once(table, answered.selectExpr(*columns), batch_id)
+
+    run_stream(_answering(source, out, batches, respond), out, "responses", follow_seconds)
+    return table.read()
 
 
 def stream_miss_rates(
@@ -43,26 +49,28 @@ def stream_miss_rates(
     max_miss_percent: int = 25,
     batches: int = 3,
     follow_seconds: int | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep ``miss_rates`` per hour and layer, with an alert for busy hours in which too much misses."""
     out = Output(spark, output)
     table = out.table("miss_rates", ["hour_start", "layer"])
-    hours = (
-        _answered(spark, source, out, batches, max_delay)
-        .groupBy(F.window("requested_at", "1 hour"), "layer")
-        .agg(
-            F.expr("count(*) AS n_requests"),
-            F.expr("count_if(version_id IS NULL) AS n_misses"),
-            F.expr("count_if(NOT valid) AS n_malformed"),
-        )
-        .selectExpr(
-            "window.start AS hour_start",
-            "* EXCEPT (window)",
-            f"n_requests >= {min_requests} AND 100 * n_misses > {max_miss_percent} * n_requests AS alert",
+    counts = {"n_requests": "1", "n_misses": "version_id IS NULL", "n_malformed": "NOT valid"}
+    sums = [F.sum(name).alias(name) for name in counts]
+    alert = f"n_requests >= {min_requests} AND 100 * n_misses > {max_miss_percent} * n_requests AS alert"
+
+    def add_up(answered: DataFrame, batch_id: int) -> None:
+        hours = (
+            answered.withColumn("hour_start", F.timestamp_seconds(period_number("requested_at", HOUR) * HOUR))
+            .selectExpr(*table.key, *(f"bigint({term}) AS {name}" for name, term in counts.items()))
+            .groupBy(table.key)
+            .agg(*sums)
         )
-    )
-    run_stream(hours.writeStream.outputMode("update").foreachBatch(upserting(table)), out, follow_seconds)
+        if table.exists:
+            hours = checkpoint(hours)
+            before = table.read().join(hours, table.key, "left_semi").drop("alert")
+            hours = hours.unionByName(before).groupBy(table.key).agg(*sums)
+        upsert_once(table, hours.selectExpr("*", alert), batch_id)
+
+    run_stream(_answering(source, out, batches, add_up), out, "miss_rates", follow_seconds)
     return table.read()
 
 
@@ -74,7 +82,6 @@ def stream_bulk_downloads(
     min_tiles: int = 50,
     batches: int = 3,
     follow_seconds: int | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep ``alerts`` on visitors who ask for many different tiles within ten minutes.
 
@@ -86,7 +93,7 @@ def stream_bulk_downloads(
     table = out.table("alerts", ["visitor_id", "window_start"])
     facts = "stack(2, request_id, NULL, NULL, concat(layer, '/', row_key)) AS (request, tile)"
     alerts = (
-        viewer_requests(_log(spark, source, out, batches, max_delay))
+        viewer_requests(_log(spark, source, out, batches))
         .where(f"{IS_KEYED} AND visitor_id IS NOT NULL")
         .withColumn("window", F.window("requested_at", "10 minutes", "5 minutes"))
         .selectExpr("visitor_id", "window", facts)
@@ -96,17 +103,26 @@ def stream_bulk_downloads(
         .where(f"n_tiles >= {min_tiles}")
         .selectExpr("visitor_id", "window.start AS window_start", "n_tiles", "n_requests")
     )
-    run_stream(alerts.writeStream.outputMode("update").foreachBatch(upserting(table)), out, follow_seconds)
+    run_stream(alerts.writeStream.outputMode("update").foreachBatch(upserting(table)), out, "alerts", follow_seconds)
     return table.read()
 
 
-def _log(spark: SparkSession, source: Source, out: Output, batches: int, max_delay: str | None) -> DataFrame:
-    log = without_nearby_copies(stream_table(spark, source, "tile_requests", out, batches), "request_id")
-    return log.withWatermark("requested_at", max_delay) if max_delay else log
+def _log(spark: SparkSession, source: Source, out: Output, batches: int) -> DataFrame:
+    return without_nearby_copies(stream_table(spark, source, "tile_requests", out, batches), "request_id")
+
+
+def _answering(source: Source, out: Output, batches: int, sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand ``sink`` each request once, with the ``version_id`` and ``n_bytes`` of its tile if that is stored.
+
+    A store that is too large to broadcast is cut down to the keys of each batch.
+    """
+    store = Lookup.of(tile_sizes(read_table(out.spark, source, "stored_tiles")), TILE_KEY)
 
+    def answer(new: DataFrame, batch_id: int) -> None:
+        requests, tiles, demand = checkpoint(viewer_requests(new)), store, None
+        if not store.is_small:
+            demand = Demand.of(requests, TILE_KEY)
+            tiles = Lookup.of(demand.only(store.rows), TILE_KEY)
+        sink(tiles.join(requests, "request_id", demand=demand), batch_id)
 
-def _answered(spark: SparkSession, source: Source, out: Output, batches: int, max_delay: str | None) -> DataFrame:
-    """Each request once, with the ``version_id`` and ``n_bytes`` of its tile if that is stored."""
-    requests = _log(spark, source, out, batches, max_delay).dropDuplicates(["request_id", "requested_at"])
-    tiles = Lookup.of(tile_sizes(read_table(spark, source, "stored_tiles")), TILE_KEY)
-    return tiles.join(viewer_requests(requests), "request_id")
+    return _log(out.spark, source, out, batches).dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)

@@ -1,19 +1,24 @@
-"""Keeping the table ``tiles`` current while rasters and writes arrive. Bad input goes to ``rejects``."""
+"""Keeping the table ``tiles`` current while rasters and writes arrive.
+
+Each stream changes only its own tiles in whatever table it finds, and lists its bad input in a table of its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsomap.grid import TILE_KEY
 from hypsomap.operators.deliveries import triage_files, triage_records
-from hypsomap.operators.skew import Lookup, without_nearby_copies
-from hypsomap.operators.store import WRITE_ORDER, current_tiles, split_valid_tiles
+from hypsomap.operators.skew import Demand, without_nearby_copies
+from hypsomap.operators.store import WRITE_ORDER, split_valid_tiles
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_cells, draw_mosaic, patch_mosaic
+from hypsomap.plans._outputs import open_tiles
 from hypsomap.runtime.session import run_together
 from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Output
-from hypsomap.sources.streams import stream_table
-from hypsomap.sources.tables import Source, read_table
-from hypsomap.streaming._running import append_once, run_stream, upsert_once
+from hypsomap.sinks.tiles import TileTable, new_mosaic
+from hypsomap.sources.streams import note_arrivals, stream_table
+from hypsomap.sources.tables import Source
+from hypsomap.streaming._running import append_once, has_batch, run_stream, upsert_once
 
 
 def stream_cell_tiles(
@@ -24,20 +29,33 @@ def stream_cell_tiles(
     batches: int = 3,
     follow_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the cell tiles up to date while height files arrive. Only files that win their cell are drawn."""
+    """Keep the cell tiles up to date while height files arrive. Only files that win their cell are drawn.
+
+    Invalid files go to ``rejected_files``. The table ``files_drawn`` remembers each cell's file even after a
+    write has taken the place of its tile.
+    """
     out = Output(spark, output)
-    tiles, rejects = out.table("tiles", TILE_KEY), out.table("rejects")
+    tiles, rejects = TileTable.of(out), out.table("rejected_files")
+    drawn_from = out.table("files_drawn", ["lat", "lon"])
+
+    def sources_of(cells: DataFrame) -> DataFrame:
+        described = cells.selectExpr("tile_y - 90 AS lat", "tile_x - 180 AS lon", "side", "modified_at", "path")
+        return described.where("path IS NOT NULL")
+
+    def draw(rasters: DataFrame, batch_id: int) -> None:
+        upsert_once(tiles, draw_cells(rasters, keep=("modified_at", "path")), batch_id, "files_batch")
+        upsert_once(drawn_from, sources_of(tiles.last_written()), batch_id)
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        delivery = triage_files(files, held=tiles.read() if tiles.exists else None)
-        drawn = draw_cells(delivery.rasters, keep=("lat", "lon", "modified_at", "path"))
+        held = sources_of(tiles.layer("cell")) if tiles.exists else None
+        delivery = triage_files(files, held.union(drawn_from.read()) if drawn_from.exists else held)
         run_together(
-            spark, lambda: upsert_once(tiles, drawn, batch_id), lambda: append_once(rejects, delivery.rejects, batch_id)
+            spark, lambda: draw(delivery.rasters, batch_id), lambda: append_once(rejects, delivery.rejects, batch_id)
         )
 
-    files = stream_table(spark, source, "raster_files", out, batches)
-    run_stream(files.writeStream.foreachBatch(apply), out, follow_seconds)
-    return tiles.read().selectExpr(*TILE_COLUMNS, "path")
+    writer = stream_table(spark, source, "raster_files", out, batches).writeStream.foreachBatch(apply)
+    run_stream(writer, out, "cell_tiles", follow_seconds, poll=lambda: note_arrivals(source, out))
+    return tiles.layer("cell").selectExpr(*TILE_COLUMNS, "path")
 
 
 def stream_pyramid_refresh(
@@ -47,19 +65,28 @@ def stream_pyramid_refresh(
     *,
     batches: int = 3,
     follow_seconds: int | None = None,
+    side: int | None = None,
+    tile_size: int | None = None,
 ) -> DataFrame:
     """Keep all mosaic levels up to date while packed rasters arrive, patching only the tiles they touch.
 
-    The table ``records_used`` tells which record each cell shows. It is committed after the tiles, so a batch
-    that stops between the two finds the same cells to be new when it is repeated.
+    The grid is that of the mosaic that is there, if any. Invalid records go to ``rejected_records``. The table
+    ``records_used`` has the record that each cell shows. It is committed after the tiles, so a batch that stops
+    between the two finds the same cells to be new when it is repeated.
     """
     out = Output(spark, output)
-    tiles, used = out.table("tiles", TILE_KEY), out.table("records_used", ["cell"])
-    rejects = out.table("rejects", ["record_id"])
+    tiles, used = TileTable.of(out), out.table("records_used", ["cell"])
+    rejects, grid = out.table("rejected_records", ["record_id"]), tiles.grid(side, tile_size)
+    tiles.mosaic_to_patch(grid)
 
     def draw(rasters: DataFrame, batch_id: int) -> None:
-        upsert_once(tiles, patch_mosaic(tiles.read(), rasters) if tiles.exists else draw_mosaic(rasters), batch_id)
-        upsert_once(used, rasters.drop("content"), batch_id)
+        if not has_batch(tiles, batch_id, "records_batch"):
+            if tiles.exists:
+                drawn = patch_mosaic(tiles.layer("mosaic"), rasters, used.read() if used.exists else rasters, grid=grid)
+            else:
+                drawn = draw_mosaic(rasters, grid=grid)
+            tiles.upsert(drawn, records_batch=batch_id, mosaic=new_mosaic(grid))
+        upsert_once(used, rasters, batch_id)
 
     def apply(records: DataFrame, batch_id: int) -> None:
         delivery = triage_records(records, held=used.read() if used.exists else None)
@@ -70,8 +97,8 @@ def stream_pyramid_refresh(
         )
 
     records = stream_table(spark, source, "packed_rasters", out, batches)
-    run_stream(records.writeStream.foreachBatch(apply), out, follow_seconds)
-    return tiles.read().selectExpr(*TILE_COLUMNS, "n_cells")
+    run_stream(records.writeStream.foreachBatch(apply), out, "pyramid", follow_seconds)
+    return tiles.layer("mosaic").selectExpr(*TILE_COLUMNS, "n_cells")
 
 
 def stream_tile_upserts(
@@ -82,36 +109,35 @@ def stream_tile_upserts(
     batches: int = 3,
     follow_seconds: int | None = None,
 ) -> DataFrame:
-    """Apply repeated and late writes to a table that starts with the store's current tiles."""
+    """Apply repeated and late writes to a table that, if new, starts with the store's current tiles.
+
+    Writes that are not accepted go to ``rejected_writes``.
+    """
     out = Output(spark, output)
-    tiles, rejects = out.table("tiles", TILE_KEY), out.table("rejects")
-    if not tiles.exists:
-        stored = read_table(spark, source, "stored_tiles")
-        tiles.replace(current_tiles(stored, "bigint(NULL) AS write_id", "written_at", "png", "0L AS n_writes"))
+    tiles, rejects = open_tiles(source, out), out.table("rejected_writes")
 
     def apply(writes: DataFrame, batch_id: int) -> None:
         accepted, refused = split_valid_tiles(checkpoint(writes))
         run_together(
             spark,
-            lambda: upsert_once(tiles, _merged(tiles.read(), accepted), batch_id),
+            lambda: upsert_once(tiles, _merged(tiles, accepted), batch_id, "writes_batch"),
             lambda: append_once(rejects, refused, batch_id),
         )
 
     writes = without_nearby_copies(stream_table(spark, source, "tile_writes", out, batches), "write_id")
-    run_stream(writes.dropDuplicates(["write_id"]).writeStream.foreachBatch(apply), out, follow_seconds)
-    return tiles.read().selectExpr(*TILE_KEY, "write_id", "written_at", "sha2(png, 256) AS sha256", "n_writes")
+    run_stream(writes.dropDuplicates(["write_id"]).writeStream.foreachBatch(apply), out, "upserts", follow_seconds)
+    return tiles.read().selectExpr(
+        *TILE_KEY, "write_id", "written_at", "sha2(png, 256) AS sha256", "coalesce(n_writes, 0) AS n_writes"
+    )
 
 
-def _merged(tiles: DataFrame, accepted: DataFrame) -> DataFrame:
+def _merged(tiles: TileTable, accepted: DataFrame) -> DataFrame:
     """For each key with a new write: the newest of those and the tile, and how many writes it has had."""
-    written_keys = Lookup.of(accepted.select(*TILE_KEY).distinct(), TILE_KEY)
+    written = tiles.complete(accepted.selectExpr(*TILE_KEY, "write_id", "written_at", "png", "1L AS n_writes"))
+    rivals = Demand.of(accepted, TILE_KEY).only(tiles.read()).unionByName(written, allowMissingColumns=True)
+    tile = f"struct({', '.join(rivals.drop(*TILE_KEY, 'n_writes').columns)})"
     return (
-        written_keys.join(tiles, "tile_x", "left_semi")
-        .unionByName(accepted.selectExpr(*TILE_KEY, "write_id", "written_at", "png", "1L AS n_writes"))
-        .groupBy(*TILE_KEY)
-        .agg(
-            F.expr(f"max_by(struct(write_id, written_at, png), {WRITE_ORDER}) AS winner"),
-            F.expr("sum(n_writes) AS n_writes"),
-        )
+        rivals.groupBy(*TILE_KEY)
+        .agg(F.expr(f"max_by({tile}, {WRITE_ORDER}) AS winner"), F.expr("sum(n_writes) AS n_writes"))
         .selectExpr(*TILE_KEY, "winner.*", "n_writes")
     )

@@ -2,7 +2,7 @@
 
 Spark's session windows and stream-to-stream joins would keep all of a proxy's requests in one task, or pair
 all requests for a popular tile with all its writes. These jobs instead append each batch to a table of
-``events``, sorted by time, and work out again only the stretches of time that the batch touches.
+events, sorted by time, and work out again only the stretches of time that the batch touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,14 @@ from hypsomap.operators.skew import Lookup
 from hypsomap.operators.store import accepted_writes
 from hypsomap.operators.tiling import with_row_key
 from hypsomap.operators.traffic import SESSION_GAP, find_sessions, invalidations
-from hypsomap.runtime.storage import checkpoint_and_measure
+from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure
 from hypsomap.sinks.table import Output
 from hypsomap.sources.streams import stream_table
 from hypsomap.sources.tables import Source
 from hypsomap.streaming._running import append_once, has_batch, run_stream, upsert_once
 
+_SESSION_KEY = ["started_at", "visitor_id"]
+
 
 def stream_map_sessions(
     spark: SparkSession,
@@ -32,19 +34,19 @@ def stream_map_sessions(
 ) -> DataFrame:
     """Keep ``sessions``: each visitor's runs of requests without a pause of over 30 minutes.
 
-    A batch reopens the sessions of its visitors from the first that it can reach. They are worked out again
-    and replace the old ones as a whole, since a late row can join two of them.
+    A batch reopens only the sessions that its rows fall in or next to, and writes only those that change. When a
+    late row joins a session to an earlier start, the old row stays behind with ``is_merged`` set.
     """
     out = Output(spark, output)
-    events, sessions = out.table("events", ["period"]), out.table("sessions", ["visitor_id"])
+    events, sessions = out.table("events", ["period"]), out.table("sessions", _SESSION_KEY)
 
     def apply(requests: DataFrame, batch_id: int) -> None:
         append_once(events, requests, batch_id)
         if not has_batch(sessions, batch_id):
             if sessions.exists:
-                renewed = _renew_sessions(sessions.read(), events.read(), events.last_written())
+                renewed = _renew_sessions(_standing(sessions.read()), events.read(), events.last_written())
             else:
-                renewed = find_sessions(events.read().distinct())
+                renewed = find_sessions(events.read().distinct()).withColumn("is_merged", F.lit(False))
             sessions.upsert(renewed, batch=batch_id)
 
     requests = (
@@ -53,8 +55,8 @@ def stream_map_sessions(
         .selectExpr("visitor_id", "request_id", "requested_at", *TILE_KEY)
         .withColumn("period", period_number("requested_at", SESSION_GAP))
     )
-    run_stream(requests.writeStream.foreachBatch(apply), out, follow_seconds)
-    return sessions.read()
+    run_stream(requests.writeStream.foreachBatch(apply), out, "sessions", follow_seconds)
+    return _standing(sessions.read())
 
 
 def stream_cache_invalidations(
@@ -72,7 +74,7 @@ def stream_cache_invalidations(
     write of its own period or the next, and a notice can only move to an earlier write, never go away.
     """
     out, horizon = Output(spark, output), cache_hours * HOUR
-    events, notices = out.table("events", ["is_write", "period"]), out.table("notices", ["request_id"])
+    events, notices = out.table("tile_events", ["is_write", "period"]), out.table("notices", ["request_id"])
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         append_once(events, arrived, batch_id)
@@ -85,27 +87,45 @@ def stream_cache_invalidations(
         .union(writes.selectExpr(*TILE_KEY, "true", "write_id", "written_at", "NULL"))
         .withColumn("period", period_number("at", horizon))
     )
-    run_stream(both.writeStream.foreachBatch(apply), out, follow_seconds)
+    run_stream(both.writeStream.foreachBatch(apply), out, "notices", follow_seconds)
     return notices.read()
 
 
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where("NOT is_merged").drop("is_merged")
+
+
+def _periods_of(rows: DataFrame) -> list[int]:
+    """The periods that rows have, for a filter that reaches the scan. The calendar bounds their number."""
+    return rows.agg(F.collect_set("period")).first()[0]
+
+
 def _renew_sessions(sessions: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All sessions of the visitors among the events that have just ``arrived``.
+    """The sessions that the events which have just ``arrived`` start, change or merge into others.
 
-    A session is out of their reach if a whole period lies between its end and the earliest of them.
+    A session is out of an event's reach if a whole period lies between them.
     """
-    earliest = arrived.groupBy("visitor_id").agg(F.expr("min(period) AS earliest"))
-    known, measured = checkpoint_and_measure(
-        earliest.join(sessions, "visitor_id", "left")
-        .withColumn("start_period", period_number("started_at", SESSION_GAP))
-        .withColumn("end_period", period_number("ended_at", SESSION_GAP))
-        .selectExpr("*", "if(end_period < earliest - 1, earliest, least(start_period, earliest)) AS reopened"),
-        reopened=F.expr("coalesce(min(reopened), 0)"),
+    place = ["visitor_id", "period"]
+    touched, measured = checkpoint_and_measure(arrived.select(place).distinct(), first=F.expr("nvl(min(period), 0)"))
+    reach = touched.selectExpr("visitor_id", "explode(sequence(period - 1, period + 1)) AS period")
+    spanned = F.explode(F.sequence(period_number("started_at", SESSION_GAP), period_number("ended_at", SESSION_GAP)))
+    reopened = checkpoint(
+        sessions.where(f"ended_at >= timestamp_seconds({(measured['first'] - 1) * SESSION_GAP})")
+        .withColumn("period", spanned)
+        .join(reach, place, "left_semi")
+        .select(sessions.columns)
+        .distinct()
+    )
+    at_stake = Lookup.of(touched.union(reopened.select("visitor_id", spanned)).distinct(), place)
+    affected = at_stake.join(events.where(F.col("period").isin(_periods_of(at_stake.rows))), "request_id", "left_semi")
+    figures = f"struct({', '.join(sessions.drop(*_SESSION_KEY).columns)})"
+    return (
+        find_sessions(affected.drop("period").distinct())
+        .selectExpr(*_SESSION_KEY, f"{figures} AS new")
+        .join(reopened.selectExpr(*_SESSION_KEY, f"{figures} AS old"), _SESSION_KEY, "full")
+        .where("new IS DISTINCT FROM old")
+        .selectExpr(*_SESSION_KEY, "new.*", "new IS NULL AS is_merged")
     )
-    reopened = Lookup.of(known.groupBy("visitor_id").agg(F.expr("min(reopened) AS reopened")), ["visitor_id"])
-    recent = events.where(f"period >= {measured['reopened']}")
-    affected = reopened.join(recent, "request_id", "inner").where("period >= reopened").drop("reopened", "period")
-    return find_sessions(affected.distinct()).union(known.where("end_period < earliest - 1").select(sessions.columns))
 
 
 def _renew_notices(events: DataFrame, arrived: DataFrame, horizon: int) -> DataFrame:
@@ -115,8 +135,8 @@ def _renew_notices(events: DataFrame, arrived: DataFrame, horizon: int) -> DataF
     def reach(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("explode(sequence(period - int(is_write), period)) AS period", *TILE_KEY).distinct()
 
-    first, last = arrived.selectExpr("coalesce(min(period), 0) - 1", "coalesce(max(period), 0) + 1").first()
-    recent = events.where(f"period BETWEEN {first} AND {last}")
+    nearby = {period + shift for period in _periods_of(arrived) for shift in (-1, 0, 1)}
+    recent = events.where(F.col("period").isin(nearby))
     writes = recent.where("is_write")
     at_stake = Lookup.of(reach(writes).join(reach(arrived), place), place)
     requests = at_stake.join(recent.where("NOT is_write"), "id", "left_semi")

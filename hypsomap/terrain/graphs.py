@@ -85,11 +85,13 @@ def components(count: int, u: np.ndarray, v: np.ndarray) -> np.ndarray:
 def lightest_edges(u: np.ndarray, v: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lightest edge between each two different nodes, by rising weight. Weights have 15 bits.
 
-    Whole edges are packed into one integer each, since NumPy sorts those much faster than it sorts rows.
+    Where they fit, edges are packed into one integer each, since NumPy sorts those much faster than rows.
     """
     u, v, weight = (column[u != v].astype(np.int64) for column in (u, v, weight))
     if max(u.max(initial=0), v.max(initial=0)) >> 24:
-        raise OverflowError("too many nodes in one task; use smaller blocks or regions")
+        edges = np.unique(np.column_stack([np.minimum(u, v), np.maximum(u, v), weight]), axis=0)
+        edges = edges[np.diff(edges[:, :2], axis=0, prepend=-1).any(axis=1)]
+        return tuple(edges[np.argsort(edges[:, 2], kind="stable")].T)
     by_pair = np.sort(np.minimum(u, v) << 39 | np.maximum(u, v) << 15 | weight)
     lightest = by_pair[np.diff(by_pair >> 15, prepend=-1) > 0]
     by_weight = np.sort((lightest & 0x7FFF) << 48 | lightest >> 15)

@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -52,6 +53,23 @@ def test_images_of_several_bands_are_encoded_and_described_whole():
     assert tuple(png.describe(_packed(channels)).values()) == figures(channels)
 
 
+def test_line_filters_carry_over_from_band_to_band(monkeypatch):
+    monkeypatch.setattr(png, "_DECODED_BAND_PIXELS", 10)
+    channels = np.random.default_rng(1).integers(0, 256, (23, 5, 4))
+    assert np.array_equal(png.decode(write_png(channels, (0, 1, 2, 3, 4))), _packed(channels))
+
+
+def test_a_huge_image_in_a_small_file_is_never_held_whole():
+    deflater = zlib.compressobj(1)
+    content = wrap_png(6000, 6000, b"".join(deflater.compress(bytes(24001)) for _ in range(6000)) + deflater.flush())
+    tracemalloc.start()
+    assert png.decode_square(content, 256) is None
+    assert sum(map(len, png.decode_bands(content))) == 6000
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 6000 * 6000 * 4 / 2
+
+
 @pytest.mark.parametrize("fault", UNSOUND)
 def test_unsound_images_are_refused(fault):
     with pytest.raises(png.UnsoundImage):

@@ -7,12 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from hypsomap.operators.deliveries import current_files
-from hypsomap.operators.skew import Lookup, probe, with_nearest_value, with_running_totals, without_nearby_copies
+from hypsomap.operators.skew import (
+    Lookup,
+    probe,
+    with_adjacent_values,
+    with_nearest_value,
+    with_running_totals,
+    without_nearby_copies,
+)
 from hypsomap.operators.store import current_tiles
 from hypsomap.operators.tiling import draw_mosaic
-from hypsomap.plans import hydrology, store
+from hypsomap.plans import hydrology, quality, serving, steps, store
 from hypsomap.runtime.storage import shared_folder
 from hypsomap.sources.tables import read_table
+from tests.support.tables import march, write_rows
 
 
 @pytest.fixture
@@ -33,6 +41,20 @@ def final_plan(capsys):
     return plan
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """The plan and the rows of everything that the test checkpoints."""
+    frame, made = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        made.append((rows._jdf.queryExecution().sparkPlan().toString(), checkpoint(rows)))
+        return made[-1][1]
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return made
+
+
 def test_a_table_too_large_to_broadcast_meets_a_hot_key_in_many_tasks(spark, skewed, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     lookup = Lookup.of(spark.range(50).selectExpr("id AS key", "id * 10 AS value"), ["key"])
@@ -59,13 +81,30 @@ def test_a_flood_of_copies_shrinks_to_one_row_per_task(spark):
 
 
 @pytest.mark.parametrize("look_ahead", [False, True])
-def test_values_carry_over_slices_as_in_one_long_window(skewed, look_ahead):
+def test_values_carry_over_ranges_as_in_one_long_window(skewed, look_ahead, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
     value, direction = "if(id % 997 < 3, id, NULL)", "DESC" if look_ahead else "ASC"
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     window = f"OVER (PARTITION BY key ORDER BY at {direction}, id {direction} {frame})"
-    sliced = with_nearest_value(skewed, "nearest", value, ["key"], ["at", "id"], look_ahead, slice_seconds=600)
+    ranged = with_nearest_value(skewed, "nearest", value, ["key"], ["at", "id"], look_ahead)
     expected = skewed.selectExpr("*", f"last({value}) IGNORE NULLS {window}")
-    assert sorted(sliced.drop("slice").collect()) == sorted(expected.collect())
+    assert sorted(ranged.collect()) == sorted(expected.collect())
+
+
+def test_a_key_with_all_its_rows_in_one_second_is_ordered_by_many_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    burst = spark.range(3000).selectExpr("id", "0 AS key", "timestamp_seconds(0) AS at")
+    ordered = with_nearest_value(burst, "previous", "id", ["key"], ["at", "id"])
+    assert max(row["count"] for row in ordered.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
+@pytest.mark.parametrize("n_rows", [20, 6000])
+def test_adjacent_values_reach_across_ranges_however_short(skewed, n_rows, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows, window = skewed.where(f"id < {n_rows}"), "OVER (PARTITION BY key ORDER BY at, id)"
+    ranged = with_adjacent_values(rows, "id", ["key"], ["at", "id"], following=1, earlier=-2)
+    expected = rows.selectExpr("*", f"lead(id) {window}", f"lag(id, 2) {window}")
+    assert sorted(ranged.collect()) == sorted(expected.collect())
 
 
 def test_running_totals_continue_across_ranges(skewed, as_if_large):
@@ -93,6 +132,38 @@ def test_old_images_stay_in_the_scan_of_a_large_store(spark, odd_tables, final_p
     assert re.search(r"BroadcastHashJoin \[version_id.*LeftSemi", final_plan(current()))
 
 
+def test_a_few_requests_cost_only_their_own_tiles(spark, odd_tables, tmp_path, checkpoints):
+    log = [(number, march(1), None, "mercator", "9", "186", str(254 + number % 2), 1) for number in range(10)]
+    write_rows(tmp_path / "log.parquet", "tile_requests", log)
+    source = {"tile_requests": f"{tmp_path}/log.parquet", "stored_tiles": f"{odd_tables}/stored_tiles.parquet"}
+    assert steps.lookup_tiles(spark, source).where("status = 200").count() == 10
+    assert [rows.count() for _, rows in checkpoints if "png" in rows.columns] == [2]
+
+
+def test_a_large_log_is_deduplicated_once(spark, odd_tables, as_if_large, checkpoints, final_plan):
+    plans = [final_plan(steps.lookup_tiles(spark, odd_tables)), *(plan for plan, _ in checkpoints)]
+    assert sum(bool(re.search(r"HashAggregate\(keys=\[[^]]*request_id", plan)) for plan in plans) == 1
+
+
+def test_replaying_history_scans_the_log_once(spark, odd_tables, checkpoints, final_plan):
+    plans = [final_plan(serving.serve_requests_as_of(spark, odd_tables)), *(plan for plan, _ in checkpoints)]
+    assert "".join(plans).count("FileScan parquet [request_id") == 1
+
+
+def test_raster_content_is_read_once_or_not_at_all(spark, odd_tables, checkpoints, final_plan):
+    def n_scans(rows):
+        plans = [final_plan(rows), *(plan for plan, _ in checkpoints)]
+        return len(re.findall(r"FileScan parquet \[[^]]*content", "".join(plans)))
+
+    assert n_scans(current_files(read_table(spark, odd_tables, "raster_files"))) == 1
+    assert n_scans(store.stale_tiles(spark, odd_tables)) == n_scans(quality.raster_catalog(spark, odd_tables)) == 0
+
+
+def test_fragments_are_shuffled_once(spark, odd_tables, final_plan):
+    plan = final_plan(steps.merge_fragments(spark, odd_tables).selectExpr("size(points)"))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["z", "lat"]
+
+
 def test_finding_holes_reads_no_image(spark, odd_tables, final_plan):
     assert "png" not in final_plan(store.pyramid_holes(spark, odd_tables))
 

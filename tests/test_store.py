@@ -1,6 +1,7 @@
 """Jobs that look into stored images, against a plain decoder, and what the store jobs leave behind."""
 
 import math
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -110,19 +111,19 @@ def test_snapshots_show_the_screen(spark, odd_tables, usable):
 def test_merging_a_batch_again_changes_no_tile(spark, odd_tables, tmp_path):
     first, second = (sorted(store.upsert_tiles(spark, odd_tables, str(tmp_path)).collect()) for _ in range(2))
     assert first == second
-    assert spark.read.parquet(Table(spark, tmp_path / "tiles").folders()[-1]).count() == 0
+    assert Table(spark, tmp_path / "tiles").last_written().count() == 0
     verdicts = Table(spark, tmp_path / "rejects").read().groupBy("verdict").count()
     assert dict(verdicts.collect()) == {"no_key": 2, "bad_key": 6, "bad_layer": 1, "no_image": 2}
 
 
 def test_writes_can_be_merged_into_a_built_map_and_fetched_from_it(spark, odd_tables, tmp_path):
     built = {tile.row_key: tile.png for tile in builds.build_cell_tiles(spark, odd_tables, str(tmp_path)).collect()}
-    writes = [(1, "cell", "1/134/179", b"redrawn", march(1)), (2, "cell", "1/2/3", b"new", march(1))]
+    writes = [(1, "cell", "1/134/179", b"redrawn", datetime.now(UTC)), (2, "cell", "1/2/3", b"new", march(1))]
+    writes.append((3, "cell", "1/90/180", b"older than the build", march(1)))
     source = {"tile_writes": f"{write_tables(tmp_path / 'in', tile_writes=writes)}/tile_writes.parquet"}
     outcomes = store.upsert_tiles(spark, source, str(tmp_path)).groupBy("outcome").count()
     assert dict(outcomes.collect()) == {"kept": len(built) - 1, "updated": 1, "inserted": 1}
 
-    store.compact_tile_table(spark, {}, str(tmp_path))
     for y, x, png in ((134, 179, b"redrawn"), (90, 180, built["1/90/180"])):
         (tile,) = store.get_tile(spark, {"stored_tiles": f"{tmp_path}/tiles"}, layer="cell", z=1, y=y, x=x).collect()
         assert tile.png == png

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from hypsomap.cli import find_jobs
 from hypsomap.sinks.table import Table
-from hypsomap.streaming import requests, tiles
+from hypsomap.streaming import tiles, timelines
+from hypsomap.streaming._running import append_once
 from tests.support.odd_tables import odd_rows
-from tests.support.tables import assert_matches_definition, write_rows
+from tests.support.tables import assert_matches_definition, march, write_rows
 
 STREAMED = {
     "stream_cell_tiles": ["raster_files"],
@@ -22,7 +23,11 @@ STREAMED = {
     "stream_map_sessions": ["tile_requests"],
     "stream_cache_invalidations": ["tile_requests", "tile_writes"],
 }
-N_REJECTS = {"stream_cell_tiles": 10, "stream_pyramid_refresh": 6, "stream_tile_upserts": 11}
+REJECTS = {
+    "stream_cell_tiles": ("rejected_files", 10),
+    "stream_pyramid_refresh": ("rejected_records", 6),
+    "stream_tile_upserts": ("rejected_writes", 11),
+}
 
 
 @pytest.mark.parametrize("job", STREAMED)
@@ -35,15 +40,16 @@ def test_a_restart_loses_and_doubles_nothing(spark, alongside, odd_tables, tmp_p
             for table in STREAMED[name]:
                 rows = random.Random(3).sample(odd_rows()[table], len(odd_rows()[table]))
                 write_rows(folder / f"{table}.parquet" / f"part-{half}.parquet", table, rows[half::2])
-            for note in folder.glob("out/checkpoint/commits/*"):
+            for note in folder.glob("out/checkpoints/*/commits/*"):
                 note.unlink()
             result = find_jobs()[name](spark, source, str(folder / "out"))
-        return result.toArrow(), Table(spark, folder / "out/rejects")
+        return result.toArrow(), folder / "out"
 
-    final, rejects = alongside(run_twice)
+    final, output = alongside(run_twice)
     assert_matches_definition(final, job, odd_tables)
-    if job in N_REJECTS:
-        assert rejects.read().count() == N_REJECTS[job]
+    if job in REJECTS:
+        table, count = REJECTS[job]
+        assert Table(spark, output / table).read().count() == count
 
 
 @pytest.mark.parametrize(
@@ -57,10 +63,10 @@ def test_a_restart_loses_and_doubles_nothing(spark, alongside, odd_tables, tmp_p
 def test_a_batch_that_failed_between_two_tables_is_finished(spark, odd_tables, tmp_path, monkeypatch, job, last_table):
     upsert = Table.upsert
 
-    def failing(table, rows, batch):
-        if batch == 1 and table.path.endswith(last_table):
+    def failing(table, rows, **notes):
+        if notes.get("batch") == 1 and table.path.endswith(last_table):
             raise OSError("storage is away")
-        return upsert(table, rows, batch=batch)
+        return upsert(table, rows, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
         patch.setattr(Table, "upsert", failing)
@@ -78,9 +84,25 @@ def test_height_files_stream_from_their_folder_however_old_they_are(spark, odd_t
             os.utime(path, (modified_at.timestamp(),) * 2)
         result = tiles.stream_cell_tiles(spark, {"raster_files": str(tmp_path / "in")}, str(tmp_path / "out"))
     assert_matches_definition(result.toArrow(), "stream_cell_tiles", odd_tables)
+    assert Table(spark, tmp_path / "out/rejected_files").read().count() == 10
+
+
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
+    def deliver(name, *times):
+        rows = [(hash((name, at)), at, 7, "mosaic", *"000", 1) for at in times]
+        write_rows(tmp_path / "tile_requests.parquet" / f"{name}.parquet", "tile_requests", rows)
+        return timelines.stream_map_sessions(spark, str(tmp_path), str(tmp_path / "out"))
+
+    assert deliver("first", *(march(day) for day in range(1, 21)), march(3, minutes=50)).count() == 21
+    assert deliver("late", march(3, minutes=25)).count() == 20
+    written = Table(spark, tmp_path / "out/sessions").last_written()
+    assert sorted(written.select("is_merged", "n_requests").collect()) == [(False, 3), (True, None)]
 
 
-@pytest.mark.parametrize("job", [requests.stream_miss_rates, requests.stream_bulk_downloads])
-def test_a_watermark_beyond_the_longest_delay_changes_nothing(spark, sample_tables, job):
-    result = job(spark, sample_tables, batches=2, max_delay="4 days")
-    assert_matches_definition(result.toArrow(), job.__name__, sample_tables)
+def test_appended_batches_do_not_pile_up_as_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hypsomap.streaming._running._APPENDS_PER_MERGE", 2)
+    events = Table(spark, tmp_path, ["id"])
+    for batch in (0, 1, 2, 3, 3, 4):
+        append_once(events, spark.range(batch, batch + 1), batch)
+        assert events.last_written().collect() == [(batch,)]
+    assert len(events.folders()) == 2 and sorted(events.read().collect()) == [(batch,) for batch in range(5)]

@@ -66,3 +66,11 @@ def test_columns_may_be_added_but_keep_their_type(table, rows):
     assert _content(table) == [(1, None, 7), (2, "b", None)]
     with pytest.raises(ValueError, match="has value:string, not value:int"):
         table.append(rows((3, "c")).selectExpr("key", "7 AS value"))
+
+
+def test_partitions_are_replaced_without_touching_the_others(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, ["value", "key"], partition="value").replace(rows((1, "a-0"), (2, "b-0")))
+    table.upsert(rows((3, "a-1"), (2, "b-0"))).replace_partitions("a-", rows((4, "a-0")))
+    assert _content(table) == [(2, "b-0"), (4, "a-0")]
+    assert table.last_written().collect() == [(4, "a-0")]
+    assert _content(table.replace_partitions("b-", rows())) == [(4, "a-0")]
