@@ -22,7 +22,7 @@ def _wrapper(*sources):
 
 def _unmarked_page(number, paragraphs):
     """A page whose tags and class names say nothing about what is what."""
-    remarks = "".join(f"<div class=k><div class=u>user{n}</div><p>Remark {number} {n} here.</p></div>" for n in range(3))
+    remarks = "".join(f"<div class=k><div class=u>user{n}</div><p>Remark {number} {n} here.</p></div>" for n in "012")
     return f"""
         <div class=a1><a href=/>Home</a> <a href=/x>Section {number}</a></div>
         <div class=b2>{"We have been telling our readers about this site for many years. " * 5}</div>
@@ -91,7 +91,8 @@ def test_the_wrapper_finds_even_a_short_article_in_an_unmarked_template(request,
     stories = {number: _paragraphs(number) for number in range(30)} | {30: ["Brief."]}
     rows = [(key, f"https://Site.example:8/{key}", _unmarked_page(key, story)) for key, story in stories.items()]
     rows += [(31, None, "<p>no url"), (32, "https://site.example/", None), (None, "//x", ""), (None, "//x", "")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS host", "2 AS text")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = pages.selectExpr("*", "1 AS host", "2 AS text")
     expected = ["\n".join([f"Title {key}", *story]) for key, story in stories.items()]
     texts = [row.text for row in extract_articles(pages).orderBy("page_id").collect()]
     assert texts == ["", "", *expected, "no url", ""]

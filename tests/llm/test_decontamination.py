@@ -44,8 +44,8 @@ def test_copies_and_consistent_rewordings_are_flagged(request, documents, benchm
 
 
 def test_a_passage_tells_where_it_lies_and_whether_its_slots_agree(documents, benchmark):
-    passages = find_benchmark_passages(documents(f"so here {INCONSISTENT}"), benchmark).where("coverage = 1").collect()
-    assert [(row.first_token, row.last_token, row.consistent, row.leaked) for row in passages] == [(2, 25, False, False)]
+    passages = find_benchmark_passages(documents(f"so here {INCONSISTENT}"), benchmark).where("coverage = 1")
+    assert passages.select("first_token", "last_token", "consistent", "leaked").collect() == [(2, 25, False, False)]
 
 
 def test_dropping_keeps_other_columns_and_repeated_clean_rows(documents, benchmark):
