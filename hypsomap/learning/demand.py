@@ -7,18 +7,26 @@ from hypsomap.grid import LAYERS
 
 WEEK_HOURS = 7 * 24
 
+# A day without requests counts as 0 if it is this recent. Older gaps may only follow a request with a wrong clock.
+_RECENT_DAYS = 21
+
 
 def forecast_week(hourly: DataFrame, first_hour: int) -> DataFrame:
     """A ``forecast`` for each layer and ``hour`` of the week from ``first_hour``, from earlier hours only.
 
     ``hourly`` has ``n_requests`` per ``layer`` and ``hour``, counted from 1970. The forecast is the typical
     volume of the weekday, times the layer's share, times the share of that time of day. The volume is the
-    median of all days that have requests, and the daily curve is smoothed and shared by all layers, so a bulk
-    download hardly moves either.
+    median of all days with requests and the recent ones without, and the daily curve is smoothed and shared by all
+    layers, so a bulk download hardly moves either.
     """
     past = hourly.where(f"hour < {first_hour}")
+    busy, last_day = past.selectExpr("floor(hour / 24) AS day", "n_requests"), (first_hour - 1) // 24
+    quiet = busy.agg(F.expr(f"greatest(min(day), {last_day - _RECENT_DAYS + 1}) AS first_day")).selectExpr(
+        f"explode(sequence(first_day, {last_day})) AS day", "0L AS n_requests"
+    )
     volumes = (
-        past.groupBy(F.expr("floor(hour / 24) AS day"))
+        busy.union(quiet)
+        .groupBy("day")
         .agg(F.expr("sum(n_requests) AS n_requests"))
         .groupBy(F.expr("pmod(day, 7) AS weekday"))
         .agg(F.expr("median(n_requests) AS volume"))

@@ -83,12 +83,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hypsomap-")
+        folder = _own_local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+@functools.cache
+def _own_local_folder() -> tempfile.TemporaryDirectory:
+    """Removed when the interpreter exits."""
+    return tempfile.TemporaryDirectory(prefix="hypsomap-", ignore_cleanup_errors=True)
+
+
 _application_folders: dict[SparkContext, str] = {}
 
 
