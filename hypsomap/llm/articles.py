@@ -25,8 +25,10 @@ _SAMPLING_SHARES = 64
 # Tags that make up an article, as opposed to those that may hold one.
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "th", "caption"}
 
-# An element is taken to hold the article if it has this share of the weight of its siblings and itself.
+# An element is taken to hold the article if it has this share of the weight of its siblings and itself, and the
+# paragraphs beside it weigh next to nothing.
 _DOMINANT_SHARE = 0.6
+_NEGLIGIBLE_SHARE = 0.05
 
 # How much a character of prose weighs in a text that is fixed, in a list of records such as readers' comments,
 # and in elements that call themselves the article or the main part.
@@ -102,20 +104,24 @@ class _Reading:
         self._pages_to_be_fixed = max(3, min(root.pages, 4))
 
     def article_blocks(self) -> Iterator[int]:
-        """Go down to the article, taking along a headline that stands just before it."""
-        term, headline = self._root, []
+        """Go down to the article's body, taking along the last headline before it and what stands between them."""
+        term, opening = self._root, []
         while term.role != ARTICLE:
             parts = [part for part in term.parts if part.blocks is not None]
-            weights = list(map(self._weight, parts))
-            if (place := _dominant(parts, weights)) is None:
+            if (place := _dominant(parts, list(map(self._weight, parts)))) is None:
                 break
-            before = [part for part in parts[:place] if part.role != HEADER or term.role == MAIN]
-            headline = [number for part in before for number in self._headline(part)] or headline
+            opening = self._opening(term, parts[:place]) or opening
             term = parts[place]
         if not _holds(term, "h1"):
-            yield from headline
+            yield from opening
         yield from self._kept(term, term, drop_fixed=not all(map(self._is_fixed, _texts(term))))
 
+    def _opening(self, parent: Term, before: list[Term]) -> list[int]:
+        for place, part in reversed(list(enumerate(before))):
+            if (part.role != HEADER or parent.role == MAIN) and (headline := list(self._headline(part))):
+                return [*headline, *self._kept(parent._replace(parts=before[place + 1 :]), parent, drop_fixed=True)]
+        return []
+
     def _is_fixed(self, text: Term) -> bool:
         return text.content is not None and text.pages >= self._pages_to_be_fixed
 
@@ -160,12 +166,19 @@ def _dominant(parts: list[Term], weights: list[float]) -> int | None:
     if not any(weights):
         return None
     place = weights.index(max(weights))
-    in_prose = sum(weight for part, weight in zip(parts, weights) if _is_prose(part))
-    is_container = not _is_prose(parts[place]) and (parts[place].role == ARTICLE or not parts[place].repeated)
-    dominates = weights[place] >= _DOMINANT_SHARE * sum(weights) and 20 * in_prose < weights[place]
+    best, others = parts[place], [(part, weight) for part, weight in zip(parts, weights) if part is not parts[place]]
+    beside = sum(weight for part, weight in others if _is_prose(part) or _continues(best, part))
+    is_container = not _is_prose(best) and tag_of(best) != "h1" and (best.role == ARTICLE or not best.repeated)
+    dominates = weights[place] >= _DOMINANT_SHARE * sum(weights) and beside < _NEGLIGIBLE_SHARE * weights[place]
     return place if is_container and dominates else None
 
 
+def _continues(term: Term, sibling: Term) -> bool:
+    """Whether two elements look like pieces of one body. A bare box says nothing, so there the content must."""
+    alike = term.shape == sibling.shape if term.label in ("div", "td") else term.label == sibling.label
+    return alike and term.role != ARTICLE
+
+
 def _is_prose(term: Term) -> bool:
     return term.is_text or term.label == GROUP or (tag_of(term) in _PROSE_TAGS and tag_of(term) != "h1")
 

@@ -47,6 +47,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d+$")
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements nested deeper than this still break the text into blocks, but are not told apart.
@@ -163,7 +164,7 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, str | None]:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     classes, identifier = values.get("class", ""), values.get("id", "")
     label = " ".join([tag, *sorted(_SERIAL_NUMBER.sub("", name) for name in (classes or identifier).split())])
-    names = set(re.findall("[a-z0-9]+", f"{classes} {identifier}"))
+    names = set(re.findall("[a-z0-9]+", _MODIFIER.sub("", f"{classes} {identifier}")))
     role = _LANDMARK_ROLES.get(values.get("role")) or _TAG_ROLES.get(tag)
     if "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN.search(values.get("style", "")):
         role = FURNITURE

@@ -14,6 +14,9 @@ from hypsomap.llm.markup import read_page
 from hypsomap.llm.queries import page_texts
 from tests.support.tables import read_rows
 
+BODY = "The body is much longer than all that stands around it."
+HALVES = "The longer first half\nRest"
+
 
 def _wrapper(*sources):
     wrapper = functools.reduce(wrappers.generalise, (read_page(source).term for source in sources))
@@ -56,7 +59,12 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
         ("<article><p>One<button>Like</button><aside>See</aside><form>Name</form><p hidden>No<p>Two", "One\nTwo"),
         ("<article><p>Text<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "Text\na\nb\nc\nd"),
         ("<article><p>Text<ul><li><a href=1>Next</a><li><a href=2>Last</a></ul>", "Text"),
-        ("<form><div class=has-sidebar><h1>Head</h1><p>A long enough body</p><aside>No", "Head\nA long enough body"),
+        ("<article class='post tag-social'><p>Body</p></article><div>Some teaser</div>", "Body"),
+        ("<div class=b><p>The longer first half</div><div class=ad>Buy</div><div class=b><p>Rest", HALVES),
+        ("<div>Promo</div><h1>Head</h1><div class=x>Lead</div><div class=y><p>" + BODY, f"Head\nLead\n{BODY}"),
+        (f"<table><tr><td><a href=1>Home</a><td><h1>Head</h1>{BODY}<br>End<td>Weather", f"Head\n{BODY}\nEnd"),
+        ("<h1>A very long headline</h1><div>Rest</div>", "A very long headline\nRest"),
+        ("<form><div class=left-sidebar><h1>Head</h1><p>A long enough body</p><aside>No", "Head\nA long enough body"),
     ],
 )
 def test_a_page_by_itself(source, text):
