@@ -43,7 +43,7 @@ class Lookup:
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        demand = demand or Demand.of(facts, self.keys)
+        demand = demand or Demand.of(facts, self.keys, busiest_only=True)
         dealt, copies = _share_out(demand.with_shares(facts), demand.with_shares(self.rows), spread_by)
         return dealt.join(copies.hint("merge"), [*self.keys, "_share"], how).drop("_share")
 
@@ -58,8 +58,11 @@ class Demand:
     is_small: bool
 
     @classmethod
-    def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Demand":
+    def of(cls, facts: DataFrame, keys: Sequence[str], busiest_only: bool = False) -> "Demand":
+        """Count now. To split hot keys it is enough to keep as many of the busiest as there are shares."""
         counts = facts.groupBy(*keys).agg(F.expr("count(*) AS _n_rows"))
+        if busiest_only:
+            counts = counts.orderBy(F.desc("_n_rows")).limit(_all_shares(facts))
         saved, measured = checkpoint_and_measure(counts, n_rows=F.sum("_n_rows"), n_bytes=broadcast_size(counts))
         return cls(saved, list(keys), measured["n_rows"] or 0, may_broadcast(facts.sparkSession, measured["n_bytes"]))
 
@@ -70,7 +73,7 @@ class Demand:
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
         """Add the ``_shares`` that each key is split into. Fewer keys than all shares can be due more than one."""
-        most = 4 * shuffle_partitions(rows.sparkSession)
+        most = _all_shares(rows)
         due = self.counts.selectExpr(*self.keys, f"int(ceil(_n_rows / {max(self.n_rows, 1)} * {most})) AS _shares")
         has_no_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
         return rows.join(F.broadcast(due.where("_shares > 1")), self.keys, "left").withColumn(
@@ -189,6 +192,10 @@ def with_running_totals(
     )
 
 
+def _all_shares(rows: DataFrame) -> int:
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add the number of each row's ``_range``. The ranges depend on chance, so they are fixed by a checkpoint."""
     return checkpoint(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range"))

@@ -92,7 +92,7 @@ def merge_terrain_sources(
 
 
 def narrow_packed_rasters(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write each cell's packed raster as a 16-bit height file in ``heights``, and report what overflowed."""
+    """Export each cell's packed raster as a 16-bit height file in ``heights``, and report what overflowed."""
 
     def narrow(record):
         wide = read_raster(record)

@@ -132,14 +132,14 @@ def build_in_steps(
     attempt, done = progress["attempt"] + 1, progress["steps_done"]
     for number, (levels, rows) in enumerate(steps[done:][:max_steps], done + 1):
         drawn = _draw_band(snapshot.read(), levels, rows, grid).withColumn("attempt", F.lit(attempt))
+        # If other jobs have written since the first step, some keys of this one may be taken.
+        is_alone = progress.get("commit") == tiles.commit.number and not tiles.commit.patches
         progress = progress | {"attempt": attempt, "steps_done": number, "is_unfinished": number < len(steps)}
+        progress["commit"] = tiles.commit.number + 1
         if number == 1:
             tiles.replace_layer("mosaic", drawn, mosaic=progress)
-        elif tiles.commit.patches:
-            # Tiles that were written since the first step may have keys of this one.
-            tiles.upsert(drawn, mosaic=progress)
         else:
-            tiles.append(drawn, mosaic=progress)
+            (tiles.append if is_alone else tiles.upsert)(drawn, mosaic=progress)
     return tiles
 
 

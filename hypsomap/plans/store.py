@@ -164,11 +164,10 @@ def dedupe_tile_images(spark: SparkSession, source: Source, output: str | None =
 
 
 def export_tile_folder(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the current tiles as ``site/layer/z/y/x.png`` for a static web host, and list what is there."""
+    """Export the current tiles as ``layer/z/y/x.png`` in ``site`` for a static web host, and list what is there."""
     tiles = with_row_key(current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LAYER), "png"))
     files = tiles.selectExpr("concat(layer, '/', row_key, '.png') AS path", "png AS content")
-    folder = Output(spark, output).folder("site")
-    write_files(spread(files, "path"), folder)
+    folder = write_files(spread(files, "path"), Output(spark, output).folder("site"))
     found = scan_files(spark, folder, "*.png", depth=3).withColumns(fingerprint("content"))
     return found.selectExpr("path AS file_path", "n_bytes", "sha256")
 

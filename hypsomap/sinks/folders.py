@@ -38,18 +38,20 @@ class Export:
         self._index.replace(index, files=folder.rpartition("/")[2])
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its relative ``path`` below ``folder``. Paths must be unique."""
-    root = Folder(files.sparkSession, folder).create().uri()
+def write_files(files: DataFrame, path: str) -> str:
+    """Export each row's ``content`` under its relative ``path``, which must be unique, and return their folder."""
+    export = Export(files.sparkSession, path)
+    root = export.new_folder()
 
     def write(file):
         if ".." in file["path"].split("/"):
             raise ValueError(f"{file['path']} would lie outside the folder")
         with create_whole(f"{root}/{file['path']}") as stream:
             stream.write(file["content"])
-        return ()
+        yield file
 
-    map_rows(files.select("path", "content"), write, "path string").write.format("noop").mode("append").save()
+    export.commit(root, map_rows(files.select("path", "content"), write, "path string"))
+    return root
 
 
 def write_sequence_files(

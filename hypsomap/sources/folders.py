@@ -10,8 +10,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from hypsomap.runtime.files import DRAFT_PREFIX, locate
-from hypsomap.runtime.storage import Folder
 from hypsomap.runtime.tasks import map_rows, schema_of, spread
+from hypsomap.sinks.folders import Export
 
 LISTED_FILES = "path string, modified_at timestamp, length bigint, uri string"
 
@@ -20,8 +20,8 @@ SHARED_DEPTH = 2
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*", depth: int = SHARED_DEPTH) -> DataFrame:
-    """The relative ``path``, ``modified_at``, ``length`` and ``uri`` of every file below ``folder``."""
-    root, schema = Folder(spark, folder).uri(), f"{LISTED_FILES}, is_folder boolean"
+    """The relative ``path``, ``modified_at``, ``length`` and ``uri`` of every file of a folder or an export."""
+    root, schema = Export(spark, folder).folder(), f"{LISTED_FILES}, is_folder boolean"
 
     def children(entry):
         if not entry["is_folder"]:

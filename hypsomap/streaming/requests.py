@@ -28,15 +28,15 @@ def stream_serve_requests(
     batches: int = 3,
     follow_seconds: int | None = None,
 ) -> DataFrame:
-    """Answer each request exactly once, and append the answers to the table ``responses``."""
+    """Answer each request exactly once, and append the answers to the table ``answers``."""
     out = Output(spark, output)
-    table = out.table("responses")
+    table = out.table("answers")
 
     def respond(answered: DataFrame, batch_id: int) -> None:
         columns = ("request_id", "requested_at", "layer", "row_key", status_sql("version_id"), "version_id", "n_bytes")
         append_once(table, answered.selectExpr(*columns), batch_id)
 
-    run_stream(_answering(source, out, batches, respond), out, "responses", follow_seconds)
+    run_stream(_answering(source, out, batches, respond), out, "answers", follow_seconds)
     return table.read()
 
 

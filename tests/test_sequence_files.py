@@ -124,8 +124,9 @@ def test_packing_and_narrowing_give_the_height_files_back(spark, odd_tables, tmp
     packed = {"packed_rasters": str(tmp_path / "packed")}
     narrow_packed_rasters(spark, packed, str(tmp_path))
     delivered = {file["path"]: file["content"] for file in read_rows(odd_tables, "raster_files")}
-    assert (tmp_path / "heights" / "N00E000.hgt").read_bytes() == delivered["d.v2/s00w000.hgt.zip"]
-    assert (tmp_path / "heights" / "S01E000.hgt").read_bytes() == delivered["é/S01E000"]
+    (heights,) = tmp_path.glob("heights/files-*")
+    assert (heights / "N00E000.hgt").read_bytes() == delivered["d.v2/s00w000.hgt.zip"]
+    assert (heights / "S01E000.hgt").read_bytes() == delivered["é/S01E000"]
 
     mosaic = build_pyramid(spark, packed, levels=(0, 1, 2, 3)).toArrow()
     assert_matches_definition(mosaic, "resume_tile_build", odd_tables)

@@ -140,11 +140,13 @@ def test_keys_and_distinct_images_give_back_every_current_tile(spark, odd_tables
     assert _images(rejoined) == {key: tile["png"] for key, tile in current.items()}
 
 
-def test_an_export_can_follow_one_that_was_interrupted(spark, odd_tables, current, tmp_path):
+def test_an_export_takes_the_place_of_earlier_and_interrupted_ones(spark, odd_tables, empty_tables, current, tmp_path):
     first = sorted(store.export_tile_folder(spark, odd_tables, str(tmp_path)).collect())
-    (tmp_path / "site/mercator/9/186/.draft-of-a-lost-task").write_bytes(b"half")
+    (site,) = tmp_path.glob("site/files-*")
+    assert (site / "mosaic/0/-1/-3.png").read_bytes() == current["mosaic", 0, -1, -3]["png"]
+    (site / "mercator/9/186/.draft-of-a-lost-task").write_bytes(b"half")
     assert sorted(store.export_tile_folder(spark, odd_tables, str(tmp_path)).collect()) == first
-    assert (tmp_path / "site/mosaic/0/-1/-3.png").read_bytes() == current["mosaic", 0, -1, -3]["png"]
+    assert store.export_tile_folder(spark, empty_tables, str(tmp_path)).count() == 0
 
 
 def test_the_warm_set_is_written_with_its_images(spark, odd_tables, current, tmp_path):
