@@ -1,15 +1,17 @@
 """Extracting the main text of web pages through a wrapper that is inferred for each host.
 
-A wrapper knows which texts are the same on every page, and how much prose each slot holds on average. The
+A wrapper knows which texts are the same on most pages, and how much prose each slot holds on average. The
 article is the element in which the varying prose is concentrated, so a page with a short article and a long
 sidebar is read like the other pages of its host.
 """
 
 import functools
+import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypsomap.llm import wrappers
@@ -17,10 +19,11 @@ from hypsomap.llm.batches import bounded_slices
 from hypsomap.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT, read_page
 from hypsomap.llm.wrappers import GROUP, LINK, Term, tag_of
 from hypsomap.operators.skew import Lookup
-from hypsomap.runtime.broadcasts import broadcast_if_small
-from hypsomap.runtime.tasks import Record, map_batches, map_groups, schema_of
+from hypsomap.runtime.storage import checkpoint_and_measure
+from hypsomap.runtime.tasks import Record, map_batches, map_groups, map_partitions, schema_of
 
-_SAMPLING_SHARES = 64
+_HOSTS_AT_ONCE = 256
+_TASKS_PER_MERGE = 256
 
 # Tags that make up an article, as opposed to those that may hold one.
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "th", "caption"}
@@ -37,29 +40,40 @@ _RECORD_WEIGHT = 0.2
 _ROLE_WEIGHTS = {ARTICLE: 8, MAIN: 3}
 
 
-def infer_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
-    """One row per host with several different pages: ``host``, ``n_pages``, ``expression`` and ``wrapper``.
+def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
+    """One row per host with several pages: ``host``, ``n_pages``, the ``wrapper`` and its readable ``expression``.
 
-    ``pages`` has ``url`` and ``html``. A wrapper is generalised over up to ``sample_pages`` of a host's pages,
-    chosen by hash from narrow rows, so only those are shuffled. ``expression`` is for people to read.
+    ``pages`` has ``url`` and ``html``. Every page is aligned with its host's wrapper in the task that reads it.
+    The tasks' wrappers are then aligned with each other in a tree, so no page is shuffled and no group grows
+    with a host. A wrapper keeps its ``max_terms`` most frequent terms at most.
     """
 
-    def infer(key: Record, sample: pa.Table) -> Iterator[Record]:
-        terms = (read_page(source.as_py()).term for source in sample.sort_by("page_hash")["html"])
-        wrapper = functools.reduce(wrappers.generalise, terms)
-        stored = wrappers.to_json(wrapper)
-        yield {**key, "n_pages": sample.num_rows, "expression": wrappers.describe(wrapper), "wrapper": stored}
+    def absorb(wrapper: Term | None, other: Term) -> Term:
+        return wrappers.pruned(wrappers.generalise(wrapper, other) if wrapper else other, max_terms)
 
-    def first_of(rows: DataFrame, *keys: str | Column) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy("page_hash"))
-        return rows.withColumn("number", number).where(F.col("number") <= sample_pages).drop("number")
+    def record(host: str, wrapper: Term) -> Record:
+        texts = {"wrapper": wrappers.to_json(wrapper), "expression": wrappers.describe(wrapper)}
+        return {"host": host, "n_pages": wrapper.pages, **texts}
 
-    hosted = pages.select(_host().alias("host"), F.xxhash64("html").alias("page_hash"), "html")
-    hosted = hosted.where("host <> '' AND html IS NOT NULL")
-    of_shares = first_of(hosted.drop("html").distinct(), "host", F.pmod("page_hash", F.lit(_SAMPLING_SHARES)))
-    chosen = first_of(of_shares, "host").withColumn("n_pages", F.count("*").over(Window.partitionBy("host")))
-    samples = hosted.join(broadcast_if_small(chosen.where("n_pages > 1")), ["host", "page_hash"], "semi").distinct()
-    return map_groups(samples, ["host"], infer, "host string, n_pages int, expression string, wrapper string")
+    def align_pages(rows: Iterator[Record]) -> Iterator[Record]:
+        recent: dict[str, Term] = {}
+        for row in rows:
+            recent[row["host"]] = absorb(recent.pop(row["host"], None), read_page(row["html"]).term)
+            if len(recent) > _HOSTS_AT_ONCE:
+                yield record(oldest := next(iter(recent)), recent.pop(oldest))
+        yield from itertools.starmap(record, recent.items())
+
+    def align_wrappers(key: Record, group: pa.Table) -> Iterator[Record]:
+        partial = map(wrappers.from_json, sorted(group["wrapper"].to_pylist()))
+        yield {**key, **record(key["host"], functools.reduce(absorb, partial))}
+
+    hosted = pages.select(_host().alias("host"), "html").where("host <> '' AND html <> ''")
+    of_tasks = map_partitions(hosted, align_pages, "host string, n_pages long, wrapper string, expression string")
+    merged, measured = checkpoint_and_measure(of_tasks.withColumn("task", F.spark_partition_id()), last=F.max("task"))
+    for _ in range(math.ceil(math.log((measured["last"] or 0) + 2, _TASKS_PER_MERGE))):
+        neighbours = merged.withColumn("task", F.expr(f"int(task div {_TASKS_PER_MERGE})")).drop("expression")
+        merged = map_groups(neighbours, ["host", "task"], align_wrappers, schema_of(merged))
+    return merged.where("n_pages > 1").drop("task")
 
 
 def extract_articles(pages: DataFrame, host_wrappers: DataFrame | None = None, id_column: str = "page_id") -> DataFrame:
@@ -75,7 +89,7 @@ def extract_articles(pages: DataFrame, host_wrappers: DataFrame | None = None, i
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        load = functools.lru_cache(maxsize=256)(wrappers.from_json)
+        load = functools.lru_cache(_HOSTS_AT_ONCE)(wrappers.from_json)
         for batch in bounded_slices(batches, "html"):
             inputs = zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())
             yield [batch["id"], batch["url"], [main_text(html or "", known and load(known)) for html, known in inputs]]
@@ -100,8 +114,11 @@ class _Reading:
     def __init__(self, root: Term):
         self._root = root
         self._all_prose = _prose(root)
-        # The page at hand may itself have been a sample, so it takes three sightings to have two witnesses.
+        # The wrapper may have seen the page at hand before, so it takes three sightings to have two witnesses.
         self._pages_to_be_fixed = max(3, min(root.pages, 4))
+        # Where a host has only copies of this page, nothing tells its template from its article.
+        if all(map(self._is_fixed, _texts(root))):
+            self._pages_to_be_fixed = math.inf
 
     def article_blocks(self) -> Iterator[int]:
         """Go down to the article's body, taking along the last headline before it and what stands between them."""
@@ -123,7 +140,7 @@ class _Reading:
         return []
 
     def _is_fixed(self, text: Term) -> bool:
-        return text.content is not None and text.pages >= self._pages_to_be_fixed
+        return text.is_usual and not text.is_slot and text.pages >= self._pages_to_be_fixed
 
     def _is_furniture(self, term: Term) -> bool:
         if term.role != SUSPECT:

@@ -23,7 +23,8 @@ class Term(NamedTuple):
 
     ``shape`` is what a term's tokens look like up to its first text, and tells repeats from lookalikes.
     ``pages`` counts the pages that had the term, and ``prose`` their characters in a text outside links.
-    ``content`` is a text's checksum as long as all pages agree on it, and None once it is a slot.
+    ``content`` is the checksum of the text that most pages have, if any does, and ``lead`` by how many it is ahead
+    in a running majority vote. ``is_usual`` tells whether the page at hand has that text too.
     ``blocks`` is None unless the page at hand has the term; for a text it numbers that page's blocks.
     """
 
@@ -35,13 +36,20 @@ class Term(NamedTuple):
     repeated: bool = False
     pages: int = 1
     prose: int = 0
-    content: int | None = None
+    content: int = 0
+    lead: int = 1
+    is_usual: bool = False
     blocks: tuple[int, ...] | None = ()
 
     @property
     def is_text(self) -> bool:
         return self.label in (TEXT, LINK)
 
+    @property
+    def is_slot(self) -> bool:
+        """Whether a text differs from page to page, as opposed to being part of their template."""
+        return self.pages == 1 or 2 * self.lead <= self.pages
+
 
 def element(label: str, role: str | None, children: Sequence[Term]) -> Term:
     """The term for an element of one page, with the repeats among its children folded."""
@@ -50,15 +58,30 @@ def element(label: str, role: str | None, children: Sequence[Term]) -> Term:
 
 
 def generalise(wrapper: Term, page: Term) -> Term:
-    """The narrowest wrapper found that matches all that ``wrapper`` does, and ``page`` too."""
+    """The narrowest wrapper found that matches all that ``wrapper`` does, and ``page``, which may be a wrapper too."""
     return _merged(wrapper, page, same_page=False)
 
 
+def pruned(wrapper: Term, max_terms: int) -> Term:
+    """Forget the rarest terms until few enough are left. A page that has one brings it back when it is aligned."""
+
+    def size(term: Term) -> int:
+        return 1 + sum(map(size, term.parts))
+
+    def seen_on(term: Term, min_pages: int) -> Term:
+        return term._replace(parts=tuple(seen_on(part, min_pages) for part in term.parts if part.pages >= min_pages))
+
+    min_pages = 2
+    while size(wrapper) > max_terms:
+        wrapper, min_pages = seen_on(wrapper, min_pages), 2 * min_pages
+    return wrapper
+
+
 def describe(term: Term) -> str:
-    """The expression for a reader, as in ``<ul>(<li>#link</li>)+</ul>``. A text that never varied is ``#fixed``."""
+    """The expression for a reader, as in ``<ul>(<li>#link</li>)+</ul>``. A text of the template is ``#fixed``."""
     inner = "".join(map(describe, term.parts))
     if term.is_text:
-        inner = term.label if term.content is None or term.pages == 1 else "#fixed"
+        inner = term.label if term.is_slot else "#fixed"
     elif term.label != GROUP:
         inner = f"<{term.label}>{inner}</{tag_of(term)}>"
     quantifier = ("*" if term.optional else "+") if term.repeated else ("?" if term.optional else "")
@@ -124,9 +147,11 @@ def _merged_repeats(repeats: Sequence[Term]) -> Term:
 
 def _merged(old: Term, new: Term, same_page: bool) -> Term:
     if same_page:
-        pages, content = 1, None if old.content is None else old.content + new.content
+        content, lead = old.content + new.content, 1
+    elif old.content == new.content:
+        content, lead = old.content, old.lead + new.lead
     else:
-        pages, content = old.pages + new.pages, old.content if old.content == new.content else None
+        content, lead = (old if old.lead > new.lead else new).content, abs(old.lead - new.lead)
     return Term(
         old.label,
         old.shape,
@@ -134,9 +159,11 @@ def _merged(old: Term, new: Term, same_page: bool) -> Term:
         _aligned(old.parts, new.parts, same_page),
         old.optional or new.optional,
         old.repeated or new.repeated,
-        pages,
+        1 if same_page else old.pages + new.pages,
         old.prose + new.prose,
         content,
+        lead,
+        old.content == new.content,
         old.blocks + new.blocks if same_page else new.blocks,
     )
 

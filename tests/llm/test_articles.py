@@ -87,14 +87,23 @@ def test_any_page_matches_any_wrapper(first, second, third):
     assert set(lines) <= set(read_page(source).blocks)
 
 
+def test_a_pruned_wrapper_keeps_the_template_and_still_matches_rare_terms():
+    pages = [f"<article><div>Share</div><p>Story {n}<p class=only{n}x>Note {n}</article>" for n in range(30)]
+    wrapper = wrappers.pruned(_wrapper(*pages, pages[0].replace("Share", "An exception")), 6)
+    assert wrappers.describe(wrapper) == "<html><article><div>#fixed</div><p>#text</p></article></html>"
+    assert main_text(pages[7], wrapper) == "Story 7\nNote 7"
+    assert main_text(pages[7].replace("Share", "Update"), wrapper) == "Update\nStory 7\nNote 7"
+
+
 def test_copies_of_one_article_do_not_make_it_template():
     copies = [f"<nav>{number}</nav><article><p class=lead>Lead</p><p>Body</p></article>" for number in range(5)]
     assert main_text(copies[0], _wrapper(*copies)) == "Lead\nBody"
 
 
 @pytest.mark.parametrize("size", ["small", "large"])
-def test_the_wrapper_finds_even_a_short_article_in_an_unmarked_template(request, spark, size):
+def test_the_wrapper_finds_even_a_short_article_in_an_unmarked_template(request, spark, monkeypatch, size):
     if size == "large":
+        monkeypatch.setattr("hypsomap.llm.articles._TASKS_PER_MERGE", 2)
         request.getfixturevalue("as_if_large")
     stories = {number: _paragraphs(number) for number in range(30)} | {30: ["Brief."]}
     rows = [(key, f"https://Site.example:8/{key}", _unmarked_page(key, story)) for key, story in stories.items()]
@@ -105,7 +114,7 @@ def test_the_wrapper_finds_even_a_short_article_in_an_unmarked_template(request,
     texts = [row.text for row in extract_articles(pages).orderBy("page_id").collect()]
     assert texts == ["", "", *expected, "no url", ""]
     assert main_text(rows[30][2], None) != expected[30]
-    assert infer_wrappers(pages).select("host", "n_pages").collect() == [("site.example", 16)]
+    assert infer_wrappers(pages).select("host", "n_pages").collect() == [("site.example", 31)]
 
 
 def test_no_pages(spark):
