@@ -8,10 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
-
-# A memo keeps this many words at most, none longer than this, which comes to about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# Longer words are rare, and would make the size of a memo hard to foresee.
 _LONGEST_REMEMBERED = 40
 
 
@@ -44,13 +41,13 @@ class Ragged(NamedTuple):
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), pa.array(self.values))
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice has about ``SLICE_BYTES`` of the string or id list ``name``."""
+def bounded_slices(batches: Iterable[pa.RecordBatch], name: str, n_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice has about ``n_bytes`` of the string or id list ``name``."""
     for batch in batches:
         column = batch[name]
         is_list = pa.types.is_list(column.type)
         sizes = (pc.list_value_length if is_list else pc.binary_length)(column).fill_null(0).to_numpy()
-        numbers = np.cumsum(sizes, dtype=np.int64) * (4 if is_list else 1) // SLICE_BYTES
+        numbers = np.cumsum(sizes, dtype=np.int64) * (4 if is_list else 1) // n_bytes
         _, starts, lengths = np.unique(numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
 
@@ -59,11 +56,13 @@ class WordMemo:
     """Encodes texts word by word, and each distinct word only once. When full, it forgets the later half.
 
     ``find_cuts`` marks the bytes before which a text may be cut without changing its ids, and
-    ``encode_words`` gives the int32 ids of each of an array of words.
+    ``encode_words`` gives the int32 ids of each of an array of words. Each word of its ``capacity`` takes 150 bytes.
     """
 
-    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], Ragged]):
-        self._find_cuts, self._encode_words = find_cuts, encode_words
+    def __init__(
+        self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], Ragged], capacity: int
+    ):
+        self._find_cuts, self._encode_words, self._capacity = find_cuts, encode_words, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -84,8 +83,8 @@ class WordMemo:
         new = np.flatnonzero(ids.is_null())
         new_words = distinct.take(new)
         new_ids = self._encode_words(new_words.cast(pa.large_string())).to_bytes()
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        if len(self._known) + len(new) > self._capacity:
+            self._known = dict(itertools.islice(self._known.items(), self._capacity // 2))
         is_short = pc.binary_length(new_words).to_numpy() <= _LONGEST_REMEMBERED
         self._known.update(zip(words[new[is_short]], new_ids.to_numpy(zero_copy_only=False)[is_short]))
         return pc.replace_with_mask(ids, ids.is_null(), new_ids)

@@ -22,6 +22,7 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
 
+_REMEMBERED_WORDS = 300_000
 _NO_RANK = (1 << 31) - 1
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -86,7 +87,7 @@ class PieceModel:
 
     @functools.cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda data: cuts_between(data, self._separable), self._encode_words)
+        return WordMemo(lambda data: cuts_between(data, self._separable), self._encode_words, _REMEMBERED_WORDS)
 
     def _merge_table(self, normal: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of symbols that spells a piece, as sorted keys, and that piece."""

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from hypsomap.llm.batches import Ragged, WordMemo, cuts_between
 
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 512
 
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -32,7 +33,7 @@ class TextEncoder:
 
     @functools.cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(_word_ends, self._encode_words)
+        return WordMemo(_word_ends, self._encode_words, _REMEMBERED_WORDS)
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:

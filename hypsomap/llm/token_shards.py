@@ -26,6 +26,7 @@ from hypsomap.runtime.files import create_whole, locate
 from hypsomap.runtime.storage import Folder, checkpoint
 from hypsomap.runtime.tasks import map_batches, spread
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _MANIFEST = "file string, n_documents long, n_tokens long, start long"
 
 
@@ -170,7 +171,7 @@ def _encoded_pieces(
 ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """Runs of documents that start in the same shard: its number, and their ids, lengths and tokens."""
     n_before = 0
-    for batch in bounded_slices(batches, "text"):
+    for batch in bounded_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         encoded = encoder.encode(batch["text"])
         ids = np.insert(encoded.values, encoded.bounds[1:], end_id)
         bounds = encoded.bounds + np.arange(len(encoded.bounds))

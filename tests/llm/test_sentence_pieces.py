@@ -47,7 +47,7 @@ def test_very_long_words_and_runs_of_spaces(model, library):
 
 
 def test_a_full_memo_changes_no_result(library, monkeypatch):
-    monkeypatch.setattr("hypsomap.llm.batches._REMEMBERED_WORDS", 4)
+    monkeypatch.setattr("hypsomap.llm.piece_model._REMEMBERED_WORDS", 4)
     model = PieceModel(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
     for text in ("one two three", "three four five", "six one five two"):
         assert model.encode(pa.array([text])).values.tolist() == library.encode(text)
