@@ -103,8 +103,8 @@ def with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
     The files were chosen by their listed lengths, so it is an error if one has another.
     """
     chosen = listing.selectExpr("* EXCEPT (path)", "sha2(path, 256) AS file_id")
-    offered = files.selectExpr("path", "uri" if "uri" in files.columns else "content", "sha2(path, 256) AS file_id")
-    fetched = load_files(offered.join(F.broadcast(chosen), "file_id").drop("file_id"))
+    offered = files.selectExpr("* EXCEPT (length)", "sha2(path, 256) AS file_id")
+    fetched = load_files(offered.join(F.broadcast(chosen), ["file_id", "modified_at"]).drop("file_id"))
     complaint = f"not as long as listed (see {TRUST_LENGTH_SETTING})"
     return enforce(fetched, "octet_length(content) = 2 * side * side", "raise", complaint, "content")
 

@@ -7,7 +7,7 @@ from hypsomap.functions.keys import KNOWN_LEVEL, ancestors
 from hypsomap.grid import TILE_KEY, TILE_POSITION, Grid
 from hypsomap.operators import presence, viewports
 from hypsomap.operators.requests import FALLBACK, HIT, IS_KEYED, MISS, lookup_tiles, status_sql
-from hypsomap.operators.skew import Lookup
+from hypsomap.operators.skew import Demand, Lookup
 from hypsomap.operators.store import accepted_writes, current_tiles
 from hypsomap.operators.tiling import with_row_key
 from hypsomap.operators.traffic import entries_as_of
@@ -66,8 +66,9 @@ def serve_viewports(
     """Write ``responses`` for all tiles of every view, and report how complete each view is."""
     views = read_table(spark, source, "viewports")
     tiles = current_tiles(read_table(spark, source, "stored_tiles").where(KNOWN_LEVEL), "png")
-    requests = spread(viewports.viewport_requests(views, store_grid(spark, source, side, tile_size)), "viewport_id")
-    responses = lookup_tiles(requests, tiles, fallback, "viewport_id")
+    requests = viewports.viewport_requests(views, store_grid(spark, source, side, tile_size))
+    demand = Demand.of(requests, TILE_KEY)
+    responses = lookup_tiles(spread(requests, "viewport_id"), tiles, fallback, "viewport_id", demand)
     return (
         publish_responses(Output(spark, output), responses.drop("url", "sha256"))
         .selectExpr("viewport_id", "status", "n_bytes")

@@ -35,6 +35,11 @@ class Folder:
         """How many files the folder holds at any depth."""
         return self._files.getContentSummary(self._root).getFileCount()
 
+    def stamp(self) -> str:
+        """A text that changes when the path names another file, or the file changes."""
+        status = self._files.getFileStatus(self._root)
+        return f"{self.uri()} {status.getLen()} {status.getModificationTime()}"
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._root)
 

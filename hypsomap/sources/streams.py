@@ -22,20 +22,21 @@ _NO_FILE_TOO_OLD = "36500d"
 def stream_table(spark: SparkSession, source: Source, name: str, out: Output, batches: int) -> DataFrame:
     """Read an input with its declared schema: first what it holds, in about ``batches``, then what arrives.
 
-    A batch is made of whole files. A table that is one single file is therefore split once, in its own
-    order, into ``arrivals`` below the job's output. A folder of height files is streamed as the notes that
-    ``note_arrivals`` leaves there.
+    A batch is made of whole files. A table that is one single file is therefore split, in its own order,
+    into ``arrivals`` below the job's output, and again if a later run is given another. A folder of height files
+    is streamed as the notes that ``note_arrivals`` leaves there.
     """
     path = parquet_path(source, name)
     if name == "raster_files" and not is_parquet(source, name):
         note_arrivals(source, out)
         return spark.readStream.schema(LISTED_FILES).parquet(out.folder("arrivals/files"))
-    if not Folder(spark, path).is_folder():
+    newest = Folder(spark, path)
+    if not newest.is_folder():
         arrivals = out.table(f"arrivals/{name}")
-        if not arrivals.exists:
-            arrivals = _split(spark.read.schema(SCHEMAS[name]).parquet(path), arrivals.path, batches)
-        (path,) = arrivals.folders()
-    waiting = Folder(spark, path).count_files()
+        if arrivals.notes.get("stamp") != newest.stamp():
+            arrivals = _split(spark.read.schema(SCHEMAS[name]).parquet(path), arrivals.path, batches, newest.stamp())
+        newest, path = Folder(spark, arrivals.folders()[-1]), f"{arrivals.path}/data/*"
+    waiting = newest.count_files()
     files_per_batch = min(math.ceil(waiting / batches), MAX_FILES_PER_BATCH) if waiting else MAX_FILES_PER_BATCH
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_FILE_TOO_OLD)
     return with_true_length(reader.schema(SCHEMAS[name]).parquet(path))
@@ -55,8 +56,9 @@ def note_arrivals(source: Source, out: Output) -> None:
         new.write.mode("append").parquet(notes.path)
 
 
-def _split(rows: DataFrame, path: str, batches: int) -> Table:
+def _split(rows: DataFrame, path: str, batches: int, stamp: str) -> Table:
     """Write one file per batch, or one per batch and core if the rows are enough to keep those busy."""
     n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(max(_metadata.file_size), 1)").first()
     n_files = batches * min(math.ceil(n_bytes / batches / _SMALLEST_FILE_BYTES), task_slots(rows.sparkSession))
-    return Table(rows.sparkSession, path, options={"maxRecordsPerFile": math.ceil(n_rows / n_files)}).replace(rows)
+    arrivals = Table(rows.sparkSession, path, options={"maxRecordsPerFile": math.ceil(n_rows / n_files)})
+    return arrivals.append(rows, stamp=stamp)

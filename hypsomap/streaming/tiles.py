@@ -43,7 +43,9 @@ def stream_cell_tiles(
         return described.where("path IS NOT NULL")
 
     def draw(rasters: DataFrame, batch_id: int) -> None:
-        upsert_once(tiles, draw_cells(rasters, keep=("modified_at", "path")), batch_id, "files_batch")
+        # A file may be listed twice in one batch.
+        drawn = draw_cells(rasters.dropDuplicates(["cell"]), keep=("modified_at", "path"))
+        upsert_once(tiles, drawn, batch_id, "files_batch")
         upsert_once(drawn_from, sources_of(tiles.last_written()), batch_id)
 
     def apply(files: DataFrame, batch_id: int) -> None:

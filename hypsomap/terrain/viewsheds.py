@@ -23,7 +23,7 @@ def summit_viewsheds(rasters: DataFrame, mast_m: float, reach: int, grid: Grid =
     """
     drop = _DROP_M * (_DROP_STEP / grid.step) ** 2
 
-    def survey(window):
+    def look_from_summits(window):
         for corner, part in window.cells():
             plausible = np.where(window.own[part] <= MAX_ALTITUDE, window.own[part], 0)
             if (altitude := int(plausible.max())) <= 0:
@@ -37,7 +37,7 @@ def summit_viewsheds(rasters: DataFrame, mast_m: float, reach: int, grid: Grid =
             yield {"gy": gy, "gx": gx, "altitude": altitude, "n_targets": n_targets, "visible": visible}
 
     fields = "gy int, gx int, altitude int, n_targets bigint, visible array<int>"
-    return Windows.of(rasters, grid, halo=reach).map(survey, fields)
+    return Windows.of(rasters, grid, halo=reach).map(look_from_summits, fields)
 
 
 def visible_pixels(viewsheds: DataFrame, reach: int) -> DataFrame:

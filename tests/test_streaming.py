@@ -87,6 +87,15 @@ def test_height_files_stream_from_their_folder_however_old_they_are(spark, odd_t
     assert Table(spark, tmp_path / "out/rejected_files").read().count() == 10
 
 
+def test_a_later_run_takes_in_another_single_file(spark, tmp_path):
+    for number in (1, 2):
+        writes = [(n, "cell", f"1/1/{n}", b"image", march(1)) for n in range(number)]
+        write_rows(tmp_path / f"writes-{number}.parquet", "tile_writes", writes)
+        source = {"tile_writes": f"{tmp_path}/writes-{number}.parquet"}
+        merged = tiles.stream_tile_upserts(spark, source, str(tmp_path / "out"), batches=1)
+        assert [row.n_writes for row in merged.collect()] == [1] * number
+
+
 def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
     def deliver(name, *times):
         rows = [(hash((name, at)), at, 7, "mosaic", *"000", 1) for at in times]
