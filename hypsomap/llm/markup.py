@@ -50,6 +50,9 @@ _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d+$")
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to read a number of thousands of digits; its first eight are enough to be out of range.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements nested deeper than this still break the text into blocks, but are not told apart.
 _DEEPEST = 60
 
@@ -92,7 +95,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._muted_by:
-            self._pieces.append(text := html.unescape(text))
+            self._pieces.append(text := html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             self._n_linked += len(text.strip()) if self._in_link else 0
 
     def open(self, tag: str, attributes: str) -> None:

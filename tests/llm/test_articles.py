@@ -51,6 +51,7 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
     ("source", "text"),
     [
         ("plain  words", "plain words"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="very long references"),
         ("<p>a &lt;b&gt; &amp;amp; &#233;&nbsp; x<b>y</b>\n z<p>1 < 2<br>3", "a <b> &amp; é xy z\n1 < 2\n3"),
         ('<script>"</p>"</script><!-- <p>no --><P title="a>b">yes</P><a href="cut off', "yes"),
         ("<nav>Menu</nav><div class='ad'>Buy</div><article></article><footer>Imprint</footer>", ""),
