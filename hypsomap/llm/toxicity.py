@@ -5,6 +5,7 @@ learns from the counts of their votes how far to trust each, and a logistic regr
 label model's posteriors.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hypsomap.llm.label_model import LabelModel, fit_label_model
 from hypsomap.llm.toxicity_voters import ABUSIVE_WORDS, STEM_LETTERS, hit_density, voters, with_evidence, words_of
-from hypsomap.runtime.session import task_slots
 from hypsomap.runtime.storage import checkpoint, checkpoint_and_measure, scratch_folder
 
 # A learned term must be in this many toxic texts for each clean one, or more if most texts are toxic, and pass a
@@ -29,6 +29,9 @@ _MIN_G_STATISTIC = 15
 _SKETCH_SIZE = 4
 _N_FEATURES = 1 << 15
 
+# Every task sends a whole gradient in each iteration, so the sample, not the cluster, sets their number.
+_EXAMPLES_PER_TASK = 4000
+
 # Besides its words, the classifier sees which of these marks a text's hits reach, each counting as many words.
 # A mark is a number of hits and their share of the words. A lone hit may be a harmless word of another language.
 _MARKS = ((1, 0.05), (2, 0.002), (2, 0.005), (2, 0.01), (3, 0.002), (3, 0.005), (5, 0.005), (10, 0))
@@ -94,7 +97,8 @@ def learn_toxicity(
         posteriors = spark.createDataFrame(pa.table({"pattern": patterns, "posterior": label_model.posterior(fired)}))
         chosen = ballots.select("text_hash", "pattern").distinct().orderBy("text_hash").limit(max_examples)
         targets = F.broadcast(checkpoint(chosen.join(posteriors, "pattern")))
-        classifier = _train(texts.join(targets, F.xxhash64("text") == F.col("text_hash")), terms)
+        examples = texts.join(targets, F.xxhash64("text") == F.col("text_hash"))
+        classifier = _train(examples, terms, math.ceil(max_examples / _EXAMPLES_PER_TASK))
     return ToxicityModel(terms, [voter.name for voter in panel], label_model, classifier)
 
 
@@ -118,7 +122,7 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
     """The ``toxic`` and the distinct ``words`` of those texts that are the first to have each of their sketches.
 
     A text's sketches are the smallest hashes of its word triples. Without this, every word of a toxic text that
-    was copied often, with or without changes, would look abusive.
+    was copied often, with or without changes, would look abusive. The size of the sample bounds the broadcast.
     """
     triples = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, 3)))
     sketched = checkpoint(
@@ -168,9 +172,9 @@ def _with_features(texts: DataFrame, learned_terms: Sequence[str]) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES).transform(terms)
 
 
-def _train(examples: DataFrame, learned_terms: Sequence[str]) -> LogisticRegressionModel:
+def _train(examples: DataFrame, learned_terms: Sequence[str], n_tasks: int) -> LogisticRegressionModel:
     """Each distinct text is both a toxic and a clean example, weighted by its ``posterior``."""
-    distinct = examples.select("text", "posterior").distinct().repartition(task_slots(examples.sparkSession))
+    distinct = examples.select("text", "posterior").distinct().repartition(n_tasks)
     weighted = _with_features(distinct, learned_terms).selectExpr(
         "features", "stack(2, 1D, posterior + 1e-6, 0D, 1 - posterior + 1e-6) AS (label, weight)"
     )
