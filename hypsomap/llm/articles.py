@@ -185,15 +185,14 @@ def _dominant(parts: list[Term], weights: list[float]) -> int | None:
     place = weights.index(max(weights))
     best, others = parts[place], [(part, weight) for part, weight in zip(parts, weights) if part is not parts[place]]
     beside = sum(weight for part, weight in others if _is_prose(part) or _continues(best, part))
-    is_container = not _is_prose(best) and tag_of(best) != "h1" and (best.role == ARTICLE or not best.repeated)
-    dominates = weights[place] >= _DOMINANT_SHARE * sum(weights) and beside < _NEGLIGIBLE_SHARE * weights[place]
-    return place if is_container and dominates else None
+    is_box = not _is_prose(best) and tag_of(best) != "h1" and not best.usually_repeats
+    stands_alone = best.role == ARTICLE or (is_box and beside < _NEGLIGIBLE_SHARE * weights[place])
+    return place if stands_alone and weights[place] >= _DOMINANT_SHARE * sum(weights) else None
 
 
 def _continues(term: Term, sibling: Term) -> bool:
     """Whether two elements look like pieces of one body. A bare box says nothing, so there the content must."""
-    alike = term.shape == sibling.shape if term.label in ("div", "td") else term.label == sibling.label
-    return alike and term.role != ARTICLE
+    return term.shape == sibling.shape if term.label in ("div", "td") else term.label == sibling.label
 
 
 def _is_prose(term: Term) -> bool:
@@ -203,7 +202,7 @@ def _is_prose(term: Term) -> bool:
 def _is_record(term: Term) -> bool:
     """Whether a term is a repeated box of several fields without a heading, such as a name and a remark."""
     return (
-        term.repeated
+        term.usually_repeats
         and len(term.parts) > 1
         and term.label != GROUP
         and not any(tag_of(part) in ("h1", "h2", "h3") for part in term.parts)

@@ -65,7 +65,7 @@ def find_benchmark_passages(
     Punctuation and white space do not count, nor does writing an item all in lower or in upper case. An item
     shorter than ``window`` is sought whole. One that is null or has fewer than ``MIN_PLAIN_WORDS`` words
     outside its slots is never found. Items with equal texts go by their smallest id, and repeated documents
-    are listed once.
+    are listed once. Only matching windows are shuffled, each once for every item that has it.
     """
     items = Lookup.of(_item_windows(benchmark, window), ["hash"])
     widths = items.rows.agg(F.collect_set(F.size("shape"))).first()[0] or [window]

@@ -22,7 +22,8 @@ class Term(NamedTuple):
     """A text, an element around its ``parts``, or a group of parts that repeat together.
 
     ``shape`` is what a term's tokens look like up to its first text, and tells repeats from lookalikes.
-    ``pages`` counts the pages that had the term, and ``prose`` their characters in a text outside links.
+    ``pages`` counts the pages that had the term, ``repeating`` those that had it several times in a row, and
+    ``prose`` their characters in a text outside links.
     ``content`` is the checksum of the text that most pages have, if any does, and ``lead`` by how many it is ahead
     in a running majority vote. ``is_usual`` tells whether the page at hand has that text too.
     ``blocks`` is None unless the page at hand has the term; for a text it numbers that page's blocks.
@@ -33,7 +34,7 @@ class Term(NamedTuple):
     role: str | None = None
     parts: tuple["Term", ...] = ()
     optional: bool = False
-    repeated: bool = False
+    repeating: int = 0
     pages: int = 1
     prose: int = 0
     content: int = 0
@@ -45,6 +46,10 @@ class Term(NamedTuple):
     def is_text(self) -> bool:
         return self.label in (TEXT, LINK)
 
+    @property
+    def usually_repeats(self) -> bool:
+        return 2 * self.repeating > self.pages
+
     @property
     def is_slot(self) -> bool:
         """Whether a text differs from page to page, as opposed to being part of their template."""
@@ -84,7 +89,7 @@ def describe(term: Term) -> str:
         inner = term.label if term.is_slot else "#fixed"
     elif term.label != GROUP:
         inner = f"<{term.label}>{inner}</{tag_of(term)}>"
-    quantifier = ("*" if term.optional else "+") if term.repeated else ("?" if term.optional else "")
+    quantifier = ("*" if term.optional else "+") if term.repeating else ("?" if term.optional else "")
     return f"({inner}){quantifier}" if quantifier else inner
 
 
@@ -123,7 +128,7 @@ def _folded(terms: Sequence[Term]) -> tuple[Term, ...]:
                 start += 1
                 continue
             repeats = [_grouped(terms[at : at + width]) for at in range(start, end, width)]
-            folded.append(_merged_repeats(repeats)._replace(repeated=True))
+            folded.append(_merged_repeats(repeats)._replace(repeating=1))
             start = end
         terms = folded
     return tuple(terms)
@@ -158,7 +163,7 @@ def _merged(old: Term, new: Term, same_page: bool) -> Term:
         new.role or old.role,
         _aligned(old.parts, new.parts, same_page),
         old.optional or new.optional,
-        old.repeated or new.repeated,
+        max(old.repeating, new.repeating) if same_page else old.repeating + new.repeating,
         1 if same_page else old.pages + new.pages,
         old.prose + new.prose,
         content,

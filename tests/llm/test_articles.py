@@ -60,7 +60,7 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
         ("<article><p>One<button>Like</button><aside>See</aside><form>Name</form><p hidden>No<p>Two", "One\nTwo"),
         ("<article><p>Text<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "Text\na\nb\nc\nd"),
         ("<article><p>Text<ul><li><a href=1>Next</a><li><a href=2>Last</a></ul>", "Text"),
-        ("<article class='post tag-social'><p>Body</p></article><div>Some teaser</div>", "Body"),
+        ("<article class='post tag-social'><p>Body</p></article><p>Some teaser</p>", "Body"),
         ("<div class=b><p>The longer first half</div><div class=ad>Buy</div><div class=b><p>Rest", HALVES),
         ("<div>Promo</div><h1>Head</h1><div class=x>Lead</div><div class=y><p>" + BODY, f"Head\nLead\n{BODY}"),
         (f"<table><tr><td><a href=1>Home</a><td><h1>Head</h1>{BODY}<br>End<td>Weather", f"Head\n{BODY}\nEnd"),
@@ -96,6 +96,12 @@ def test_a_pruned_wrapper_keeps_the_template_and_still_matches_rare_terms():
     assert main_text(pages[7].replace("Share", "Update"), wrapper) == "Update\nStory 7\nNote 7"
 
 
+def test_one_page_that_lists_several_stories_does_not_change_how_the_others_are_read():
+    stories = [f"<div class=s><p>{BODY} {number}</p></div>" for number in range(4)]
+    pages = [f"{shown}<div class=t>Teaser {n}</div>" for n, shown in enumerate([*stories, "".join(stories)])]
+    assert main_text(pages[0], _wrapper(*pages)) == f"{BODY} 0"
+
+
 def test_copies_of_one_article_do_not_make_it_template():
     copies = [f"<nav>{number}</nav><article><p class=lead>Lead</p><p>Body</p></article>" for number in range(5)]
     assert main_text(copies[0], _wrapper(*copies)) == "Lead\nBody"
