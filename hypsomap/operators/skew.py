@@ -58,9 +58,9 @@ class Demand:
     is_small: bool
 
     @classmethod
-    def of(cls, facts: DataFrame, keys: Sequence[str], busiest_only: bool = False) -> "Demand":
-        """Count now. To split hot keys it is enough to keep as many of the busiest as there are shares."""
-        counts = facts.groupBy(*keys).agg(F.expr("count(*) AS _n_rows"))
+    def of(cls, facts: DataFrame, keys: Sequence[str], weight: str = "1", busiest_only: bool = False) -> "Demand":
+        """Count now, each fact as ``weight`` rows. To split hot keys, as many of the busiest as shares are enough."""
+        counts = facts.groupBy(*keys).agg(F.expr(f"sum({weight}) AS _n_rows"))
         if busiest_only:
             counts = counts.orderBy(F.desc("_n_rows")).limit(_all_shares(facts))
         saved, measured = checkpoint_and_measure(counts, n_rows=F.sum("_n_rows"), n_bytes=broadcast_size(counts))

@@ -34,5 +34,6 @@ def logged_requests(spark: SparkSession, source: Source, *columns: str) -> DataF
 
 
 def logged_demand(spark: SparkSession, source: Source) -> Demand:
-    """How often the log asks for each key. Repeated rows count too, which saves a shuffle and does no harm."""
-    return Demand.of(viewer_requests(read_table(spark, source, "tile_requests")), TILE_KEY)
+    """How often the log asks for each key, parsing each URL once. Repeated rows count too, which does no harm."""
+    urls = read_table(spark, source, "tile_requests").groupBy("layer", "z", "y", "x").count()
+    return Demand.of(viewer_requests(urls), TILE_KEY, weight="count")
