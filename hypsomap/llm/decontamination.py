@@ -1,11 +1,14 @@
 """Finding benchmark items in documents, even with other numbers, names and units, using built-in functions only.
 
-A text's *template* is its lower-case tokens with a typed placeholder in each *slot*: for a number, a name or a
-unit. Windows of templates are joined by their hash, and the windows that line up with an item are then held
+A text's *template* is its lower-case tokens with a typed placeholder in each *slot*: for a run of numbers, of names
+or of units. Windows of templates are joined by their hash, and the windows that line up with an item are then held
 to its slots.
+
+Both sides are condensed before they meet. Items that differ only in the values of their slots form a *family*.
+A document's matching windows form *excerpts*, and an excerpt is judged once, however many documents have it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypsomap.llm.documents import keyed_texts, unused_name, with_findings
@@ -62,41 +65,26 @@ def find_benchmark_passages(
     stay different. A passage is ``leaked`` if it has ``min_tokens`` tokens of the item, or ``min_share`` of
     them, word for word or with consistent slots; it is ``reparameterised`` if a slot has another value.
 
-    Punctuation and white space do not count, nor does writing an item all in lower or in upper case. An item
-    shorter than ``window`` is sought whole. One that is null or has fewer than ``MIN_PLAIN_WORDS`` words
-    outside its slots is never found. Items with equal texts go by their smallest id, and repeated documents
-    are listed once. Only matching windows are shuffled, each once for every item that has it.
+    Punctuation and white space do not count, nor does writing an item all in lower or in upper case. "Mary Jane"
+    and "twenty-five" are one token each. An item shorter than ``window`` is sought whole. One that is null or has
+    fewer than ``MIN_PLAIN_WORDS`` words outside its slots is never found. A family goes by its smallest id, and
+    repeated documents are listed once. A passage that several families have in common is judged against each,
+    and listed under the one that it leaks and covers best. Only matching windows are shuffled.
     """
-    items = Lookup.of(_item_windows(benchmark, window), ["hash"])
-    widths = items.rows.agg(F.collect_set(F.size("shape"))).first()[0] or [window]
-    windows = _windows(_templates(keyed_texts(docs, id_column, text_column)), F.explode(F.lit(sorted(widths))))
-    windows = windows.select("document", "position", "hash", "words")
-    if not items.is_small:
-        windows = checkpoint(_maybe_among(windows, items.rows))
-
-    places = F.sequence("position", F.col("position") + F.size("words") - 1)
-    is_verbatim = F.col("words") == F.col("item_words")
-    enough = F.least(F.lit(min_tokens), F.ceil(F.col("n_item_tokens") * min_share))
+    items = checkpoint(_item_windows(benchmark, window))
+    widths, longest = items.agg(F.collect_set(F.size("roles")), F.max("n_item_tokens")).first()
+    matches = _matching_windows(keyed_texts(docs, id_column, text_column), items, sorted(widths or [window]))
+    matches = checkpoint(_in_excerpts(matches, reach=longest or window))
+
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "position", "words")) for seed in range(2)))
+    excerpts = checkpoint(matches.groupBy("document", "start").agg(digest.alias("excerpt")))
+    firsts = excerpts.groupBy("excerpt").agg(F.min(F.struct("document", "start")).alias("first"))
+    distinct = matches.join(firsts.select("excerpt", "first.*").hint("merge"), ["document", "start"])
+    passages = _judge(distinct.drop("document", "start"), items, min_tokens, min_share)
     return (
-        items.join(windows, spread_by="document, position", how="inner")
-        .groupBy("document", "item_id", "n_item_tokens", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(
-            _union(places).alias("places"),
-            F.size(_union(F.when(is_verbatim, places))).alias("n_verbatim"),
-            _union(_bindings()).alias("bindings"),
-            F.bool_or(~is_verbatim).alias("reparameterised"),
-        )
-        .withColumn("consistent", _is_consistent(F.col("bindings")))
-        .select(
-            "document",
-            "item_id",
-            F.array_min("places").alias("first_token"),
-            F.array_max("places").alias("last_token"),
-            (F.size("places") / F.col("n_item_tokens")).alias("coverage"),
-            "consistent",
-            "reparameterised",
-            ((F.col("n_verbatim") >= enough) | (F.col("consistent") & (F.size("places") >= enough))).alias("leaked"),
-        )
+        Lookup.of(_best_per_span(passages), ["excerpt"])
+        .join(excerpts, spread_by="document, start", how="inner")
+        .selectExpr("document", "start + first AS first_token", "start + last AS last_token", "verdict.*")
     )
 
 
@@ -149,56 +137,91 @@ def _with_leaks(
     return with_findings(docs, leaks, name, id_column, text_column)
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words`` and its ``template``."""
+def _words(text: Column) -> Column:
+    """The lower-case tokens of a text. A slot has its placeholder before each part: ``<name>mary<name>jane``."""
 
-    def canonical(token: Column, word: Column) -> Column:
+    def marked(token: Column) -> Column:
+        word = F.lower(token)
         return (
-            F.when(word.between("0", ":") | word.isin(_NUMBER_WORDS), NUMBER)
-            .when(word.isin(_UNITS), UNIT)
-            .when((token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(_NOT_NAMES), NAME)
+            F.when(token.between("0", ":") | word.isin(_NUMBER_WORDS), F.concat(F.lit(NUMBER), word))
+            .when(word.isin(_UNITS), F.concat(F.lit(UNIT), word))
+            .when(token == word, token)
+            .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(_NOT_NAMES), F.concat(F.lit(NAME), word))
             .otherwise(word)
         )
 
-    return (
-        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", canonical))
-        .drop("text", "tokens")
-    )
+    spaced = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), marked), " ")
+    return F.split(F.regexp_replace(spaced, r"(<\w+>)(\S*+) (?=\1)", "$1$2"), " ")
+
+
+def _roles(words: Column) -> Column:
+    """For each slot its placeholder and a number that equal values share, and null for other words.
+
+    Names are numbered last, so the other slots have the same roles in a text that has lost its capitals.
+    """
 
+    def role(word: Column, values: Column) -> Column:
+        return F.when(_is_slot(word), F.concat(_template_token(word), F.lit(">"), F.array_position(values, word)))
 
-def _windows(templates: DataFrame, width: Column) -> DataFrame:
-    """A row for each window, with its ``position``, its part of ``words`` and ``template``, and its ``hash``."""
-    last = F.size("template") - F.col("width")
+    def slots(kind: str) -> Column:
+        return F.filter(words, lambda word: word.startswith(kind))
+
+    # Passed as an array's only element, the values are worked out once and not for every word.
+    once = F.array(F.array_distinct(F.concat(slots(NUMBER), slots(UNIT), slots(NAME))))
+    return F.transform(once, lambda values: F.transform(words, lambda word: role(word, values)))[0]
+
+
+def _windows(texts: DataFrame, width: Column, *arrays: str) -> DataFrame:
+    """A row for each window: its ``position``, its template's ``hash`` and its part of ``words`` and ``arrays``."""
+    last = F.size("words") - F.col("width")
     return (
-        templates.withColumn("hash", F.transform("template", lambda token: F.xxhash64(token)))
+        texts.withColumn("hash", F.transform("words", lambda word: F.xxhash64(_template_token(word))))
         .withColumn("width", width)
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumns({name: F.slice(name, F.col("position") + 1, "width") for name in ("words", "template", "hash")})
+        .withColumns({name: F.slice(name, F.col("position") + 1, "width") for name in ("words", "hash", *arrays)})
         .withColumn("hash", F.xxhash64("hash"))
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as written, and of its lower-case form for copies that have lost their capitals."""
-    readings = (
+def _in_families(benchmark: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with the smallest ``item_id`` of those that have its template and roles."""
+    outline = F.zip_with(_roles(F.col("words")), "words", lambda role, word: F.coalesce(role, word))
+    items = (
         benchmark.where("text IS NOT NULL")
         .groupBy("text")
-        .agg(F.min("item_id").alias("item_id"))
-        .select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+        .agg(F.min("item_id").alias("own_id"))
+        .withColumn("words", _words(F.col("text")))
+        .select("own_id", "text", F.sha2(F.array_join(outline, " "), 256).alias("family"))
+    )
+    families = Lookup.of(items.groupBy("family").agg(F.min("own_id").alias("item_id")), ["family"])
+    return families.join(items, spread_by="text").select("item_id", "text")
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The windows of each item as written, and of its lower-case form for copies that have lost their capitals."""
+    readings = F.array_distinct(F.array(_words(F.col("text")), _words(F.lower("text"))))
+    items = (
+        _in_families(benchmark)
+        .select("item_id", F.explode(readings).alias("words"))
+        .withColumns({"roles": _roles(F.col("words")), "n_item_tokens": F.size("words")})
     )
-    templates = _templates(readings).withColumn("n_item_tokens", F.size("words"))
     return (
-        _windows(templates, F.least("n_item_tokens", F.lit(window)))
-        .where(F.size(F.filter("template", lambda token: ~_is_slot(token))) >= MIN_PLAIN_WORDS)
-        .selectExpr(
-            "hash", "item_id", "n_item_tokens", "position AS item_position", "words AS item_words", "template AS shape"
-        )
-        .distinct()
+        _windows(items, F.least("n_item_tokens", F.lit(window)), "roles")
+        .where(F.size("roles") - F.size(F.array_compact("roles")) >= MIN_PLAIN_WORDS)
+        .select("hash", "item_id", "n_item_tokens", F.col("position").alias("item_position"), "roles", _wording())
     )
 
 
+def _matching_windows(texts: DataFrame, item_windows: DataFrame, widths: list[int]) -> DataFrame:
+    """The windows of documents whose template any item has, each once."""
+    known = Lookup.of(item_windows.select("hash").distinct(), ["hash"])
+    windows = _windows(texts.select("document", _words(F.col("text")).alias("words")), F.explode(F.lit(widths)))
+    windows = windows.drop("width")
+    if not known.is_small:
+        windows = checkpoint(_maybe_among(windows, known.rows))
+    return known.join(windows, spread_by="document, position", how="inner").distinct()
+
+
 def _maybe_among(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Drop most windows that no item has before they are shuffled, by a bitmap of 8 MiB at most."""
     word, bit = F.shiftrightunsigned("hash", 64 - _FILTER_WORD_BITS), F.expr("shiftleft(1L, int(hash & 63))")
@@ -206,8 +229,69 @@ def _maybe_among(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
 
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
+def _in_excerpts(matches: DataFrame, reach: int) -> DataFrame:
+    """Count each ``position`` from the ``start`` of its excerpt. A gap that no item can span opens a new one."""
+    in_order = Window.partitionBy("document").orderBy("position")
+    goes_on = F.col("position") - F.lag("position").over(in_order) < reach
+    return (
+        matches.withColumn("start", F.when(goes_on, None).otherwise(F.col("position")))
+        .withColumn("start", F.max("start").over(in_order))
+        .withColumn("position", F.col("position") - F.col("start"))
+    )
+
+
+def _judge(matches: DataFrame, item_windows: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
+    """A row for each way in which an ``excerpt`` lines up with a family, from its token ``first`` to ``last``."""
+    templates = Lookup.of(item_windows.drop("wording").distinct(), ["hash"])
+    wordings = Lookup.of(item_windows.select("wording", F.lit(True).alias("known")).distinct(), ["wording"])
+    aligned = templates.join(matches, spread_by="excerpt, position", how="inner").select("*", _wording())
+
+    places = F.sequence("position", F.col("position") + F.size("words") - 1)
+    enough = F.least(F.lit(min_tokens), F.ceil(F.col("n_item_tokens") * min_share))
+    return (
+        wordings.join(aligned, spread_by="excerpt, position")
+        .groupBy("excerpt", "item_id", "n_item_tokens", (F.col("position") - F.col("item_position")).alias("shift"))
+        .agg(
+            _union(places).alias("places"),
+            F.size(_union(F.when(F.col("known"), places))).alias("n_verbatim"),
+            _union(_bindings()).alias("bindings"),
+            F.bool_or(F.isnull("known")).alias("reparameterised"),
+        )
+        .withColumn("consistent", _is_consistent(F.col("bindings")))
+        .select(
+            "excerpt",
+            "item_id",
+            F.array_min("places").alias("first"),
+            F.array_max("places").alias("last"),
+            (F.size("places") / F.col("n_item_tokens")).alias("coverage"),
+            "consistent",
+            "reparameterised",
+            ((F.col("n_verbatim") >= enough) | (F.col("consistent") & (F.size("places") >= enough))).alias("leaked"),
+        )
+    )
+
+
+def _best_per_span(passages: DataFrame) -> DataFrame:
+    verdict = "struct(item_id, coverage, consistent, reparameterised, leaked)"
+    order = "struct(NOT leaked, -coverage, NOT consistent, reparameterised, item_id)"
+    return passages.groupBy("excerpt", "first", "last").agg(F.expr(f"min_by({verdict}, {order}) AS verdict"))
+
+
+def _is_slot(word: Column) -> Column:
+    return word.startswith("<")
+
+
+def _template_token(word: Column) -> Column:
+    """A plain word as it is, and a slot up to the end of its type."""
+    return F.substring_index(word, ">", 1)
+
+
+def _wording() -> Column:
+    """A hash of a family and a window's words. An outermost slot may run on into the text around a passage, so
+    only its innermost part counts.
+    """
+    trimmed = F.regexp_replace(F.array_join("words", " "), r"^\S+(?=<)", "")
+    return F.xxhash64("item_id", F.regexp_replace(trimmed, r"( <[^< ]*+)\S*+$", "$1")).alias("wording")
 
 
 def _union(arrays: Column) -> Column:
@@ -216,13 +300,17 @@ def _union(arrays: Column) -> Column:
 
 
 def _bindings() -> Column:
-    """For each slot of a window: its placeholder, the item's value and the document's, one space apart."""
-    slots = F.filter(F.arrays_zip("shape", "item_words", "words"), lambda token: _is_slot(token["shape"]))
-    return F.transform(slots, lambda slot: F.concat_ws(" ", slot["shape"], slot["item_words"], slot["words"]))
+    """The role and the document's value, one space apart, of each slot of a window that cannot have run on."""
+
+    def binding(word: Column, place: Column) -> Column:
+        is_whole = place.between(1, F.size("words") - 2) | ~word.rlike(".<")
+        return F.when(is_whole, F.concat(F.get("roles", place), F.lit(" "), word))
+
+    return F.array_compact(F.transform("words", binding))
 
 
 def _is_consistent(bindings: Column) -> Column:
     names = F.filter(bindings, lambda binding: binding.startswith(NAME))
-    item_values = F.array_distinct(F.transform(bindings, lambda binding: F.substring_index(binding, " ", 2)))
+    roles = F.array_distinct(F.transform(bindings, lambda binding: F.substring_index(binding, " ", 1)))
     new_names = F.array_distinct(F.transform(names, lambda binding: F.substring_index(binding, " ", -1)))
-    return (F.size(item_values) == F.size(bindings)) & (F.size(new_names) == F.size(names))
+    return (F.size(roles) == F.size(bindings)) & (F.size(new_names) == F.size(names))

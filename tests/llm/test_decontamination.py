@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from hypsomap.llm import decontamination
 from hypsomap.llm.decontamination import drop_contaminated, find_benchmark_passages, flag_contamination
 from hypsomap.llm.queries import benchmark_contamination
 from tests.support.tables import read_rows
@@ -11,6 +12,7 @@ TEMPLATE = "{0} walks {2} {4} to the lake where {1} waits. Then {5} and {1} row
 QUESTION = TEMPLATE.format("Alice", "Bob", 3, "1,200", "miles", "Alice", "Alice")
 REWORDED = TEMPLATE.format("Noor", "Émile", "seven", 2.5, "km", "Noor", "Noor")
 INCONSISTENT = TEMPLATE.format("Noor", "Émile", 7, 2, "km", "Tariq", "Yuki")
+LONG_VALUES = TEMPLATE.format("Mary Jane", "Jean-Luc Roy", "twenty-five", "1 1/2", "km/h", "Mary Jane", "Mary Jane")
 ONE_NAME = TEMPLATE.format("Noor", "Noor", 7, 2, "km", "Noor", "Noor")
 
 
@@ -31,10 +33,15 @@ def test_copies_and_consistent_rewordings_are_flagged(request, documents, benchm
         QUESTION[:68]: ([7], False),
         f"{'filler words ' * 20000}{REWORDED} {REWORDED.replace('Noor', 'Ada')}": ([7], True),
         "So why is the sky blue, then?": ([2], False),
+        LONG_VALUES: ([7], True),
+        f"Homework: {LONG_VALUES}": ([7], True),
+        f"Homework: {REWORDED}": ([7], True),
+        LONG_VALUES.replace("has Mary Jane", "has Mary Ann"): ([], False),
         INCONSISTENT: ([], False),
         ONE_NAME: ([], False),
         "Alice walks 3 miles to the lake where nobody waits.": ([], False),
         "9 8 7 6 5 4 3 2 1": ([], False),
+        "7 " * 200_000: ([], False),
         "": ([], False),
         None: ([], False),
     }
@@ -48,6 +55,44 @@ def test_a_passage_tells_where_it_lies_and_whether_its_slots_agree(documents, be
     assert passages.select("first_token", "last_token", "consistent", "leaked").collect() == [(2, 25, False, False)]
 
 
+@pytest.fixture
+def n_judged(monkeypatch):
+    """For each search, how many alignments of an excerpt with a family it has judged."""
+    counts, best_per_span = [], decontamination._best_per_span
+
+    def counting(passages):
+        counts.append(passages.count())
+        return best_per_span(passages)
+
+    monkeypatch.setattr(decontamination, "_best_per_span", counting)
+    return counts
+
+
+def spelled(number: int) -> str:
+    return "q" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def test_a_preface_that_items_and_documents_share_is_judged_once_per_item(spark, documents, n_judged):
+    preface = "read the question below with care and pick the best of the answers that follow it"
+    items = [(number, f"{preface} {f'{spelled(number)} ' * 6}") for number in range(100)]
+    docs = documents(*(f"{'filler ' * number}{preface} {spelled(number)}x" for number in range(300)), items[42][1])
+    flags = flag_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert [row.item_ids for row in flags.orderBy("doc_id").collect()] == [[0]] * 300 + [[0, 42]]
+    assert n_judged == [2 * len(items)]
+
+
+def test_items_of_one_template_are_judged_as_one_family(spark, documents, n_judged):
+    def question(number):
+        name = spelled(number).title()
+        return TEMPLATE.format(name, "Bob", number, number + 1, "km", name, name)
+
+    items = spark.createDataFrame([(number, question(number)) for number in range(5, 105)], "item_id long, text string")
+    flags = flag_contamination(documents(*map(question, range(200)), question(77).lower()), items)
+    expected = [([5], not 5 <= number < 105) for number in [*range(200), 77]]
+    assert flags.orderBy("doc_id").select("item_ids", "reparameterised").collect() == expected
+    assert n_judged == [len(expected)]
+
+
 def test_dropping_keeps_other_columns_and_repeated_clean_rows(documents, benchmark):
     rows = [(1, QUESTION), (1, QUESTION), (1, "clean"), (1, "clean"), (None, QUESTION), (None, None)]
     kept = drop_contaminated(documents(*rows, leaks="mine", coverage="mine"), benchmark).orderBy("doc_id").collect()
