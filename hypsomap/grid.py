@@ -17,7 +17,8 @@ CELL_LEVEL = 1
 MOSAIC_LEVELS = (0, 1, 2, 3)
 MERCATOR_LEVELS = tuple(range(10))
 
-TILE_POSITION = ("z", "tile_y", "tile_x")
+TILE_ROW = ("z", "tile_y")
+TILE_POSITION = (*TILE_ROW, "tile_x")
 TILE_KEY = ("layer", *TILE_POSITION)
 
 

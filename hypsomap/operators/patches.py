@@ -6,6 +6,7 @@ group, however skewed the delivery was.
 """
 
 import functools
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,9 +17,12 @@ from hypsomap.formats.samples import read_raster, resample
 from hypsomap.grid import ABSENT, Grid
 from hypsomap.runtime.tasks import Record
 
-PIECE_FIELDS = "top int, left int, width int, data binary"
+PIECE_FIELDS = "top int, left int, width int, packed_rows int, data binary"
 RASTER_COLUMNS = ("lat", "lon", "side", "content")
 
+# Packing does not pay for a piece in which a greater share of the rows differ from the one above.
+_MOST_NEW_ROWS = 0.875
+
 
 class Patch(NamedTuple):
     """A rectangle of values and the position of the first."""
@@ -50,9 +54,10 @@ class Patch(NamedTuple):
                 yield y, x, self.within(y * size - halo, x * size - halo, reach, reach)
 
     def record(self, **address) -> Record:
-        """The row that carries this piece to ``address``."""
-        width = self.values.shape[1]
-        return {**address, "top": self.top, "left": self.left, "width": width, "data": self.values.tobytes()}
+        """The row that carries this piece to ``address``. Where ``packed_rows`` is 0, ``data`` is the bare values."""
+        (height, width), packed = self.values.shape, _pack(self.values)
+        content = {"packed_rows": height if packed else 0, "data": packed or self.values.tobytes()}
+        return {**address, "top": self.top, "left": self.left, "width": width, **content}
 
     def tile_pieces(self, z: int, tile_size: int) -> Iterator[Record]:
         """The rows that carry the patch to the tiles of level ``z`` that it touches."""
@@ -67,9 +72,10 @@ def world_patch(raster: Record, grid: Grid) -> Patch:
 
 def paste(pieces: pa.Table, canvas: np.ndarray, dtype: np.dtype) -> np.ndarray:
     """Lay pieces whose values have ``dtype`` on a canvas."""
-    for top, left, width, data in zip(*(pieces[name].to_pylist() for name in ("top", "left", "width", "data"))):
+    columns = (pieces[name].to_pylist() for name in ("top", "left", "width", "packed_rows", "data"))
+    for top, left, width, packed_rows, data in zip(*columns):
         if data:
-            values = np.frombuffer(data, dtype).reshape(-1, width)
+            values = _unpack(data, packed_rows, width) if packed_rows else np.frombuffer(data, dtype).reshape(-1, width)
             canvas[top : top + len(values), left : left + width] = values
     return canvas
 
@@ -83,3 +89,33 @@ def coarsen(values: np.ndarray, factor: int, combine: np.ufunc) -> np.ndarray:
     """Combine each ``factor`` x ``factor`` square into one value."""
     rows = functools.reduce(combine, (values[offset::factor] for offset in range(factor)))
     return functools.reduce(combine, (rows[:, offset::factor] for offset in range(factor)))
+
+
+def _pack(values: np.ndarray) -> bytes | None:
+    """Altitudes without their repeated rows and columns, compressed; None where few rows repeat.
+
+    A raster that is enlarged to a finer grid would otherwise travel at up to a hundred times its size. What is
+    left is stored as differences along both axes, with the sign in the lowest bit so that most high bytes are 0.
+    """
+    if values.dtype != np.int16 or not values.size:
+        return None
+    is_new_row = np.append(True, (values[1:] != values[:-1]).any(axis=1))
+    if np.count_nonzero(is_new_row) > _MOST_NEW_ROWS * len(values):
+        return None
+    rows = values[is_new_row]
+    is_new_column = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))
+    steps = rows[:, is_new_column]
+    steps[1:] -= steps[:-1]
+    steps[:, 1:] -= steps[:, :-1]
+    planes = (steps << 1 ^ steps >> 15).ravel().astype("<i2").view(np.uint8).reshape(-1, 2).T
+    compressor = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return compressor.compress(is_new_row.tobytes() + is_new_column.tobytes() + planes.tobytes()) + compressor.flush()
+
+
+def _unpack(data: bytes, height: int, width: int) -> np.ndarray:
+    content = np.frombuffer(zlib.decompress(data), np.uint8)
+    is_new_row, is_new_column, planes = np.split(content, [height, height + width])
+    rows, columns = (flags.cumsum(dtype=np.intp) - 1 for flags in (is_new_row, is_new_column))
+    low, high = planes.reshape(2, rows[-1] + 1, -1).astype(np.int32)
+    steps = (high << 7 | low >> 1) ^ -(low & 1)
+    return steps.cumsum(axis=0).cumsum(axis=1).astype(np.int16).take(columns, axis=1).take(rows, axis=0)

@@ -22,7 +22,7 @@ QUESTIONS_PER_GROUP = 50_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, computed once and measured, for joining to rows with hot keys."""
+    """A table with one row per key and a known size, for joining to rows with hot keys."""
 
     rows: DataFrame
     keys: list[str]
@@ -34,6 +34,11 @@ class Lookup:
         saved, measured = checkpoint_and_measure(rows, n_bytes=broadcast_size(rows))
         return cls(saved, list(keys), may_broadcast(rows.sparkSession, measured["n_bytes"]))
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Only measure ``rows`` that are cheaper to read again than to copy."""
+        return cls(rows, list(keys), may_broadcast(rows.sparkSession, rows.select(broadcast_size(rows)).first()[0]))
+
     def join(self, facts: DataFrame, spread_by: str, how: str = "left", demand: "Demand | None" = None) -> DataFrame:
         """Join to ``facts``, in which ``spread_by`` tells apart the rows of one key.
 
@@ -56,6 +61,7 @@ class Demand:
     keys: list[str]
     n_rows: int
     is_small: bool
+    hashes_are_small: bool
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str], weight: str = "1", busiest_only: bool = False) -> "Demand":
@@ -63,14 +69,24 @@ class Demand:
         counts = facts.groupBy(*keys).agg(F.expr(f"sum({weight}) AS _n_rows"))
         if busiest_only:
             counts = counts.orderBy(F.desc("_n_rows")).limit(_all_shares(facts))
-        saved, measured = checkpoint_and_measure(counts, n_rows=F.sum("_n_rows"), n_bytes=broadcast_size(counts))
-        return cls(saved, list(keys), measured["n_rows"] or 0, may_broadcast(facts.sparkSession, measured["n_bytes"]))
+        sizes = {"n_bytes": broadcast_size(counts), "hash_bytes": broadcast_size(counts.select(F.xxhash64(*keys)))}
+        saved, measured = checkpoint_and_measure(counts, n_rows=F.sum("_n_rows"), **sizes)
+        fits = (may_broadcast(facts.sparkSession, measured[name]) for name in sizes)
+        return cls(saved, list(keys), measured["n_rows"] or 0, *fits)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """Of ``rows``, which have one row per key, those that are asked for."""
         asked = self.counts.select(self.keys)
         return rows.join(F.broadcast(asked) if self.is_small else asked, self.keys, "left_semi")
 
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """All ``rows`` that are asked for, and as few others as can be had without a shuffle."""
+        if not self.hashes_are_small:
+            return rows
+        # As text, equal integers hash alike whatever their width on either side.
+        hashed = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
+        return rows.join(F.broadcast(self.counts.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+
     def with_shares(self, rows: DataFrame) -> DataFrame:
         """Add the ``_shares`` that each key is split into. Fewer keys than all shares can be due more than one."""
         most = _all_shares(rows)

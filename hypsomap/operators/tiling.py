@@ -13,8 +13,7 @@ from hypsomap.functions.keys import row_key
 from hypsomap.grid import CELL_LEVEL, MOSAIC_LEVELS, TILE_POSITION, Grid, require_choice
 from hypsomap.operators.patches import PIECE_FIELDS, RASTER_COLUMNS, paste_altitudes, world_patch
 from hypsomap.operators.rasters import SAMPLE_BYTES, rebalance_rasters
-from hypsomap.runtime.storage import checkpoint_and_measure
-from hypsomap.runtime.tasks import Record, map_cogroups, map_groups, map_rows, schema_of
+from hypsomap.runtime.tasks import Record, map_groups, map_rows, schema_of
 
 POSITION_FIELDS = "z int, tile_y int, tile_x int"
 IMAGE_FIELDS = "side int, n_pixels bigint, checksum bigint, png binary"
@@ -86,12 +85,14 @@ def draw_mosaic(
     method: str = "nearest",
     shrink_from: int = 0,
     only: DataFrame | None = None,
+    spread_by: Sequence[str] = TILE_POSITION,
 ) -> DataFrame:
     """The tiles of layer ``mosaic`` at all ``levels``, or ``only`` some, each with the ``n_cells`` that it covers.
 
     A tile of level z covers ``2**z`` times as many world pixels per edge as it has. It shows the middle
     one of each square, or with ``method="crop"`` only its top-left corner; levels below ``shrink_from``
     keep every pixel in a larger image. Pixels are thinned out before the one shuffle that all levels share.
+    Tiles that agree in ``spread_by`` are drawn by the same task.
     """
     require_choice("method", method, "nearest", "crop")
     stops = colours.standard_stops(upper_band)
@@ -111,19 +112,25 @@ def draw_mosaic(
         yield {**tile, **image_record(image), "n_cells": len(pieces)}
 
     pieces = at_positions(map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES), only)
-    tiles = map_groups(pieces, TILE_POSITION, draw, f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int")
+    tiles = map_groups(pieces, TILE_POSITION, draw, f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int", spread_by)
     return as_layer(tiles, "mosaic")
 
 
 def patch_mosaic(
-    tiles: DataFrame, changed: DataFrame, known: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()
+    tiles: DataFrame,
+    changed: DataFrame,
+    known: DataFrame,
+    levels: Sequence[int] = MOSAIC_LEVELS,
+    grid: Grid = Grid(),
+    spread_by: Sequence[str] = TILE_POSITION,
 ) -> DataFrame:
     """Paint the rasters of ``changed`` cells over the mosaic ``tiles`` that they touch, and return just those.
 
     The rest of a tile comes from its own image, so the work depends on the change and not on the map. An image
     that was written rather than drawn may show anything; such a tile is drawn anew, with its other cells taken
     from the ``known`` rasters. ``outcome`` tells whether a tile was ``redrawn`` or ``added``, and
-    ``n_changed_cells`` for how many cells. ``changed`` is read several times. The world grid bounds all broadcasts.
+    ``n_changed_cells`` for how many cells. Tiles that agree in ``spread_by`` are painted by the same task.
+    ``tiles`` and ``changed`` are read several times, but the images only once. The world grid bounds all broadcasts.
     """
 
     def cut(raster):
@@ -133,32 +140,33 @@ def patch_mosaic(
     def pieces_of(rasters: DataFrame, is_changed: bool) -> DataFrame:
         return map_rows(rasters.select(*RASTER_COLUMNS), cut, TILE_PIECES).withColumn("is_changed", F.lit(is_changed))
 
-    def paint_over(tile, pieces, held):
-        drawn = next((old for old in held.to_pylist() if old["n_cells"] is not None), None)
-        new = colours.paint(paste_altitudes(pieces, grid.tile_size))
+    def paint_over(tile, group):
+        parts = group.select(["top", "left", "is_changed", "n_cells", "png"]).to_pylist()
+        pieces = [part for part in parts if part["is_changed"] is not None]
+        drawn = next((old for old in parts if old["n_cells"] is not None), None)
+        new = colours.paint(paste_altitudes(group, grid.tile_size))
         under = png.decode(drawn["png"]) if drawn else np.zeros_like(new)
-        n_first_seen = np.count_nonzero(under[pieces["top"].to_numpy(), pieces["left"].to_numpy()] == 0)
+        n_first_seen = sum(not under[piece["top"], piece["left"]] for piece in pieces)
         yield {
             **tile,
             **image_record(np.where(new, new, under)),
             "n_cells": n_first_seen + (drawn["n_cells"] if drawn else 0),
-            "outcome": "redrawn" if len(held) else "added",
-            "n_changed_cells": sum(pieces["is_changed"].to_pylist()),
+            "outcome": "redrawn" if len(parts) > len(pieces) else "added",
+            "n_changed_cells": sum(piece["is_changed"] for piece in pieces),
         }
 
     corner = ["lat", "lon"]
     touched = tiles_of_cells(changed.select(corner), levels, grid).select(*TILE_POSITION).distinct()
-    held, measured = checkpoint_and_measure(
-        at_positions(tiles.select(*TILE_POSITION, "n_cells", "png"), touched), n_written=F.count_if(F.isnull("n_cells"))
-    )
+    held = at_positions(tiles.select(*TILE_POSITION, "n_cells", "png"), touched)
+    written = held.where("n_cells IS NULL").select(*TILE_POSITION)
     pieces = pieces_of(changed, True)
-    if measured["n_written"]:
-        written = held.where("n_cells IS NULL").select(*TILE_POSITION)
+    if not written.isEmpty():
         shown = at_positions(tiles_of_cells(known.select(corner), levels, grid), written).select(corner)
         neighbours = known.join(F.broadcast(shown.subtract(changed.select(corner))), corner, "left_semi")
         pieces = pieces.unionByName(at_positions(pieces_of(neighbours, False), written))
     fields = f"{POSITION_FIELDS}, {IMAGE_FIELDS}, n_cells int, outcome string, n_changed_cells int"
-    return as_layer(map_cogroups(pieces, held.toDF(*held.columns), TILE_POSITION, paint_over, fields), "mosaic")
+    pieces_and_images = pieces.unionByName(held, allowMissingColumns=True)
+    return as_layer(map_groups(pieces_and_images, TILE_POSITION, paint_over, fields, spread_by), "mosaic")
 
 
 def tiles_of_cells(cells: DataFrame, levels: Sequence[int] = MOSAIC_LEVELS, grid: Grid = Grid()) -> DataFrame:

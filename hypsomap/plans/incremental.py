@@ -2,13 +2,15 @@
 
 These jobs work on the layer ``mosaic`` of the table ``tiles`` and leave its other layers alone. ``side`` and
 ``tile_size`` default to those of the mosaic that is there, and may not differ from them.
+
+A task draws whole rows of tiles and writes them itself, so that new images need no shuffle on their way to the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsomap.functions.clock import is_before
-from hypsomap.grid import MOSAIC_LEVELS, TILE_KEY, TILE_POSITION, Grid
+from hypsomap.grid import MOSAIC_LEVELS, TILE_KEY, TILE_POSITION, TILE_ROW, Grid
 from hypsomap.operators import viewports
 from hypsomap.operators.deliveries import current_files, triage_files
 from hypsomap.operators.requests import lookup_tiles
@@ -100,7 +102,8 @@ def maintain_full_resolution_map(
     mosaic = TileTable.of(out).layer("mosaic")
     views = viewports.usable_views(read_table(spark, source, "viewports").where("layer = 'mosaic'"), grid)
     requests = viewports.tiles_under(views, tile_size).select("viewport_id", *TILE_KEY)
-    responses = publish_responses(out, lookup_tiles(requests, mosaic.select(*TILE_KEY, "png"), spread_by="viewport_id"))
+    answered = lookup_tiles(requests, mosaic.select(*TILE_KEY, "png"), spread_by="viewport_id", is_stored=True)
+    responses = publish_responses(out, answered)
     # Screens reach only a few tiles beyond the world, whose tiles therefore bound the broadcast.
     seen = F.broadcast(responses.groupBy(*TILE_POSITION).agg(F.expr("count(*) AS n_views")))
     return mosaic.join(seen, list(TILE_POSITION), "left").selectExpr(
@@ -120,7 +123,8 @@ def build_in_steps(
     delivery again. A step draws some levels in one of ``bands`` bands of latitude; its tiles and the note that it
     is done are one commit. ``attempt`` numbers the runs that committed any.
     """
-    snapshot, tiles, files_used = out.table("terrain"), TileTable.of(out), out.table("files_used", ["cell"])
+    snapshot, files_used = out.table("terrain"), out.table("files_used", ["cell"])
+    tiles = TileTable.of(out, arranged=True)
     tiles.grid(grid.side, grid.tile_size)
     progress = tiles.mosaic
     if not snapshot.exists or progress.get("id") != snapshot.notes["mosaic_id"]:
@@ -146,9 +150,10 @@ def build_in_steps(
 def draw_map(rasters: DataFrame, out: Output, grid: Grid = Grid()) -> None:
     """Write all levels of the mosaic, and which file each cell was drawn from as ``files_used``."""
     rasters, mosaic = checkpoint(_with_digest(rasters)), new_mosaic(grid)
+    drawn = draw_mosaic(rasters, grid=grid, spread_by=TILE_ROW)
     run_together(
         out.spark,
-        lambda: TileTable.of(out).replace_layer("mosaic", draw_mosaic(rasters, grid=grid), mosaic=mosaic),
+        lambda: TileTable.of(out, arranged=True).replace_layer("mosaic", drawn, mosaic=mosaic),
         lambda: out.table("files_used", ["cell"]).replace(rasters.drop("content"), mosaic_id=mosaic["id"]),
     )
 
@@ -159,14 +164,14 @@ def refresh_map(rasters: DataFrame, out: Output, grid: Grid = Grid()) -> DataFra
     If ``files_used`` does not describe this mosaic, every cell counts as changed. That record is committed after
     the tiles, so a run that stops between the two is simply redone.
     """
-    tiles, files_used = TileTable.of(out), out.table("files_used", ["cell"])
+    tiles, files_used = TileTable.of(out, arranged=True), out.table("files_used", ["cell"])
     mosaic = tiles.mosaic_to_patch(grid)
     is_recorded = files_used.notes.get("mosaic_id") == mosaic["id"]
     changed = _with_digest(rasters)
     if is_recorded:
         changed = changed.join(F.broadcast(files_used.read()), ["cell", "sha256"], "left_anti")
     changed, measured = checkpoint_and_measure(changed, n_cells=F.count("*"))
-    patched = patch_mosaic(tiles.layer("mosaic"), changed, rasters, grid=grid)
+    patched = patch_mosaic(tiles.layer("mosaic"), changed, rasters, grid=grid, spread_by=TILE_ROW)
     if measured["n_cells"]:
         patched = tiles.upsert(patched, mosaic=mosaic).last_written()
         (files_used.upsert if is_recorded else files_used.replace)(changed.drop("content"), mosaic_id=mosaic["id"])
@@ -187,4 +192,4 @@ def _bands(count: int, grid: Grid) -> list[range]:
 def _draw_band(rasters: DataFrame, levels: tuple[int, ...], rows: range, grid: Grid) -> DataFrame:
     cells = rasters.where(f"lat BETWEEN {89 - rows[-1] // grid.step} AND {89 - rows[0] // grid.step}")
     starts_in_band = f"shiftleft(tile_y * {grid.tile_size}, z) BETWEEN {rows[0]} AND {rows[-1]}"
-    return draw_mosaic(cells, levels, grid).where(starts_in_band)
+    return draw_mosaic(cells, levels, grid, spread_by=TILE_ROW).where(starts_in_band)

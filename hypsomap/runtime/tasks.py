@@ -71,15 +71,22 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[Record, pa.Table], Iterable[Record]], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Record, pa.Table], Iterable[Record]],
+    schema: str,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``function(key, rows)`` to each group. The caller must know that groups are bounded."""
+    """Apply ``function(key, rows)`` to each group. The caller must know that groups are bounded.
+
+    If ``spread_by`` names some of the keys, groups that agree in those go to the same task.
+    """
     struct, arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(key, group):
         return _to_table(function(_named(keys, key), group), arrow_schema)
 
-    return _grouped(rows, keys).applyInArrow(run, struct)
+    return _grouped(rows, keys, spread_by).applyInArrow(run, struct)
 
 
 def map_cogroups(
@@ -158,8 +165,8 @@ def _values_of(column: pa.Array) -> Sequence:
     return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]):
-    return spread(rows, *keys).groupBy(*keys)
+def _grouped(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()):
+    return spread(rows, *(spread_by or keys)).groupBy(*keys)
 
 
 def _named(keys: Sequence[str], values: Sequence[pa.Scalar]) -> Record:

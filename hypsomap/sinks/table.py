@@ -28,6 +28,8 @@ _CHANGE = "change"
 _WRITE_OPTIONS = {
     # Rows can be megabytes wide, so the writer must not wait for a hundred before it checks its buffers.
     "parquet.page.size.row.check.min": "4",
+    # Unlike the default codec, this one looks back far enough to store an image that repeats once per page.
+    "compression": "zstd",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
@@ -52,7 +54,8 @@ class Table:
     """A table at ``path`` with one writer at a time, which passes ``options`` on to Parquet.
 
     Each change takes keyword ``notes`` that are committed with it, so that a restarted job can tell from
-    ``notes`` how far it had come. With a ``partition`` column, each of its values gets a subfolder.
+    ``notes`` how far it had come. With a ``partition`` column, each of its values gets a subfolder. Rows are
+    then shuffled by it to keep the files few, unless they come ``arranged`` in tasks that make good files.
     """
 
     def __init__(
@@ -62,9 +65,10 @@ class Table:
         key: Sequence[str] = (),
         options: Mapping | None = None,
         partition: str | None = None,
+        arranged: bool = False,
     ):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._options = {**_WRITE_OPTIONS, **(options or {})}
+        self._options, self._arranged = {**_WRITE_OPTIONS, **(options or {})}, arranged
         self._commits = Folder(spark, f"{self.path}/commits")
         latest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
         self.commit = Commit(**json.loads(self._commits.read(latest))) if latest else Commit()
@@ -90,8 +94,9 @@ class Table:
         newest = patches.groupBy(self.key).agg(F.expr("max(_commit) AS _commit"))
         keys = patches.select(self.key)
         if may_broadcast(self.spark, self.commit.patch_key_bytes):
-            newest, keys = F.broadcast(newest), F.broadcast(keys)
-        untouched = rows.join(keys, self.key, "left_anti")
+            newest, untouched = F.broadcast(newest), rows.join(F.broadcast(keys), self.key, "left_anti")
+        else:
+            untouched = self._without_many(rows, keys)
         if len({name.partition("/")[0] for name in self.commit.patches}) > 1:
             patches = patches.join(newest, [*self.key, "_commit"], "left_semi")
         return untouched.unionByName(patches.drop("_commit")).selectExpr(*schema.names)
@@ -164,11 +169,17 @@ class Table:
         used = (*self.commit.folders, *self.commit.patches, self.commit.newest)
         return sorted(present.difference(f"{self.path}/data/{name.partition('/')[0]}" for name in used))
 
+    def _without_many(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows that have none of ``keys``, which are too many to broadcast as they are."""
+        return rows.join(keys, self.key, "left_anti")
+
     def _fold_patches(self) -> None:
         self.replace(self._in_key_order(self.read()), **self.notes)
 
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.key) if self.key and not self.partition else rows.hint("rebalance")
+        if self.partition:
+            return rows.hint("rebalance", self.partition)
+        return rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
 
     def _apart_from(self, prefix: str, folders: Sequence[str]) -> list[str]:
         """The subfolders of ``folders`` for all partitions but those whose values start with ``prefix``."""
@@ -200,7 +211,7 @@ class Table:
         """Keys are measured after the shuffle, since Spark forgets what it observed before an empty one."""
         name = uuid.uuid4().hex
         if self.partition:
-            name, rows = f"{_CHANGE}={name}", rows.hint("rebalance", self.partition)
+            name, rows = f"{_CHANGE}={name}", rows if self._arranged else rows.hint("rebalance", self.partition)
         if of_keys:
             rows = rows.observe(of_keys, broadcast_size(rows.select(self.key)).alias("key_bytes"))
         ordered = rows.sortWithinPartitions(self.key) if self.key else rows

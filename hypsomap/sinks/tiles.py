@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hypsomap.formats.png import SIGNATURE
 from hypsomap.functions.keys import ROW_KEY, band_sql
 from hypsomap.grid import RASTER_SIDES, TILE_KEY, Grid
+from hypsomap.runtime.broadcasts import broadcast_if_small
 from hypsomap.sinks.table import Output, Table
 
 # Where a tile came from. Each is null unless the kind of job that knows it made the tile.
@@ -34,12 +35,12 @@ class TileTable(Table):
     and an ``id`` that changes whenever the layer is drawn from something else.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ("band", *TILE_KEY), partition="band")
+    def __init__(self, spark: SparkSession, path: str, arranged: bool = False):
+        super().__init__(spark, path, ("band", *TILE_KEY), partition="band", arranged=arranged)
 
     @classmethod
-    def of(cls, out: Output, name: str = "tiles") -> "TileTable":
-        return cls(out.spark, out.folder(name))
+    def of(cls, out: Output, name: str = "tiles", arranged: bool = False) -> "TileTable":
+        return cls(out.spark, out.folder(name), arranged)
 
     @property
     def mosaic(self) -> dict:
@@ -87,6 +88,14 @@ class TileTable(Table):
         present = tiles.columns
         return tiles.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in present))
 
+    def _without_many(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """As one bit each in words of 64 columns, even the keys of a whole map fit a broadcast, so no image moves."""
+        word, bit = F.expr("shiftright(tile_x, 6)"), F.expr("shiftleft(1L, int(tile_x & 63))")
+        place = {**{f"_{name}": F.col(name) for name in self.key if name != "tile_x"}, "_word": word}
+        words = keys.withColumns(place).groupBy(*place).agg(F.bit_or(bit).alias("_bits"))
+        matches = [*(F.col(name) == value for name, value in place.items()), F.col("_bits").bitwiseAND(bit) != 0]
+        return rows.join(broadcast_if_small(words), matches, "left_anti")
+
 
 def new_mosaic(grid: Grid, **progress) -> dict:
     """The note for a mosaic layer that no earlier record of its sources describes."""
