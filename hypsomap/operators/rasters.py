@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypsomap.formats.samples import COUNT_BYTES, pack, read_raster, resample
 from hypsomap.grid import RASTER_SIDES, require_choice
 from hypsomap.operators.deliveries import declared_count_sql, enforce, side_sql
-from hypsomap.runtime.session import task_slots
+from hypsomap.runtime.session import limit_batches, task_slots
 from hypsomap.runtime.tasks import map_rows, ship_package
 
 SAMPLE_BYTES = {"int16": 2, "int32": 4}
@@ -27,19 +27,20 @@ def decode_samples(
     require_choice("sample_type", sample_type, *SAMPLE_BYTES)
     sized = files.withColumn("side", F.expr(side_sql("octet_length(content)", 2, sides=sides)))
     checked = enforce(sized, "side IS NOT NULL", errors, "not the size of a raster", "side", "content")
-    return checked.withColumn("samples", _decoded("content", SAMPLE_BYTES[sample_type])).drop("content")
+    return _with_samples(checked, "content", SAMPLE_BYTES[sample_type])
 
 
 def unpack_rasters(packed: DataFrame, sides: Sequence[int] = RASTER_SIDES, errors: str = "raise") -> DataFrame:
     """Turn each ``payload``, a count and that many 32-bit values, into ``side`` and ``samples``."""
     sized = packed.withColumn("side", F.expr(side_sql("octet_length(payload)", 4, COUNT_BYTES, sides)))
     checked = enforce(sized, f"{declared_count_sql()} = side * side", errors, "not a packed raster", "side", "payload")
-    return checked.withColumn("samples", _decoded("payload", 4, COUNT_BYTES)).drop("payload")
+    return _with_samples(checked, "payload", 4, COUNT_BYTES)
 
 
 def pack_rasters(rasters: DataFrame) -> DataFrame:
     """The inverse of ``unpack_rasters``. Null ``samples`` become a count of 0."""
     ship_package(rasters.sparkSession)
+    limit_batches(rasters.sparkSession)
 
     @F.arrow_udf("binary")
     def packed(samples: pa.Array) -> pa.Array:
@@ -73,16 +74,19 @@ def rebalance_rasters(rasters: DataFrame, partitions: int | None = None, by: str
     return rasters.repartition(partitions or task_slots(rasters.sparkSession), by)
 
 
-def _decoded(column: str, width: int, skip: int = 0) -> Column:
-    """Declared nondeterministic, or Spark would decode everything once more for a filter ahead of an explode."""
+def _with_samples(rows: DataFrame, column: str, width: int, skip: int = 0) -> DataFrame:
+    """Replace a binary ``column`` with its ``samples``, copying them once.
+
+    Decoding is declared nondeterministic, or Spark would do it all once more for a filter ahead of an explode.
+    """
+    limit_batches(rows.sparkSession)
 
     @F.arrow_udf("array<int>")
     def decoded(blobs: pa.Array) -> pa.Array:
-        bodies = (blob and memoryview(blob)[skip:] for blob in blobs.to_pylist())
-        arrays = [
-            None if body is None else np.frombuffer(body, f">i{width}", len(body) // width).astype(np.int32)
-            for body in bodies
-        ]
-        return pa.array(arrays, pa.list_(pa.int32()))
-
-    return decoded.asNondeterministic()(column)
+        bodies = (memoryview(blob.as_buffer() if blob.is_valid else b"")[skip:] for blob in blobs)
+        views = [np.frombuffer(body, f">i{width}", len(body) // width) for body in bodies]
+        offsets = np.cumsum([0, *map(len, views)], dtype=np.int32)
+        values = np.concatenate([np.empty(0, np.int32), *views], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, values, mask=blobs.is_null())
+
+    return rows.withColumn("samples", decoded.asNondeterministic()(column)).drop(column)

@@ -7,6 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+WIDE_ROW_BATCH_BYTES = 2 << 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +51,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python in small batches, unless the session has chosen a size of its own.
+
+    Rasters and images fill a batch of the default size, and each worker holds several copies of one. Spark reads
+    the setting only when a query runs, so it has to stay in the session.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, WIDE_ROW_BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other at once, so a small one leaves no cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
