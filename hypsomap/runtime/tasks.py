@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hypsomap.runtime.session import task_slots
+from hypsomap.runtime.session import limit_batches, task_slots
 from hypsomap.runtime.storage import Folder, scratch_folder
 
 Record = Mapping[str, Any]
@@ -44,7 +44,8 @@ class Lists(NamedTuple):
 
 
 def map_rows(rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
-    """Apply ``function`` to each row. Meant for rows that hold a whole raster or image."""
+    """Apply ``function`` to each row. Meant for rows that hold a whole raster or image, so few are held at once."""
+    limit_batches(rows.sparkSession)
     return map_partitions(rows, lambda inputs: (record for row in inputs for record in function(row)), schema)
 
 

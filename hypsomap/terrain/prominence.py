@@ -84,10 +84,13 @@ def _hills(window: Window) -> tuple[np.ndarray, ...]:
 def _merge_hills(
     summits: np.ndarray, u: np.ndarray, v: np.ndarray, saddles: np.ndarray, at_seam: np.ndarray
 ) -> tuple[Columns, np.ndarray]:
-    """For each summit: the one it merges into and at what altitude, and whether its hill reached a seam."""
-    leader, merged_into = list(range(len(summits))), np.arange(len(summits))
-    merged_at, is_open = np.zeros(len(summits), np.int64), at_seam.tolist()
-    for a, b, depth in zip(*(column.tolist() for column in graphs.lightest_edges(u, v, MAX_ALTITUDE - saddles))):
+    """For each summit: the one it merges into and at what altitude, and whether its hill reached a seam.
+
+    The loop works on views of arrays, since lists would hold a Python object for every summit and saddle.
+    """
+    leader, merged_into = memoryview(np.arange(len(summits))), np.arange(len(summits))
+    merged_at, is_open = np.zeros(len(summits), np.int64), memoryview(at_seam.copy())
+    for a, b, depth in zip(*map(memoryview, graphs.lightest_edges(u, v, MAX_ALTITUDE - saddles))):
         while leader[a] != a:
             leader[a] = a = leader[leader[a]]
         while leader[b] != b:
@@ -97,4 +100,4 @@ def _merge_hills(
             leader[lower] = merged_into[lower] = higher
             merged_at[lower] = MAX_ALTITUDE - depth
             is_open[higher] |= is_open[lower]
-    return {"summit": summits, "other": summits[merged_into], "saddle": merged_at}, np.array(is_open, bool)
+    return {"summit": summits, "other": summits[merged_into], "saddle": merged_at}, np.asarray(is_open)

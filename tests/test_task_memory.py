@@ -1,9 +1,13 @@
 """What a Python worker holds at a time does not grow with its partition."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from hypsomap.operators import rasters
+from hypsomap.terrain import prominence
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -42,3 +46,34 @@ def test_a_session_keeps_its_own_batch_size(spark):
     session.conf.set(BATCH_SETTING, "12345")
     rasters.unpack_rasters(_flat_rasters(session, 1))
     assert session.conf.get(BATCH_SETTING) == "12345"
+
+
+def test_terrain_is_cut_for_prominence_a_few_rasters_at_a_time(spark, monkeypatch):
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def refusing_large_batches(rows, function, schema):
+        def checked(batch):
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", refusing_large_batches)
+    files = _flat_rasters(spark.newSession(), 320)
+    stairs = files.selectExpr("0 AS lat", "int(path) - 180 AS lon", "121 AS side", "content")
+    assert [tuple(row) for row in prominence.prominent_peaks(stairs).collect()] == [(89 * 120, 319 * 120, 319, 0, 319)]
+
+
+def test_hills_merge_without_a_python_object_for_each():
+    summits = np.arange(50_000)
+    saddles = summits[1:] % 5000
+    tracemalloc.start()
+    try:
+        mergers, is_open = prominence._merge_hills(summits, 0 * saddles, summits[1:], saddles, summits == 7)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert mergers["saddle"].tolist() == [0, *saddles] and np.flatnonzero(is_open).tolist() == [0, 7]
+    assert peak < 125 * len(summits)
