@@ -69,18 +69,20 @@ def lookup_tiles(
     spread_by: str = "request_id",
     demand: Demand | None = None,
     is_stored: bool = False,
+    file_bytes: int = 0,
 ) -> DataFrame:
     """Answer every resolved request from ``tiles``, which has one row per key.
 
     Adds ``status``, ``content_type``, the ``body`` with its ``n_bytes`` and ``sha256``, and the tile's columns
     other than ``png``. Only the images that are asked for are measured and kept, each once; none is kept if
     ``tiles`` ``is_stored`` and cheap to read again, or if the keys alone are too many to broadcast. Where the
-    requests' ``demand`` can be counted more cheaply than from them, the caller may pass it.
+    requests' ``demand`` can be counted more cheaply than from them, the caller may pass it. The ``file_bytes`` of
+    stored ``tiles`` spare a large table the pass that measures its images.
     """
     demand = demand or Demand.of(requests, TILE_KEY)
     if demand.is_small:
         images = demand.only(tiles).withColumns(fingerprint("png"))
-        wanted = (Lookup.of_stored if is_stored else Lookup.of)(images, TILE_KEY)
+        wanted = Lookup.of_stored(images, TILE_KEY, file_bytes) if is_stored else Lookup.of(images, TILE_KEY)
     else:
         wanted = Lookup(demand.sift(tiles).withColumns(fingerprint("png")), list(TILE_KEY), is_small=False)
     return wanted.join(requests, spread_by, demand=demand).selectExpr(

@@ -35,8 +35,14 @@ class Lookup:
         return cls(saved, list(keys), may_broadcast(rows.sparkSession, measured["n_bytes"]))
 
     @classmethod
-    def of_stored(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Only measure ``rows`` that are cheaper to read again than to copy."""
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], file_bytes: int = 0) -> "Lookup":
+        """Only measure ``rows`` that are cheaper to read again than to copy.
+
+        If the ``file_bytes`` that they are read from exceed the limit, they count as large: a pass to measure
+        them would read more than a broadcast may hold.
+        """
+        if not may_broadcast(rows.sparkSession, file_bytes):
+            return cls(rows, list(keys), is_small=False)
         return cls(rows, list(keys), may_broadcast(rows.sparkSession, rows.select(broadcast_size(rows)).first()[0]))
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "left", demand: "Demand | None" = None) -> DataFrame:
@@ -74,6 +80,10 @@ class Demand:
         fits = (may_broadcast(facts.sparkSession, measured[name]) for name in sizes)
         return cls(saved, list(keys), measured["n_rows"] or 0, *fits)
 
+    def counted_as(self, name: str) -> DataFrame:
+        """Each key that is asked for, with its number of rows under this name."""
+        return self.counts.withColumnRenamed("_n_rows", name)
+
     def only(self, rows: DataFrame) -> DataFrame:
         """Of ``rows``, which have one row per key, those that are asked for."""
         asked = self.counts.select(self.keys)

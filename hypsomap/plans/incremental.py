@@ -14,6 +14,7 @@ from hypsomap.grid import MOSAIC_LEVELS, TILE_KEY, TILE_POSITION, TILE_ROW, Grid
 from hypsomap.operators import viewports
 from hypsomap.operators.deliveries import current_files, triage_files
 from hypsomap.operators.requests import lookup_tiles
+from hypsomap.operators.skew import Demand
 from hypsomap.operators.tiling import TILE_COLUMNS, draw_mosaic, patch_mosaic
 from hypsomap.plans._inputs import terrain
 from hypsomap.plans._outputs import publish_responses
@@ -99,13 +100,18 @@ def maintain_full_resolution_map(
     build_in_steps(early, out, grid)
     refresh_map(delivery.rasters, out, grid)
 
-    mosaic = TileTable.of(out).layer("mosaic")
+    tiles = TileTable.of(out)
+    mosaic = tiles.layer("mosaic")
     views = viewports.usable_views(read_table(spark, source, "viewports").where("layer = 'mosaic'"), grid)
-    requests = viewports.tiles_under(views, tile_size).select("viewport_id", *TILE_KEY)
-    answered = lookup_tiles(requests, mosaic.select(*TILE_KEY, "png"), spread_by="viewport_id", is_stored=True)
-    responses = publish_responses(out, answered)
+    screens = checkpoint(views.select("viewport_id", *viewports.SCREEN))
+    requests = viewports.tiles_under(screens, tile_size).select("viewport_id", *TILE_KEY)
+    images, demand = mosaic.select(*TILE_KEY, "png"), Demand.of(requests, TILE_KEY)
+    answered = lookup_tiles(
+        requests, images, spread_by="viewport_id", demand=demand, is_stored=True, file_bytes=tiles.file_bytes()
+    )
+    publish_responses(out, answered)
     # Screens reach only a few tiles beyond the world, whose tiles therefore bound the broadcast.
-    seen = F.broadcast(responses.groupBy(*TILE_POSITION).agg(F.expr("count(*) AS n_views")))
+    seen = F.broadcast(demand.counted_as("n_views").drop("layer"))
     return mosaic.join(seen, list(TILE_POSITION), "left").selectExpr(
         *TILE_POSITION,
         "coalesce(outcome, 'kept') AS outcome",

@@ -35,6 +35,10 @@ class Folder:
         """How many files the folder holds at any depth."""
         return self._files.getContentSummary(self._root).getFileCount()
 
+    def count_bytes(self) -> int:
+        """How large the files that the folder holds at any depth are together."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def stamp(self) -> str:
         """A text that changes when the path names another file, or the file changes."""
         status = self._files.getFileStatus(self._root)

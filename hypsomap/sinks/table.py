@@ -163,6 +163,10 @@ class Table:
         """The folders of Parquet files that make up the table."""
         return [f"{self.path}/data/{name}" for name in (*self.commit.folders, *self.commit.patches)]
 
+    def file_bytes(self) -> int:
+        """The size of the table's files, from their listing alone."""
+        return sum(Folder(self.spark, path).count_bytes() for path in self.folders())
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and failed runs, for a retention policy to clear."""
         present = {f"{self.path}/data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
