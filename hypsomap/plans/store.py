@@ -59,7 +59,8 @@ def repair_tile_store(
     """Bring ``tiles`` up to date: merge the writes, then draw what is missing, damaged or stale in any layer.
 
     Drawn tiles are dated ``run_at``, in UTC. The repaired table is then checked: ``audit`` describes each of its
-    images, and ``still_stale`` lists the tiles whose terrain is newer even than that.
+    images, and ``still_stale`` lists the tiles whose terrain is newer even than that. Stored files never change,
+    so each image is decoded once: those that were there before the drawing, the drawn ones once they are written.
     """
     out, files = Output(spark, output), read_table(spark, source, "raster_files")
     accepted, refused = _sorted_writes(spark, source)
@@ -68,21 +69,22 @@ def repair_tile_store(
     tiles, _ = run_together(spark, lambda: open_tiles(source, out), lambda: out.set_aside(rejects))
     tiles.upsert(store.winning_writes(accepted, tiles.read()))
 
-    def inspected() -> DataFrame:
-        return stored_images.inspect_images(tiles.read().select(*TILE_KEY, "version_id", "written_at", "side", "png"))
+    def inspected(stored: DataFrame) -> DataFrame:
+        return stored_images.inspect_images(stored.select(*TILE_KEY, "version_id", "written_at", "side", "png"))
 
     grid, cells = tiles.grid(), checkpoint(current_listing(files))
     called_for = checkpoint(repairs.tiles_called_for(cells, grid, with_mercator=True))
-    needed = checkpoint(repairs.needed_repairs(called_for, inspected()))
+    held = checkpoint(inspected(tiles.read()))
+    needed = checkpoint(repairs.needed_repairs(called_for, held))
     shown = cells.join(called_for.join(needed, list(TILE_KEY)), ["lat", "lon"], "left_semi")
     drawn = repairs.draw_repairs(needed, checkpoint(with_content(shown, files)), grid)
-    tiles.upsert(drawn.withColumn("written_at", moment(run_at)))
+    written = tiles.upsert(drawn.withColumn("written_at", moment(run_at))).last_written()
 
-    audit, _ = run_together(
-        spark,
-        lambda: out.publish("audit", inspected(), TILE_KEY),
-        lambda: out.publish("still_stale", repairs.outdated_tiles(called_for, tiles.read()), TILE_KEY),
-    )
+    renewed = checkpoint(inspected(written))
+    # Only tiles that the terrain calls for are drawn, so those of the world bound the broadcast.
+    untouched = held.join(F.broadcast(renewed.select(*TILE_KEY)), list(TILE_KEY), "left_anti")
+    audit = out.publish("audit", untouched.unionByName(renewed), TILE_KEY)
+    out.publish("still_stale", repairs.outdated_tiles(called_for, audit), TILE_KEY)
     is_drawn = "outcome IN ('missing', 'damaged', 'stale')"
     return (
         tiles.read()

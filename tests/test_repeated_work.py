@@ -6,10 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hypsomap.plans import incremental
+from hypsomap.grid import TILE_KEY
+from hypsomap.operators import repairs, stored_images
+from hypsomap.operators.deliveries import current_listing
+from hypsomap.plans import incremental, store
 from hypsomap.runtime.broadcasts import BROADCAST_SETTING
 from hypsomap.sinks.table import Table
-from tests.support.odd_tables import height_file, hills
+from hypsomap.sinks.tiles import TileTable
+from hypsomap.sources.tables import read_table
+from tests.support.images import write_png
+from tests.support.odd_tables import height_file, hills, picture
 from tests.support.tables import march, write_tables
 
 FILES = [height_file("N00E000.hgt", -5, hills(0, 0)), height_file("N00E001.hgt", 5, hills(0, 1))]
@@ -60,3 +66,61 @@ def test_views_are_counted_as_they_are_answered(spark, tmp_path, configure, limi
     hits = Counter((row.z, row.tile_y, row.tile_x, row.body) for row in responses if row.status == 200)
     assert hits == {(*tile[:3], tile.png): tile.n_views for tile in tiles if tile.n_views}
     assert [row.viewport_id for row in responses if row.status != 200] == [4] * 4
+
+
+def _store_in_disrepair(folder):
+    """Tiles to keep and to draw, repeated and null writes, terrain newer than the run, and a file without a date."""
+    # The broken image is made up for the test.
+    sound, broken = write_png(picture(3)), b"\x89PNG\r\n\x1a\n\0\0"
+    files = [*FILES, height_file("N00E002.hgt", 40, hills(0, 2))]
+    path, _, *content = height_file("N20E020.hgt", 1, hills(20, 20))
+    stored = [
+        (1, "mosaic", 0, 41, 84, 256, sound, march(9)),
+        (2, "mosaic", 0, 42, 84, 256, sound, march(2)),
+        (3, "mercator", 9, 1, 1, 256, broken, march(1)),
+        (4, "cell", 1, 110, 200, 121, broken, march(1)),
+        (5, "mosaic", 0, None, 84, 256, sound, march(1)),
+    ]
+    writes = [(1, "cell", "1/90/180", broken, march(9))] * 2
+    writes += [(2, "mercator", "9/1/2", sound, march(1)), (3, "cell", None, None, march(1))]
+    return write_tables(folder, raster_files=[*files, (path, None, *content)], stored_tiles=stored, tile_writes=writes)
+
+
+def test_a_repair_decodes_each_image_once(spark, tmp_path, monkeypatch, passes):
+    inspect, decoded = stored_images.inspect_images, []
+
+    def recorded(versions):
+        decoded.extend(versions.toArrow()["version_id"].to_pylist())
+        return inspect(versions)
+
+    monkeypatch.setattr(stored_images, "inspect_images", recorded)
+    store.repair_tile_store(spark, _store_in_disrepair(tmp_path / "in"), str(tmp_path / "map")).collect()
+    assert set(Counter(decoded).values()) == {1}
+    # One pass each for the writes, the held images, the drawn images and the result.
+    assert passes["tiles"] == 4
+
+
+def test_the_checks_of_a_repair_describe_the_whole_table(spark, tmp_path):
+    tables = _store_in_disrepair(tmp_path / "in")
+    cells = current_listing(read_table(spark, tables, "raster_files"))
+    for _ in range(2):
+        store.repair_tile_store(spark, tables, str(tmp_path))
+        tiles = TileTable(spark, tmp_path / "tiles").read()
+        expected = {
+            "audit": stored_images.inspect_images(tiles.select(*TILE_KEY, "version_id", "written_at", "side", "png")),
+            "still_stale": repairs.outdated_tiles(repairs.tiles_called_for(cells, with_mercator=True), tiles),
+        }
+        for name, rows in expected.items():
+            published = Table(spark, tmp_path / name).read().collect()
+            assert published and Counter(published) == Counter(rows.collect())
+
+
+def test_planning_to_inspect_a_table_of_many_files_reads_nothing(spark, tmp_path):
+    key = ("'mosaic' AS layer", "0 AS z", "int(id * 32) AS tile_y", "0 AS tile_x")
+    tiles = spark.range(6).selectExpr(*key, "X'00' AS png")
+    stored = TileTable(spark, tmp_path).replace(tiles).upsert(tiles.where("tile_y = 0")).read()
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    inspected = stored_images.inspect_images(stored.select("version_id", "side", "png"))
+    assert scheduler.numTotalJobs() == n_jobs
+    assert [row.verdict for row in inspected.collect()] == ["not_png"] * 6
