Shuffle runs instead of single pixels in summit_viewsheds

Symptom: summit_viewsheds shuffled about five times its input, mostly to count how many masts see each pixel.
Evidence: On 0.05 GB of input, 148 of 230 MB shuffled were 19,684,300 rows of one pixel each, which grouping shrank only to 18,260,636.
Fix: Describe each view as west-to-east runs, shuffle those by map row, and count the masts with a running sum before the runs are expanded to pixels.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1079 -> 625 s, shuffle 2.76 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 1107 -> 143 MB; at 6 GB of input CPU 1915 -> 1030 s, shuffle 5.97 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 1141 -> 218 MB; with hot keys, at 1 GB of input CPU 986 -> 568 s, shuffle 2.76 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 1107 -> 143 MB.

@@ -109,9 +109,7 @@ def summit_viewsheds(
     """Count the ground within ``reach`` pixels that a mast on each cell's summit sees; write ``visible_pixels``."""
     masts = checkpoint(viewsheds.summit_viewsheds(terrain(spark, source), mast_m, reach, Grid(side)))
     Output(spark, output).publish("visible_pixels", viewsheds.visible_pixels(masts, reach), ("gy", "gx"))
-    return masts.withColumn("cell", owning_cell(Grid(side))).selectExpr(
-        "cell", "gy", "gx", "altitude", "n_targets", "bigint(size(visible)) AS n_visible"
-    )
+    return masts.select(owning_cell(Grid(side)).alias("cell"), "gy", "gx", "altitude", "n_targets", "n_visible")
 
 
 def _publish_tiles(spark: SparkSession, output: str | None, name: str, tiles: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hypsomap.grid import MAX_ALTITUDE, VOID, Grid
 from hypsomap.operators.windows import Windows
+from hypsomap.runtime.session import shuffle_partitions
+from hypsomap.runtime.tasks import Record
 
 # Metres by which the Earth's curvature lowers the ground 1/120 of a degree away; it grows with the square.
 _DROP_M = 0.0674
@@ -16,10 +17,11 @@ _DROP_STEP = 120
 
 
 def summit_viewsheds(rasters: DataFrame, mast_m: float, reach: int, grid: Grid = Grid()) -> DataFrame:
-    """One row per cell with land: its summit, the ``n_targets`` within ``reach`` pixels, and the ``visible`` ones.
+    """One row per cell with land: its summit, the ``n_targets`` within ``reach`` pixels, and the ``n_visible`` ones.
 
-    ``visible`` numbers pixels in reading order within the square around the summit. Windows get a margin of
-    ``reach``, so one shuffle of the terrain brings every mast all that it could see.
+    Those come as runs from west to east, with their ``lengths`` and their ``starts`` in reading order within the
+    square around the summit. Windows get a margin of ``reach``, so one shuffle of the terrain brings every mast
+    all that it could see.
     """
     drop = _DROP_M * (_DROP_STEP / grid.step) ** 2
 
@@ -34,23 +36,37 @@ def summit_viewsheds(rasters: DataFrame, mast_m: float, reach: int, grid: Grid =
             dy, dx = np.ogrid[-reach : reach + 1, -reach : reach + 1]
             lowered = around - drop * (dy**2 + (dx * math.cos(math.radians(90 - gy / grid.step))) ** 2)
             n_targets, visible = _look(np.where(around > VOID, lowered, np.nan).ravel(), altitude + mast_m, reach)
-            yield {"gy": gy, "gx": gx, "altitude": altitude, "n_targets": n_targets, "visible": visible}
+            yield {"gy": gy, "gx": gx, "altitude": altitude, "n_targets": n_targets, **_runs(visible, 2 * reach + 1)}
 
-    fields = "gy int, gx int, altitude int, n_targets bigint, visible array<int>"
+    fields = "gy int, gx int, altitude int, n_targets bigint, n_visible bigint, starts array<int>, lengths array<int>"
     return Windows.of(rasters, grid, halo=reach).map(look_from_summits, fields)
 
 
 def visible_pixels(viewsheds: DataFrame, reach: int) -> DataFrame:
-    """Every pixel that some mast sees, with ``n_masts``."""
-    side = 2 * reach + 1
+    """Every pixel that some mast sees, with ``n_masts``.
+
+    Only runs are shuffled. Along a row of the world, whose width bounds the group, the count rises where a run
+    starts and falls behind its end. A run stands for many pixels, so partitions are not merged by their bytes.
+    """
+    side, along = 2 * reach + 1, "OVER (PARTITION BY gy ORDER BY edge)"
+    runs = viewsheds.selectExpr("gy", "gx", "inline(arrays_zip(starts, lengths)) AS (place, length)")
     return (
-        viewsheds.selectExpr("gy", "gx", "explode(visible) AS place")
-        .selectExpr(f"int(gy + place div {side} - {reach}) AS gy", f"gx + place % {side} - {reach} AS gx")
-        .groupBy("gy", "gx")
-        .agg(F.expr("int(count(*)) AS n_masts"))
+        runs.selectExpr(f"int(gy + place div {side} - {reach}) AS gy", f"gx + place % {side} - {reach} AS gx", "length")
+        .repartition(shuffle_partitions(viewsheds.sparkSession), "gy")
+        .selectExpr("gy", "stack(2, gx, 1, gx + length, -1) AS (edge, rise)")
+        .selectExpr("gy", "edge", f"lead(edge) {along} AS next_edge", f"int(sum(rise) {along}) AS n_masts")
+        .where("n_masts > 0 AND edge < next_edge")
+        .selectExpr("gy", "explode(sequence(edge, next_edge - 1)) AS gx", "n_masts")
     )
 
 
+def _runs(visible: np.ndarray, side: int) -> Record:
+    places = np.sort(visible)
+    firsts = np.flatnonzero((np.diff(places, prepend=-1) != 1) | (places % side == 0))
+    lengths = np.diff(firsts, append=len(places)).astype(np.int32)
+    return {"n_visible": len(places), "starts": places[firsts], "lengths": lengths}
+
+
 def _look(heights: np.ndarray, eye: float, reach: int) -> tuple[int, np.ndarray]:
     """Unknown heights are NaN, which is no target and hides none."""
     n_targets, visible = 0, [np.empty(0, np.int32)]

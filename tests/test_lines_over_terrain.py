@@ -9,7 +9,10 @@ import pytest
 
 from hypsomap.grid import VOID
 from hypsomap.plans import altitudes, overlays
+from hypsomap.plans._inputs import terrain
+from hypsomap.runtime.storage import checkpoint
 from hypsomap.sinks.table import Table
+from hypsomap.terrain import viewsheds
 from tests.support.odd_tables import height_file, hills
 from tests.support.tables import march, write_tables
 
@@ -71,6 +74,40 @@ def test_masts_see_what_nothing_hides(spark, rasters, known, tmp_path):
     assert {row[:2]: row.n_masts for row in Table(spark, tmp_path / "visible_pixels").read().collect()} == n_masts
 
 
+def _plain_with_peak(row, column, plain=0, peak=1):
+    raster = np.full((121, 121), plain)
+    raster[row, column] = peak
+    return raster
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("reach", [0, 1, 5])
+def test_masts_are_counted_where_their_views_overlap_touch_or_are_empty(spark, tmp_path, reach):
+    peaks = {"N02W001": (119, 119), "N02E000": (119, 0), "N01W001": (0, 117), "N01E000": (0, 0)}
+    rasters = {name: _plain_with_peak(*peak) for name, peak in peaks.items()}
+    files = _files({**rasters, "again/N02E000": rasters["N02E000"], "N89W180": _plain_with_peak(0, 0, VOID)})
+    tables = write_tables(tmp_path / "in", raster_files=[*files, files[0], (None,) * 4])
+    masts = {mast.cell: mast for mast in overlays.summit_viewsheds(spark, tables, str(tmp_path), reach=reach).collect()}
+    disc = [(dy, dx) for dy, dx in itertools.product(range(-5, 6), repeat=2) if 0 < dy**2 + dx**2 <= reach**2]
+    assert {name: mast.n_visible for name, mast in masts.items()} == dict.fromkeys(peaks, len(disc)) | {"N89W180": 0}
+    n_masts = Counter((masts[name].gy + dy, masts[name].gx + dx) for name in peaks for dy, dx in disc)
+    written = Table(spark, tmp_path / "visible_pixels").read().collect()
+    assert sorted(written) == sorted((*pixel, count) for pixel, count in n_masts.items())
+
+
+def test_an_open_view_is_shuffled_by_the_row_and_not_by_the_pixel(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tables = write_tables(tmp_path, raster_files=_files({"N00E000": _plain_with_peak(60, 60, peak=8000)}))
+    masts = checkpoint(viewsheds.summit_viewsheds(terrain(spark, tables), 30, 50))
+    pixels = viewsheds.visible_pixels(masts, 50)
+    assert len(pixels.collect()) == masts.first().n_targets == 7844
+    step = pixels._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    # The mast itself splits one of the 101 rows in two.
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 102
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_legs_are_profiled_across_blocks_voids_and_gaps(spark, rasters, known, tmp_path):
     centres = np.random.default_rng(6).uniform((0.5, -1.5), (3.5, 2.5), (40, 2)).tolist()
